@@ -1,0 +1,30 @@
+"""Joining a stream to a fixed table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playshelf.sources.scratch import materialize_and_measure
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+SALTS = 64
+
+
+class FixedLookup:
+    """A table that is computed once and joined to every batch of a stream.
+
+    A stateful stream runs without adaptive execution, so nothing splits a hot join key for it. The table
+    is broadcast if its measured size allows, and the join is salted if not.
+    """
+
+    def __init__(self, table: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        self.key = key
+        self.rows, found = materialize_and_measure(table, size=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+        self.is_small = (found["size"] or 0) <= max_broadcast_bytes
+
+    def join_to(self, stream: DataFrame) -> DataFrame:
+        """Every row of the stream with the table's columns, null where the table lacks its key."""
+        if self.is_small:
+            return stream.join(F.broadcast(self.rows), self.key, "left")
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(SALTS)))
+        return salted.join(copies, [self.key, "_salt"], "left").drop("_salt")
