@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import ColumnOrName, empty_to_null, megabytes
 from playshelf.plans.store.requirements import TIERS, documents_to_parse, verdict, with_requirement_fields
+from playshelf.sources.dataset import Dataset
 
 HARDWARE_LABELS = {"processor": "Processor|CPU", "graphics": "Graphics|Video Card|Display|GPU"}
 
@@ -77,4 +78,4 @@ def games_fit_cpu_gpu(
     spark: SparkSession, data_dir: str, processor: str = "Quorix Q7-500", graphics: str = "Lumora LX 750, 8 GB"
 ) -> DataFrame:
     """Tell which games a processor and a graphics card can run."""
-    return fit_by_hardware(documents_to_parse(spark, data_dir), processor, graphics)
+    return fit_by_hardware(documents_to_parse(Dataset(spark, data_dir)), processor, graphics)

@@ -93,21 +93,21 @@ def median_sizes_by_year(documents: DataFrame) -> DataFrame:
     )
 
 
-def documents_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current documents of a data folder, shared out for the work on their HTML."""
-    return spread(current_documents(Dataset(spark, data_dir).details))
+def documents_to_parse(data: Dataset) -> DataFrame:
+    """The current documents, shared out for the work on their HTML."""
+    return spread(current_documents(data.details))
 
 
 def requirement_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each game's system, processor, memory, graphics and storage needs, per platform and tier."""
-    return platform_requirements(documents_to_parse(spark, data_dir))
+    return platform_requirements(documents_to_parse(Dataset(spark, data_dir)))
 
 
 def games_fit_pc(spark: SparkSession, data_dir: str, memory_mb: float = 8192, storage_mb: float = 51200) -> DataFrame:
     """Tell which games run on a PC, by the memory and storage they ask for."""
-    return fit_by_size(documents_to_parse(spark, data_dir), memory_mb, storage_mb)
+    return fit_by_size(documents_to_parse(Dataset(spark, data_dir)), memory_mb, storage_mb)
 
 
 def requirements_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the memory and storage that games need have grown by year of release."""
-    return median_sizes_by_year(documents_to_parse(spark, data_dir))
+    return median_sizes_by_year(documents_to_parse(Dataset(spark, data_dir)))
