@@ -51,6 +51,11 @@ class BatchFolder:
         """All rows."""
         return self.folder.read(self.schema) if self.folder.exists() else self.empty()
 
+    def stream(self) -> DataFrame:
+        """All rows as a stream, which takes in further batches as they appear."""
+        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self.folder.create().path)
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
         return self.batches()[batch].read(self.schema)

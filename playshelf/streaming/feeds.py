@@ -56,7 +56,6 @@ def replay(table: DataFrame, moment: str, inbox: Folder, deliveries: int = DELIV
     first, last = (bound or 0 for bound in table.agg(F.min(micros), F.max(micros)).first())
     bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // deliveries)) for n in range(deliveries + 1)]
     delivered = BatchFolder(inbox, table.schema)
-    reader = table.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", True)
     for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
         delivered.append(f"delivery-{number}", table.where((F.col(moment) >= start) & (F.col(moment) < end)))
-        yield reader.parquet(inbox.path)
+        yield delivered.stream()

@@ -1,7 +1,6 @@
 """Builders of small input tables, and comparison of results."""
 
 import json
-import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -9,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -109,15 +109,10 @@ def write_tables(path: Path, **tables: Iterable[dict]) -> str:
     return str(path)
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    found = zip(*[column.to_pylist() for column in table.columns])
-    in_utc = (tuple(v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in row) for row in found)
-    return sorted(in_utc, key=lambda row: [(v is None, f"{v:024.6f}" if isinstance(v, float) else v) for v in row])
-
-
 def rows(result: DataFrame) -> list[tuple]:
     """A result as sorted tuples, nulls last."""
-    return _tuples(result.toArrow())
+    found = zip(*[column.to_pylist() for column in result.toArrow().columns])
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
 def expected(name: str, data_dir: str) -> pa.Table:
@@ -128,19 +123,19 @@ def expected(name: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(expected_sql(name)))
 
 
-def _agree(one: object, other: object) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-12)
-    return type(one) is type(other) and one == other
-
-
 def assert_matches(result: DataFrame, wanted: pa.Table) -> None:
-    """The same columns and the same rows, repeats included, in any order."""
+    """The same columns and rows, repeats included, in any order. Doubles may differ in their last digits."""
     assert result.columns == wanted.column_names
-    found_rows, wanted_rows = rows(result), _tuples(wanted)
-    for found, right in zip(found_rows, wanted_rows):
-        assert all(map(_agree, found, right)), f"{found} should be {right}"
-    assert len(found_rows) == len(wanted_rows)
+    with duckdb.connect() as connection:
+        one, other = (connection.from_arrow(table).order("ALL") for table in (result.toArrow(), wanted))
+        assert one.types == other.types
+        found, right = pa.table(one), pa.table(other)
+    assert found.num_rows == right.num_rows
+    for name in found.column_names:
+        if pa.types.is_floating(found[name].type):
+            numpy.testing.assert_allclose(found[name].to_numpy(), right[name].to_numpy(), rtol=1e-12, err_msg=name)
+        elif not found[name].equals(right[name]):
+            assert {name: found[name].to_pylist()} == {name: right[name].to_pylist()}
 
 
 @contextmanager
