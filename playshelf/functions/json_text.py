@@ -1,26 +1,30 @@
 """Strict reading of JSON text: a cut, padded-out or loosely quoted text is not JSON and gives null."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import ColumnOrName, as_column, bind
 
 RECORD = "map<string,string>"
+END_MARK = "end_of_enclosed_text"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _enclosed(text: ColumnOrName) -> Column:
-    """Spark's parsers stop after the first value. Inside a two-element array, they must read the text to its end."""
-    return F.concat(F.lit("["), as_column(text), F.lit(",null]"))
+    """Spark's parsers stop after the first value. To reach a mark behind the text, they must read all of it."""
+    return F.concat(F.lit("["), as_column(text), F.lit(f',[{{"{END_MARK}":""}}]]'))
 
 
-def _first_of_two(values: Column) -> Column:
-    return bind(values, lambda pair: F.when(F.size(pair) == 2, pair[0]))
+def _before_mark(values: Column, mark_in: Callable[[Column], Column]) -> Column:
+    return bind(values, lambda pair: F.when((F.size(pair) == 2) & mark_in(F.get(pair, 1)).isNotNull(), pair[0]))
 
 
 def parse(text: ColumnOrName) -> Column:
     """The text as a variant, if all of it is one JSON value."""
-    return _first_of_two(elements(F.try_parse_json(_enclosed(text))))
+    values = elements(F.try_parse_json(_enclosed(text)))
+    return _before_mark(values, lambda last: F.try_variant_get(last, f"$[0].{END_MARK}", "string"))
 
 
 def parse_object(text: ColumnOrName) -> Column:
@@ -78,7 +82,8 @@ def array_records(text: ColumnOrName) -> Column:
     An element that is not an object stays as a null, so positions and counts hold. ``from_json`` is
     about twice as fast as a variant but gives up on those elements, so the variant is its fallback.
     """
-    uniform = _first_of_two(F.from_json(_enclosed(text), f"array<array<{RECORD}>>", STRICT))
+    values = F.from_json(_enclosed(text), f"array<array<{RECORD}>>", STRICT)
+    uniform = _before_mark(values, lambda last: F.get(last, 0)[END_MARK])
     return F.coalesce(uniform, _as_records(elements(parse(text))))
 
 

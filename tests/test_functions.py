@@ -139,7 +139,8 @@ def test_json_validity_agrees_with_the_standard_library(spark):
 
     whole = '[{"appid": 70, "name": "a\\"b", "more": {"x": [1.5, null]}}, {"on": true}]'
     random = Random(3)
-    texts = {whole, "[NaN]", "[{'a': 1}]", "[1] 2", "[1], [2]", "[1]]"} | {whole[:end] for end in range(len(whole))}
+    texts = {whole, "[NaN]", "[{'a': 1}]", "[1] 2", "[1], [2]", "[1]]", "[], null]", "[], []]", "[], [{}]]"}
+    texts |= {whole[:end] for end in range(len(whole))}
     for _ in range(3000):
         place = random.randrange(1, len(whole) + 1)
         texts.add(whole[:place] + random.choice(["", *"[]{},:\"'\\0x-.\n"]) + whole[place + random.randrange(2) :])

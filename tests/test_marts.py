@@ -52,7 +52,12 @@ def test_a_refresh_gives_the_marts_worked_out_by_hand(spark, tmp_path, folder):
     assert ("gold_bigtable", 3 * 4 + 3, 3) in census
     assert rows(lake.read(gold.PLAYTIME)) == [(1, 10, 1.5, at("2025-06-01"), 10, 75), (1, 20, 0.5, at("2025-05-01"), 41, 25)]
     assert rows(lake.read(gold.GENRES)) == [(1, "Label 1", 1, 1.5, [10]), (1, "Label 2", 2, 2, [10, 20]), (1, None, 1, None, [30])]
-    assert rows(lake.read(gold.PRICES)) == [("-", 20, 0, True, 1, 0), ("USD", 10, 0.35, None, 6.3, 2.21), (None, 30, None, None, None, None)]
+    assert rows(lake.read(gold.PRICES)) == [
+        ("-", 20, 0, True, 1, 0),
+        ("USD", 10, 0.35, None, 6.3, 2.21),
+        (None, 30, None, None, None, None),
+        (None, None, None, None, None, None),
+    ]
 
     write_tables(tmp_path / "data", bronze_playtime=[reading(5, 50, 60, MAY)])
     with crash_on_publish(8):
