@@ -33,7 +33,18 @@ def integer(text: ColumnOrName) -> Column:
     The length limit is what keeps a time in milliseconds from passing as a time in seconds.
     """
     text = as_column(text)
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    number = text.try_cast("bigint")
+    # Nearly all numbers are written plainly, which is several times cheaper to check than the pattern.
+    is_plain = (F.octet_length(text) <= 10) & (number.cast("string") == text)
+    return F.when(is_plain | text.rlike(INTEGER_TEXT), number)
+
+
+def pair_order(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """One number that sorts like a pair of integers of up to eleven digits, of which the second is not negative.
+
+    The maximum of a struct makes Spark sort all rows; the maximum of a number is kept in a hash table.
+    """
+    return as_column(first).cast("decimal(11,0)") * 10**11 + as_column(second)
 
 
 def boolean(text: ColumnOrName) -> Column:

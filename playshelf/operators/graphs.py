@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.operators.joins import join_lookup
+from playshelf.operators.joins import join_counted, join_lookup
 from playshelf.sources.scratch import materialize, materialize_and_measure
 
 STEPS_PER_PASS = 5
@@ -43,14 +43,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
-def _walk(scores: DataFrame, moves: DataFrame, even_share: float) -> DataFrame:
-    """Take several steps in one job, which shuffles the edges only once."""
-    score = F.coalesce("inflow", F.lit(0.0)) + even_share
-    inflows = scores.select("node", (F.col("score") - even_share).alias("inflow"))
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to a ``node``. An empty loop keeps every node in."""
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    share = damping * F.col("weight") / F.col("outgoing")
+    along_edges = join_lookup(edges, outgoing, "source").select("source", "target", share)
+    return along_edges.union(nodes.select("node", "node", F.lit(0.0))).toDF("source", "node", "share")
+
+
+def _walk(scores: DataFrame, moves: DataFrame, even_share: float, size: int) -> DataFrame:
+    """Take several steps over ``size`` nodes in one job, which shuffles the edges once at most."""
+    current = scores.select("node", "score")
     for _ in range(STEPS_PER_PASS):
-        leaving = join_lookup(moves, inflows.withColumnRenamed("node", "source"), "source")
-        inflows = leaving.groupBy("node").agg(F.sum(F.col("share") * score).alias("inflow"))
-    return scores.join(inflows, "node", "left").withColumns({"before": F.col("score"), "score": score}).drop("inflow")
+        leaving = join_counted(moves, current.toDF("source", "score"), "source", size)
+        current = leaving.groupBy("node").agg((F.sum(F.col("share") * F.col("score")) + even_share).alias("score"))
+    return scores.withColumn("before", F.col("score")).drop("score").join(current, "node")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -60,10 +67,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    moves = materialize(join_lookup(edges, outgoing, "source").select("source", F.col("target").alias("node"), share))
-    exits = moves.select(F.col("source").alias("node"), F.lit(True).alias("has_exit")).distinct()
+    moves = materialize(_moves(nodes, edges, damping))
+    exits = edges.select(F.col("source").alias("node"), F.lit(True).alias("has_exit")).distinct()
     measures = {
         "size": F.count("*"),
         "total": F.sum("score"),
@@ -75,5 +80,5 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     while found["size"] and found["moved"] > tolerance * found["total"]:
         # All that does not flow along edges, the jumps and the dead ends, is shared out evenly.
         even_share = (found["total"] - damping * found["with_exit"]) / found["size"]
-        scores, found = materialize_and_measure(_walk(scores, moves, even_share), **measures)
+        scores, found = materialize_and_measure(_walk(scores, moves, even_share, found["size"]), **measures)
     return scores.select(*nodes.columns, (F.col("score") / (found["total"] or 1)).alias("score"))

@@ -1,12 +1,18 @@
-"""Joins that hold up when one key dominates. None forces a broadcast: Spark picks one by the size it finds."""
+"""Joins that hold up when one key dominates. A side is broadcast only if its size is measured or bounded."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.times import HOUR_SECONDS
 from playshelf.operators import running
+from playshelf.session import task_count
+
+# For rows of one or two numbers: some tens of megabytes.
+MAX_BROADCAST_ROWS = 2_000_000
+# Slices are hashed to tasks, so each task needs several for its load to even out.
+SLICES_PER_TASK = 32
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -19,6 +25,50 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     return facts.join(lookup.hint("rebalance"), on, how)
 
 
+def join_counted(facts: DataFrame, lookup: DataFrame, on: str, most_rows: int) -> DataFrame:
+    """Left-join a narrow lookup that is known to have at most ``most_rows`` rows.
+
+    Left to itself, Spark shuffles the facts before it learns how small a computed lookup is.
+    """
+    if most_rows <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), on, "left")
+    return join_lookup(facts, lookup, on)
+
+
+def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Ahead of a join, drop at the scan the rows that none of ``ids`` can match.
+
+    If the ids are too many to broadcast, all rows stay and the join sorts them out.
+    """
+    if ids.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(ids.distinct()), ids.columns, "left_semi")
+
+
+def join_salted(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join whose output is far larger than its input, shared evenly among tasks and clustered by key.
+
+    Adaptive execution judges skew by the input, and so splits such a join too late. Here each key is cut
+    into slices by its share of the facts, and its lookup rows are copied to every slice.
+    """
+    tasks = task_count(facts.sparkSession)
+    share = F.col("count") / facts.agg(F.count("*")).scalar()
+    sliced = facts.groupBy(F.col(key).alias("_key")).count()
+    sliced = sliced.select("_key", F.ceil(share * (tasks * SLICES_PER_TASK)).alias("_slices"))
+    # Shares add up to one, so fewer than tasks * SLICES_PER_TASK keys need a second slice.
+    hot = F.broadcast(sliced.where("_slices > 1"))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot, F.col(key).eqNullSafe(F.col("_key")), "left")
+        return marked.select(*rows.columns, salt.alias("_salt")).repartition(tasks, key, "_salt")
+
+    # The partition's number parts the copies of one row and, unlike a random salt, is the same when a task is retried.
+    in_one_slice = salted(facts, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), slices))
+    in_every_slice = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return in_one_slice.join(in_every_slice.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
 def join_group_values(facts: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the values computed for its group. The null group is matched like any other."""
     group = F.struct(*keys)
@@ -38,7 +88,9 @@ def join_as_of(facts: DataFrame, timeline: DataFrame, key: str, at: str, since:
     times are sorted into the timeline, so no fact is ever paired with more than one of its rows.
     """
     values = [name for name in timeline.columns if name != key]
-    entries = timeline.select(key, F.col(since).alias(at), F.lit(False).alias("_asks"), F.struct(*values).alias("_entry"))
+    entries = timeline.select(
+        key, F.col(since).alias(at), F.lit(False).alias("_asks"), F.struct(*values).alias("_entry")
+    )
     questions = facts.select(key, at).distinct().withColumn("_asks", F.lit(True))
     answers = running.with_earlier(
         entries.unionByName(questions, allowMissingColumns=True),

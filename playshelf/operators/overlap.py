@@ -1,22 +1,27 @@
 """Exact Jaccard similarity between sets, given as distinct ``(set_id, element)`` rows.
 
-Both searches use prefix filtering. If two sets must share ``k`` elements, a set finds all its partners
-without looking at ``k - 1`` of its elements; it skips the commonest, which would pair it with the most.
+Sets meet through the elements they share. Both searches keep the commonest elements, which would
+pair every set with every other, from bringing sets together, and neither misses a result by it.
 """
 
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from playshelf.operators import running
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import top_per_key
+from playshelf.session import task_count
 from playshelf.sources.dataset import spread
 from playshelf.sources.scratch import materialize
 
 # The sets that have one element are cut into slices of about this many, so that tasks share a common element.
 SLICE_SETS = 256
+# An element that more sets than this have is a hub. The largest hubs each get a bit of a bigint.
+HUB_SETS = 1024
+MAX_HUBS = 63
 # A set with more elements than this is numbered in segments instead of in one task.
 LARGE_SET = 4096
 # How many prefix elements a pair must share. Asking for two lengthens the prefixes by one and drops most false pairs.
@@ -39,41 +44,86 @@ def _jaccard() -> Column:
     return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
 
 
-def nearest_sets(members: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each set's ``count`` most similar others among those that share ``min_shared`` elements with it.
+def _shared_hubs() -> Column:
+    return F.col("hubs").bitwiseAND(F.col("other_hubs"))
+
 
-    Returns ``set_id, place, other_id, shared, similarity``; ties go to the least ``other_id``. An element that
-    nearly all sets have produces no pairs: it is only looked up for the candidates found without it.
+def _hub_partners(sets: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """The partners that could be among a set's nearest although they share nothing but hubs with it.
+
+    Of the sets that share equally many hubs with it, the smallest are the most similar. So only the
+    ``count`` smallest matter, and one more in case the set is among them; and they are the same for all
+    sets with the same hubs.
     """
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    eligible = join_lookup(members, sizes, "set_id", "inner")
-    reach = eligible.groupBy("element").agg(_slices(F.count("*")).alias("slices"))
-    rows = materialize(join_lookup(eligible, reach, "element", "inner"))
-
-    common = rows.where("slices > 1")
-    skipped = top_per_key(common, ["set_id"], [F.desc("slices"), "element"], min_shared - 1).select("set_id", "element")
-    skipped_by_set = skipped.groupBy("set_id").agg(F.count("*").alias("unchecked"))
-    probes = join_lookup(rows.join(skipped, skipped.columns, "left_anti"), skipped_by_set, "set_id").fillna(0)
-    others = rows.select(
-        "element", _in_one_slice("set_id"), F.col("set_id").alias("other_id"), F.col("size").alias("other_size")
+
+    def each_hub(hubs: str) -> Column:
+        bits = F.lit([1 << bit for bit in range(MAX_HUBS)])
+        return F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col(hubs)) != 0))
+
+    eligible = sets.where(F.bit_count("hubs") >= min_shared)
+    slices = F.lit(task_count(sets.sparkSession))
+    kinds = eligible.select("hubs").distinct().withColumn("slices", slices).select("hubs", _in_one_slice("hubs"))
+    smallest = top_per_key(eligible, ["hubs"], ["size", "set_id"], count + 1).select("set_id", "size", "hubs", slices)
+    others = smallest.toDF("other_id", "other_size", "other_hubs", "slices").select("*", _in_every_slice())
+    met = (
+        kinds.withColumn("hub", each_hub("hubs"))
+        .join(others.withColumn("hub", each_hub("other_hubs")), ["hub", "slice"])
+        .withColumn("overlap", F.bit_count(_shared_hubs()))
+        .where((_shared_hubs().bitwiseAND(F.col("hub") - 1) == 0) & (F.col("overlap") >= min_shared))
     )
-    pair = ["set_id", "other_id", "size", "other_size"]
-    candidates = materialize(
-        spread(probes, "set_id")
-        .select("*", _in_every_slice())
-        .join(others, ["element", "slice"])
-        .where("set_id != other_id")
-        .groupBy(*pair, "unchecked")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") + F.col("unchecked") >= min_shared)
+    best = top_per_key(met, ["hubs", "overlap"], ["other_size", "other_id"], count + 1)
+    return join_lookup(eligible, best, "hubs", "inner").where("set_id != other_id")
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    """A row for each element and each two sets that have it."""
+    others = rows.select("element", _in_one_slice("set_id"), "set_id", "size", "hubs")
+    others = others.toDF("element", "slice", "other_id", "other_size", "other_hubs")
+    probes = spread(rows, "set_id").select("*", _in_every_slice())
+    return probes.join(others, ["element", "slice"]).where("set_id < other_id")
+
+
+def _pair_counts(pairs: DataFrame, meetings: int) -> DataFrame:
+    return pairs.select(
+        F.least("set_id", "other_id").alias("low"),
+        F.greatest("set_id", "other_id").alias("high"),
+        (F.col("size") + F.col("other_size")).alias("sizes"),
+        F.bit_count(_shared_hubs()).alias("on_hubs"),
+        F.lit(meetings).alias("meetings"),
     )
 
-    unsettled = candidates.where("unchecked > 0")
-    held = common.select(F.col("set_id").alias("other_id"), "element")
-    found = join_lookup(join_lookup(unsettled, skipped, "set_id", "inner"), held, held.columns, "left_semi")
-    counts = unsettled.select(*pair, "shared").union(found.select(*pair, F.lit(1)))
-    settled = counts.groupBy(*pair).agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
-    scored = candidates.where("unchecked = 0").drop("unchecked").unionByName(settled).withColumn("similarity", _jaccard())
+
+def nearest_sets(members: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Each set's ``count`` most similar others among those that share ``min_shared`` elements with it.
+
+    Returns ``set_id, place, other_id, shared, similarity``; ties go to the least ``other_id``. A hub is
+    never expanded into the pairs of its sets: each set carries its hubs as bits, and a pair counts them.
+    """
+    reach = members.groupBy("element").count()
+    largest = reach.where(F.col("count") > HUB_SETS).orderBy(F.desc("count"), "element").take(MAX_HUBS)
+    hubs = F.lit([row.element for row in largest]).cast(ArrayType(members.schema["element"].dataType))
+    place = F.array_position(hubs, F.col("element"))
+    bit = F.when(place > 0, F.pow(F.lit(2), place - 1).cast("bigint")).otherwise(0)
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"))
+    sets = sets.where(F.col("size") >= min_shared)
+
+    ordinary = reach.where((place == 0) & (F.col("count") > 1))
+    ordinary = ordinary.select("element", _slices(F.col("count")).alias("slices"))
+    rows = materialize(join_lookup(join_lookup(members, sets, "set_id", "inner"), ordinary, "element", "inner"))
+    pairs = _pair_counts(_meetings(rows), 1)
+    if largest:
+        pairs = pairs.union(_pair_counts(_hub_partners(sets, count, min_shared), 0))
+
+    scored = (
+        pairs.groupBy("low", "high", "sizes", "on_hubs")
+        .agg((F.sum("meetings") + F.col("on_hubs")).alias("shared"))
+        .where(F.col("shared") >= min_shared)
+        .select(
+            F.stack(F.lit(2), "low", "high", "high", "low").alias("set_id", "other_id"),
+            "shared",
+            (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
+        )
+    )
     nearest = top_per_key(scored, ["set_id"], [F.desc("similarity"), "other_id"], count)
     return nearest.select("set_id", "place", "other_id", "shared", "similarity")
 
@@ -128,8 +178,9 @@ def _candidate_pairs(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """All pairs of sets with at least ``min_size`` elements each whose similarity reaches ``threshold``.
 
-    Returns ``set_id, other_id, shared, similarity``, the lesser id first. Equal sets are searched for
-    once, and become pairs only in the result.
+    Returns ``set_id, other_id, shared, similarity``, the lesser id first. This is prefix filtering: if
+    two sets must share ``k`` elements, they meet even if each skips its ``k - 1`` commonest. Equal sets
+    are searched for once, and become pairs only in the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

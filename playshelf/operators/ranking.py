@@ -18,6 +18,11 @@ def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
+def top_overall(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows in ``order``, numbered from 1 in ``place``. Only those reach the one last task."""
+    return frame.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key: the first in ``order``."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -29,9 +34,12 @@ def newest_per_key(frame: DataFrame, keys: Sequence[str], version: Sequence[str]
     return first_per_key(frame, keys, [F.desc(name) for name in version])
 
 
+def leading_rows(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """All rows with their key's greatest ``value``. Copies all tie and would meet in one task, so pass none."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(value)))
+    return frame.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def latest_with_ties(frame: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
     """All distinct rows at each key's latest ``moment``. Rows without a moment are dropped."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(moment)))
-    # Copies all tie, so the rank filter alone would send every one of them to the same task.
-    distinct = frame.where(F.col(moment).isNotNull()).distinct()
-    return distinct.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return leading_rows(frame.where(F.col(moment).isNotNull()).distinct(), keys, moment)

@@ -8,7 +8,7 @@ came before it, and the real window runs per segment.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import ColumnOrName, as_column
@@ -58,20 +58,24 @@ def with_earlier(
     A key's first row gets null. ``segment`` must never decrease along ``order``. Null is a key like
     any other. No task sees more than one segment of a key, or one row for each of its segments.
     """
-    earlier_rows = (Window.unboundedPreceding, -1)
+
+    def folded(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: measure.fold(F.col(name)).over(earlier) for name, measure in measures.items()}
+
     rows = frame.withColumns({"_segment": segment} | {name: measure.value for name, measure in measures.items()})
 
+    # Without a struct in it, the summary is a hash aggregate and needs no sort.
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = rows.groupBy(*keys, "_segment").agg(
-        *[measure.summarise(F.col(name), F.struct(*order)).alias(name) for name, measure in measures.items()]
+        *[measure.summarise(F.col(name), position).alias(name) for name, measure in measures.items()]
     )
-    across = Window.partitionBy(*keys).orderBy("_segment").rowsBetween(*earlier_rows)
-    openings = summaries.withColumns({name: measure.fold(F.col(name)).over(across) for name, measure in measures.items()})
+    openings = summaries.withColumns(folded(Window.partitionBy(*keys).orderBy("_segment")))
 
     within = Window.partitionBy(*keys, "_segment").orderBy(F.asc_nulls_last("_opening"), *order)
-    within = within.rowsBetween(*earlier_rows)
     return (
         rows.unionByName(openings.withColumn("_opening", F.lit(True)), allowMissingColumns=True)
-        .withColumns({name: measure.fold(F.col(name)).over(within) for name, measure in measures.items()})
+        .withColumns(folded(within))
         .where(F.col("_opening").isNull())
         .drop("_segment", "_opening")
     )

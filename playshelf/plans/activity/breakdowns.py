@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import distinct_integers
-from playshelf.functions.scalars import integer
+from playshelf.functions.scalars import integer, pair_order
 from playshelf.operators.joins import join_lookup
 from playshelf.plans.entities import HOLDING_KEY, current_documents, holdings, ownership, readings
 from playshelf.sources.dataset import Dataset, spread
@@ -56,8 +56,8 @@ def platform_totals(playtime: DataFrame) -> DataFrame:
     """Each game's minutes and players per platform counter. Handheld and offline play overlap the three systems."""
 
     def latest(counter: str) -> Column:
-        is_read = (F.col(counter) >= 0) & F.col("played_at").isNotNull()
-        return F.coalesce(F.max(F.when(is_read, F.struct("played_at", counter)))[counter], F.lit(0)).alias(counter)
+        recency = F.when(F.col(counter) >= 0, pair_order("played_at", counter))
+        return F.coalesce(F.max_by(counter, recency), F.lit(0)).alias(counter)
 
     def total(counter: str) -> Column:
         players = F.count_if(F.col(counter) > 0)

@@ -1,20 +1,9 @@
--- uses: typed_playtime
-WITH steps AS (
-    SELECT
-        account_id,
-        appid,
-        played_at,
-        max(minutes) AS counter,
-        lag(max(minutes)) OVER (PARTITION BY account_id, appid ORDER BY played_at) AS earlier
-    FROM typed_playtime
-    WHERE appid IS NOT NULL AND minutes >= 0 AND played_at >= 0
-    GROUP BY account_id, appid, played_at
-)
+-- uses: counter_steps
 SELECT
     appid,
     make_timestamp(played_at * 1000000)::DATE AS play_date,
     sum(gain)::BIGINT AS minutes,
     count(DISTINCT account_id) FILTER (gain > 0) AS players,
     count(*) FILTER (counter < earlier) AS restarts
-FROM (SELECT *, if(counter < earlier, counter, counter - earlier) AS gain FROM steps WHERE earlier IS NOT NULL)
+FROM (SELECT *, if(counter < earlier, counter, counter - earlier) AS gain FROM counter_steps WHERE earlier IS NOT NULL)
 GROUP BY ALL

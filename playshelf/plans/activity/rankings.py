@@ -1,14 +1,18 @@
-"""The most played games: of each account, of all accounts, and of each publisher."""
+"""The most played games: of each account, of all accounts, of each publisher and of each week."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playshelf.defaults import AS_OF, TRACKING_BEGAN
 from playshelf.functions.lists import primary_element
 from playshelf.functions.scalars import empty_to_null
+from playshelf.functions.times import epoch_date, epoch_seconds, monday_of
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import top_per_key
 from playshelf.operators.totals import median_of_counts, with_overall_place
-from playshelf.plans.entities import current_documents, holdings, is_played
+from playshelf.plans.entities import current_documents, holdings, is_played, play_readings
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.scratch import materialize
 
@@ -58,6 +62,20 @@ def publisher_totals(playtime: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def weekly_risers(playtime: DataFrame, tracking_began: date, as_of: date, count: int) -> DataFrame:
+    """The ``count`` games that gained most players in each week, where it and the week before were tracked in full."""
+    tracked = F.col("played_at").between(epoch_seconds(tracking_began), epoch_seconds(as_of) - 1)
+    weeks = play_readings(playtime).where(tracked).groupBy("appid", monday_of(epoch_date("played_at")).alias("week"))
+    # A game has one row per calendar week here, so a plain window is safe.
+    week_before = Window.partitionBy("appid").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
+    compared = weeks.agg(F.count_distinct("account_id").alias("players")).withColumn(
+        "gain", F.col("players") - F.coalesce(F.max("players").over(week_before), F.lit(0))
+    )
+    is_comparable = (F.date_sub("week", 7) >= tracking_began) & (F.date_add("week", 7) <= as_of)
+    risers = top_per_key(compared.where(is_comparable).where("gain > 0"), ["week"], [F.desc("gain"), "appid"], count)
+    return risers.select("week", "place", "appid", "players", "gain")
+
+
 def top_games_per_account(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """List each account's most played games, in order."""
     data = Dataset(spark, data_dir)
@@ -73,3 +91,10 @@ def publisher_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each publisher's audience and time played, and how much of it rests on its top game."""
     data = Dataset(spark, data_dir)
     return publisher_totals(data.playtime, data.details)
+
+
+def trending_games(
+    spark: SparkSession, data_dir: str, tracking_began: date = TRACKING_BEGAN, as_of: date = AS_OF, count: int = 10
+) -> DataFrame:
+    """List for each week the games that gained most players over the week before."""
+    return weekly_risers(Dataset(spark, data_dir).playtime, tracking_began, as_of, count)

@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.defaults import AS_OF, TRACKING_BEGAN
-from playshelf.functions.times import WEEK_SECONDS, epoch_date, epoch_seconds, monday_of
-from playshelf.operators import running
-from playshelf.plans.entities import HOLDING_KEY, by_genre, play_readings, readings
+from playshelf.functions.times import epoch_date, epoch_seconds, monday_of
+from playshelf.plans.entities import HOLDING_KEY, by_genre, counter_steps, play_readings
 from playshelf.sources.dataset import Dataset
 
 
 def minutes_by_day(playtime: DataFrame) -> DataFrame:
     """What each game's counters gained per day of play. A counter that fell has restarted, and gains its value."""
-    usable = readings(playtime).where((F.col("minutes") >= 0) & (F.col("played_at") >= 0))
-    counters = usable.groupBy(*HOLDING_KEY, "played_at").agg(F.max("minutes").alias("minutes"))
-    week = F.floor(F.col("played_at") / WEEK_SECONDS)
-    steps = running.with_earlier(counters, HOLDING_KEY, ["played_at"], week, before=running.last("minutes"))
-    restarted = F.col("minutes") < F.col("before")
-    gain = F.col("minutes") - F.when(restarted, 0).otherwise(F.col("before"))
+    restarted = F.col("minutes") < F.col("minutes_before")
+    gain = F.col("minutes") - F.when(restarted, 0).otherwise(F.col("minutes_before"))
     per_account = (
-        steps.dropna(subset="before")
+        counter_steps(playtime)
         .groupBy(*HOLDING_KEY, epoch_date("played_at").alias("play_date"))
         .agg(F.sum(gain).alias("gain"), F.count_if(restarted).alias("restarts"))
     )

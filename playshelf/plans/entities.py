@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import distinct_integers
-from playshelf.functions.scalars import integer
+from playshelf.functions.scalars import integer, pair_order
+from playshelf.functions.times import WEEK_SECONDS
+from playshelf.operators import running
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import newest_per_key
 
@@ -39,10 +41,10 @@ def combine_readings(rows: DataFrame) -> DataFrame:
 
     The result has the shape of its input, so stored holdings and new readings combine the same way.
     """
-    last_play = F.max(F.when(shows_play(), F.struct("played_at", "minutes")))
+    played_at = F.when(shows_play(), F.col("played_at"))
     return rows.groupBy(*HOLDING_KEY).agg(
-        F.coalesce(last_play["minutes"], F.lit(0)).alias("minutes"),
-        last_play["played_at"].alias("played_at"),
+        F.coalesce(F.max_by("minutes", pair_order(played_at, "minutes")), F.lit(0)).alias("minutes"),
+        F.max(played_at).alias("played_at"),
         F.min("ingested_at").alias("ingested_at"),
     )
 
@@ -67,6 +69,21 @@ def plays(playtime: DataFrame) -> DataFrame:
     return play_readings(playtime).select(*HOLDING_KEY, "played_at").distinct()
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """The distinct plays among readings, each with the time at which it was first ingested."""
+    return rows.groupBy(*HOLDING_KEY, "played_at").agg(F.min("ingested_at").alias("ingested_at"))
+
+
+def counter_steps(playtime: DataFrame) -> DataFrame:
+    """Each holding's greatest ``minutes`` per time of play but the first, and the reading before it."""
+    usable = readings(playtime).where((F.col("minutes") >= 0) & (F.col("played_at") >= 0))
+    counters = usable.groupBy(*HOLDING_KEY, "played_at").agg(F.max("minutes").alias("minutes"))
+    # A holding has at most a row per second here, which bounds a segment of four weeks.
+    segment = F.floor(F.col("played_at") / (4 * WEEK_SECONDS))
+    before = {"minutes_before": running.last("minutes"), "played_before": running.last("played_at")}
+    return running.with_earlier(counters, HOLDING_KEY, ["played_at"], segment, **before).dropna(subset="minutes_before")
+
+
 def versions(details: DataFrame) -> DataFrame:
     """The bronze documents that name a game, with the fields of ``data`` as columns.
 

@@ -14,10 +14,14 @@ from playshelf.sources.lakehouse import Lakehouse
 from playshelf.sources.landing import json_files
 
 
+def enclosed_document(body: str) -> Column:
+    """The document inside a store reply, as a variant; null for a failed, cut or empty reply."""
+    return json_text.only_object(json_text.sole_member(json_text.parse(body)))
+
+
 def documents_in(replies: DataFrame) -> DataFrame:
     """The document file that each usable store reply gives, named after the game that was asked for."""
-    document = json_text.only_object(json_text.sole_member(json_text.parse("body")))
-    return where_present(replies, "content", F.to_json(document)).select(
+    return where_present(replies, "content", F.to_json(enclosed_document("body"))).select(
         F.concat("appid", F.lit(".json")).alias("file_name"),
         F.col("fetched_at").alias("modified_at"),
         "content",
@@ -30,13 +34,18 @@ def readable_documents(files: DataFrame) -> DataFrame:
     return where_present(json_files(files), "parsed", json_text.parse_object("content"))
 
 
-def bronze_documents(files: DataFrame, version_id: Column, ingested_at: Column) -> DataFrame:
-    """Bronze rows for document files.
+def bronze_documents(
+    files: DataFrame, version_id: Column, ingested_at: Column, id_field: str = schemas.GAME_ID
+) -> DataFrame:
+    """Bronze rows for document files, whose ``data`` names its game in ``id_field``.
 
     A field whose type does not fit the declared one is null in ``data`` and costs nothing else. It is
     still in ``document``, the whole JSON, as is every field that no schema declares.
     """
     typed = readable_documents(files).withColumn("declared", F.col("parsed").try_cast(schemas.STORE_DOCUMENT))
+    if id_field != schemas.GAME_ID:
+        game = json_text.text_at("parsed", f"data.{id_field}")
+        typed = typed.withColumn("declared", F.col("declared").withField(f"data.{schemas.GAME_ID}", game))
     return typed.select(
         version_id.alias("version_id"),
         ingested_at.alias("ingested_at"),

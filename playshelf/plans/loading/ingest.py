@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.times import midnight
-from playshelf.operators.joins import unseen_rows
+from playshelf.operators.joins import narrowed_to, unseen_rows
 from playshelf.operators.ranking import first_per_key, newest_per_key
 from playshelf.plans.loading.documents import bronze_documents
 from playshelf.plans.loading.snapshots import snapshot_records
@@ -18,12 +18,13 @@ from playshelf.sources.batches import BatchFolder
 from playshelf.sources.dataset import Dataset, spread
 from playshelf.sources.lakehouse import Lakehouse
 from playshelf.sources.landing import file_identity, json_files
-from playshelf.sources.scratch import materialize_and_measure
+from playshelf.sources.scratch import materialize, measured
 
 RECORD_KEY = ["account_id", "appid", "rtime_last_played"]
+RECORD_IDENTITY = ["account_id", "identity"]
 HISTORY_BATCH = "history"
 FILE_BATCH = "files-"
-LEDGER = "_progress/files"
+PROGRESS = "_progress"
 
 
 def has_full_key() -> Column:
@@ -31,14 +32,15 @@ def has_full_key() -> Column:
     return F.col("appid").isNotNull() & F.col("rtime_last_played").isNotNull()
 
 
-def record_identity(origin: Column) -> Column:
-    """What makes two playtime records the same: their key or, for a record without a full key, its ``origin``."""
-    return F.to_json(F.array(F.col("account_id").cast("string"), *RECORD_KEY[1:], F.when(~has_full_key(), origin)))
+def _key_text() -> Column:
+    """A record's game and time of play as one text, which the length makes unambiguous; null without a full key."""
+    return F.concat(F.length("appid").cast("string"), F.lit(":"), "appid", "rtime_last_played")
 
 
-def place_in_file() -> Column:
-    """The origin of a snapshot record within its account."""
-    return F.concat_ws(":", "file_name", "position")
+def identified_records(files: DataFrame) -> DataFrame:
+    """Snapshot records with what makes two of an account the same: the key, or without one the place in the file."""
+    place = F.concat(F.lit("@"), F.col("position").cast("string"), F.lit(":"), "file_name")
+    return snapshot_records(files).withColumn("identity", F.coalesce(_key_text(), place))
 
 
 def _run_time(moment: datetime | None) -> Column:
@@ -51,10 +53,9 @@ def new_playtime_rows(files: DataFrame, stored: DataFrame, ingested_at: datetime
     Snapshots repeat the whole library every day, so only the first record of an unseen key is new. A
     record without a full key matches nothing and is always new.
     """
-    records = snapshot_records(files).withColumn("identity", record_identity(place_in_file()))
-    firsts = first_per_key(records, ["identity"], ["modified_at", "file_name", "position"])
-    known = stored.where(has_full_key()).select(record_identity(F.lit("")).alias("identity"))
-    unseen = unseen_rows(firsts, known, ["identity"])
+    firsts = first_per_key(identified_records(spread(files)), RECORD_IDENTITY, ["modified_at", "file_name", "position"])
+    known = narrowed_to(stored, files.select("account_id")).withColumn("identity", _key_text())
+    unseen = unseen_rows(firsts, known, RECORD_IDENTITY)
     return unseen.withColumn("ingested_at", _run_time(ingested_at)).select(*schemas.INGESTED_PLAYTIME.names)
 
 
@@ -67,33 +68,42 @@ def ingest_changed_files(
     the same rename, so a stop can neither lose a file nor take it twice. Unlike a high-water mark, the
     ledger also catches a file that is uploaded late with an old time.
     """
-    identity = file_identity(listing)
-    changed = json_files(listing).select(*identity).distinct()
-    ledgers = [(folder / LEDGER).path for name, folder in bronze.batches().items() if name.startswith(FILE_BATCH)]
-    if ledgers:
-        changed = changed.join(listing.sparkSession.read.schema(changed.schema).parquet(*ledgers), identity, "left_anti")
-    changed, found = materialize_and_measure(changed, oldest=F.min(F.unix_micros("modified_at")))
-    if found["oldest"] is None:
-        return bronze.empty()
-
-    # The bound on time lets the scan skip the content of old files.
-    recent = listing.where(F.col("modified_at") >= F.timestamp_micros(F.lit(found["oldest"])))
-    batch = FILE_BATCH + uuid.uuid4().hex
-    with bronze.writing(batch) as target:
-        to_rows(recent.join(changed, identity, "left_semi")).write.parquet(target.path, compression="snappy")
-        changed.write.parquet((target / LEDGER).path)
+    identity, batch = file_identity(listing), FILE_BATCH + uuid.uuid4().hex
+    with bronze.folder.staging() as staging:
+        unseen, found = measured(_unseen_files(listing, bronze), oldest=F.min(F.unix_micros("modified_at")))
+        ledger = materialize(unseen, staging / PROGRESS / "files")
+        oldest = found.get["oldest"]
+        if oldest is None:
+            return bronze.empty()
+
+        # The bound on time lets the scan skip the content of old files.
+        recent = listing.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+        with bronze.writing(batch) as target:
+            to_rows(recent.join(ledger, identity, "left_semi")).write.parquet(target.path, compression="snappy")
+            (staging / PROGRESS).move_to(target / PROGRESS)
     return bronze.read_batch(batch)
 
 
+def _unseen_files(listing: DataFrame, bronze: BatchFolder) -> DataFrame:
+    listed = json_files(listing).select(*file_identity(listing)).distinct()
+    runs = [folder for name, folder in bronze.batches().items() if name.startswith(FILE_BATCH)]
+    if not runs:
+        return listed
+    taken = listing.sparkSession.read.schema(listed.schema).parquet(*[(run / PROGRESS / "files").path for run in runs])
+    return listed.join(taken, listed.columns, "left_anti")
+
+
 def ingest_snapshot_files(listing: DataFrame, bronze: BatchFolder, ingested_at: datetime | None = None) -> DataFrame:
     """One run over a snapshot folder: append the unseen records of its new files, and return them."""
-    return ingest_changed_files(listing, bronze, lambda files: new_playtime_rows(spread(files), bronze.read(), ingested_at))
+    return ingest_changed_files(listing, bronze, lambda files: new_playtime_rows(files, bronze.read(), ingested_at))
 
 
-def ingest_document_files(listing: DataFrame, bronze: BatchFolder, ingested_at: datetime | None = None) -> DataFrame:
+def ingest_document_files(
+    listing: DataFrame, bronze: BatchFolder, ingested_at: datetime | None = None, id_field: str = schemas.GAME_ID
+) -> DataFrame:
     """One run over a document folder: append a version for every new or rewritten file, and return them."""
-    version_id = F.xxhash64("file_name", "modified_at")
-    return ingest_changed_files(listing, bronze, lambda files: bronze_documents(files, version_id, _run_time(ingested_at)))
+    version_id, run_time = F.xxhash64("file_name", "modified_at"), _run_time(ingested_at)
+    return ingest_changed_files(listing, bronze, lambda files: bronze_documents(files, version_id, run_time, id_field))
 
 
 def ingest_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,10 +16,14 @@ from playshelf.sources.landing import json_files
 from playshelf.sources.schemas import RECORD_FIELDS
 
 
+def lists_games(body: str) -> Column:
+    """Whether an owned-games reply lists any games; never true for a failed, cut, private or empty reply."""
+    return F.size(json_text.elements(json_text.value_at(json_text.parse(body), "response.games"))) > 0
+
+
 def owned_games_json(body: str) -> Column:
-    """The games array of an owned-games reply, as JSON; null for a failed, cut, private or empty reply."""
-    games = json_text.elements(json_text.value_at(json_text.parse(body), "response.games"))
-    return F.when(F.size(games) > 0, F.get_json_object(body, "$.response.games"))
+    """The games array of an owned-games reply, as JSON; null if the reply lists none."""
+    return F.when(lists_games(body), F.get_json_object(body, "$.response.games"))
 
 
 def snapshots_in(replies: DataFrame) -> DataFrame:

@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.defaults import AS_OF
-from playshelf.functions.scalars import hundredths, percent
+from playshelf.functions.scalars import hundredths, pair_order, percent
 from playshelf.functions.times import days_since
-from playshelf.operators.joins import join_lookup
+from playshelf.operators.joins import join_lookup, join_salted
 from playshelf.operators.ranking import latest_with_ties
 from playshelf.operators.totals import with_group_totals
 from playshelf.plans.entities import HOLDING_KEY
 from playshelf.plans.marts.rates import with_price_brl
 from playshelf.plans.marts.silver import clean_details, type_playtime
 from playshelf.plans.store.requirements import REQUIREMENT_LABELS
-from playshelf.sources.dataset import Dataset, spread
+from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse, Table
 
 BIGTABLE = Table("gold", "bigtable", "Every playtime row with its game's details, once per genre and category")
@@ -44,7 +44,7 @@ def _for_owned_games(playtime: DataFrame, games: DataFrame) -> DataFrame:
 
 def wide_table(playtime: DataFrame, details: DataFrame) -> DataFrame:
     """Every playtime row with every detail row of its game, or with nulls if the game has no document."""
-    return join_lookup(spread(playtime), details.withColumnRenamed("store_appid", "appid"), "appid").select(
+    return join_salted(playtime, details.withColumnRenamed("store_appid", "appid"), "appid").select(
         *HOLDING_KEY,
         "name",
         "type",
@@ -75,13 +75,8 @@ def counts_as_played() -> Column:
     return F.col("appid").isNotNull() & (F.col("playtime_forever") > 0) & F.col("rtime_last_played").isNotNull()
 
 
-def latest_playtime(playtime: DataFrame, as_of: Column, per: Sequence[str] = ()) -> DataFrame:
-    """Each account's latest hours per played game, the days since, and the game's share of the account's hours.
-
-    Different hours at the same latest time all stay. Columns in ``per`` divide the rows into separate marts.
-    """
-    played = playtime.where(counts_as_played()).select(*per, *HOLDING_KEY, "playtime_forever", "rtime_last_played")
-    latest = latest_with_ties(played, [*per, *HOLDING_KEY], "rtime_last_played")
+def with_idle_days_and_share(latest: DataFrame, as_of: Column, per: Sequence[str] = ()) -> DataFrame:
+    """Add the days since each row's play, and its share of the account's hours within the columns in ``per``."""
     hours = hundredths("playtime_forever")
     return with_group_totals(latest, [*per, "account_id"], account_hours=F.sum(hours)).select(
         *latest.columns,
@@ -90,10 +85,20 @@ def latest_playtime(playtime: DataFrame, as_of: Column, per: Sequence[str] = ())
     )
 
 
+def latest_playtime(playtime: DataFrame, as_of: date) -> DataFrame:
+    """Each account's latest hours per played game, the days since, and the game's share of the account's hours.
+
+    Different hours at the same latest time all stay.
+    """
+    latest = latest_with_ties(playtime.where(counts_as_played()), HOLDING_KEY, "rtime_last_played")
+    return with_idle_days_and_share(latest, F.lit(as_of))
+
+
 def label_rollup(playtime: DataFrame, details: DataFrame, kind: str) -> DataFrame:
     """Per account and label of one ``kind``, ``genres`` or ``categories``: the games owned and their latest hours."""
-    latest = F.max(F.when(counts_as_played(), F.struct("rtime_last_played", "playtime_forever")))
-    owned = playtime.dropna(subset="appid").groupBy(*HOLDING_KEY).agg(latest["playtime_forever"].alias("hours"))
+    recency = pair_order(F.unix_seconds("rtime_last_played"), hundredths("playtime_forever"))
+    hours = F.max_by("playtime_forever", F.when(counts_as_played(), recency))
+    owned = playtime.dropna(subset="appid").groupBy(*HOLDING_KEY).agg(hours.alias("hours"))
     memberships = join_lookup(owned, _by_game(details, f"id_{kind}", f"description_{kind}"), "appid")
     return memberships.groupBy("account_id", F.col(f"description_{kind}").alias(kind)).agg(
         F.count("*").alias("qtd_games"),
@@ -131,7 +136,7 @@ def gold_dim(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def gold_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Rebuild the mart of each account's latest hours per game, with idle days and share of the account's time."""
-    rows = latest_playtime(type_playtime(Dataset(spark, data_dir).playtime), F.lit(as_of))
+    rows = latest_playtime(type_playtime(Dataset(spark, data_dir).playtime), as_of)
     return Lakehouse.at(spark, out_dir).replace(PLAYTIME, rows)
 
 

@@ -1,6 +1,6 @@
 """Exchange rates from raw quote replies, and prices converted with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import money
@@ -13,10 +13,14 @@ from playshelf.sources.dataset import Dataset
 HTTP_OK = 200
 
 
+def usable_bid() -> Column:
+    """The positive bid of a successful quote reply, for the currency that was asked for; else null."""
+    return F.when(F.col("http_status") == HTTP_OK, money.quoted_bid("body", "currency"))
+
+
 def usable_quotes(quotes: DataFrame) -> DataFrame:
-    """The replies that hold a positive bid for the currency that was asked for."""
-    answered = quotes.where(F.col("http_status") == HTTP_OK)
-    bids = where_present(answered, "rate", money.quoted_bid("body", "currency"))
+    """The replies that hold a usable bid, as their ``rate``."""
+    bids = where_present(quotes, "rate", usable_bid())
     return bids.select("currency", "rate", F.col("fetched_at").alias("quoted_at"), "quote_id")
 
 

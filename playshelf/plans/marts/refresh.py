@@ -36,7 +36,7 @@ def rebuild_marts(lake: Lakehouse, playtime: Folder, details: Folder, quotes: Da
         {
             gold.BIGTABLE: gold.wide_table(typed, cleaned),
             gold.DIM: gold.game_dimension(typed, cleaned),
-            gold.PLAYTIME: gold.latest_playtime(typed, F.lit(as_of)),
+            gold.PLAYTIME: gold.latest_playtime(typed, as_of),
             gold.GENRES: gold.label_rollup(typed, cleaned, "genres"),
             gold.CATEGORIES: gold.label_rollup(typed, cleaned, "categories"),
             gold.PRICES: gold.converted_prices(typed, cleaned, quotes),
@@ -68,11 +68,12 @@ def account_summary(lake: Lakehouse) -> DataFrame:
         .groupBy("account_id")
         .agg(F.count("appid").alias("games"), (F.sum(hundredths("price_brl")) / 100).alias("library_brl"))
     )
-    hours = lake.read(gold.PLAYTIME).groupBy("account_id").agg((F.sum(hundredths("playtime_forever")) / 100).alias("hours"))
+    played = lake.read(gold.PLAYTIME).groupBy("account_id")
+    hours = played.agg((F.sum(hundredths("playtime_forever")) / 100).alias("hours"))
     genres = lake.read(gold.GENRES).select("account_id", F.col("genres").alias("top_genre"), "playtime_total").dropna()
     favourites = first_per_key(genres, ["account_id"], [F.desc("playtime_total"), "top_genre"])
     accounts = libraries.join(hours, "account_id", "left").join(favourites, "account_id", "left")
-    return accounts.select("account_id", "games", "hours", "top_genre", "library_brl").fillna(0.0, ["hours", "library_brl"])
+    return accounts.select("account_id", "games", "hours", "top_genre", "library_brl").fillna(0)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:

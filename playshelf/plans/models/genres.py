@@ -42,9 +42,10 @@ def word_counts(games: DataFrame) -> DataFrame:
     """For each word and genre: the labelled games that have both, the word, and the genre."""
     uses = games.where(F.size("labels") > 0).select("labels", F.explode("words").alias("word"))
     with_word = uses.groupBy("word").agg(F.count("*").alias("with_word"))
-    with_genre = games.select(F.explode("labels").alias("genre_id")).groupBy("genre_id").agg(F.count("*").alias("with_genre"))
-    with_both = uses.withColumn("genre_id", F.explode("labels")).groupBy("word", "genre_id").agg(F.count("*").alias("with_both"))
-    return join_lookup(join_lookup(with_both, with_word, "word"), with_genre, "genre_id")
+    with_genre = games.select(F.explode("labels").alias("genre_id")).groupBy("genre_id")
+    with_both = uses.withColumn("genre_id", F.explode("labels")).groupBy("word", "genre_id")
+    counts = join_lookup(with_both.agg(F.count("*").alias("with_both")), with_word, "word")
+    return join_lookup(counts, with_genre.agg(F.count("*").alias("with_genre")), "genre_id")
 
 
 def genre_suggestions(games: DataFrame) -> DataFrame:
@@ -52,11 +53,13 @@ def genre_suggestions(games: DataFrame) -> DataFrame:
     is_labelled = F.size("labels") > 0
     own_game, own_genre = is_labelled.cast("int"), F.array_contains("labels", F.col("genre_id")).cast("int")
     overall = F.try_divide(F.col("with_genre") - own_genre, games.agg(F.count_if(is_labelled)).scalar() - own_game)
-    given_word = (F.col("with_both") - own_genre + PRIOR_GAMES * overall) / (F.col("with_word") - own_game + PRIOR_GAMES)
+    with_both, with_word = F.col("with_both") - own_genre, F.col("with_word") - own_game
+    given_word = (with_both + PRIOR_GAMES * overall) / (with_word + PRIOR_GAMES)
     surplus = F.greatest(given_word - overall, F.lit(0.0))
     vote = F.when(F.col("word") == EVERY_GAME, FALLBACK_WEIGHT * overall).otherwise(surplus * surplus)
 
-    uses = games.select("appid", "labels", F.explode("words").alias("word"))
+    # Spark sizes the uses as if they were not exploded, and without the hint would broadcast them.
+    uses = games.select("appid", "labels", F.explode("words").alias("word")).hint("merge")
     evidence = join_lookup(uses, word_counts(games), "word", "inner").where(F.col("with_both") > own_genre)
     # In whole billionths, a sum of votes does not depend on the order of adding.
     tallies = evidence.groupBy("appid", "genre_id").agg(F.sum(F.ceil(vote * 1e9)).alias("votes"))

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.times import midnight
-from playshelf.operators import running
 from playshelf.operators.joins import join_lookup
-from playshelf.operators.ranking import top_per_key
+from playshelf.plans.charts import best_unowned, ranked
 from playshelf.plans.entities import HOLDING_KEY, readings
 from playshelf.plans.models.scoring import report
 from playshelf.sources.dataset import Dataset
@@ -52,21 +51,12 @@ def _reassign(known: DataFrame, known_with_taste: DataFrame) -> DataFrame:
     return accounts.agg((F.array_position(pulls, F.array_max(pulls)) - 1).alias("taste"), F.count("*").alias("owned"))
 
 
-def _best_unowned(known: DataFrame, accounts: DataFrame, charts: DataFrame, count: int) -> DataFrame:
-    """The ``count`` highest games in the chart of each account's ``taste`` that it does not own.
-
-    They must be among the first ``owned + count`` of the chart, so only those are looked at.
-    """
-    ranked = running.with_earlier(
-        charts.withColumn("descending", -F.col("score")),
-        ["taste"],
-        ["descending", "appid"],
-        F.struct("descending", F.shiftright("appid", 16)),
-        ahead=running.total(F.lit(1)),
-    ).select("taste", F.coalesce("ahead", F.lit(0)).alias("ahead"), "appid", "score")
-    looks = accounts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("owned") + count - 1)))
-    unowned = join_lookup(looks, ranked, ["taste", "ahead"], "inner").join(known, HOLDING_KEY, "left_anti")
-    best = top_per_key(unowned, ["account_id"], ["ahead"], count)
+def _offers(known: DataFrame, accounts: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """The ``count`` games with the highest ``score`` in each account's ``taste`` that it does not own."""
+    # Scores are counts, so few are distinct and very many tie; ranges of ids cut up the ties.
+    segment = F.struct("descending", F.shiftright("appid", 16))
+    games = ranked(charts.withColumn("descending", -F.col("score")), "taste", ["descending", "appid"], segment)
+    best = best_unowned(known, accounts, games, "taste", count)
     return best.select("account_id", "place", "appid", F.col("score").cast("double"))
 
 
@@ -79,14 +69,14 @@ def recommend_by_taste(known: DataFrame, count: int) -> DataFrame:
     games = materialize(_owners_by_taste(join_lookup(known, accounts, "account_id")))
     charts = games.select("appid", "owners", F.posexplode(F.array(*TASTES)).alias("taste", "own"))
     score = F.col("own") + F.col("owners") / OWN_TASTE_WEIGHT
-    return _best_unowned(known, accounts, charts.select("taste", "appid", score.alias("score")), count)
+    return _offers(known, accounts, charts.select("taste", "appid", score.alias("score")), count)
 
 
 def recommend_by_popularity(known: DataFrame, count: int) -> DataFrame:
     """The baseline: the most owned games that each account lacks."""
     everyone = known.withColumn("taste", F.lit(0))
     accounts = everyone.groupBy("account_id", "taste").agg(F.count("*").alias("owned"))
-    return _best_unowned(known, accounts, everyone.groupBy("taste", "appid").agg(F.count("*").alias("score")), count)
+    return _offers(known, accounts, everyone.groupBy("taste", "appid").agg(F.count("*").alias("score")), count)
 
 
 def count_hits(acquired: DataFrame, model: DataFrame, baseline: DataFrame) -> DataFrame:

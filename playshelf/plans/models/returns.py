@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.times import DAY_SECONDS, epoch_seconds, midnight
 from playshelf.operators.totals import with_group_totals
-from playshelf.plans.entities import HOLDING_KEY, play_readings
+from playshelf.plans.entities import HOLDING_KEY, first_sightings, play_readings
 from playshelf.plans.models.scoring import classifier_quality, fit_probability, report
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse, Table
@@ -55,7 +55,7 @@ def return_chances(playtime: DataFrame, cut_off: date) -> DataFrame:
     """
     rehearsal = cut_off - HORIZON
     relevant = _between(play_readings(playtime), rehearsal - RECENT, cut_off + HORIZON)
-    plays = materialize(relevant.groupBy(*HOLDING_KEY, "played_at").agg(F.min("ingested_at").alias("ingested_at")))
+    plays = materialize(first_sightings(relevant))
     probability = fit_probability(recent_habits(_known_before(plays, cut_off), rehearsal), FEATURES, "came_back")
     return recent_habits(plays, cut_off).select(*HOLDING_KEY, "came_back", probability.alias("probability"))
 

@@ -43,7 +43,7 @@ def missed_updates(files: DataFrame, playtime: DataFrame) -> DataFrame:
 def missing_days(files: DataFrame) -> DataFrame:
     """The runs of days on which an account has no usable snapshot, up to the last day on which anyone had a run."""
     dated = files.withColumn("day", leading_date("file_name")).dropna(subset="day")
-    is_good = is_json_file() & (F.size(json_text.array_records("content")) > 0)
+    is_good = is_json_file() & (F.size(json_text.elements(json_text.parse("content"))) > 0)
     names = dated.select("account_id", "day", "file_name", is_good.eqNullSafe(True).alias("good")).distinct()
     days = names.groupBy("account_id", "day").agg(F.bool_or("good").alias("good"), F.count("*").alias("files"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import integer
 from playshelf.functions.times import utc_date
+from playshelf.plans.entities import HOLDING_KEY, counter_steps
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse, Table
 
@@ -34,6 +35,18 @@ def verdict_counts(judged: DataFrame) -> DataFrame:
     )
 
 
+def impossible_gains(playtime: DataFrame, grace_minutes: int) -> DataFrame:
+    """The holdings whose counter gained more minutes between two plays than the clock did, plus a grace."""
+    elapsed = F.floor((F.col("played_at") - F.col("played_before")) / 60)
+    excess = F.col("minutes") - F.col("minutes_before") - elapsed
+    jumps = counter_steps(playtime).where((F.col("played_before") > 0) & (excess > grace_minutes))
+    return jumps.groupBy(*HOLDING_KEY).agg(
+        F.count("*").alias("jumps"),
+        F.sum(excess).alias("excess_minutes"),
+        F.timestamp_seconds(F.min("played_at")).alias("first_jump_at"),
+    )
+
+
 def validate_bronze_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split bronze playtime into a clean table and a quarantine, and count the rows by day and verdict."""
     judged = Dataset(spark, data_dir).playtime.withColumn("verdict", playtime_verdict())
@@ -41,3 +54,8 @@ def validate_bronze_playtime(spark: SparkSession, data_dir: str, out_dir: str |
     lake = Lakehouse.at(spark, out_dir)
     lake.publish(lake.write({CLEAN: judged.where(is_ok).drop("verdict"), QUARANTINE: judged.where(~is_ok)}))
     return verdict_counts(lake.read(CLEAN).withColumn("verdict", F.lit(OK)).unionByName(lake.read(QUARANTINE)))
+
+
+def impossible_playtime(spark: SparkSession, data_dir: str, grace_minutes: int = 5) -> DataFrame:
+    """Find counters that rose faster than time passed, which no check of a single row can see."""
+    return impossible_gains(Dataset(spark, data_dir).playtime, grace_minutes)

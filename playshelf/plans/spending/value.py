@@ -17,11 +17,15 @@ from playshelf.plans.marts.silver import price_columns
 from playshelf.sources.dataset import Dataset
 
 
+def game_prices(details: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The current ``price_brl`` of every game that has a document."""
+    games = current_documents(details).select("appid", boolean("is_free").alias("is_free"), *price_columns())
+    return with_price_brl(games, quotes).select("appid", "price_brl")
+
+
 def priced_holdings(data: Dataset) -> DataFrame:
     """Every holding with its game's ``price_brl``, which is null if the game has no document."""
-    games = current_documents(data.details).select("appid", boolean("is_free").alias("is_free"), *price_columns())
-    prices = with_price_brl(games, data.rate_quotes).select("appid", "price_brl")
-    return join_lookup(holdings(data.playtime), prices, "appid")
+    return join_lookup(holdings(data.playtime), game_prices(data.details, data.rate_quotes), "appid")
 
 
 def _per_hour(amount: str, minutes: str) -> Column:

@@ -1,18 +1,20 @@
-"""Bronze playtime, rewritten without the repeats that slipped past ingest."""
+"""The bronze tables, rewritten without the repeats that ingest lets through."""
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import integer
 from playshelf.functions.times import utc_date
-from playshelf.operators.ranking import first_per_key
+from playshelf.operators import running
+from playshelf.operators.ranking import first_per_key, newest_per_key
+from playshelf.plans.entities import VERSION_ORDER
 from playshelf.plans.loading.ingest import RECORD_KEY, has_full_key
 from playshelf.sources.batches import BatchFolder
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.folders import Folder
-from playshelf.sources.scratch import output_folder
+from playshelf.sources.scratch import materialize, output_folder
 
 
 def without_repeats(playtime: DataFrame) -> DataFrame:
@@ -21,6 +23,23 @@ def without_repeats(playtime: DataFrame) -> DataFrame:
     return first_per_key(playtime.where(has_full_key()), RECORD_KEY, order).unionByName(playtime.where(~has_full_key()))
 
 
+def without_unchanged_versions(details: DataFrame) -> DataFrame:
+    """Each version once, and none that only repeats its game's version before.
+
+    A game's newest version stays even so, as the record of when the page was last seen. Versions are
+    compared by digest, so whole documents are shuffled just once, and evenly.
+    """
+    digest = F.sha2(F.to_json(F.struct("success", "data")), 256).alias("digest")
+    digests = details.select(integer("data.store_appid").alias("appid"), *VERSION_ORDER, digest)
+    digests = materialize(digests.dropna(subset="appid").distinct())
+    compared = running.with_earlier(
+        digests, ["appid"], VERSION_ORDER, utc_date("ingested_at"), before=running.last("digest")
+    )
+    newest = newest_per_key(digests, ["appid"], VERSION_ORDER)
+    unchanged = compared.where("digest = before").join(newest, "version_id", "left_anti")
+    return first_per_key(details, ["version_id"], ["ingested_at"]).join(unchanged, "version_id", "left_anti")
+
+
 def write_by_ingest_date(rows: DataFrame, folder: Folder) -> DataFrame:
     """Publish rows as a new subfolder, partitioned by ``ingest_date``, and read them back."""
     dated = rows.withColumn("ingest_date", utc_date("ingested_at"))
@@ -31,11 +50,11 @@ def write_by_ingest_date(rows: DataFrame, folder: Folder) -> DataFrame:
     return folder.spark.read.schema(dated.schema).parquet(generations.batches()[name].path)
 
 
-def reconcile(playtime: DataFrame, compacted: DataFrame) -> DataFrame:
-    """Rows before and after compaction, and the minutes that remain, per day of ingest."""
-    before = playtime.groupBy(utc_date("ingested_at").alias("ingest_date")).agg(F.count("*").alias("rows_before"))
+def reconcile(original: DataFrame, compacted: DataFrame, **remaining: Column) -> DataFrame:
+    """Rows before and after compaction, and aggregates of what remains, per day of ingest."""
+    before = original.groupBy(utc_date("ingested_at").alias("ingest_date")).agg(F.count("*").alias("rows_before"))
     after = compacted.groupBy("ingest_date").agg(
-        F.count("*").alias("rows_after"), F.sum(integer("playtime_forever")).alias("minutes_after")
+        F.count("*").alias("rows_after"), *[aggregate.alias(name) for name, aggregate in remaining.items()]
     )
     return before.join(after, "ingest_date", "left").fillna(0)
 
@@ -44,4 +63,12 @@ def compact_bronze_playtime(spark: SparkSession, data_dir: str, out_dir: str | N
     """Write bronze playtime anew without repeated keys, leaving the input as it is, and reconcile the counts."""
     playtime = Dataset(spark, data_dir).playtime
     folder = output_folder(spark, out_dir) / "bronze" / "playtime_compacted"
-    return reconcile(playtime, write_by_ingest_date(without_repeats(playtime), folder))
+    compacted = write_by_ingest_date(without_repeats(playtime), folder)
+    return reconcile(playtime, compacted, minutes_after=F.sum(integer("playtime_forever")))
+
+
+def compact_bronze_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write bronze details anew without the unchanged versions that pile up, and reconcile the counts."""
+    details = Dataset(spark, data_dir).as_stored("bronze_details")
+    folder = output_folder(spark, out_dir) / "bronze" / "details_compacted"
+    return reconcile(details, write_by_ingest_date(without_unchanged_versions(details), folder))

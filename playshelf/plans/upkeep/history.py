@@ -3,18 +3,19 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import primary_element
 from playshelf.functions.scalars import integer
 from playshelf.functions.times import utc_date
 from playshelf.operators import running
-from playshelf.plans.entities import version_timeline
-from playshelf.plans.marts.gold import latest_playtime
+from playshelf.operators.ranking import leading_rows
+from playshelf.plans.entities import HOLDING_KEY, version_timeline
+from playshelf.plans.marts.gold import counts_as_played, with_idle_days_and_share
 from playshelf.plans.marts.silver import type_playtime
 from playshelf.plans.periods import months_with_rows, next_month
-from playshelf.sources.dataset import Dataset, spread
+from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse, Table
 
 PLAYTIME_HISTORY = Table("gold", "playtime_history", "The playtime mart as it stood on each as-of date")
@@ -22,11 +23,24 @@ GAME_HISTORY = Table("gold", "game_history", "Each game's name, type, publisher
 
 
 def playtime_as_of(playtime: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The playtime mart for each of ``days``, from the rows ingested by then. One scan serves all the days."""
-    typed = spread(type_playtime(playtime, utc_date("ingested_at").alias("ingest_date")))
-    as_of = F.explode(F.lit(sorted(set(days))).cast("array<date>"))
-    known = typed.withColumn("as_of", as_of).where(F.col("ingest_date") <= F.col("as_of"))
-    return latest_playtime(known, F.col("as_of"), per=["as_of"])
+    """The playtime mart for each of ``days``, from the rows ingested by then. One scan serves all the days.
+
+    A row is in the mart from the first of the days on which it is known, until a later play is known.
+    Only then is it copied to its days, so the work follows the input and the output, not their product.
+    """
+    calendar = F.lit(sorted(set(days))).cast("array<date>")
+    reading = [*HOLDING_KEY, "playtime_forever", "rtime_last_played"]
+    played = type_playtime(playtime, utc_date("ingested_at").alias("ingest_date")).where(counts_as_played())
+    distinct = played.groupBy(*reading).agg(F.min("ingest_date").alias("ingest_date"))
+    known_from = F.get(F.filter(calendar, lambda day: day >= F.col("ingest_date")), 0).alias("known_from")
+    leading = leading_rows(distinct.select(*reading, known_from), [*HOLDING_KEY, "known_from"], "rtime_last_played")
+
+    # A holding now has one time of play per day, so a plain window is safe.
+    later_plays = Window.partitionBy(*HOLDING_KEY).orderBy(-F.unix_seconds("rtime_last_played"))
+    ended = F.min("known_from").over(later_plays.rangeBetween(Window.unboundedPreceding, -1))
+    spans = leading.withColumn("known_until", F.coalesce(F.date_sub(ended, 1), F.lit(date.max)))
+    as_of = F.explode(F.filter(calendar, lambda day: day.between(F.col("known_from"), F.col("known_until"))))
+    return with_idle_days_and_share(spans.select(as_of.alias("as_of"), *reading), F.col("as_of"), per=["as_of"])
 
 
 def validity_periods(details: DataFrame) -> DataFrame:
@@ -34,7 +48,8 @@ def validity_periods(details: DataFrame) -> DataFrame:
     tracked = F.struct(
         "name", "type", primary_element("publishers").alias("publisher"), integer("required_age").alias("required_age")
     )
-    states = version_timeline(details).select("appid", F.col("ingested_at").alias("valid_from"), tracked.alias("tracked"))
+    timeline = version_timeline(details)
+    states = timeline.select("appid", F.col("ingested_at").alias("valid_from"), tracked.alias("tracked"))
     day = F.unix_date(utc_date("valid_from"))
     compared = running.with_earlier(states, ["appid"], ["valid_from"], day, before=running.last("tracked"))
     openings = compared.where(~F.col("tracked").eqNullSafe(F.col("before")))

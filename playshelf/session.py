@@ -19,6 +19,13 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column costs a dozen calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -34,8 +41,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("playshelf")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return configure(builder.config(map=defaults | (settings or {})).getOrCreate())
+    return configure(builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate())
+
+
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to cut work that is far larger than its input, and that Spark would therefore misjudge."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

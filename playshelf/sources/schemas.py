@@ -103,6 +103,7 @@ STORE_PAGE = _record(
     support_info=_record("email url"),
 )
 STORE_DOCUMENT = table(success=TEXT, data=STORE_PAGE)
+GAME_ID = "store_appid"
 
 BRONZE_PLAYTIME = table(account_id=ID, **dict.fromkeys(RECORD_FIELDS, TEXT), ingested_at=MOMENT)
 BRONZE_DETAILS = table(version_id=ID, ingested_at=MOMENT, success=TEXT, data=STORE_PAGE)

@@ -25,18 +25,23 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path) if path else shared_root(spark) / f"run-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and read it back.
+def materialize(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute a frame once, into ``folder`` or else the shared folder, and read it back.
 
     This cuts its lineage in a way that survives lost executors, and tells the planner its true size.
     """
-    folder = shared_root(frame.sparkSession).temporary("step") / "rows"
+    folder = folder or shared_root(frame.sparkSession).temporary("step") / "rows"
     frame.write.parquet(folder.path)
     return folder.read(frame.schema)
 
 
+def measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds aggregates of them once they have been computed."""
+    observation = Observation()
+    return frame.observe(observation, *[value.alias(name) for name, value in measures.items()]), observation
+
+
 def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also return aggregates of the rows, taken during the same pass."""
-    observation = Observation()
-    rows = materialize(frame.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return rows, observation.get
+    rows, observation = measured(frame, **measures)
+    return materialize(rows), observation.get

@@ -18,7 +18,8 @@ class FixedLookup:
 
     def __init__(self, table: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.key = key
-        self.rows, found = materialize_and_measure(table, size=F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+        row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
+        self.rows, found = materialize_and_measure(table, size=F.sum(row_bytes))
         self.is_small = (found["size"] or 0) <= max_broadcast_bytes
 
     def join_to(self, stream: DataFrame) -> DataFrame:
@@ -26,5 +27,5 @@ class FixedLookup:
         if self.is_small:
             return stream.join(F.broadcast(self.rows), self.key, "left")
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(SALTS)))
+        salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns, F.spark_partition_id()), F.lit(SALTS)))
         return salted.join(copies, [self.key, "_salt"], "left").drop("_salt")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.plans.loading.ingest import RECORD_KEY, has_full_key, place_in_file, record_identity
-from playshelf.plans.loading.snapshots import snapshot_records
+from playshelf.plans.loading.ingest import RECORD_IDENTITY, RECORD_KEY, has_full_key, identified_records
 from playshelf.sources.batches import BatchFolder
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.folders import Folder
@@ -25,8 +24,7 @@ def unkeyed_records(folder: Folder) -> BatchFolder:
 
 def consume_snapshots(files: DataFrame, folder: Folder) -> None:
     """Append each record key once. The keys seen so far are stream state, so a batch never scans the target."""
-    records = snapshot_records(files).withColumn("identity", record_identity(place_in_file()))
-    unseen = records.dropDuplicates(["identity"]).withColumn("ingested_at", F.current_timestamp())
+    unseen = identified_records(files).dropDuplicates(RECORD_IDENTITY).withColumn("ingested_at", F.current_timestamp())
 
     def append(batch: str, rows: DataFrame) -> None:
         keyed_records(folder).append(batch, rows.where(has_full_key()))

@@ -121,8 +121,11 @@ def overlaps(sets):
         yield one, other, shared, Fraction(shared, len(sets[one] | sets[other]))
 
 
+# No hubs, a few, and more than there are bits for.
+@pytest.mark.parametrize("hub_sets", [1000, 20, 2])
 @pytest.mark.parametrize("min_shared", [1, 3])
-def test_nearest_sets_equal_a_search_of_all_pairs(spark, sets, min_shared):
+def test_nearest_sets_equal_a_search_of_all_pairs(spark, monkeypatch, sets, min_shared, hub_sets):
+    monkeypatch.setattr(overlap, "HUB_SETS", hub_sets)
     partners = defaultdict(list)
     for one, other, shared, similarity in overlaps(sets):
         if shared >= min_shared:
