@@ -18,8 +18,8 @@ def _reader_for(annotation: type) -> Callable[[str], object]:
 
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
-    summary = inspect.getdoc(job).splitlines()[0]
-    command = commands.add_parser(name, help=summary, description=summary)
+    description = inspect.getdoc(job)
+    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("data_dir", help="the folder with the input tables")
     command.add_argument("--result", help="write the result to this new Parquet folder, instead of showing its top")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -1,4 +1,4 @@
-"""All jobs by name: the public functions whose first parameters are ``spark`` and ``data_dir``."""
+"""All jobs by name: the functions whose first parameters are ``spark`` and ``data_dir``."""
 
 import importlib
 import inspect
@@ -12,12 +12,14 @@ from playshelf import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def _is_job(member: object) -> bool:
+    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job, grouped by the module that defines it."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
     return jobs

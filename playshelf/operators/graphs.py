@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.operators.joins import join_counted, join_lookup
+from playshelf.session import task_count
 from playshelf.sources.scratch import materialize, materialize_and_measure
 
 STEPS_PER_PASS = 5
@@ -48,7 +49,9 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
     along_edges = join_lookup(edges, outgoing, "source").select("source", "target", share)
-    return along_edges.union(nodes.select("node", "node", F.lit(0.0))).toDF("source", "node", "share")
+    moves = along_edges.union(nodes.select("node", "node", F.lit(0.0))).toDF("source", "node", "share")
+    # With a node's incoming edges stored together, a step adds most of them up before its shuffle.
+    return moves.repartitionByRange(task_count(nodes.sparkSession), "node", "source")
 
 
 def _walk(scores: DataFrame, moves: DataFrame, even_share: float, size: int) -> DataFrame:

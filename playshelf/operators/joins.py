@@ -63,8 +63,8 @@ def join_salted(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         marked = rows.join(hot, F.col(key).eqNullSafe(F.col("_key")), "left")
         return marked.select(*rows.columns, salt.alias("_salt")).repartition(tasks, key, "_salt")
 
-    # The partition's number parts the copies of one row and, unlike a random salt, is the same when a task is retried.
-    in_one_slice = salted(facts, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), slices))
+    # Dealing rows out in turn parts even the copies of one row. The sort makes a retried task deal the same way.
+    in_one_slice = salted(facts.sortWithinPartitions(*facts.columns), F.monotonically_increasing_id() % slices)
     in_every_slice = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return in_one_slice.join(in_every_slice.hint("merge"), [key, "_salt"], "left").drop("_salt")
 

@@ -149,7 +149,7 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     rarity = F.struct(running.magnitude("count").alias("band"), F.pmod(F.hash("element"), F.lit(64)).alias("lane"))
     rated = join_lookup(members, frequencies.select("element", rarity.alias("rarity")), "element", "inner")
     segment = F.when(F.col("size") > LARGE_SET, F.col("rarity"))
-    ordered = running.with_earlier(rated, ["set_id"], ["rarity", "element"], segment, rarer=running.total(F.lit(1)))
+    ordered = running.with_earlier(rated, ["set_id"], ["rarity", "element"], segment, rarer=running.count())
     left = F.col("size") - F.coalesce("rarer", F.lit(0))
     in_prefix = left + PREFIX_MATCHES > _at_least(threshold, F.col("size"))
     return ordered.where(in_prefix).select("set_id", "size", "element", left.alias("left"))

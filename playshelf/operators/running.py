@@ -44,6 +44,11 @@ def total(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.sum, lambda column, _: F.sum(column))
 
 
+def count() -> Running:
+    """The number of earlier rows."""
+    return total(F.lit(1))
+
+
 def magnitude(value: ColumnOrName) -> Column:
     """Segments for an order by number: narrow logarithmic ranges, about two thousand over all bigints."""
     value = as_column(value).cast("double")

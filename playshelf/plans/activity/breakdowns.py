@@ -78,7 +78,7 @@ def attach_rates(playtime: DataFrame, details: DataFrame) -> DataFrame:
     owned = materialize(ownership(playtime))
     owners = owned.groupBy("appid").count()
     listed = current_documents(details).select("appid", F.explode(distinct_integers("dlc")).alias("dlc_appid"))
-    pairs = join_lookup(listed.where(F.col("appid") != F.col("dlc_appid")), owners.toDF("appid", "base_owners"), "appid")
+    pairs = join_lookup(listed.where("appid != dlc_appid"), owners.toDF("appid", "base_owners"), "appid")
     pairs = materialize(join_lookup(pairs, owners.toDF("dlc_appid", "dlc_owners"), "dlc_appid").fillna(0))
 
     # Only the owners of the rarer of the two are asked about the other, so a hit with many add-ons costs little.

@@ -22,9 +22,12 @@ WITH counters AS (
     FROM counters
     GROUP BY account_id, appid, platform
 ), games AS (
-    SELECT appid, platform, sum(latest)::BIGINT AS minutes, count(*) FILTER (latest > 0) AS players FROM held GROUP BY ALL
+    SELECT appid, platform, sum(latest)::BIGINT AS minutes, count(*) FILTER (latest > 0) AS players
+    FROM held
+    GROUP BY ALL
 )
 SELECT
     *,
-    minutes / nullif(sum(minutes) FILTER (platform IN ('windows', 'mac', 'linux')) OVER (PARTITION BY appid), 0) AS share
+    minutes / nullif(sum(minutes) FILTER (platform IN ('windows', 'mac', 'linux')) OVER (PARTITION BY appid), 0)
+        AS share
 FROM games

@@ -1,6 +1,9 @@
 -- uses: plays
 WITH days AS (
-    SELECT account_id, play_date, play_date - (row_number() OVER (PARTITION BY account_id ORDER BY play_date))::INT AS run
+    SELECT
+        account_id,
+        play_date,
+        play_date - (row_number() OVER (PARTITION BY account_id ORDER BY play_date))::INT AS run
     FROM (SELECT DISTINCT account_id, play_date FROM plays)
 ), runs AS (
     SELECT

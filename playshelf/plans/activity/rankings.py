@@ -47,7 +47,8 @@ def publisher_totals(playtime: DataFrame, details: DataFrame) -> DataFrame:
     publisher = empty_to_null(primary_element("publishers")).alias("publisher")
     owned = join_lookup(holdings(playtime), current_documents(details).select("appid", publisher), "appid")
     # One pass sums each publisher's minutes both per game and per account.
-    cells = owned.groupingSets([["publisher", "appid"], ["publisher", "account_id"]], "publisher", "appid", "account_id")
+    groupings = [["publisher", "appid"], ["publisher", "account_id"]]
+    cells = owned.groupingSets(groupings, "publisher", "appid", "account_id")
     game_minutes = F.when(F.col("appid").isNotNull(), F.col("minutes"))
     return (
         cells.agg(F.sum("minutes").alias("minutes"))

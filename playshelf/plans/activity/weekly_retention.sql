@@ -15,6 +15,12 @@ WITH past AS (
     LEFT JOIN game_genres USING (appid)
     WHERE first_day >= DATE '2025-03-03'
 )
-SELECT genre_id, cohort_week, week_offset, starts, count(DISTINCT (account_id, appid)) AS retained, retained / starts AS retention
+SELECT
+    genre_id,
+    cohort_week,
+    week_offset,
+    starts,
+    count(DISTINCT (account_id, appid)) AS retained,
+    retained / starts AS retention
 FROM weeks
 GROUP BY genre_id, cohort_week, week_offset, starts

@@ -13,7 +13,7 @@ from playshelf.plans.entities import HOLDING_KEY
 
 def ranked(games: DataFrame, chart: str, order: Sequence[str], segment: Column) -> DataFrame:
     """Add ``ahead``: how many games of the same ``chart`` come earlier in ``order``."""
-    counted = running.with_earlier(games, [chart], order, segment, ahead=running.total(F.lit(1)))
+    counted = running.with_earlier(games, [chart], order, segment, ahead=running.count())
     return counted.fillna(0, "ahead")
 
 

@@ -1,4 +1,4 @@
-"""The entry points that rebuild all marts: from bronze, or all the way from the services' replies."""
+"""The entry points that rebuild all marts: from bronze, from the services' replies, or from loose JSON files."""
 
 from datetime import date
 from functools import reduce
@@ -11,15 +11,17 @@ from playshelf.functions.scalars import hundredths
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import first_per_key
 from playshelf.plans.entities import HOLDING_KEY
-from playshelf.plans.loading.ingest import HISTORY_BATCH
+from playshelf.plans.loading.ingest import HISTORY_BATCH, ingest_document_files, ingest_snapshot_files
 from playshelf.plans.loading.loads import load_documents, load_playtime_day
 from playshelf.plans.loading.registration import register_bronze
 from playshelf.plans.marts import gold, silver
 from playshelf.plans.periods import days_with_rows
 from playshelf.session import side_by_side
+from playshelf.sources import schemas
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.folders import Folder
 from playshelf.sources.lakehouse import Lakehouse, Table
+from playshelf.sources.landing import list_loose_documents, list_loose_snapshots
 
 
 def rebuild_marts(lake: Lakehouse, playtime: Folder, details: Folder, quotes: DataFrame, as_of: date) -> list[Table]:
@@ -101,3 +103,25 @@ def replies_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     side_by_side(spark, lambda extend: extend(), [extend_playtime, extend_details])
     rebuild_marts(lake, lake.playtime.folder, lake.details.folder, data.rate_quotes, as_of)
     return account_summary(lake)
+
+
+def inbound_to_marts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    account_id: int | None = None,
+    id_field: str = schemas.GAME_ID,
+) -> DataFrame:
+    """Ingest the JSON files that another program has put in a folder, rebuild the marts and summarise each account.
+
+    Snapshots lie in ``playtime/<account>/``, or in ``playtime/`` itself if ``account_id`` says whose they
+    are. Documents lie in ``details/`` and name their game in ``id_field``. Without a ``rate_quotes`` table
+    in the folder, every rate is 1.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
+    ingest_snapshot_files(list_loose_snapshots(data.folder / "playtime", account_id), lake.playtime)
+    ingest_document_files(list_loose_documents(data.folder / "details"), lake.details, id_field=id_field)
+    quotes = data.rate_quotes if data.has("rate_quotes") else spark.createDataFrame([], schemas.RATE_QUOTES)
+    rebuild_marts(lake, lake.playtime.folder, lake.details.folder, quotes, as_of)
+    return account_summary(lake)

@@ -5,5 +5,6 @@ UNION ALL SELECT 'gold_bigtable', count(*), count(DISTINCT appid) FROM gold_bigt
 UNION ALL SELECT 'gold_dim', count(*), count(DISTINCT appid) FROM gold_dim
 UNION ALL SELECT 'gold_playtime', count(*), count(DISTINCT appid) FROM gold_playtime
 UNION ALL SELECT 'gold_genres', count(*), coalesce(len(list_distinct(flatten(list(appids)))), 0) FROM gold_genres
-UNION ALL SELECT 'gold_categories', count(*), coalesce(len(list_distinct(flatten(list(appids)))), 0) FROM gold_categories
+UNION ALL SELECT 'gold_categories', count(*), coalesce(len(list_distinct(flatten(list(appids)))), 0)
+    FROM gold_categories
 UNION ALL SELECT 'gold_prices', count(*), count(DISTINCT appid) FROM gold_prices

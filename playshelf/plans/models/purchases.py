@@ -50,11 +50,14 @@ def unplayed_chances(playtime: DataFrame, details: DataFrame, cut_off: date) ->
     overall_rate = ((found["idle"] or 0) + 1) / ((found["known"] or 0) + 2)
 
     pages = current_documents(details.where(is_early)).select(
-        "appid", boolean("is_free").cast("int").alias("is_free"), (F.col("type") != "game").cast("int").alias("is_extra")
+        "appid",
+        boolean("is_free").cast("int").alias("is_free"),
+        (F.col("type") != "game").cast("int").alias("is_extra"),
     )
     rows = join_lookup(held, pages, "appid").fillna(0)
     for name, key in {"game": "appid", "account": "account_id"}.items():
-        record = held.where("known").groupBy(key).agg(F.count("*").alias(f"{name}_held"), F.count_if("idle").alias(f"{name}_idle"))
+        counts = F.count("*").alias(f"{name}_held"), F.count_if("idle").alias(f"{name}_idle")
+        record = held.where("known").groupBy(key).agg(*counts)
         rows = join_lookup(rows, record, key).withColumns(_track_record(name, overall_rate))
     rows = materialize(rows.select(*held.columns, *FEATURES))
 

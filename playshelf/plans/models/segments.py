@@ -23,9 +23,8 @@ def genre_profiles(playtime: DataFrame, details: DataFrame) -> DataFrame:
     """Each account's ``shares`` of its minutes by genre, the same as a vector of ``features``, and its top genre."""
     played = by_genre(holdings(playtime).where(is_played()), details).dropna(subset="genre_id")
     minutes = materialize(played.groupBy("account_id", "genre_id").agg(F.sum("minutes").alias("minutes")))
-    numbered = running.with_earlier(
-        minutes.select("genre_id").distinct(), [], ["genre_id"], running.magnitude("genre_id"), axis=running.total(F.lit(1))
-    )
+    genres = minutes.select("genre_id").distinct()
+    numbered = running.with_earlier(genres, [], ["genre_id"], running.magnitude("genre_id"), axis=running.count())
     axes, found = materialize_and_measure(numbered.fillna(0), genres=F.count("*"))
     accounts = (
         join_lookup(minutes, axes, "genre_id")
@@ -38,11 +37,12 @@ def genre_profiles(playtime: DataFrame, details: DataFrame) -> DataFrame:
     )
     shares = F.transform("genres.minutes", lambda part: part / F.col("total"))
     by_axis = F.map_from_arrays("genres.axis", shares)
-    vector = F.transform(
-        F.sequence(F.lit(0), F.lit(found["genres"] - 1)), lambda axis: F.coalesce(F.try_element_at(by_axis, axis), F.lit(0.0))
-    )
+    all_axes = F.sequence(F.lit(0), F.lit(found["genres"] - 1))
     return accounts.select(
-        "account_id", "top_genre_id", F.map_from_arrays("genres.genre_id", shares).alias("shares"), vector.alias("features")
+        "account_id",
+        "top_genre_id",
+        F.map_from_arrays("genres.genre_id", shares).alias("shares"),
+        F.transform(all_axes, lambda axis: F.coalesce(F.try_element_at(by_axis, axis), F.lit(0.0))).alias("features"),
     )
 
 

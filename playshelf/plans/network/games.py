@@ -30,14 +30,17 @@ def families(details: DataFrame) -> DataFrame:
         current_documents(details).select("appid", *[distinct_integers(ids).alias(name) for name, ids in lists.items()])
     )
     components = connected_components(family_links(games)).withColumnRenamed("node", "appid")
-    members = games.join(components, "appid", "left").select("appid", F.coalesce("component", "appid").alias("family_id"))
+    family = F.coalesce("component", "appid").alias("family_id")
+    members = games.join(components, "appid", "left").select("appid", family)
     return with_group_totals(members, ["family_id"], family_size=F.count("*"))
 
 
 def influence(playtime: DataFrame) -> DataFrame:
     """Each played game's switches in, and its PageRank over the switches between successive plays."""
     day = F.floor(F.col("played_at") / DAY_SECONDS)
-    steps = running.with_earlier(plays(playtime), ["account_id"], ["played_at", "appid"], day, source=running.last("appid"))
+    steps = running.with_earlier(
+        plays(playtime), ["account_id"], ["played_at", "appid"], day, source=running.last("appid")
+    )
     counted = materialize(steps.groupBy("source", F.col("appid").alias("target")).agg(F.count("*").alias("weight")))
     is_switch = F.col("source") != F.col("target")
     games = counted.groupBy(F.col("target").alias("node")).agg(

@@ -23,6 +23,15 @@ def months_with_rows(frame: DataFrame, moment: str) -> list[date]:
     return _distinct_dates(frame, F.trunc(utc_date(moment), "month"))
 
 
+def monthly_batches(frame: DataFrame, moment: str) -> dict[str, date]:
+    """The months of a timestamp column in order, by batch name.
+
+    The name includes the month's number of rows, so a month that has grown since it was applied is a new batch.
+    """
+    sizes = frame.groupBy(F.trunc(utc_date(moment), "month")).count()
+    return {f"{month}-{rows}": month for month, rows in sorted(sizes.collect())}
+
+
 def next_day(day: date) -> date:
     """The day after."""
     return day + timedelta(days=1)

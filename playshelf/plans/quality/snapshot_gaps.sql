@@ -9,7 +9,9 @@ WITH files AS (
     LEFT JOIN snapshot_arrays USING (account_id, file_name)
     WHERE run_day IS NOT NULL
 ), expected AS (
-    SELECT account_id, unnest(generate_series(first_day, (SELECT max(run_day) FROM files), INTERVAL 1 DAY))::DATE AS run_day
+    SELECT
+        account_id,
+        unnest(generate_series(first_day, (SELECT max(run_day) FROM files), INTERVAL 1 DAY))::DATE AS run_day
     FROM (SELECT account_id, min(run_day) AS first_day FROM files GROUP BY ALL)
 ), missing AS (
     SELECT

@@ -46,7 +46,7 @@ def hourly_costs(priced: DataFrame) -> DataFrame:
         ["account_id"],
         ["unplayed", "cost", "appid"],
         F.struct("unplayed", running.magnitude(size)),
-        cheaper=running.total(F.lit(1)),
+        cheaper=running.count(),
     )
     return placed.select(
         *HOLDING_KEY,

@@ -7,7 +7,8 @@ WITH boards AS (
         appid,
         board,
         lower(trim(ratings -> board ->> 'rating', ' ')) AS rating,
-        try_cast(regexp_extract(ratings -> board ->> 'required_age', '^ *[+-]?[0-9]{1,10} *$') AS BIGINT) AS required_age,
+        try_cast(regexp_extract(ratings -> board ->> 'required_age', '^ *[+-]?[0-9]{1,10} *$') AS BIGINT)
+            AS required_age,
         [
             trim(line, ' ')
             FOR line IN regexp_split_to_array(coalesce(ratings -> board ->> 'descriptors', ''), '[\r\n]')

@@ -31,9 +31,11 @@ def languages_by_game(details: DataFrame) -> DataFrame:
 
 def _label_mentions(documents: DataFrame, owner: str) -> DataFrame:
     """One row per genre or category element that has an id; ``is_first`` marks the first with that id in its list."""
-    kinds = F.create_map(F.lit("genre"), lists.typed_labels("genres"), F.lit("category"), lists.typed_labels("categories"))
+    genres, categories = lists.typed_labels("genres"), lists.typed_labels("categories")
+    kinds = F.create_map(F.lit("genre"), genres, F.lit("category"), categories)
     listed = documents.select(owner, F.explode(kinds).alias("kind", "labels"))
-    mentions = listed.select(owner, "kind", F.col("labels.id").alias("ids"), F.posexplode("labels").alias("index", "element"))
+    elements = F.posexplode("labels").alias("index", "element")
+    mentions = listed.select(owner, "kind", F.col("labels.id").alias("ids"), elements)
     return mentions.where(F.col("element.id").isNotNull()).select(
         owner,
         "kind",
@@ -46,7 +48,8 @@ def _label_mentions(documents: DataFrame, owner: str) -> DataFrame:
 def usual_labels(details: DataFrame) -> DataFrame:
     """For each genre and category id, the description that most versions give it. Translations are rarer."""
     mentions = _label_mentions(details.select("version_id", "data.genres", "data.categories"), "version_id")
-    votes = mentions.dropna(subset="label").groupBy("kind", "label_id", "label").agg(F.count_distinct("version_id").alias("votes"))
+    spellings = mentions.dropna(subset="label").groupBy("kind", "label_id", "label")
+    votes = spellings.agg(F.count_distinct("version_id").alias("votes"))
     winners = first_per_key(votes, ["kind", "label_id"], [F.desc("votes"), "label"])
     return winners.select("kind", "label_id", F.col("label").alias("usual_label"))
 
@@ -84,16 +87,18 @@ def _board_rating(board: StructField) -> Column:
     def field(name: str) -> Column:
         return F.col("ratings")[board.name][name] if name in board.dataType.names else F.lit(None).cast("string")
 
-    return F.struct(F.lit(board.name).alias("board"), *[field(name).alias(name) for name in ("rating", "required_age", "descriptors")])
+    fields = [field(name).alias(name) for name in ("rating", "required_age", "descriptors")]
+    return F.struct(F.lit(board.name).alias("board"), *fields)
 
 
 def ratings_by_game(details: DataFrame) -> DataFrame:
     """One row per game and board that rated it, with the strictest age that any of them or the store demands."""
     documents = current_documents(details)
     boards = F.array(*map(_board_rating, documents.schema["ratings"].dataType))
-    rated = documents.select("appid", "required_age", F.filter(boards, lambda board: F.trim(board["rating"]) != "").alias("boards"))
+    with_rating = F.filter(boards, lambda board: F.trim(board["rating"]) != "")
+    rated = documents.select("appid", "required_age", with_rating.alias("boards"))
     strictest = F.greatest(integer("required_age"), F.array_max(F.transform("boards.required_age", integer)))
-    each = rated.select("appid", "boards", strictest.alias("strictest_age")).select("appid", "strictest_age", F.inline("boards"))
+    each = rated.withColumn("strictest_age", strictest).select("appid", "strictest_age", F.inline("boards"))
     return each.select(
         "appid",
         "board",

@@ -3,7 +3,11 @@ WITH lists AS (
     SELECT appid, split(regexp_replace(split(data.supported_languages, '<br>')[1], '</?strong>', '', 'g'), ',') AS items
     FROM current_documents
 ), named AS (
-    SELECT appid, trim(replace(item, '*', ''), ' ') AS language, min(place) AS place, bool_or(item LIKE '%*%') AS full_audio
+    SELECT
+        appid,
+        trim(replace(item, '*', ''), ' ') AS language,
+        min(place) AS place,
+        bool_or(item LIKE '%*%') AS full_audio
     FROM (SELECT appid, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM lists)
     GROUP BY ALL
 )

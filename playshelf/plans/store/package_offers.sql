@@ -1,6 +1,10 @@
 -- uses: current_documents
 WITH packs AS (
-    SELECT appid, currency, unnest(data.package_groups) AS pack, generate_subscripts(data.package_groups, 1) AS pack_place
+    SELECT
+        appid,
+        currency,
+        unnest(data.package_groups) AS pack,
+        generate_subscripts(data.package_groups, 1) AS pack_place
     FROM current_documents
 ), offers AS (
     SELECT

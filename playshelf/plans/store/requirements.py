@@ -78,7 +78,8 @@ def median_sizes_by_year(documents: DataFrame) -> DataFrame:
     """The number of games and the exact medians of their minimum memory and storage, per year of release."""
     games = with_pc_sizes(documents.where(F.col("type") == "game"), "minimum")
     needs = F.create_map(F.lit("memory"), "minimum_memory", F.lit("storage"), "minimum_storage")
-    sizes = games.select(F.year(store_date("release_date.date")).alias("release_year"), F.explode(needs).alias("need", "mb"))
+    year = F.year(store_date("release_date.date")).alias("release_year")
+    sizes = games.select(year, F.explode(needs).alias("need", "mb"))
     histogram = materialize(sizes.groupBy("release_year", "need", "mb").count())
     medians = median_of_counts(histogram.dropna(subset="mb"), ["release_year", "need"], "mb")
     is_memory = F.col("need") == "memory"

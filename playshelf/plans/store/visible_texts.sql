@@ -3,7 +3,9 @@ WITH marked_up AS (
     SELECT data.detailed_description AS markup FROM bronze_details UNION SELECT markup FROM requirement_lines
 ), pieces AS (
     SELECT markup, regexp_extract_all(
-        regexp_replace(markup, '(?is)<!--.*?-->|<script\b.*?</script[^>]*>|<style\b.*?</style[^>]*>|<[a-z/][^>]*>', ' ', 'g'),
+        regexp_replace(
+            markup, '(?is)<!--.*?-->|<script\b.*?</script[^>]*>|<style\b.*?</style[^>]*>|<[a-z/][^>]*>', ' ', 'g'
+        ),
         '&#?\w+;|&|[^&]+'
     ) AS pieces
     FROM marked_up

@@ -5,13 +5,14 @@ the genres. Totals per game are what lets a game move to other genres without a
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import distinct_integers
 from playshelf.plans.entities import VERSION_ORDER, versions
-from playshelf.plans.periods import months_with_rows, rows_of_month
+from playshelf.plans.periods import monthly_batches, rows_of_month
 from playshelf.plans.upkeep.merges import holdings_table, merge_holdings
 from playshelf.sources.batches import BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset
@@ -39,9 +40,8 @@ class GenreTotals:
         self.games = KeyedTable(folder / "games", GAMES, ["appid"])
         self.totals = BatchFolder(folder / "totals", TOTALS)
 
-    def apply(self, month: date, playtime: DataFrame, details: DataFrame) -> None:
+    def apply(self, batch: str, month: date, playtime: DataFrame, details: DataFrame) -> None:
         """Take in one batch of both tables. Each of the three steps is skipped if it has been done."""
-        batch = month.isoformat()
         merge_holdings(self.holdings, batch, playtime)
         self.games.merge(batch, self._game_changes(batch, details), _combine_games)
         self.totals.append(batch, self._totals_after(batch).select(F.lit(month).alias("batch_month"), "*"))
@@ -68,6 +68,7 @@ def maintain_genre_totals(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Keep genre totals current, month by month, while both playtime and the games' genres change."""
     data, state = Dataset(spark, data_dir), GenreTotals(output_folder(spark, out_dir) / "genre_totals")
     playtime, details = data.playtime, data.details
-    for month in months_with_rows(playtime.select("ingested_at").union(details.select("ingested_at")), "ingested_at"):
-        state.apply(month, rows_of_month(playtime, "ingested_at", month), rows_of_month(details, "ingested_at", month))
-    return state.totals.read()
+    batches = monthly_batches(playtime.select("ingested_at").union(details.select("ingested_at")), "ingested_at")
+    for batch, month in batches.items():
+        state.apply(batch, month, *[rows_of_month(table, "ingested_at", month) for table in (playtime, details)])
+    return reduce(DataFrame.unionByName, map(state.totals.read_batch, batches), state.totals.empty())

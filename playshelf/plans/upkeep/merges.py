@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import integer
 from playshelf.plans.entities import HOLDING_KEY, VERSION_ORDER, combine_readings, readings
-from playshelf.plans.periods import months_with_rows, rows_of_month
+from playshelf.plans.periods import monthly_batches, rows_of_month
 from playshelf.sources import schemas
 from playshelf.sources.batches import KeyedTable
 from playshelf.sources.dataset import Dataset
@@ -53,16 +53,16 @@ def merge_holdings(table: KeyedTable, batch: str, playtime: DataFrame) -> None:
 def merge_current_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one current store document per game by merging each month of versions into a stored table."""
     details, table = Dataset(spark, data_dir).details, documents_table(output_folder(spark, out_dir))
-    for month in months_with_rows(details, "ingested_at"):
-        merge_documents(table, month.isoformat(), rows_of_month(details, "ingested_at", month))
+    for batch, month in monthly_batches(details, "ingested_at").items():
+        merge_documents(table, batch, rows_of_month(details, "ingested_at", month))
     return table.read().select("appid", "version_id", "ingested_at", "data.name", "first_ingested_at")
 
 
 def merge_current_holdings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each account's latest minutes per game by upserting each month of playtime into a stored table."""
     playtime, table = Dataset(spark, data_dir).playtime, holdings_table(output_folder(spark, out_dir))
-    for month in months_with_rows(playtime, "ingested_at"):
-        merge_holdings(table, month.isoformat(), rows_of_month(playtime, "ingested_at", month))
+    for batch, month in monthly_batches(playtime, "ingested_at").items():
+        merge_holdings(table, batch, rows_of_month(playtime, "ingested_at", month))
     return table.read().select(
         *HOLDING_KEY,
         "minutes",

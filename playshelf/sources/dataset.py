@@ -80,7 +80,8 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = frame.inputFiles()
+    # The list stays in the JVM: ``frame.inputFiles()`` would fetch a large table's million paths one by one.
+    files = frame._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return frame
     size = sum(Folder(spark, unquote(path)).size() for path in files)

@@ -19,6 +19,8 @@ from playshelf.sources.folders import Folder
 from playshelf.sources.landing import document_landing, snapshot_landing
 from playshelf.sources.scratch import output_folder
 
+PREFIX_SETTING = "spark.playshelf.namespacePrefix"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -52,9 +54,12 @@ class Lakehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> Lakehouse:
-        """The lakehouse in ``path``, or a new one in the shared folder, with namespaces that no other root uses."""
+        """The lakehouse in ``path``, or a new one in the shared folder.
+
+        Unless the session names a prefix for its namespaces, it gets one that no other root uses.
+        """
         root = output_folder(spark, path)
-        return cls(root, f"shelf_{hashlib.sha256(root.uri.encode()).hexdigest()[:12]}_")
+        return cls(root, spark.conf.get(PREFIX_SETTING, f"shelf_{hashlib.sha256(root.uri.encode()).hexdigest()[:12]}_"))
 
     def name_of(self, table: Table) -> str:
         """The table's name in the catalog."""

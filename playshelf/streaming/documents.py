@@ -37,7 +37,8 @@ def consume_document_writes(writes: DataFrame, folder: Folder) -> None:
         .agg(F.max("modified_at").alias("last_write_at"), F.max("page").alias("page"))
     )
     available = F.col("last_write_at").eqNullSafe(F.col("page.good_at")).alias("available")
-    drain(latest.select("file_name", "last_write_at", available, "page.*"), folder, pages_table(folder).upsert, "update")
+    pages = latest.select("file_name", "last_write_at", available, "page.*")
+    drain(pages, folder, pages_table(folder).upsert, "update")
 
 
 def stream_current_documents(

@@ -1,6 +1,7 @@
 """Running a stream until nothing is waiting, and replaying stored tables as streams."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from playshelf.sources.batches import BatchFolder
 from playshelf.sources.folders import Folder
 
 DELIVERIES = 3
+DELIVERED_UNTIL = "until-"
 
 # State without a watermark grows with the data, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {
@@ -16,6 +18,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -50,12 +54,15 @@ def drain(stream: DataFrame, folder: Folder, apply: Callable[[str, DataFrame], N
 def replay(table: DataFrame, moment: str, inbox: Folder, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """Hand a table's rows to an inbox in equal spans of time, and yield the stream of that inbox after each.
 
-    Rows arrive unchanged and in order of ``moment``, those with equal times together.
+    Rows arrive unchanged and in order of ``moment``, those with equal times together. A delivery is named
+    after its end, so a later replay goes on from there, also to rows that the table has gained since.
     """
-    micros = F.unix_micros(moment)
-    first, last = (bound or 0 for bound in table.agg(F.min(micros), F.max(micros)).first())
-    bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // deliveries)) for n in range(deliveries + 1)]
-    delivered = BatchFolder(inbox, table.schema)
-    for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
-        delivered.append(f"delivery-{number}", table.where((F.col(moment) >= start) & (F.col(moment) < end)))
+    delivered, arrival = BatchFolder(inbox, table.schema), F.col(moment)
+    first, last = table.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+    start = max((int(name.removeprefix(DELIVERED_UNTIL)) for name in delivered.batches()), default=first or 0)
+    waiting = 0 if last is None else last + 1 - start
+    for since, until in pairwise(start + waiting * number // deliveries for number in range(deliveries + 1)):
+        if since < until:
+            span = arrival.between(F.timestamp_micros(F.lit(since)), F.timestamp_micros(F.lit(until - 1)))
+            delivered.append(f"{DELIVERED_UNTIL}{until}", table.where(span))
         yield delivered.stream()

@@ -84,9 +84,11 @@ def consume_replies(library_replies: DataFrame, detail_replies: DataFrame, folde
         open_requests.append(batch, mark_served(unsettled, open_fetches.read_batch(batch)))
 
         replies = open_requests.read_batch(batch).groupBy("reply_id", "account_id")
-        followup_table(folder).upsert(batch, replies.agg(F.count("*").alias("games"), F.count_if("served").alias("served")))
+        counts = replies.agg(F.count("*").alias("games"), F.count_if("served").alias("served"))
+        followup_table(folder).upsert(batch, counts)
 
-    drain(_requests(library_replies).unionByName(_good_fetches(detail_replies), allowMissingColumns=True), folder, match)
+    both = _requests(library_replies).unionByName(_good_fetches(detail_replies), allowMissingColumns=True)
+    drain(both, folder, match)
 
 
 def stream_details_followup(

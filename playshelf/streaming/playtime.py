@@ -72,12 +72,16 @@ def consume_genre_plays(playtime: DataFrame, genres: FixedLookup, folder: Folder
     drain(counts, folder, genre_days_table(folder).upsert, "update")
 
 
+def _counters(data: Dataset) -> DataFrame:
+    return data.playtime.select(*HOLDING_KEY, "playtime_forever", "rtime_last_played", "ingested_at")
+
+
 def stream_account_playtime(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep each account's total time and most played game current as playtime rows arrive."""
     folder = output_folder(spark, out_dir) / "streams" / "accounts"
-    for rows in replay(Dataset(spark, data_dir).playtime, "ingested_at", folder / "inbox", deliveries):
+    for rows in replay(_counters(Dataset(spark, data_dir)), "ingested_at", folder / "inbox", deliveries):
         consume_account_playtime(rows, folder)
     return accounts_table(folder).read()
 
@@ -88,6 +92,6 @@ def stream_daily_genre_players(
     """Count plays and players per genre and day of play from the playtime stream."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir) / "streams" / "genres"
     genres = FixedLookup(game_genres(data.details), "appid")
-    for rows in replay(data.playtime, "ingested_at", folder / "inbox", deliveries):
+    for rows in replay(_counters(data), "ingested_at", folder / "inbox", deliveries):
         consume_genre_plays(rows, genres, folder)
     return genre_days_table(folder).read()

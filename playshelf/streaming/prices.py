@@ -74,6 +74,7 @@ def stream_price_drops(
 ) -> DataFrame:
     """Raise an alert when an arriving store document shows a game cheaper than before."""
     folder = output_folder(spark, out_dir) / "streams" / "prices"
-    for versions in replay(Dataset(spark, data_dir).details, "ingested_at", folder / "inbox", deliveries):
+    details = Dataset(spark, data_dir).details.withColumn("data", F.struct("data.store_appid", "data.price_overview"))
+    for versions in replay(details, "ingested_at", folder / "inbox", deliveries):
         consume_prices(versions, folder)
     return alerts_folder(folder).read()

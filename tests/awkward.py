@@ -40,7 +40,9 @@ HTML = [
     "memory: 1 GB<br>Processor: a&reg;\r\n b Memory: 1.5.25 GB<br >Storage:",
     "Memory: 512 MB<br>Storage: 3 GB",
 ]
-RELEASE_DATES = [None, "7 Mar, 2019", "Mar 07, 2019", "29 Feb, 2020", "29 Feb, 2019", "7 MAR, 2019", "Q3 2025", "May 1, 2021 "]
+RELEASE_DATES = [
+    None, "7 Mar, 2019", "Mar 07, 2019", "29 Feb, 2020", "29 Feb, 2019", "7 MAR, 2019", "Q3 2025", "May 1, 2021 "
+]
 LANGUAGES = [None, "", "A, B<strong>*</strong>,, A*, b <br><strong>*</strong>full audio, C", " Ñ ,*, Ñ"]
 BROKEN_JSON = ["", "null", "[]", "{}", "7", '"text"', "<html>down</html>", "[{'appid': 7}]", '[{"appid": 7}] and more']
 
@@ -69,7 +71,8 @@ class Maker(Random):
         return self.choices([text, text[: len(text) // 2], text[:-1], self.choice(BROKEN_JSON)], [15, 1, 1, 3])[0]
 
     def playtime_row(self) -> dict:
-        near = int(self.choice(MOMENTS).timestamp()) + self.choice([-7, -1, 0, 1, 2, 7, 11]) * 86400 + self.randint(-1, 1)
+        moment = int(self.choice(MOMENTS).timestamp())
+        near = moment + self.choice([-7, -1, 0, 1, 2, 7, 11]) * 86400 + self.randint(-1, 1)
         return {name: self.number([0, -1, 1, 30, 30, 60, 90, 1000, 9_999_999_999]) for name in RECORD_FIELDS} | {
             "account_id": self.choice(ACCOUNTS),
             "appid": self.number(GAMES),
@@ -82,7 +85,9 @@ class Maker(Random):
         return self.perhaps({"id": self.number([1, 2, 3, 4]), "description": description})
 
     def price(self) -> dict:
-        shown = [None, "", "Free", "R$ 2.450,50", "¥ 3,120", "S/.45.00", "S/.45", "9,99€", "Rp 99 999", "1.5", "4 ,50 kr"]
+        shown = [
+            None, "", "Free", "R$ 2.450,50", "¥ 3,120", "S/.45.00", "S/.45", "9,99€", "Rp 99 999", "1.5", "4 ,50 kr"
+        ]
         return {
             "currency": self.perhaps(self.choice(CURRENCIES)),
             "final": self.number([0, 1, 150, 450, 999, 4500, 245050, -100]),
@@ -92,7 +97,9 @@ class Maker(Random):
 
     def package_group(self) -> dict | None:
         def offer() -> dict | None:
-            return self.perhaps({"packageid": self.number(range(6)), "price_in_cents_with_discount": self.number([0, 999])})
+            return self.perhaps(
+                {"packageid": self.number(range(6)), "price_in_cents_with_discount": self.number([0, 999])}
+            )
 
         return self.perhaps({"name": self.perhaps("default"), "subs": self.some(offer)})
 
@@ -150,7 +157,8 @@ class Maker(Random):
             "mac_requirements": self.choice([[], {"minimum": "OS: any"}]),
             "unheard_of": [[{"deep": 1.5}], None],
         }
-        return self.choices([{"success": True, "data": self.page() | mixed}, {"success": False}, {"data": []}], [8, 2, 1])[0]
+        documents = [{"success": True, "data": self.page() | mixed}, {"success": False}, {"data": []}]
+        return self.choices(documents, [8, 2, 1])[0]
 
     def snapshot_file(self) -> dict:
         day = self.choice([f"2025-06-{number}" for number in range(19, 26)] + ["2025-02-30", "latest"])
@@ -179,7 +187,9 @@ class Maker(Random):
 
     def detail_reply(self, reply_id: int) -> dict:
         appid, document = str(self.choice(GAMES)), self.document()
-        envelopes = [{appid: document}, {"other": document}, {appid: document, "more": {}}, {appid: json.dumps(document)}]
+        envelopes = [
+            {appid: document}, {"other": document}, {appid: document, "more": {}}, {appid: json.dumps(document)}
+        ]
         return self.reply(reply_id, self.choices(envelopes, [8, 1, 1, 1])[0]) | {"appid": appid}
 
     def quote(self, quote_id: int) -> dict:
@@ -198,7 +208,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table. They keep the tables' guarantees on keys and nulls, and no others."""
     make = Maker(seed)
     versions = [
-        {"version_id": n, "ingested_at": make.choice(MOMENTS), "success": make.perhaps("true"), "data": make.perhaps(make.page())}
+        {
+            "version_id": n,
+            "ingested_at": make.choice(MOMENTS),
+            "success": make.perhaps("true"),
+            "data": make.perhaps(make.page()),
+        }
         for n in range(300)
     ]
     snapshots = {(row["account_id"], row["file_name"]): row for row in (make.snapshot_file() for _ in range(120))}

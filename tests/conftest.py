@@ -9,11 +9,12 @@ from tests import awkward
 from tests.support import write_tables
 
 TEST_SETTINGS = {
-    "spark.driver.memory": "6g",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny jobs end before the optimising compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
     # Not UTC, so that a job that leans on the session's zone fails its test.
     "spark.sql.session.timeZone": "America/Sao_Paulo",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

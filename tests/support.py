@@ -1,6 +1,7 @@
 """Builders of small input tables, and comparison of results."""
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -109,6 +110,36 @@ def write_tables(path: Path, **tables: Iterable[dict]) -> str:
     return str(path)
 
 
+def put(folder: Folder, name: str, content: object, modified: str) -> None:
+    """Write a file as an outside program would."""
+    path = Path(folder.path) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(_json(content), encoding="utf-8")
+    os.utime(path, (seconds(modified), seconds(modified)))
+
+
+def as_it_stood(data_dir: str, path: Path, moment: str) -> str:
+    """A copy of a data folder with only the rows that had arrived before a moment."""
+    tables = {}
+    for table, schema in TABLES.items():
+        arrival = next(field.name for field in schema if field.dataType == schemas.MOMENT)
+        tables[table] = pq.read_table(f"{data_dir}/{table}.parquet", filters=[(arrival, "<", at(moment))]).to_pylist()
+    return write_tables(path, **tables)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def rows(result: DataFrame) -> list[tuple]:
     """A result as sorted tuples, nulls last."""
     found = zip(*[column.to_pylist() for column in result.toArrow().columns])

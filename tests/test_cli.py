@@ -12,7 +12,9 @@ from tests.support import reading, rows, seconds, write_tables
 def test_options_reach_the_job_and_its_result_is_written(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", bronze_playtime=[reading(1, 10, 60, seconds("2025-01-01"))])
     result = str(tmp_path / "result")
-    cli.main(["gold_playtime", data_dir, "--as-of", "2025-01-11", "--out-dir", str(tmp_path / "lake"), "--result", result])
+    cli.main(
+        ["gold_playtime", data_dir, "--as-of", "2025-01-11", "--out-dir", str(tmp_path / "lake"), "--result", result]
+    )
     assert rows(spark.read.parquet(result).select("time_without_play")) == [(10,)]
     assert (tmp_path / "lake" / "gold" / "playtime").is_dir()
 

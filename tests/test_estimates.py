@@ -27,7 +27,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, tmp_path):
     minutes = numpy.random.default_rng(1).lognormal(6, 2, 30_000).astype(int) + 1
     playtime = [reading(account, 10, value, 5) for account, value in enumerate(minutes)]
     odd_rows = [reading(-1, 10), reading(0, 10, 10**9, 4), reading(1, 20, 42, 5)]
-    data_dir = write_tables(tmp_path, bronze_playtime=playtime + odd_rows, bronze_details=[version(1, 10, genres=labels(3, 3))])
+    data_dir = write_tables(
+        tmp_path, bronze_playtime=playtime + odd_rows, bronze_details=[version(1, 10, genres=labels(3, 3))]
+    )
     [(genre, count, *estimates), without_genre] = rows(approx_playtime_quantiles(spark, data_dir))
 
     assert (genre, count, without_genre) == (3, len(minutes), (None, 1, 42, 42, 42))
@@ -38,7 +40,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, tmp_path):
 
 def test_influence_is_the_fixed_point_of_the_switches(spark, awkward_data):
     histories = defaultdict(list)
-    for play in expected("plays", awkward_data).sort_by([("played_at", "ascending"), ("appid", "ascending")]).to_pylist():
+    plays = expected("plays", awkward_data).to_pylist()
+    for play in sorted(plays, key=lambda play: (play["played_at"], play["appid"])):
         histories[play["account_id"]].append(play["appid"])
     switches = [(one, other) for games in histories.values() for one, other in zip(games, games[1:]) if one != other]
     leaving, arriving = Counter(one for one, _ in switches), Counter(other for _, other in switches)
@@ -47,5 +50,8 @@ def test_influence_is_the_fixed_point_of_the_switches(spark, awkward_data):
     scores = {game: score for game, _, score in found}
     assert [row[:2] for row in found] == [(game, arriving[game]) for game in sorted(set().union(*histories.values()))]
     jump = (1 - 0.85 * sum(scores[game] for game in leaving)) / len(scores)
-    stepped = {game: jump + 0.85 * sum(scores[one] / leaving[one] for one, other in switches if other == game) for game in scores}
+    stepped = {
+        game: jump + 0.85 * sum(scores[one] / leaving[one] for one, other in switches if other == game)
+        for game in scores
+    }
     assert scores == pytest.approx(stepped, rel=1e-8)

@@ -21,22 +21,33 @@ def check(spark, function, cases: dict, schema="string"):
 
 
 def test_integer_takes_up_to_ten_ascii_digits(spark):
-    good = {"7": 7, " 007 ": 7, "+5": 5, "-1": -1, "9999999999": 9_999_999_999}
-    bad = [None, "", "-", "n/a", "1,204", "1.0", "1e3", "12345678901", "7\n", "\t7", "- 7", "٧"]
+    good = {"7": 7, " 007 ": 7, "+5": 5, "-1": -1, "9999999999": 9_999_999_999, "-9999999999": -9_999_999_999}
+    bad = [None, "", "-", "n/a", "1,204", "1.0", "1e3", "12345678901", "00000000007", "7\n", "\t7", "- 7", "٧"]
     check(spark, scalars.integer, good | dict.fromkeys(bad))
 
 
+def test_pair_order_sorts_like_the_pairs(spark):
+    most = 10**11 - 1
+    pairs = [(first, second) for first in (-most, -1, 0, 1, most) for second in (0, 1, most)]
+    ordered = spark.createDataFrame(pairs[::-1], "first long, second long").sort(scalars.pair_order("first", "second"))
+    assert ordered.collect() == pairs
+
+
 def test_boolean_takes_only_its_two_words(spark):
     check(spark, scalars.boolean, {"TRUE": True, "False": False, " true": None, "yes": None, "1": None, None: None})
 
 
 def test_megabytes_reads_the_first_size(spark):
-    check(spark, scalars.megabytes, {"8 GB RAM": 8192, "2 x 1.5gb or 4 GB": 1536, "512MB": 512, "plenty": None, "": None})
+    check(
+        spark, scalars.megabytes, {"8 GB RAM": 8192, "2 x 1.5gb or 4 GB": 1536, "512MB": 512, "plenty": None, "": None}
+    )
 
 
 def test_percent_takes_an_exact_half_up(spark):
     cases = {(1, 800): 0.13, (1, 3): 33.33, (2, 3): 66.67, (201, 20_000): 1.01, (5, 5): 100, (1, 0): None}
-    check(spark, lambda pair: scalars.percent(f"{pair}.part", f"{pair}.whole"), cases, "struct<part: long, whole: long>")
+    check(
+        spark, lambda pair: scalars.percent(f"{pair}.part", f"{pair}.whole"), cases, "struct<part: long, whole: long>"
+    )
 
 
 def test_hours_equal_decimal_arithmetic(spark):
@@ -46,7 +57,12 @@ def test_hours_equal_decimal_arithmetic(spark):
 
 
 def test_days_and_names_are_in_utc(spark):
-    check(spark, times.utc_date, {at("2025-06-26 00:00"): date(2025, 6, 26), at("1969-12-31 23:59:59.5"): date(1969, 12, 31)}, "timestamp")
+    check(
+        spark,
+        times.utc_date,
+        {at("2025-06-26 00:00"): date(2025, 6, 26), at("1969-12-31 23:59:59.5"): date(1969, 12, 31)},
+        "timestamp",
+    )
     # The second time does not exist on the clocks of the session's zone.
     stamps = {at("2025-06-26 00:04:05.999"): "2025-06-26_00-04-05", at("2018-11-04 00:30"): "2018-11-04_00-30-00"}
     check(spark, times.run_stamp, stamps, "timestamp")
@@ -75,7 +91,9 @@ def test_displayed_amount_finds_the_decimal_mark(spark):
 
 def test_conversion_is_exact_where_doubles_are_not(spark):
     cases = {(0.35, "6.3"): Decimal("2.21"), (2.01, "0.5"): Decimal("1.01"), (-2.01, "0.5"): Decimal("-1.01")}
-    check(spark, lambda pair: money.convert(f"{pair}.price", f"{pair}.rate"), cases, "struct<price: double, rate: string>")
+    check(
+        spark, lambda pair: money.convert(f"{pair}.price", f"{pair}.rate"), cases, "struct<price: double, rate: string>"
+    )
 
 
 def test_languages_lose_marks_footnote_and_repeats(spark):
@@ -120,7 +138,9 @@ def test_labelled_value_stays_within_its_line(spark):
 
 def test_records_keep_positions_and_read_values_as_text(spark):
     cases = {
-        '[{"a": 1, "b": "2", "c": null, "d": true, "e": 10.0}]': [{"a": "1", "b": "2", "c": None, "d": "true", "e": "10.0"}],
+        '[{"a": 1, "b": "2", "c": null, "d": true, "e": 10.0}]': [
+            {"a": "1", "b": "2", "c": None, "d": "true", "e": "10.0"}
+        ],
         '[7, {"a": 1}, "{\\"a\\": 2}", null, [{"a": 3}]]': [None, {"a": "1"}, None, None, None],
         "[]": [],
         '{"0": {"a": 1}}': None,
@@ -150,7 +170,9 @@ def test_json_validity_agrees_with_the_standard_library(spark):
 
 
 def test_only_json_true_is_true(spark):
-    cases = {'{"ok": true}': True, '{"ok": "true"}': False, '{"ok": 1}': False, "{}": False, '{"ok": 0, "ok": true}': True}
+    cases = {
+        '{"ok": true}': True, '{"ok": "true"}': False, '{"ok": 1}': False, "{}": False, '{"ok": 0, "ok": true}': True
+    }
     check(spark, lambda text: json_text.true_at(json_text.parse(text), "ok"), cases)
 
 
@@ -170,5 +192,11 @@ def test_a_processor_is_compared_within_its_family_only(spark):
 
 
 def test_a_graphics_card_needs_the_model_and_the_memory(spark):
-    cases = {"Lumora LX 700, 8 GB": True, "LX 700": True, "Lumora LX 700, 9 GB": False, "Lumora LX 1030": False, "Lumora MX 1": None}
+    cases = {
+        "Lumora LX 700, 8 GB": True,
+        "LX 700": True,
+        "Lumora LX 700, 9 GB": False,
+        "Lumora LX 1030": False,
+        "Lumora MX 1": None,
+    }
     check(spark, lambda text: hardware.card_meets("Lumora LX 750, 8 GB", F.col(text)), cases)

@@ -1,16 +1,16 @@
 """Landing and ingest over several runs, with repeats and crashes. The cut JSON is made up for the tests."""
 
 import json
-import os
 from datetime import date
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from playshelf.plans.loading.documents import documents_in
+from playshelf.plans.loading.documents import bronze_documents, documents_in
 from playshelf.plans.loading.ingest import ingest_document_files, ingest_snapshot_files
 from playshelf.plans.loading.loads import daily_playtime_load, triggered_details_load
 from playshelf.plans.loading.snapshots import games_to_fetch, snapshots_in
+from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse
 from playshelf.sources.landing import list_loose_documents, list_loose_snapshots
 from tests.support import (
@@ -19,10 +19,10 @@ from tests.support import (
     detail_reply,
     frame,
     library_reply,
+    put,
     reading,
     record,
     rows,
-    seconds,
     snapshot,
     write_tables,
 )
@@ -33,17 +33,11 @@ def lake(spark, folder) -> Lakehouse:
     return Lakehouse.at(spark, folder.path)
 
 
-def put(folder, name: str, content: object, modified: str) -> None:
-    """Write a file as an outside program would."""
-    path = Path(folder.path) / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(content if isinstance(content, str) else json.dumps(content, indent=4), encoding="utf-8")
-    os.utime(path, (seconds(modified), seconds(modified)))
-
-
 def test_a_landed_snapshot_is_found_by_name_and_overwritten_by_a_later_reply(spark, lake):
     later = [record(2, 5, note="é\n😀", nested={"a": [1]}), 7]
-    replies = [library_reply(1, 10, "2025-06-26 03:04:05.9", later), library_reply(2, 11, "2025-06-26 03:04:05", [record(3)])]
+    replies = [
+        library_reply(1, 10, "2025-06-26 03:04:05.9", later), library_reply(2, 11, "2025-06-26 03:04:05", [record(3)])
+    ]
     lake.snapshots.land("one", snapshots_in(frame(spark, "library_replies", replies)))
     earlier = [library_reply(9, 10, "2025-06-26 03:04:05.1", [record(1)])]
     lake.snapshots.land("two", snapshots_in(frame(spark, "library_replies", earlier)))
@@ -113,7 +107,9 @@ def test_document_ingest_sees_a_file_that_is_rewritten_in_place(spark, folder, l
         appended = ingest_document_files(list_loose_documents(inbound), lake.details)
         return rows(appended.select("file_name", "success", "data.required_age", "data.mac_requirements"))
 
-    page = {"required_age": 18, "pc_requirements": [], "mac_requirements": [], "ratings": {"new_board": {"rating": "A"}}}
+    page = {
+        "required_age": 18, "pc_requirements": [], "mac_requirements": [], "ratings": {"new_board": {"rating": "A"}}
+    }
     put(inbound, "1.json", {"success": True, "data": page}, "2025-06-01")
     put(inbound, "2.json", {"success": False}, "2025-06-01")
     put(inbound, "3.json", '{"success": true, "data": {', "2025-06-01")
@@ -127,6 +123,26 @@ def test_document_ingest_sees_a_file_that_is_rewritten_in_place(spark, folder, l
     assert versions[0].version_id != versions[1].version_id
 
 
+def test_keys_that_only_look_alike_when_joined_stay_apart(spark, lake):
+    records = [
+        record("1", 5, "23"), record("12", 5, "3"), record("", 5, "123"), record("1:1", 5, ""), record("1", 5, "")
+    ]
+    listing = frame(spark, "snapshot_files", [snapshot(1, "a.json", "2025-06-20", records)])
+    assert ingest_snapshot_files(listing, lake.playtime).count() == len(records)
+
+
+def test_every_declared_field_of_a_document_reaches_bronze(spark, sample_data):
+    original = Dataset(spark, sample_data).details
+    files = original.select(
+        "version_id",
+        F.lit("1.json").alias("file_name"),
+        F.col("ingested_at").alias("modified_at"),
+        F.to_json(F.struct("success", "data")).alias("content"),
+    )
+    ingested = bronze_documents(files, F.col("version_id"), F.col("modified_at")).select(*original.columns)
+    assert sorted(ingested.collect()) == sorted(original.collect())
+
+
 @pytest.fixture
 def two_days(tmp_path) -> str:
     games = [record(1, 10, 100), record(2), record(None)]
@@ -163,7 +179,10 @@ def test_the_triggered_load_appends_each_wanted_document_once(spark, tmp_path, l
     good = {"success": True, "data": {"name": "Game"}}
     data_dir = write_tables(
         tmp_path / "data",
-        snapshot_files=[snapshot(1, "a.json", "2025-06-20", [record(n) for n in (1, 1, 2, 3, 4)]), snapshot(2, "a.json", "2025-06-20", [record(1)])],
+        snapshot_files=[
+            snapshot(1, "a.json", "2025-06-20", [record(n) for n in (1, 1, 2, 3, 4)]),
+            snapshot(2, "a.json", "2025-06-20", [record(1)]),
+        ],
         detail_replies=[
             detail_reply(1, "1", "2025-06-26", good),
             detail_reply(2, "2", "2025-06-26", {"success": False}),
@@ -174,5 +193,8 @@ def test_the_triggered_load_appends_each_wanted_document_once(spark, tmp_path, l
     with crash_on_publish(2):
         triggered_details_load(spark, data_dir, lake.root.path)
     outcomes = rows(triggered_details_load(spark, data_dir, lake.root.path))
-    assert outcomes == [("1", 2, "loaded", "Game"), ("2", 1, "unavailable", None), ("3", 1, "failed", None), ("4", 1, "no_reply", None)]
-    assert rows(lake.details.read().select("file_name")) == rows(lake.documents.files().select("file_name")) == [("1.json",), ("2.json",)]
+    assert outcomes == [
+        ("1", 2, "loaded", "Game"), ("2", 1, "unavailable", None), ("3", 1, "failed", None), ("4", 1, "no_reply", None)
+    ]
+    for stored in (lake.documents.files(), lake.details.read()):
+        assert rows(stored.select("file_name")) == [("1.json",), ("2.json",)]

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from playshelf.plans.marts import gold, silver
-from playshelf.plans.marts.refresh import refresh_marts, replies_to_marts
+from playshelf.plans.marts.refresh import inbound_to_marts, refresh_marts, replies_to_marts
 from playshelf.sources.lakehouse import Lakehouse
 from tests.support import (
     assert_matches,
@@ -15,6 +15,7 @@ from tests.support import (
     expected,
     labels,
     library_reply,
+    put,
     quote,
     reading,
     record,
@@ -36,11 +37,22 @@ HISTORY = {
     ],
     "bronze_details": [
         version(2, 10, "2025-03-01", genres=labels(9)),
-        version(1, 10, "2025-04-01", genres=labels(1, 2), categories=labels(5, 6), price_overview={"currency": "USD", "final": "35"}),
+        version(
+            1,
+            10,
+            "2025-04-01",
+            genres=labels(1, 2),
+            categories=labels(5, 6),
+            price_overview={"currency": "USD", "final": "35"},
+        ),
         # Ingested by a clock that ran far ahead.
         version(3, 20, "2200-01-01", genres=labels(2), is_free="false"),
     ],
-    "rate_quotes": [quote(1, "USD", "2025-06-01", "5"), quote(2, "USD", "2025-06-02", "6.3"), quote(3, "USD", "2025-06-03", "9", 500)],
+    "rate_quotes": [
+        quote(1, "USD", "2025-06-01", "5"),
+        quote(2, "USD", "2025-06-02", "6.3"),
+        quote(3, "USD", "2025-06-03", "9", 500),
+    ],
 }
 
 
@@ -50,8 +62,12 @@ def test_a_refresh_gives_the_marts_worked_out_by_hand(spark, tmp_path, folder):
     lake = Lakehouse.at(spark, folder.path)
 
     assert ("gold_bigtable", 3 * 4 + 3, 3) in census
-    assert rows(lake.read(gold.PLAYTIME)) == [(1, 10, 1.5, at("2025-06-01"), 10, 75), (1, 20, 0.5, at("2025-05-01"), 41, 25)]
-    assert rows(lake.read(gold.GENRES)) == [(1, "Label 1", 1, 1.5, [10]), (1, "Label 2", 2, 2, [10, 20]), (1, None, 1, None, [30])]
+    assert rows(lake.read(gold.PLAYTIME)) == [
+        (1, 10, 1.5, at("2025-06-01"), 10, 75), (1, 20, 0.5, at("2025-05-01"), 41, 25)
+    ]
+    assert rows(lake.read(gold.GENRES)) == [
+        (1, "Label 1", 1, 1.5, [10]), (1, "Label 2", 2, 2, [10, 20]), (1, None, 1, None, [30])
+    ]
     assert rows(lake.read(gold.PRICES)) == [
         ("-", 20, 0, True, 1, 0),
         ("USD", 10, 0.35, None, 6.3, 2.21),
@@ -70,7 +86,16 @@ def test_a_refresh_gives_the_marts_worked_out_by_hand(spark, tmp_path, folder):
 def test_a_refresh_writes_the_same_tables_as_the_single_jobs(spark, awkward_data, folder):
     refresh_marts(spark, awkward_data, folder.path)
     lake = Lakehouse.at(spark, folder.path)
-    for table in (silver.PLAYTIME, silver.DETAILS, gold.BIGTABLE, gold.DIM, gold.PLAYTIME, gold.GENRES, gold.CATEGORIES, gold.PRICES):
+    for table in (
+        silver.PLAYTIME,
+        silver.DETAILS,
+        gold.BIGTABLE,
+        gold.DIM,
+        gold.PLAYTIME,
+        gold.GENRES,
+        gold.CATEGORIES,
+        gold.PRICES,
+    ):
         assert_matches(lake.read(table), expected(f"{table.layer}_{table.name}", awkward_data))
         assert spark.catalog.getTable(lake.name_of(table)).description
 
@@ -87,12 +112,36 @@ def test_replies_reach_the_marts_once_despite_a_crash(spark, tmp_path, folder):
             library_reply(1, 1, "2025-06-26", [record(10, 999, JUNE), record(20, 600, JUNE)]),
             library_reply(2, 3, "2025-06-27", [record(10), record(None)]),
         ],
-        detail_replies=[detail_reply(8, "21", "2025-06-26", page(3, 100)), detail_reply(7, "20", "2025-06-27", page(4, 200))],
+        detail_replies=[
+            detail_reply(8, "21", "2025-06-26", page(3, 100)), detail_reply(7, "20", "2025-06-27", page(4, 200))
+        ],
     )
     with crash_on_publish(6):
         replies_to_marts(spark, data_dir, folder.path)
     for _ in range(2):
         summary = rows(replies_to_marts(spark, data_dir, folder.path))
-        assert summary == [(1, 3, 11.5, "Label 3", pytest.approx(2.21 + 6.3)), (2, 0, 0, None, 0), (3, 1, 0, None, 2.21)]
+        assert summary == [
+            (1, 3, 11.5, "Label 3", pytest.approx(2.21 + 6.3)), (2, 0, 0, None, 0), (3, 1, 0, None, 2.21)
+        ]
     lake = Lakehouse.at(spark, folder.path)
     assert (lake.playtime.read().count(), lake.details.read().count()) == (6 + 3, 3 + 2)
+
+
+def test_a_folder_of_loose_files_reaches_the_marts_and_is_kept_up_with(spark, folder):
+    inbound = folder / "inbound"
+
+    def run() -> list[tuple]:
+        return rows(inbound_to_marts(spark, inbound.path, (folder / "lake").path, account_id=7, id_field="game"))
+
+    def page(genre: int, cents: int) -> dict:
+        price = {"currency": "BRL", "final": cents}
+        return {"success": True, "data": {"game": 10, "genres": labels(genre), "price_overview": price}}
+
+    put(inbound, "playtime/2025-06-01_03-00-00.json", [record(10, 90, MAY), record(20)], "2025-06-01")
+    put(inbound, "details/10.json", page(1, 999), "2025-06-01")
+    put(inbound, "details/20.json", {"success": False}, "2025-06-01")
+    assert run() == [(7, 2, 1.5, "Label 1", 9.99)]
+
+    put(inbound, "playtime/2025-06-02_03-00-00.json", [record(10, 120, JUNE), record(20)], "2025-06-02")
+    put(inbound, "details/10.json", page(2, 499), "2025-06-02")
+    assert run() == [(7, 2, 2, "Label 2", 4.99)]

@@ -23,7 +23,9 @@ def area_under_roc(predictions: list[tuple]) -> float:
 
 def with_other_future(data_dir: str, path, cut_off: str) -> str:
     """A copy of the data in which all that was ingested from the cut-off on has other values."""
-    playtime, details = (pq.read_table(f"{data_dir}/bronze_{name}.parquet").to_pylist() for name in ("playtime", "details"))
+    playtime, details = (
+        pq.read_table(f"{data_dir}/bronze_{name}.parquet").to_pylist() for name in ("playtime", "details")
+    )
     changed = {"playtime_forever": "77", "rtime_last_played": str(seconds(cut_off) - 60)}
     return write_tables(
         path,
@@ -34,12 +36,18 @@ def with_other_future(data_dir: str, path, cut_off: str) -> str:
 
 def test_unplayed_purchases_are_predicted_from_the_past_alone(spark, sample_data, tmp_path, folder):
     found = rows(purchases.predict_unplayed_purchases(spark, sample_data, folder.path))
-    acquired = [row for row in expected("holdings", sample_data).to_pylist() if row["first_ingested_at"] >= at("2025-05-15")]
-    assert [row[:3] for row in found] == sorted((row["account_id"], row["appid"], row["minutes"] == 0) for row in acquired)
+    acquired = [
+        row for row in expected("holdings", sample_data).to_pylist() if row["first_ingested_at"] >= at("2025-05-15")
+    ]
+    assert [row[:3] for row in found] == sorted(
+        (row["account_id"], row["appid"], row["minutes"] == 0) for row in acquired
+    )
     assert area_under_roc(found) >= 0.62
     assert figures(spark, folder, purchases.QUALITY)["area_under_roc"] == pytest.approx(area_under_roc(found))
 
-    again = rows(purchases.predict_unplayed_purchases(spark, with_other_future(sample_data, tmp_path / "other", "2025-05-15")))
+    again = rows(
+        purchases.predict_unplayed_purchases(spark, with_other_future(sample_data, tmp_path / "other", "2025-05-15"))
+    )
     assert [row[3] for row in again] == [row[3] for row in found]
 
 
@@ -56,7 +64,9 @@ def test_returns_are_predicted_from_the_past_alone(spark, sample_data, tmp_path,
     assert area_under_roc(found) >= 0.70
     assert figures(spark, folder, returns.QUALITY)["area_under_roc"] == pytest.approx(area_under_roc(found))
 
-    again = rows(returns.predict_return_to_game(spark, with_other_future(sample_data, tmp_path / "other", "2025-06-01")))
+    again = rows(
+        returns.predict_return_to_game(spark, with_other_future(sample_data, tmp_path / "other", "2025-06-01"))
+    )
     assert [row[3] for row in again] == [row[3] for row in found]
 
 
@@ -108,19 +118,25 @@ def test_segments_are_as_tight_as_plain_k_means(spark, sample_data, folder):
     minutes = played.query("minutes > 0").pivot_table("minutes", "account_id", "genre_id", "sum", fill_value=0)
     profiles = minutes.div(minutes.sum(axis=1), axis=0)
 
-    accounts, top_genres, assignment = map(numpy.array, zip(*rows(segments.player_segments(spark, sample_data, folder.path))))
+    accounts, top_genres, assignment = map(
+        numpy.array, zip(*rows(segments.player_segments(spark, sample_data, folder.path)))
+    )
     assert list(zip(accounts, top_genres)) == list(minutes.idxmax(axis=1).items())
     assert set(assignment) == set(range(6))
     points = profiles.to_numpy()
     assert cost_of(points, assignment) <= 1.15 * min(cost_of(points, plain_k_means(points, seed)) for seed in range(10))
     for segment, size, genre, share in rows(Lakehouse.at(spark, folder.path).read(segments.SEGMENTS)):
-        assert (size, share) == ((assignment == segment).sum(), pytest.approx(profiles[assignment == segment][genre].mean()))
+        assert (size, share) == (
+            (assignment == segment).sum(), pytest.approx(profiles[assignment == segment][genre].mean())
+        )
 
 
 def test_equal_profiles_share_a_segment_even_with_few_accounts(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        bronze_playtime=[reading(1, 10, 5, 1), reading(2, 10, 50, 1), reading(3, 20, 5, 1), reading(4, 10), reading(5, 30, 5, 1)],
+        bronze_playtime=[
+            reading(1, 10, 5, 1), reading(2, 10, 50, 1), reading(3, 20, 5, 1), reading(4, 10), reading(5, 30, 5, 1)
+        ],
         bronze_details=[version(1, 10, genres=labels(2, 1)), version(2, 20, genres=labels(3))],
     )
     first, second, third = rows(segments.player_segments(spark, data_dir))
@@ -147,8 +163,11 @@ def test_a_game_never_learns_from_its_own_labels(spark, tmp_path):
 
     others = [version(2, 2, name="fast cars", genres=labels(1)), version(3, 3, name="old swords", genres=labels(2))]
     as_racing, as_unique = (
-        suggestions(str(genre), version(1, 1, about_the_game="<b>Swords</b>", genres=labels(genre)), *others) for genre in (1, 9)
+        suggestions(str(genre), version(1, 1, about_the_game="<b>Swords</b>", genres=labels(genre)), *others)
+        for genre in (1, 9)
     )
     assert as_racing[0] == as_unique[0]
     assert as_racing[0][2] == 2
-    assert suggestions("alone", version(1, 1, genres=labels(4)), version(2, 2)) == [(1, True, None, 0), (2, False, 4, 1)]
+    assert suggestions("alone", version(1, 1, genres=labels(4)), version(2, 2)) == [
+        (1, True, None, 0), (2, False, 4, 1)
+    ]

@@ -42,7 +42,9 @@ def test_latest_keeps_ties_but_not_copies_or_null_times(spark):
 
 def test_medians_are_exact(spark):
     random = Random(2)
-    groups = {key: [random.choice([-9, 0, 1, 2, 1000, 10**9]) for _ in range(key or 8)] for key in [*range(1, 12), None]}
+    groups = {
+        key: [random.choice([-9, 0, 1, 2, 1000, 10**9]) for _ in range(key or 8)] for key in [*range(1, 12), None]
+    }
     values = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, value long")
     medians = totals.median_of_counts(values.groupBy("key", "value").count(), ["key"], "value")
     assert rows(medians) == [(key, statistics.median(group)) for key, group in groups.items()]
@@ -81,7 +83,9 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
     chain, star, cycle = nodes[:300], nodes[300:390], nodes[390:]
     edges = [*zip(chain, chain[1:]), *[(star[0], node) for node in star], *zip(cycle, cycle[1:] + cycle[:1])] * 2
     found = graphs.connected_components(spark.createDataFrame(edges, "one long, other long"))
-    assert rows(found) == sorted((node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part))
+    assert rows(found) == sorted(
+        (node, min(part)) for part in (chain, star, cycle) for node in part if node != min(part)
+    )
 
 
 def test_page_rank_solves_the_linear_system(spark):
@@ -95,7 +99,9 @@ def test_page_rank_solves_the_linear_system(spark):
     steps = matrix / matrix.sum(axis=1, keepdims=True)
     wanted = numpy.linalg.solve(numpy.eye(size) - 0.85 * steps.T, numpy.full(size, 0.15 / size))
 
-    edges = spark.createDataFrame([(*edge, weight) for edge, weight in weights.items()], "source long, target long, weight long")
+    edges = spark.createDataFrame(
+        [(*edge, weight) for edge, weight in weights.items()], "source long, target long, weight long"
+    )
     scores = graphs.page_rank(spark.range(size).toDF("node"), edges)
     assert [score for _, score in rows(scores)] == pytest.approx(wanted, rel=1e-8)
 
@@ -106,7 +112,9 @@ def sets(monkeypatch) -> dict[int, set[int]]:
     monkeypatch.setattr(overlap, "SLICE_SETS", 5)
     monkeypatch.setattr(overlap, "LARGE_SET", 8)
     random = Random(6)
-    found = {n: set(random.sample(range(150), random.randint(1, 14))) | set(range(random.randrange(5))) for n in range(60)}
+    found = {
+        n: set(random.sample(range(150), random.randint(1, 14))) | set(range(random.randrange(5))) for n in range(60)
+    }
     found |= {100 + n: found[n % 20] ^ set(random.sample(range(150), random.randrange(5))) for n in range(50)}
     return found | {200 + n: {1, 2, 3, 4, 5} for n in range(12)} | {300: {1, 2, 3, 4, 5, 6}, 301: set(range(1, 11))}
 

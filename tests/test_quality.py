@@ -58,11 +58,15 @@ def test_the_drift_report_counts_every_path_of_every_document(spark, awkward_dat
 def test_drifted_fields_are_columns_of_the_combined_table(spark, tmp_path, folder):
     records = [record(2, cloud=5), record(3, cloud="unknown", borrowed=True)]
     data_dir = write_tables(
-        tmp_path / "data", bronze_playtime=[reading(1, 1)], snapshot_files=[snapshot(1, "a.json", "2025-06-20", records)] * 2
+        tmp_path / "data",
+        bronze_playtime=[reading(1, 1)],
+        snapshot_files=[snapshot(1, "a.json", "2025-06-20", records)] * 2,
     )
     drift.playtime_drift_union(spark, data_dir, folder.path)
     combined = Lakehouse.at(spark, folder.path).read(drift.ALL_PLAYTIME)
-    assert rows(combined.select("appid", "cloud", "borrowed")) == [("1", None, None), ("2", "5", None), ("3", "unknown", "true")]
+    assert rows(combined.select("appid", "cloud", "borrowed")) == [
+        ("1", None, None), ("2", "5", None), ("3", "unknown", "true")
+    ]
 
 
 def test_validation_puts_every_row_unchanged_in_one_table(spark, awkward_data, folder):
@@ -70,4 +74,6 @@ def test_validation_puts_every_row_unchanged_in_one_table(spark, awkward_data, f
     lake = Lakehouse.at(spark, folder.path)
     quarantine = lake.read(validation.QUARANTINE)
     assert quarantine.where("verdict = 'ok'").isEmpty()
-    assert rows(lake.read(validation.CLEAN).union(quarantine.drop("verdict"))) == rows(Dataset(spark, awkward_data).playtime)
+    assert rows(lake.read(validation.CLEAN).union(quarantine.drop("verdict"))) == rows(
+        Dataset(spark, awkward_data).playtime
+    )

@@ -1,7 +1,6 @@
 """Folders, batch tables and named tables: what they show after a stop, a repeat or a replacement."""
 
 from datetime import date
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -29,7 +28,9 @@ def test_a_batch_shows_whole_and_counts_once(spark, folder):
         table.append("second", spark.createDataFrame([(2, "b")], PAIRS))
     table.append("none", table.empty())
     assert rows(table.read()) == [(1, "a"), (2, "b")]
-    assert rows(table.sizes().select("position", "batch", "rows")) == [(0, "first", 1), (1, "second", 1), (2, "none", 0)]
+    assert rows(table.sizes().select("position", "batch", "rows")) == [
+        (0, "first", 1), (1, "second", 1), (2, "none", 0)
+    ]
 
 
 def test_a_batch_is_hidden_while_it_is_written(spark, folder):
@@ -72,7 +73,9 @@ def test_a_table_is_replaced_in_full_or_not_at_all(spark, folder):
 def test_replacing_days_leaves_the_others(spark, folder):
     lake, schema = Lakehouse.at(spark, folder.path), "day date, value string"
     first, second, third = (date(2025, 1, day) for day in (1, 2, 3))
-    lake.replace_days(TABLE, spark.createDataFrame([(first, "a"), (second, "b"), (third, "c")], schema), "day", [first, second, third])
+    lake.replace_days(
+        TABLE, spark.createDataFrame([(first, "a"), (second, "b"), (third, "c")], schema), "day", [first, second, third]
+    )
     replaced = lake.replace_days(TABLE, spark.createDataFrame([(second, "new")], schema), "day", [second, third])
     assert rows(replaced) == [(first, "a"), (second, "new")]
 

@@ -9,7 +9,7 @@ from playshelf.sources.dataset import Dataset
 from playshelf.streaming import documents, followup, snapshots
 from playshelf.streaming.feeds import replay
 from playshelf.streaming.lookups import FixedLookup
-from tests.support import assert_matches, at, crash_on_publish, expected, rows
+from tests.support import as_it_stood, assert_matches, at, crash_on_publish, expected, rows
 
 
 # Each crash falls on the last write of the second batch.
@@ -30,6 +30,15 @@ def test_a_stream_resumes_after_a_crash_inside_a_batch(spark, awkward_data, fold
     assert_matches(job(spark, awkward_data, folder.path, deliveries=4), expected(name, awkward_data))
 
 
+@pytest.mark.parametrize(
+    ("name", "first_run"), [("stream_price_drops", "2025-05-02"), ("stream_details_followup", "2025-06-26 13:00")]
+)
+def test_a_later_run_takes_the_rows_that_arrived_since(spark, awkward_data, tmp_path, folder, name, first_run):
+    job = all_jobs()[name]
+    job(spark, as_it_stood(awkward_data, tmp_path / "earlier", first_run), folder.path, deliveries=1)
+    assert_matches(job(spark, awkward_data, folder.path, deliveries=1), expected(name, awkward_data))
+
+
 def test_streamed_snapshots_give_each_key_once(spark, awkward_data, folder):
     with crash_on_publish(6):
         snapshots.stream_ingest_playtime(spark, awkward_data, folder.path)
@@ -70,4 +79,6 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same(spark):
     facts = spark.createDataFrame([(1, 1), (1, 2), (3, 3), (None, 4)], "key int, n int")
     small, large = FixedLookup(table, "key"), FixedLookup(table, "key", max_broadcast_bytes=1)
     assert small.is_small and not large.is_small
-    assert rows(small.join_to(facts)) == rows(large.join_to(facts)) == [(1, 1, "a"), (1, 2, "a"), (3, 3, None), (None, 4, None)]
+    assert rows(small.join_to(facts)) == rows(large.join_to(facts)) == [
+        (1, 1, "a"), (1, 2, "a"), (3, 3, None), (None, 4, None)
+    ]

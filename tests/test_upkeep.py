@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from playshelf.jobs import all_jobs
 from playshelf.plans.entities import holdings
 from playshelf.plans.periods import months_with_rows, rows_of_month
 from playshelf.plans.upkeep.compaction import without_repeats
@@ -12,7 +13,17 @@ from playshelf.plans.upkeep.genre_totals import maintain_genre_totals
 from playshelf.plans.upkeep.history import backfill_month_end_playtime
 from playshelf.plans.upkeep.merges import documents_table, holdings_table, merge_documents, merge_holdings
 from playshelf.sources.dataset import Dataset
-from tests.support import assert_matches, crash_on_publish, expected, labels, reading, rows, version, write_tables
+from tests.support import (
+    as_it_stood,
+    assert_matches,
+    crash_on_publish,
+    expected,
+    labels,
+    reading,
+    rows,
+    version,
+    write_tables,
+)
 
 
 def test_merges_ignore_the_order_of_batches_and_repeats(spark, awkward_data, folder):
@@ -29,11 +40,20 @@ def test_merges_ignore_the_order_of_batches_and_repeats(spark, awkward_data, fol
     assert current.select(*data.details.columns).subtract(data.details).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["merge_current_details", "merge_current_holdings", "maintain_genre_totals"])
+def test_a_month_that_was_still_filling_is_taken_again(spark, awkward_data, tmp_path, folder, name):
+    job = all_jobs()[name]
+    job(spark, as_it_stood(awkward_data, tmp_path / "earlier", "2025-03-15"), folder.path)
+    assert_matches(job(spark, awkward_data, folder.path), expected(name, awkward_data))
+
+
 @pytest.mark.parametrize("crash_at", [5, 6])
 def test_a_game_takes_its_total_to_its_new_genre_despite_a_crash(spark, tmp_path, folder, crash_at):
     data_dir = write_tables(
         tmp_path / "data",
-        bronze_playtime=[reading(1, 10, 60, 5), reading(2, 10, 40, 5), reading(2, 20), reading(1, 10, 7, 6, "2025-04-01")],
+        bronze_playtime=[
+            reading(1, 10, 60, 5), reading(2, 10, 40, 5), reading(2, 20), reading(1, 10, 7, 6, "2025-04-01")
+        ],
         bronze_details=[version(1, 10, genres=labels(1, 2)), version(2, 10, "2025-04-01", genres=labels(2, 3))],
     )
     with crash_on_publish(crash_at):
@@ -53,7 +73,9 @@ def test_rerunning_a_month_end_replaces_only_its_rows(spark, tmp_path, folder):
     def history(minutes: int, as_of: date | None) -> list[tuple]:
         playtime = [reading(1, 10, minutes, 5), reading(1, 10, minutes * 2, 6, "2025-04-01")]
         data_dir = write_tables(tmp_path / str(minutes), bronze_playtime=playtime)
-        return rows(backfill_month_end_playtime(spark, data_dir, folder.path, as_of).select("as_of", "playtime_forever"))
+        return rows(
+            backfill_month_end_playtime(spark, data_dir, folder.path, as_of).select("as_of", "playtime_forever")
+        )
 
     march, april = date(2025, 3, 31), date(2025, 4, 30)
     assert history(60, None) == [(march, 1), (april, 2)]
