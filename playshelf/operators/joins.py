@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.times import HOUR_SECONDS
 from playshelf.operators import running
 from playshelf.session import task_count
 
@@ -96,7 +95,7 @@ def join_as_of(facts: DataFrame, timeline: DataFrame, key: str, at: str, since:
         entries.unionByName(questions, allowMissingColumns=True),
         [key],
         [at, "_asks"],
-        F.floor(F.unix_seconds(at) / HOUR_SECONDS),
+        running.minute(at),
         _found=running.last("_entry"),
     )
     return join_lookup(facts, answers.where("_asks").select(key, at, "_found.*"), [key, at])

@@ -1,6 +1,6 @@
 """Running values over ordered groups that may be too large for one task.
 
-A plain window sends a whole group to one task. Here the order is cut into segments, such as days.
+A plain window sends a whole group to one task. Here the order is cut into segments, such as minutes.
 Each segment is summarised to one row, a small window over the summaries tells every segment what
 came before it, and the real window runs per segment.
 """
@@ -55,6 +55,11 @@ def magnitude(value: ColumnOrName) -> Column:
     return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * SEGMENTS_PER_DOUBLING)
 
 
+def minute(moment: ColumnOrName) -> Column:
+    """Segments for an order by timestamp: half a million a year, enough to cut up even a single nightly load."""
+    return F.floor(F.unix_seconds(moment) / 60)
+
+
 def with_earlier(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column, **measures: Running
 ) -> DataFrame:

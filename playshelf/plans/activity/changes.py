@@ -23,9 +23,9 @@ def snapshot_changes(files: DataFrame) -> DataFrame:
             *SNAPSHOT, integer("record.appid").alias("appid"), integer("record.playtime_forever").alias("minutes")
         )
     )
-    run_day = F.substring("file_name", 1, len("2025-06-19"))
+    minute = F.substring("file_name", 1, len("2025-06-19_03-02"))
     snapshots = entries.select(*SNAPSHOT).distinct()
-    steps = running.with_earlier(snapshots, ["account_id"], ["file_name"], run_day, earlier=running.last("file_name"))
+    steps = running.with_earlier(snapshots, ["account_id"], ["file_name"], minute, earlier=running.last("file_name"))
     roles = steps.dropna(subset="earlier").select(
         "account_id",
         F.col("file_name").alias("step"),

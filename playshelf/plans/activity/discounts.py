@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import integer
-from playshelf.functions.times import DAY_SECONDS, WEEK_SECONDS, utc_date
+from playshelf.functions.times import DAY_SECONDS, WEEK_SECONDS
 from playshelf.operators import running
 from playshelf.operators.joins import join_lookup
 from playshelf.plans.entities import HOLDING_KEY, play_readings, version_timeline
@@ -17,7 +17,7 @@ def discount_starts(details: DataFrame) -> DataFrame:
     percent = F.coalesce(integer("price_overview.discount_percent"), F.lit(0)).alias("discount_percent")
     timeline = version_timeline(details).select("appid", F.col("ingested_at").alias("started_at"), percent)
     compared = running.with_earlier(
-        timeline, ["appid"], ["started_at"], utc_date("started_at"), before=running.last("discount_percent")
+        timeline, ["appid"], ["started_at"], running.minute("started_at"), before=running.last("discount_percent")
     )
     return compared.where((F.col("discount_percent") > 0) & (F.col("before") <= 0)).drop("before")
 

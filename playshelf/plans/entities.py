@@ -36,16 +36,21 @@ def shows_play() -> Column:
     return (F.col("minutes") > 0).eqNullSafe(True) & F.col("played_at").isNotNull()
 
 
-def combine_readings(rows: DataFrame) -> DataFrame:
+def latest_minutes(among: Column) -> Column:
+    """An aggregate: the minutes of the last played of the chosen readings, the most on a tie; 0 without any."""
+    return F.coalesce(F.max_by("minutes", F.when(among, pair_order("played_at", "minutes"))), F.lit(0))
+
+
+def combine_readings(rows: DataFrame, *more: Column) -> DataFrame:
     """Reduce readings to one per account and game: the last play, and the time the game was first ingested.
 
     The result has the shape of its input, so stored holdings and new readings combine the same way.
     """
-    played_at = F.when(shows_play(), F.col("played_at"))
     return rows.groupBy(*HOLDING_KEY).agg(
-        F.coalesce(F.max_by("minutes", pair_order(played_at, "minutes")), F.lit(0)).alias("minutes"),
-        F.max(played_at).alias("played_at"),
+        latest_minutes(shows_play()).alias("minutes"),
+        F.max(F.when(shows_play(), F.col("played_at"))).alias("played_at"),
         F.min("ingested_at").alias("ingested_at"),
+        *more,
     )
 
 
@@ -78,8 +83,8 @@ def counter_steps(playtime: DataFrame) -> DataFrame:
     """Each holding's greatest ``minutes`` per time of play but the first, and the reading before it."""
     usable = readings(playtime).where((F.col("minutes") >= 0) & (F.col("played_at") >= 0))
     counters = usable.groupBy(*HOLDING_KEY, "played_at").agg(F.max("minutes").alias("minutes"))
-    # A holding has at most a row per second here, which bounds a segment of four weeks.
-    segment = F.floor(F.col("played_at") / (4 * WEEK_SECONDS))
+    # A holding has at most a row per second here, which bounds a segment of a week.
+    segment = F.floor(F.col("played_at") / WEEK_SECONDS)
     before = {"minutes_before": running.last("minutes"), "played_before": running.last("played_at")}
     return running.with_earlier(counters, HOLDING_KEY, ["played_at"], segment, **before).dropna(subset="minutes_before")
 

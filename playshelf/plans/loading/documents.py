@@ -1,7 +1,5 @@
 """Store documents: the JSON that the store service returns for one game."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,5 +69,5 @@ def summarise_documents(files: DataFrame) -> DataFrame:
 def land_detail_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land one current JSON document per requested game from the store replies, and summarise what landed."""
     landing = Lakehouse.at(spark, out_dir).documents
-    landing.land(uuid.uuid4().hex, documents_in(spread(Dataset(spark, data_dir).detail_replies)))
+    landing.land_newer(documents_in(spread(Dataset(spark, data_dir).detail_replies)))
     return summarise_documents(landing.files())

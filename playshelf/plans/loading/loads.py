@@ -4,7 +4,6 @@ Landing and ingest each record a run under the same name. Ingest takes every lan
 does not have yet, so a load that stopped between the two is finished by the next one.
 """
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from playshelf.functions import json_text
 from playshelf.functions.times import utc_date
 from playshelf.operators import running
-from playshelf.operators.joins import join_lookup, unseen_rows
+from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import newest_per_key
 from playshelf.plans.loading.documents import bronze_documents, documents_in
 from playshelf.plans.loading.ingest import HISTORY_BATCH, new_playtime_rows
@@ -36,14 +35,11 @@ def load_documents(lake: Lakehouse, replies: DataFrame) -> None:
 
     A version is named by its reply. It counts as newer than all stored ones, even if a clock ran ahead.
     """
-    lake.documents.land(uuid.uuid4().hex, documents_in(spread(replies)))
+    lake.documents.land_newer(documents_in(spread(replies)))
     for run in lake.documents.runs_missing_from(lake.details):
-        stored = lake.details.read()
-        newest = stored.agg(F.max(F.unix_micros("ingested_at"))).scalar()
+        newest = lake.details.read().agg(F.max(F.unix_micros("ingested_at"))).scalar()
         ingested_at = F.greatest(F.current_timestamp(), F.timestamp_micros(newest + 1))
-        taken = stored.select("file_name", F.col("version_id").alias("reply_id"))
-        files = unseen_rows(lake.documents.files_of(run), taken, taken.columns)
-        lake.details.append(run, bronze_documents(files, F.col("reply_id"), ingested_at))
+        lake.details.append(run, bronze_documents(lake.documents.files_of(run), F.col("reply_id"), ingested_at))
 
 
 def playtime_load_report(lake: Lakehouse, replies: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Playtime snapshots: what an account owned and had played at the time of one run."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +78,7 @@ def games_to_fetch(files: DataFrame) -> DataFrame:
 def land_playtime_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land one JSON snapshot per account and run from the owned-games replies, and summarise what landed."""
     landing = Lakehouse.at(spark, out_dir).snapshots
-    landing.land(uuid.uuid4().hex, snapshots_in(spread(Dataset(spark, data_dir).library_replies)))
+    landing.land_newer(snapshots_in(spread(Dataset(spark, data_dir).library_replies)))
     return summarise_snapshots(landing.files())
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import distinct_integers
-from playshelf.functions.times import DAY_SECONDS
 from playshelf.operators import running
 from playshelf.operators.graphs import connected_components, page_rank
 from playshelf.operators.joins import join_lookup
@@ -37,10 +36,8 @@ def families(details: DataFrame) -> DataFrame:
 
 def influence(playtime: DataFrame) -> DataFrame:
     """Each played game's switches in, and its PageRank over the switches between successive plays."""
-    day = F.floor(F.col("played_at") / DAY_SECONDS)
-    steps = running.with_earlier(
-        plays(playtime), ["account_id"], ["played_at", "appid"], day, source=running.last("appid")
-    )
+    order, segment = ["played_at", "appid"], running.minute(F.timestamp_seconds("played_at"))
+    steps = running.with_earlier(plays(playtime), ["account_id"], order, segment, source=running.last("appid"))
     counted = materialize(steps.groupBy("source", F.col("appid").alias("target")).agg(F.count("*").alias("weight")))
     is_switch = F.col("source") != F.col("target")
     games = counted.groupBy(F.col("target").alias("node")).agg(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import money
-from playshelf.functions.times import utc_date
 from playshelf.operators import running
 from playshelf.operators.joins import join_as_of
 from playshelf.operators.ranking import newest_per_key
-from playshelf.plans.entities import versions
-from playshelf.plans.marts.rates import usable_quotes
+from playshelf.operators.totals import with_group_totals
+from playshelf.plans.entities import VERSION_ORDER, versions
+from playshelf.plans.marts.rates import usable_quotes, with_current_rate
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.scratch import materialize
 
@@ -44,9 +44,8 @@ def converted_history(details: DataFrame, quotes: DataFrame) -> DataFrame:
     rated = quoted.withColumn("rate", money.rate_or_par("rate"))
     converted = materialize(rated.withColumn("price_brl", money.convert("price", "rate").cast("double")))
     # Of versions with the same time the cheapest goes first, so that all of them see it.
-    history = running.with_earlier(
-        converted, ["appid"], ["ingested_at", "price_brl"], utc_date("ingested_at"), earlier=running.least("price_brl")
-    )
+    order, segment = ["ingested_at", "price_brl"], running.minute("ingested_at")
+    history = running.with_earlier(converted, ["appid"], order, segment, earlier=running.least("price_brl"))
     return history.select(
         "version_id",
         "appid",
@@ -60,6 +59,21 @@ def converted_history(details: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def price_levels(details: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each currency's level: the geometric mean of how its list prices compare with the same games' in all currencies.
+
+    Only a game's latest list price per currency counts, and only currencies with a real rate.
+    """
+    list_price = money.stored_amount("price_overview.initial").alias("price")
+    listed = versions(details).select("appid", *VERSION_ORDER, "price_overview.currency", list_price).where("price > 0")
+    rated = with_current_rate(newest_per_key(listed, ["appid", "currency"], VERSION_ORDER), quotes)
+    comparable = rated.where(F.col("quoted_at").isNotNull() | (F.col("currency") == money.HOME_CURRENCY))
+    logs = materialize(comparable.select("appid", "currency", F.log(F.col("price") * F.col("rate")).alias("log_brl")))
+    compared = with_group_totals(logs, ["appid"], usual=F.avg("log_brl"), currencies=F.count("*"))
+    level = F.exp(F.avg(F.col("log_brl") - F.col("usual"))).alias("price_level")
+    return compared.where("currencies > 1").groupBy("currency").agg(F.count("*").alias("games"), level)
+
+
 def display_price_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read amounts from prices displayed in local formats, and flag those that disagree with the stored amount."""
     return displayed_prices(Dataset(spark, data_dir).details)
@@ -69,3 +83,9 @@ def price_history_brl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every observed price to BRL at the rate of its own time, and track each game's lowest price."""
     data = Dataset(spark, data_dir)
     return converted_history(data.details, data.rate_quotes)
+
+
+def regional_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much dearer or cheaper the same games are in each currency, which biases every price in BRL."""
+    data = Dataset(spark, data_dir)
+    return price_levels(data.details, data.rate_quotes)

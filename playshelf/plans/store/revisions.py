@@ -28,7 +28,7 @@ def revisions(details: DataFrame) -> DataFrame:
     hashed = details.select(integer("data.store_appid").alias("appid"), "ingested_at", "version_id", hashes)
     timeline = newest_per_key(hashed.dropna(subset="appid"), ["appid", "ingested_at"], ["version_id"])
     compared = running.with_earlier(
-        timeline, ["appid"], ["ingested_at"], utc_date("ingested_at"), before=running.last("hashes")
+        timeline, ["appid"], ["ingested_at"], running.minute("ingested_at"), before=running.last("hashes")
     )
     differing = F.filter(F.lit(list(fields)), lambda _, n: F.get("hashes", n) != F.get("before", n))
     changed_fields = F.when(F.col("before").isNotNull(), F.sort_array(differing))

@@ -33,7 +33,7 @@ def without_unchanged_versions(details: DataFrame) -> DataFrame:
     digests = details.select(integer("data.store_appid").alias("appid"), *VERSION_ORDER, digest)
     digests = materialize(digests.dropna(subset="appid").distinct())
     compared = running.with_earlier(
-        digests, ["appid"], VERSION_ORDER, utc_date("ingested_at"), before=running.last("digest")
+        digests, ["appid"], VERSION_ORDER, running.minute("ingested_at"), before=running.last("digest")
     )
     newest = newest_per_key(digests, ["appid"], VERSION_ORDER)
     unchanged = compared.where("digest = before").join(newest, "version_id", "left_anti")

@@ -11,9 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import distinct_integers
-from playshelf.plans.entities import VERSION_ORDER, versions
+from playshelf.plans.entities import (
+    HOLDING_KEY,
+    VERSION_ORDER,
+    combine_readings,
+    latest_minutes,
+    readings,
+    shows_play,
+    versions,
+)
 from playshelf.plans.periods import monthly_batches, rows_of_month
-from playshelf.plans.upkeep.merges import holdings_table, merge_holdings
+from playshelf.plans.upkeep.merges import HOLDINGS
 from playshelf.sources.batches import BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.folders import Folder
@@ -27,6 +35,12 @@ TOTALS = "batch_month date, genre_id bigint, holdings bigint, minutes bigint"
 MEASURES = ["holdings", "minutes"]
 
 
+def _combine_holdings(rows: DataFrame) -> DataFrame:
+    """The merged holdings, each with what the batch changed, so that the large table need not be read twice."""
+    gain = latest_minutes(shows_play()) - latest_minutes(shows_play() & F.col("stored"))
+    return combine_readings(rows, (~F.bool_or("stored")).alias("is_new"), gain.alias("gain"))
+
+
 def _combine_games(rows: DataFrame) -> DataFrame:
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MEASURES]
     return rows.groupBy("appid").agg(*sums, F.max("document").alias("document"))
@@ -36,21 +50,21 @@ class GenreTotals:
     """The stored totals after each batch, and the two tables behind them."""
 
     def __init__(self, folder: Folder):
-        self.holdings = holdings_table(folder)
+        self.holdings = KeyedTable(folder / "holdings", f"{HOLDINGS}, is_new boolean, gain bigint", HOLDING_KEY)
         self.games = KeyedTable(folder / "games", GAMES, ["appid"])
         self.totals = BatchFolder(folder / "totals", TOTALS)
 
     def apply(self, batch: str, month: date, playtime: DataFrame, details: DataFrame) -> None:
         """Take in one batch of both tables. Each of the three steps is skipped if it has been done."""
-        merge_holdings(self.holdings, batch, playtime)
-        self.games.merge(batch, self._game_changes(batch, details), _combine_games)
+        self.holdings.merge(batch, readings(playtime), _combine_holdings)
+        changes = self._game_changes(batch, details)
+        stored = self.games.read(matching=changes.select("appid").distinct(), before=batch)
+        self.games.upsert(batch, _combine_games(changes.unionByName(stored)))
         self.totals.append(batch, self._totals_after(batch).select(F.lit(month).alias("batch_month"), "*"))
 
     def _game_changes(self, batch: str, details: DataFrame) -> DataFrame:
-        sign = F.col("sign")
-        played = self.holdings.signed_changes(batch).select(
-            "appid", sign.alias("holdings"), (sign * F.col("minutes")).alias("minutes")
-        )
+        touched = self.holdings.changes.read_batch(batch).groupBy("appid")
+        played = touched.agg(F.count_if("is_new").alias("holdings"), F.sum("gain").alias("minutes"))
         document = F.struct(*VERSION_ORDER, distinct_integers("genres.id").alias("genre_ids"))
         described = versions(details).select("appid", document.alias("document"))
         return played.unionByName(described, allowMissingColumns=True)

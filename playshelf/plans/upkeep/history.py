@@ -50,15 +50,15 @@ def validity_periods(details: DataFrame) -> DataFrame:
     )
     timeline = version_timeline(details)
     states = timeline.select("appid", F.col("ingested_at").alias("valid_from"), tracked.alias("tracked"))
-    day = F.unix_date(utc_date("valid_from"))
-    compared = running.with_earlier(states, ["appid"], ["valid_from"], day, before=running.last("tracked"))
+    minute = running.minute("valid_from")
+    compared = running.with_earlier(states, ["appid"], ["valid_from"], minute, before=running.last("tracked"))
     openings = compared.where(~F.col("tracked").eqNullSafe(F.col("before")))
     # Read backwards in time, the opening before this one is the one that ends it.
     periods = running.with_earlier(
         openings.withColumn("backwards", -F.unix_micros("valid_from")),
         ["appid"],
         ["backwards"],
-        -day,
+        -minute,
         valid_to=running.last("valid_from"),
     )
     return periods.select("appid", "valid_from", "valid_to", "tracked.*")

@@ -31,10 +31,25 @@ SESSION_SETTINGS = {
 MAX_CONCURRENT_JOBS = 8
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of a session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply the settings on which the session has no choice of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the job settings to a session that someone else may have built."""
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
+    if is_local(spark):
+        # Spark's own default would give a stream two hundred state stores on one machine.
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 

@@ -106,21 +106,19 @@ class KeyedTable:
             live = [folder] if name.startswith(COMPACTED) else [*live, folder]
         return live
 
+    def _versions(self, live: list[Folder], matching: DataFrame | None) -> DataFrame:
+        parts = [folder.read(self.changes.schema) for folder in live] or [self.changes.empty()]
+        rows = reduce(DataFrame.unionByName, [part.withColumn("_batch", F.lit(n)) for n, part in enumerate(parts)])
+        return rows if matching is None else join_lookup(rows, matching, matching.columns, "left_semi")
+
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table, or the table as it stood ``before`` a batch.
 
         ``matching`` has some or all of the key columns, and narrows the result to the rows it names.
         """
         live = self._live(before)
-        if not live:
-            return self.changes.empty()
-        parts = [folder.read(self.changes.schema).withColumn("_batch", F.lit(n)) for n, folder in enumerate(live)]
-        rows = reduce(DataFrame.unionByName, parts)
-        if matching is not None:
-            rows = join_lookup(rows, matching, matching.columns, "left_semi")
-        if len(live) > 1:
-            rows = newest_per_key(rows, self.keys, ["_batch"])
-        return rows.drop("_batch")
+        rows = self._versions(live, matching)
+        return (newest_per_key(rows, self.keys, ["_batch"]) if len(live) > 1 else rows).drop("_batch")
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct keys. A batch counts once, however often it is applied."""
@@ -129,9 +127,13 @@ class KeyedTable:
             self.changes.append(COMPACTED + batch, self.read())
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of the arriving ``rows`` together with the stored rows of their keys."""
-        stored = self.read(matching=rows.select(*self.keys).distinct(), before=batch)
-        self.upsert(batch, combine(rows.unionByName(stored)))
+        """Upsert what ``combine`` makes of the arriving ``rows`` together with the ``stored`` rows of their keys.
+
+        Replaced rows are among the stored ones, which spares a sort. They cannot sway a maximum or a minimum.
+        """
+        stored = self._versions(self._live(batch), rows.select(*self.keys).distinct()).drop("_batch")
+        arriving, stored = rows.withColumn("stored", F.lit(False)), stored.withColumn("stored", F.lit(True))
+        self.upsert(batch, combine(arriving.unionByName(stored, allowMissingColumns=True)))
 
     def signed_changes(self, batch: str) -> DataFrame:
         """What a batch did: the rows it wrote with ``sign`` 1, and the rows they replaced with ``sign`` -1."""

@@ -1,5 +1,6 @@
 """Landing folders. Each kind is read as a listing: a row per file, with its name, time and content."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -55,12 +56,23 @@ class LandingFolder:
 
     def land(self, run: str, files: DataFrame) -> None:
         """Write the files of one run, whose content is single-line JSON. A finished run is left as it is."""
-        if self.runs.has(run):
-            return
+        if not self.runs.has(run):
+            self._write(run, newest_per_key(files, self.keys, WRITE_ORDER))
+
+    def land_newer(self, files: DataFrame) -> None:
+        """Write, as a run of their own, the files that are new or later than the landed one of their name."""
+        newest = newest_per_key(files, self.keys, WRITE_ORDER)
+        if self.runs.batches():
+            landed = self.files().select(*self.keys, F.struct(*WRITE_ORDER).alias("landed"))
+            is_newer = F.col("landed").isNull() | (F.struct(*WRITE_ORDER) > F.col("landed"))
+            newest = newest.join(landed, self.keys, "left").where(is_newer)
+        self._write(uuid.uuid4().hex, newest)
+
+    def _write(self, run: str, files: DataFrame) -> None:
         header = F.to_json(F.struct(*self.keys, *WRITE_ORDER), JSON_OPTIONS)
         line = F.concat(F.regexp_replace(header, r"\}\z", ',"content":'), "content", F.lit("}"))
         shard = _shard([F.col(name) for name in self.keys])
-        lines = newest_per_key(files, self.keys, WRITE_ORDER).select(line.alias("line"), shard.alias("shard"))
+        lines = files.select(line.alias("line"), shard.alias("shard"))
         with self.runs.writing(run) as target:
             lines.write.partitionBy("shard").text(target.path)
 

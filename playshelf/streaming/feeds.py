@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.session import set_defaults
 from playshelf.sources.batches import BatchFolder
 from playshelf.sources.folders import Folder
 
@@ -29,10 +30,7 @@ def drain(stream: DataFrame, folder: Folder, apply: Callable[[str, DataFrame], N
     Progress is saved in ``folder``. After a stop, Spark repeats the unfinished batch under the same
     name, so an ``apply`` that writes each name once gives every row exactly once.
     """
-    settings = stream.sparkSession.conf
-    for name, value in STATE_SETTINGS.items():
-        if settings.get(name, None) is None:
-            settings.set(name, value)
+    set_defaults(stream.sparkSession, STATE_SETTINGS)
 
     def run_batch(rows: DataFrame, number: int) -> None:
         # Spark commits a batch's state only if its rows are computed, even when ``apply`` has nothing left to do.

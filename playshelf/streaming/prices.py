@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.functions.times import utc_date
 from playshelf.operators import running
 from playshelf.operators.ranking import newest_per_key
 from playshelf.plans.store.prices import price_observations
@@ -32,7 +31,7 @@ def price_drops(prices: DataFrame) -> DataFrame:
         prices,
         MARKET,
         ["ingested_at"],
-        utc_date("ingested_at"),
+        running.minute("ingested_at"),
         old_price=running.last("price"),
         old_low=running.least("lowest"),
     )

@@ -88,9 +88,12 @@ class Maker(Random):
         shown = [
             None, "", "Free", "R$ 2.450,50", "¥ 3,120", "S/.45.00", "S/.45", "9,99€", "Rp 99 999", "1.5", "4 ,50 kr"
         ]
+        currency = self.perhaps(self.choice(CURRENCIES))
+        hundredths = self.number([0, 1, 150, 450, 999, 4500, 245050, -100])
         return {
-            "currency": self.perhaps(self.choice(CURRENCIES)),
-            "final": self.number([0, 1, 150, 450, 999, 4500, 245050, -100]),
+            "currency": currency,
+            "initial": hundredths and hundredths.replace("1", "3"),
+            "final": hundredths,
             "final_formatted": self.choice(shown),
             "discount_percent": self.number([0, 0, -5, 10, 75]),
         }

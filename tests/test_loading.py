@@ -59,6 +59,14 @@ def test_a_withdrawn_page_overwrites_a_document_but_a_failed_reply_does_not(spar
     assert rows(lake.documents.files()) == [("5.json", at("2025-06-26 02:00"), '{"success":false}', 2)]
 
 
+def test_landing_the_same_replies_again_writes_only_what_is_newer(spark, lake):
+    replies = [detail_reply(n, str(n % 2), f"2025-06-26 0{n}:00", {"success": False}) for n in range(5)]
+    for seen in (4, 4, 2, 5):
+        lake.documents.land_newer(documents_in(frame(spark, "detail_replies", replies[:seen])))
+    written = [rows(lake.documents.files_of(run).select("reply_id")) for run in lake.documents.runs.batches()]
+    assert written == [[(2,), (3,)], [], [], [(4,)]]
+
+
 def test_only_the_newest_snapshot_names_games_to_fetch(spark, folder):
     assert games_to_fetch(list_loose_snapshots(folder.create())).isEmpty()
     put(folder, "1/b.json", [record(1)], "2025-06-01")
