@@ -11,6 +11,10 @@ INTEGER_TEXT = r"\A *[+-]?[0-9]{1,10} *\z"
 SIZE_TEXT = r"(?i)([0-9]+(?:\.[0-9]+)?) *([MG])B"
 MB_PER_GB = 1024
 
+# A pair of integers is one decimal in this base, or one bigint if the second needs no more than these bits.
+PAIR_BASE = 10**11
+PAIR_BITS = 29
+
 
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name."""
@@ -40,17 +44,29 @@ def integer(text: ColumnOrName) -> Column:
 
 
 def pair_order(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """One number that sorts like a pair of integers of up to eleven digits, of which the second is not negative.
+    """One number that sorts like a pair of integers of up to eleven digits, of which the second is not negative."""
+    return as_column(first).cast("decimal(11,0)") * PAIR_BASE + as_column(second)
+
 
-    The maximum of a struct makes Spark sort all rows; the maximum of a number is kept in a hash table.
+def latest_value(moment: ColumnOrName, value: ColumnOrName) -> Column:
+    """An aggregate: the ``value`` at the greatest ten-digit ``moment``, and the greatest on a tie.
+
+    Rows with a null in either are skipped, and no value may be negative. The maximum of a struct would make Spark
+    sort all rows, so each pair becomes one number: a bigint wherever that fits, and else a slower decimal.
     """
-    return as_column(first).cast("decimal(11,0)") * 10**11 + as_column(second)
+    moment, value = as_column(moment), as_column(value)
+    fits = value < 2**PAIR_BITS
+    narrow = F.max(F.when(fits, moment * 2**PAIR_BITS + value))
+    wide = F.max(F.when(~fits, pair_order(moment, value)))
+    narrow_value = narrow.bitwiseAND(2**PAIR_BITS - 1)
+    either = F.greatest(pair_order(F.shiftright(narrow, PAIR_BITS), narrow_value), wide)
+    return F.when(wide.isNull(), narrow_value).otherwise(F.pmod(either, PAIR_BASE).cast("bigint"))
 
 
 def boolean(text: ColumnOrName) -> Column:
     """``true`` or ``false`` in any case. Unlike a cast, this does not accept ``yes`` or ``1``."""
-    lowered = F.lower(text)
-    return F.when(lowered == "true", True).when(lowered == "false", False)
+    text = as_column(text)
+    return F.when(text.rlike(r"(?i)\Atrue\z"), True).when(text.rlike(r"(?i)\Afalse\z"), False)
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -61,8 +77,8 @@ def empty_to_null(text: ColumnOrName) -> Column:
 def megabytes(text: ColumnOrName) -> Column:
     """The first size in MB or GB that a free text names, in MB."""
     amount = F.regexp_extract(text, SIZE_TEXT, 1).try_cast("double")
-    unit = F.upper(F.regexp_extract(text, SIZE_TEXT, 2))
-    return amount * F.when(unit == "G", MB_PER_GB).otherwise(1)
+    unit = F.regexp_extract(text, SIZE_TEXT, 2)
+    return amount * F.when(unit.isin("G", "g"), MB_PER_GB).otherwise(1)
 
 
 def hundredths(value: ColumnOrName) -> Column:

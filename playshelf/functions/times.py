@@ -41,6 +41,11 @@ def utc_date(moment: ColumnOrName) -> Column:
     return epoch_date(F.unix_seconds(moment))
 
 
+def end_of_day(moment: ColumnOrName) -> Column:
+    """The midnight that ends a timestamp's UTC day."""
+    return F.timestamp_seconds((F.floor(F.unix_seconds(moment) / DAY_SECONDS) + 1) * DAY_SECONDS)
+
+
 def monday_of(day: ColumnOrName) -> Column:
     """The Monday that starts a date's week."""
     return F.date_sub(day, F.weekday(day))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.operators import running
 from playshelf.session import task_count
+from playshelf.sources.scratch import materialize_and_measure
 
 # For rows of one or two numbers: some tens of megabytes.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -39,9 +40,10 @@ def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
     If the ids are too many to broadcast, all rows stay and the join sorts them out.
     """
-    if ids.count() > MAX_BROADCAST_ROWS:
+    wanted, found = materialize_and_measure(ids.distinct(), size=F.count("*"))
+    if found["size"] > MAX_BROADCAST_ROWS:
         return rows
-    return rows.join(F.broadcast(ids.distinct()), ids.columns, "left_semi")
+    return rows.join(F.broadcast(wanted), ids.columns, "left_semi")
 
 
 def join_salted(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

@@ -61,20 +61,24 @@ def minute(moment: ColumnOrName) -> Column:
 
 
 def with_earlier(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column, **measures: Running
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column | None, **measures: Running
 ) -> DataFrame:
     """Add each of ``measures``, taken over the rows of the same key that come earlier in ``order``.
 
     A key's first row gets null. ``segment`` must never decrease along ``order``. Null is a key like
     any other. No task sees more than one segment of a key, or one row for each of its segments.
+    Keys that are known to be small need no ``segment``, and get a plain window.
     """
 
     def folded(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: measure.fold(F.col(name)).over(earlier) for name, measure in measures.items()}
 
-    rows = frame.withColumns({"_segment": segment} | {name: measure.value for name, measure in measures.items()})
+    rows = frame.withColumns({name: measure.value for name, measure in measures.items()})
+    if segment is None:
+        return rows.withColumns(folded(Window.partitionBy(*keys).orderBy(*order)))
 
+    rows = rows.withColumn("_segment", segment)
     # Without a struct in it, the summary is a hash aggregate and needs no sort.
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = rows.groupBy(*keys, "_segment").agg(

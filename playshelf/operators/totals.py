@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.operators import running
 from playshelf.operators.joins import join_group_values, join_lookup
 
 
-def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group. Unlike a window, they are combined map-side and joined back."""
+def with_group_totals(frame: DataFrame, keys: Sequence[str], *, hot: bool = True, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group.
+
+    Groups that may be ``hot`` are combined map-side and joined back. Groups that are known to be small get a window.
+    """
+    if not hot:
+        return frame.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
     groups = frame.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in totals.items()])
     return join_group_values(frame, groups, keys)
 

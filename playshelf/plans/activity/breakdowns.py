@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import distinct_integers
-from playshelf.functions.scalars import integer, pair_order
+from playshelf.functions.scalars import integer, latest_value
 from playshelf.operators.joins import join_lookup
 from playshelf.plans.entities import HOLDING_KEY, current_documents, holdings, ownership, readings
 from playshelf.sources.dataset import Dataset, spread
@@ -36,8 +36,10 @@ def label_totals(playtime: DataFrame, details: DataFrame) -> DataFrame:
         distinct_integers("genres.id").alias("genre_ids"),
         distinct_integers("categories.id").alias("category_ids"),
     )
+    # With an account's holdings together, it reaches the shuffle once per cell instead of once per game in the cell.
     cells = (
-        join_lookup(spread(holdings(playtime)), labels, "appid")
+        join_lookup(holdings(playtime), labels, "appid")
+        .hint("rebalance", "account_id")
         .withColumn("genre_id", _each_and_any("genre_ids"))
         .withColumn("category_id", _each_and_any("category_ids"))
         .groupBy("genre_id", "category_id")
@@ -56,8 +58,8 @@ def platform_totals(playtime: DataFrame) -> DataFrame:
     """Each game's minutes and players per platform counter. Handheld and offline play overlap the three systems."""
 
     def latest(counter: str) -> Column:
-        recency = F.when(F.col(counter) >= 0, pair_order("played_at", counter))
-        return F.coalesce(F.max_by(counter, recency), F.lit(0)).alias(counter)
+        minutes = F.when(F.col(counter) >= 0, F.col(counter))
+        return F.coalesce(latest_value("played_at", minutes), F.lit(0)).alias(counter)
 
     def total(counter: str) -> Column:
         players = F.count_if(F.col(counter) > 0)

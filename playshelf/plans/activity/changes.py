@@ -1,58 +1,64 @@
 """A change feed, derived from full snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import json_text
-from playshelf.functions.scalars import integer
+from playshelf.functions.scalars import bind, integer
 from playshelf.operators import running
-from playshelf.operators.joins import join_lookup
+from playshelf.operators.nested import where_present
+from playshelf.plans.entities import hot_accounts
 from playshelf.sources.dataset import Dataset, spread
 from playshelf.sources.landing import json_files
-from playshelf.sources.scratch import materialize
 
-SNAPSHOT = ["account_id", "file_name"]
 
+def _distinct_games(records: Column) -> Column:
+    """A snapshot's games, each once with its greatest ``minutes``; null for a snapshot without any element."""
 
-def snapshot_changes(files: DataFrame) -> DataFrame:
-    """The games added, removed, played or reset between an account's successive snapshots, under the later one."""
-    elements = json_files(files).select(*SNAPSHOT, F.explode(json_text.array_records("content")).alias("record"))
-    # An element without a game stays for now: its file is still a snapshot, even if it has nothing else.
-    entries = materialize(
-        elements.select(
-            *SNAPSHOT, integer("record.appid").alias("appid"), integer("record.playtime_forever").alias("minutes")
-        )
-    )
-    minute = F.substring("file_name", 1, len("2025-06-19_03-02"))
-    snapshots = entries.select(*SNAPSHOT).distinct()
-    steps = running.with_earlier(snapshots, ["account_id"], ["file_name"], minute, earlier=running.last("file_name"))
-    roles = steps.dropna(subset="earlier").select(
-        "account_id",
-        F.col("file_name").alias("step"),
-        F.stack(F.lit(2), "earlier", F.lit(False), "file_name", F.lit(True)).alias("file_name", "is_later"),
-    )
+    def typed(record: Column) -> Column:
+        return F.struct(integer(record["appid"]).alias("appid"), integer(record["playtime_forever"]).alias("minutes"))
 
-    is_later, minutes = F.col("is_later"), F.col("minutes")
-    compared = (
-        join_lookup(entries.dropna(subset="appid"), roles, SNAPSHOT, "inner")
-        .groupBy("account_id", F.col("step").alias("file_name"), "appid")
-        .agg(
-            F.bool_and(is_later).alias("only_later"),
-            F.bool_and(~is_later).alias("only_earlier"),
-            F.max(F.when(~is_later, minutes)).alias("old_minutes"),
-            F.max(F.when(is_later, minutes)).alias("new_minutes"),
-        )
-    )
+    def last_of_each(games: Column) -> Column:
+        return F.filter(games, lambda game, index: ~game["appid"].eqNullSafe(F.get(games, index + 1)["appid"]))
+
+    named = F.filter(F.transform(records, typed), lambda game: game["appid"].isNotNull())
+    return F.when(F.size(records) > 0, bind(F.sort_array(named), last_of_each))
+
+
+def _with_games_before(snapshots: DataFrame, hot: bool) -> DataFrame:
+    minute = F.substring("file_name", 1, len("2025-06-19_03-02")) if hot else None
+    before = running.last("games")
+    return running.with_earlier(snapshots.distinct(), ["account_id"], ["file_name"], minute, before=before)
+
+
+def _change(appid: Column, old: Column, new: Column) -> Column:
     change_type = (
-        F.when(F.col("only_later"), "added")
-        .when(F.col("only_earlier"), "removed")
-        .when(F.col("new_minutes") > F.col("old_minutes"), "played")
-        .when(F.col("new_minutes") < F.col("old_minutes"), "reset")
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(new["minutes"] > old["minutes"], "played")
+        .when(new["minutes"] < old["minutes"], "reset")
     )
-    changes = compared.select(*SNAPSHOT, "appid", change_type.alias("change_type"), "old_minutes", "new_minutes")
-    return changes.dropna(subset="change_type")
+    return F.struct(
+        appid.alias("appid"),
+        change_type.alias("change_type"),
+        old["minutes"].alias("old_minutes"),
+        new["minutes"].alias("new_minutes"),
+    )
+
+
+def snapshot_changes(files: DataFrame) -> DataFrame:
+    """The games added, removed, played or reset between an account's successive snapshots, under the later one.
+
+    A snapshot stays one compact row until it has met the one before, so its games are never shuffled one by one.
+    """
+    games = bind(json_text.array_records("content"), _distinct_games)
+    snapshots = where_present(spread(json_files(files)), "games", games).select("account_id", "file_name", "games")
+    steps = hot_accounts(files).apply(_with_games_before, snapshots)
+    old, new = (F.map_from_arrays(f"{name}.appid", name) for name in ("before", "games"))
+    compared = steps.select("account_id", "file_name", F.inline(F.map_values(F.map_zip_with(old, new, _change))))
+    return compared.dropna(subset="change_type")
 
 
 def library_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a change feed from full snapshots: games added, removed or played between an account's files."""
-    return snapshot_changes(spread(Dataset(spark, data_dir).snapshot_files))
+    return snapshot_changes(Dataset(spark, data_dir).snapshot_files)

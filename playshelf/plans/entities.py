@@ -4,16 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import distinct_integers
-from playshelf.functions.scalars import integer, pair_order
+from playshelf.functions.scalars import integer, latest_value
 from playshelf.functions.times import WEEK_SECONDS
 from playshelf.operators import running
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import newest_per_key
+from playshelf.operators.skew import HotKeys
 
 HOLDING_KEY = ["account_id", "appid"]
 VERSION_ORDER = ["ingested_at", "version_id"]
 
 
+def hot_accounts(table: DataFrame) -> HotKeys:
+    """The accounts that hold too much of a table for one task."""
+    return HotKeys(table, "account_id")
+
+
 def readings(playtime: DataFrame, *more: Column) -> DataFrame:
     """The bronze playtime rows that name a game, typed. ``played_at`` is in epoch seconds."""
     return playtime.select(
@@ -38,7 +44,7 @@ def shows_play() -> Column:
 
 def latest_minutes(among: Column) -> Column:
     """An aggregate: the minutes of the last played of the chosen readings, the most on a tie; 0 without any."""
-    return F.coalesce(F.max_by("minutes", F.when(among, pair_order("played_at", "minutes"))), F.lit(0))
+    return F.coalesce(latest_value("played_at", F.when(among, F.col("minutes"))), F.lit(0))
 
 
 def combine_readings(rows: DataFrame, *more: Column) -> DataFrame:
@@ -69,11 +75,6 @@ def play_readings(playtime: DataFrame) -> DataFrame:
     return readings(playtime).where(F.col("played_at") > 0)
 
 
-def plays(playtime: DataFrame) -> DataFrame:
-    """The distinct times at which an account played a game."""
-    return play_readings(playtime).select(*HOLDING_KEY, "played_at").distinct()
-
-
 def first_sightings(rows: DataFrame) -> DataFrame:
     """The distinct plays among readings, each with the time at which it was first ingested."""
     return rows.groupBy(*HOLDING_KEY, "played_at").agg(F.min("ingested_at").alias("ingested_at"))
@@ -81,12 +82,16 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
 def counter_steps(playtime: DataFrame) -> DataFrame:
     """Each holding's greatest ``minutes`` per time of play but the first, and the reading before it."""
+
+    def steps(rows: DataFrame, hot: bool) -> DataFrame:
+        counters = rows.groupBy(*HOLDING_KEY, "played_at").agg(F.max("minutes").alias("minutes"))
+        # A holding has at most a row per second here, which bounds a segment of a week.
+        segment = F.floor(F.col("played_at") / WEEK_SECONDS) if hot else None
+        before = {"minutes_before": running.last("minutes"), "played_before": running.last("played_at")}
+        return running.with_earlier(counters, HOLDING_KEY, ["played_at"], segment, **before)
+
     usable = readings(playtime).where((F.col("minutes") >= 0) & (F.col("played_at") >= 0))
-    counters = usable.groupBy(*HOLDING_KEY, "played_at").agg(F.max("minutes").alias("minutes"))
-    # A holding has at most a row per second here, which bounds a segment of a week.
-    segment = F.floor(F.col("played_at") / WEEK_SECONDS)
-    before = {"minutes_before": running.last("minutes"), "played_before": running.last("played_at")}
-    return running.with_earlier(counters, HOLDING_KEY, ["played_at"], segment, **before).dropna(subset="minutes_before")
+    return hot_accounts(playtime).apply(steps, usable).dropna(subset="minutes_before")
 
 
 def versions(details: DataFrame) -> DataFrame:

@@ -2,23 +2,24 @@
 
 import uuid
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.functions.times import midnight
+from playshelf.functions.times import end_of_day, utc_date
 from playshelf.operators.joins import narrowed_to, unseen_rows
 from playshelf.operators.ranking import first_per_key, newest_per_key
 from playshelf.plans.loading.documents import bronze_documents
 from playshelf.plans.loading.snapshots import snapshot_records
-from playshelf.plans.periods import days_with_rows, next_day, rows_of_day
+from playshelf.plans.periods import rows_of_days
 from playshelf.sources import schemas
-from playshelf.sources.batches import BatchFolder
+from playshelf.sources.batches import BATCH, BatchFolder
 from playshelf.sources.dataset import Dataset, spread
 from playshelf.sources.lakehouse import Lakehouse
 from playshelf.sources.landing import file_identity, json_files
-from playshelf.sources.scratch import materialize, measured
+from playshelf.sources.scratch import measured
 
 RECORD_KEY = ["account_id", "appid", "rtime_last_played"]
 RECORD_IDENTITY = ["account_id", "identity"]
@@ -43,45 +44,55 @@ def identified_records(files: DataFrame) -> DataFrame:
     return snapshot_records(files).withColumn("identity", F.coalesce(_key_text(), place))
 
 
-def _run_time(moment: datetime | None) -> Column:
-    return F.lit(moment) if moment else F.current_timestamp()
-
-
-def new_playtime_rows(files: DataFrame, stored: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
-    """The bronze rows that snapshot files add to ``stored``.
+def new_playtime_rows(files: DataFrame, stored: DataFrame, *carried: str) -> DataFrame:
+    """The bronze rows that snapshot files add to ``stored``, with the ``carried`` columns of their files.
 
     Snapshots repeat the whole library every day, so only the first record of an unseen key is new. A
     record without a full key matches nothing and is always new.
     """
     firsts = first_per_key(identified_records(spread(files)), RECORD_IDENTITY, ["modified_at", "file_name", "position"])
     known = narrowed_to(stored, files.select("account_id")).withColumn("identity", _key_text())
-    unseen = unseen_rows(firsts, known, RECORD_IDENTITY)
-    return unseen.withColumn("ingested_at", _run_time(ingested_at)).select(*schemas.INGESTED_PLAYTIME.names)
+    unseen = unseen_rows(firsts, known, RECORD_IDENTITY).withColumn("ingested_at", F.current_timestamp())
+    return unseen.select(*schemas.INGESTED_PLAYTIME.names, *carried)
+
+
+def start_from_history(bronze: BatchFolder, data: Dataset, table: str) -> None:
+    """Make the data folder's own bronze ``table``, if it has one, the first batch of ``bronze``. It is copied once."""
+    if data.has(table) and data.location(table).uri != bronze.folder.uri:
+        bronze.append(HISTORY_BATCH, data.location(table).read(bronze.schema))
 
 
 def ingest_changed_files(
-    listing: DataFrame, bronze: BatchFolder, to_rows: Callable[[DataFrame], DataFrame]
+    listing: DataFrame, bronze: BatchFolder, to_rows: Callable[[DataFrame], DataFrame], by_day: bool = False
 ) -> DataFrame:
     """Append ``to_rows`` of the files that are new or rewritten since earlier runs, and return what was appended.
 
     Each batch carries a hidden ledger of the names and times of its files. Rows and ledger appear in
     the same rename, so a stop can neither lose a file nor take it twice. Unlike a high-water mark, the
     ledger also catches a file that is uploaded late with an old time.
+
+    With ``by_day`` each day of ``modified_at`` is a run of its own. One pass writes them all, and they are
+    published in order.
     """
-    identity, batch = file_identity(listing), FILE_BATCH + uuid.uuid4().hex
+    run = utc_date("modified_at").cast("string") if by_day else F.lit("all")
     with bronze.folder.staging() as staging:
-        unseen, found = measured(_unseen_files(listing, bronze), oldest=F.min(F.unix_micros("modified_at")))
-        ledger = materialize(unseen, staging / PROGRESS / "files")
-        oldest = found.get["oldest"]
-        if oldest is None:
+        ledger, rows = staging / "ledger", staging / "rows"
+        unseen, found = measured(
+            _unseen_files(listing, bronze), oldest=F.min(F.unix_micros("modified_at")), runs=F.collect_set(run)
+        )
+        unseen.withColumn(BATCH, run).write.partitionBy(BATCH).parquet(ledger.path)
+        batches = {name: f"{FILE_BATCH}{name}-{uuid.uuid4().hex}" for name in sorted(found.get["runs"])}
+        if not batches:
             return bronze.empty()
 
         # The bound on time lets the scan skip the content of old files.
-        recent = listing.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-        with bronze.writing(batch) as target:
-            to_rows(recent.join(ledger, identity, "left_semi")).write.parquet(target.path, compression="snappy")
-            (staging / PROGRESS).move_to(target / PROGRESS)
-    return bronze.read_batch(batch)
+        recent = listing.where(F.col("modified_at") >= F.timestamp_micros(F.lit(found.get["oldest"])))
+        changed = recent.join(ledger.read(unseen.schema), unseen.columns, "left_semi")
+        to_rows(changed).withColumn(BATCH, run).write.partitionBy(BATCH).parquet(rows.path, compression="snappy")
+        for name, batch in batches.items():
+            ledger.partition(BATCH, name).move_to((rows.partition(BATCH, name) / PROGRESS).create() / "files")
+            bronze.adopt(batch, rows.partition(BATCH, name))
+    return reduce(DataFrame.unionByName, map(bronze.read_batch, batches.values()))
 
 
 def _unseen_files(listing: DataFrame, bronze: BatchFolder) -> DataFrame:
@@ -93,34 +104,49 @@ def _unseen_files(listing: DataFrame, bronze: BatchFolder) -> DataFrame:
     return listed.join(taken, listed.columns, "left_anti")
 
 
-def ingest_snapshot_files(listing: DataFrame, bronze: BatchFolder, ingested_at: datetime | None = None) -> DataFrame:
+def ingest_snapshot_files(listing: DataFrame, bronze: BatchFolder) -> DataFrame:
     """One run over a snapshot folder: append the unseen records of its new files, and return them."""
-    return ingest_changed_files(listing, bronze, lambda files: new_playtime_rows(files, bronze.read(), ingested_at))
+    return ingest_changed_files(listing, bronze, lambda files: new_playtime_rows(files, bronze.read()))
 
 
-def ingest_document_files(
-    listing: DataFrame, bronze: BatchFolder, ingested_at: datetime | None = None, id_field: str = schemas.GAME_ID
-) -> DataFrame:
+def _version_of_file() -> Column:
+    return F.xxhash64("file_name", "modified_at")
+
+
+def ingest_document_files(listing: DataFrame, bronze: BatchFolder, id_field: str = schemas.GAME_ID) -> DataFrame:
     """One run over a document folder: append a version for every new or rewritten file, and return them."""
-    version_id, run_time = F.xxhash64("file_name", "modified_at"), _run_time(ingested_at)
-    return ingest_changed_files(listing, bronze, lambda files: bronze_documents(files, version_id, run_time, id_field))
+
+    def versions(files: DataFrame) -> DataFrame:
+        return bronze_documents(files, _version_of_file(), F.current_timestamp(), id_field)
+
+    return ingest_changed_files(listing, bronze, versions)
+
+
+def ingest_document_writes(writes: DataFrame, bronze: BatchFolder) -> DataFrame:
+    """A run at the end of each day of a log of writes, which sees every file as it was last written that day."""
+
+    def versions(files: DataFrame) -> DataFrame:
+        return bronze_documents(files, _version_of_file(), end_of_day("modified_at"))
+
+    dated = writes.withColumn("day", utc_date("modified_at"))
+    as_last_written = newest_per_key(dated, ["file_name", "day"], ["modified_at"]).drop("day")
+    return ingest_changed_files(as_last_written, bronze, versions, by_day=True)
 
 
 def ingest_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the unseen records of new snapshot files to a copy of bronze playtime, and return the appended rows."""
     data, bronze = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir).playtime
     listing = data.snapshot_files
-    if data.has("bronze_playtime"):
-        bronze.append(HISTORY_BATCH, data.playtime)
+    start_from_history(bronze, data, "bronze_playtime")
     return ingest_snapshot_files(listing, bronze).select("account_id", "file_name", *schemas.RECORD_FIELDS)
 
 
-def ingest_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_details(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Append new and rewritten store documents to bronze, in one run at the end of each day, and list them."""
     writes, bronze = Dataset(spark, data_dir).detail_files, Lakehouse.at(spark, out_dir).details
-    for day in days_with_rows(writes, "modified_at"):
-        as_last_written = newest_per_key(rows_of_day(writes, "modified_at", day), ["file_name"], ["modified_at"])
-        ingest_document_files(as_last_written, bronze, midnight(next_day(day)))
+    ingest_document_writes(rows_of_days(writes, "modified_at", run_date, run_date) if run_date else writes, bronze)
     return bronze.read().select(
         "file_name",
         "modified_at",

@@ -4,30 +4,42 @@ Landing and ingest each record a run under the same name. Ingest takes every lan
 does not have yet, so a load that stopped between the two is finished by the next one.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import json_text
 from playshelf.functions.times import utc_date
-from playshelf.operators import running
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import newest_per_key
 from playshelf.plans.loading.documents import bronze_documents, documents_in
-from playshelf.plans.loading.ingest import HISTORY_BATCH, new_playtime_rows
+from playshelf.plans.loading.ingest import new_playtime_rows, start_from_history
 from playshelf.plans.loading.snapshots import games_to_fetch, snapshots_in
-from playshelf.plans.periods import days_with_rows, rows_of_day
+from playshelf.plans.periods import days_with_rows, rows_of_days
+from playshelf.sources.batches import BATCH
 from playshelf.sources.dataset import Dataset, spread
 from playshelf.sources.lakehouse import Lakehouse
 from playshelf.sources.scratch import materialize
 
 
-def load_playtime_day(lake: Lakehouse, replies: DataFrame, run_date: date) -> None:
-    """Land one day's owned-games replies and ingest them. Repeating a finished day adds nothing."""
-    lake.snapshots.land(run_date.isoformat(), snapshots_in(spread(rows_of_day(replies, "fetched_at", run_date))))
-    for run in lake.snapshots.runs_missing_from(lake.playtime):
-        lake.playtime.append(run, new_playtime_rows(lake.snapshots.files_of(run), lake.playtime.read()))
+def load_playtime(lake: Lakehouse, replies: DataFrame, run_dates: Sequence[date]) -> None:
+    """Land the owned-games replies of some days and ingest them. Repeating a finished day adds nothing.
+
+    Each day is a run of its own, and the runs are published in order. They are computed together, though, so
+    catching up on a month costs one pass over bronze and not thirty.
+    """
+    landed = lake.snapshots.runs.batches()
+    if due := sorted(day for day in run_dates if str(day) not in landed):
+        files = snapshots_in(spread(rows_of_days(replies, "fetched_at", due[0], due[-1])))
+        lake.snapshots.land([str(day) for day in due], files, utc_date("modified_at"))
+    if runs := lake.snapshots.runs_missing_from(lake.playtime):
+        rows = new_playtime_rows(lake.snapshots.files_of(*runs), lake.playtime.read(), BATCH)
+        with lake.playtime.writing_each(runs) as target:
+            rows.write.partitionBy(BATCH).parquet(target.path, compression="snappy")
 
 
 def load_documents(lake: Lakehouse, replies: DataFrame) -> None:
@@ -45,21 +57,18 @@ def load_documents(lake: Lakehouse, replies: DataFrame) -> None:
 def playtime_load_report(lake: Lakehouse, replies: DataFrame) -> DataFrame:
     """What each daily load received, landed and appended, counted from the folders themselves."""
     received = replies.groupBy(utc_date("fetched_at").alias("run_date")).agg(F.count("*").alias("replies"))
-    landed = (
-        lake.snapshots.files()
-        .select("modified_at", F.size(F.array_compact(json_text.array_records("content"))).alias("records"))
-        .groupBy(utc_date("modified_at").alias("run_date"))
-        .agg(F.count("*").alias("snapshots"), F.sum("records").alias("records"))
-    )
-    batches = running.with_earlier(
-        lake.playtime.sizes(), [], ["position"], running.magnitude("position"), before=running.total("rows")
+    records = F.size(F.array_compact(json_text.array_records("content")))
+    files = lake.snapshots.files_of(*lake.snapshots.runs.batches())
+    landed = files.groupBy(BATCH).agg(F.count("*").alias("snapshots"), F.sum(records).alias("records"))
+
+    sizes = lake.playtime.sizes()
+    batches = lake.spark.createDataFrame(
+        pa.table({BATCH: [*sizes], "appended": [*sizes.values()], "target_rows": [*accumulate(sizes.values())]}),
+        f"{BATCH} string, appended bigint, target_rows bigint",
     )
-    appended = batches.select(
-        F.col("batch").try_cast("date").alias("run_date"),
-        F.col("rows").alias("appended"),
-        (F.coalesce("before", F.lit(0)) + F.col("rows")).alias("target_rows"),
-    )
-    return received.join(landed, "run_date", "left").join(appended, "run_date").fillna(0)
+    runs = batches.join(landed, BATCH, "left").withColumn("run_date", F.col(BATCH).try_cast("date"))
+    counts = ["replies", "snapshots", "records", "appended", "target_rows"]
+    return received.join(runs, "run_date").select("run_date", *counts).fillna(0)
 
 
 def fetch_outcomes(wanted: DataFrame, replies: DataFrame, appended: DataFrame) -> DataFrame:
@@ -80,22 +89,29 @@ def fetch_outcomes(wanted: DataFrame, replies: DataFrame, appended: DataFrame) -
     return games.select("appid", "accounts", outcome.alias("outcome"), "name")
 
 
+def _all_snapshots(data: Dataset, lake: Lakehouse) -> DataFrame:
+    """The snapshots that the data folder lists, and those that the daily load has landed in the output folder."""
+    if not lake.snapshots.runs.batches():
+        return data.snapshot_files
+    landed = lake.snapshots.files().drop("reply_id")
+    return landed.unionByName(data.snapshot_files) if data.has("snapshot_files") else landed
+
+
 def daily_playtime_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Run the daily playtime load for ``run_date``, or else for every day that has replies, and report the runs."""
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
     replies = data.library_replies
-    lake.playtime.append(HISTORY_BATCH, data.playtime)
-    for day in [run_date] if run_date else days_with_rows(replies, "fetched_at"):
-        load_playtime_day(lake, replies, day)
+    start_from_history(lake.playtime, data, "bronze_playtime")
+    load_playtime(lake, replies, [run_date] if run_date else days_with_rows(replies, "fetched_at"))
     return playtime_load_report(lake, replies)
 
 
 def triggered_details_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land and ingest the store documents of the games in the newest snapshots, and report each game's outcome."""
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
-    listed = games_to_fetch(data.snapshot_files)
+    listed = games_to_fetch(_all_snapshots(data, lake))
     wanted = materialize(listed.groupBy("appid").agg(F.count_distinct("account_id").alias("accounts")))
     replies = data.detail_replies
     load_documents(lake, join_lookup(replies, wanted, "appid", "left_semi"))

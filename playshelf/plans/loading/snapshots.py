@@ -10,7 +10,7 @@ from playshelf.operators.nested import where_present, without_keys
 from playshelf.operators.ranking import newest_per_key
 from playshelf.sources.dataset import Dataset, spread
 from playshelf.sources.lakehouse import Lakehouse
-from playshelf.sources.landing import json_files
+from playshelf.sources.landing import file_identity, json_files
 from playshelf.sources.schemas import RECORD_FIELDS
 
 
@@ -42,7 +42,7 @@ def snapshot_records(files: DataFrame) -> DataFrame:
     file that is listed twice gives its records twice.
     """
     elements = F.posexplode(json_text.array_records("content")).alias("position", "record")
-    records = json_files(files).select("account_id", "file_name", "modified_at", elements)
+    records = json_files(files).select(*file_identity(files), elements)
     record = F.col("record")
     return (
         records.where(record.isNotNull())

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.defaults import AS_OF
-from playshelf.functions.scalars import hundredths, pair_order, percent
+from playshelf.functions.scalars import hundredths, latest_value, percent
 from playshelf.functions.times import days_since
 from playshelf.operators.joins import join_lookup, join_salted
 from playshelf.operators.ranking import latest_with_ties
 from playshelf.operators.totals import with_group_totals
-from playshelf.plans.entities import HOLDING_KEY
+from playshelf.plans.entities import HOLDING_KEY, hot_accounts
 from playshelf.plans.marts.rates import with_price_brl
 from playshelf.plans.marts.silver import clean_details, type_playtime
 from playshelf.plans.store.requirements import REQUIREMENT_LABELS
@@ -75,10 +75,10 @@ def counts_as_played() -> Column:
     return F.col("appid").isNotNull() & (F.col("playtime_forever") > 0) & F.col("rtime_last_played").isNotNull()
 
 
-def with_idle_days_and_share(latest: DataFrame, as_of: Column, per: Sequence[str] = ()) -> DataFrame:
+def with_idle_days_and_share(latest: DataFrame, as_of: Column, hot: bool, per: Sequence[str] = ()) -> DataFrame:
     """Add the days since each row's play, and its share of the account's hours within the columns in ``per``."""
     hours = hundredths("playtime_forever")
-    return with_group_totals(latest, [*per, "account_id"], account_hours=F.sum(hours)).select(
+    return with_group_totals(latest, [*per, "account_id"], hot=hot, account_hours=F.sum(hours)).select(
         *latest.columns,
         days_since("rtime_last_played", as_of).alias("time_without_play"),
         percent(hours, "account_hours").alias("proporcao_tempo"),
@@ -90,19 +90,25 @@ def latest_playtime(playtime: DataFrame, as_of: date) -> DataFrame:
 
     Different hours at the same latest time all stay.
     """
-    latest = latest_with_ties(playtime.where(counts_as_played()), HOLDING_KEY, "rtime_last_played")
-    return with_idle_days_and_share(latest, F.lit(as_of))
+
+    def mart(played: DataFrame, hot: bool) -> DataFrame:
+        return with_idle_days_and_share(latest_with_ties(played, HOLDING_KEY, "rtime_last_played"), F.lit(as_of), hot)
+
+    return hot_accounts(playtime).apply(mart, playtime.where(counts_as_played()))
 
 
 def label_rollup(playtime: DataFrame, details: DataFrame, kind: str) -> DataFrame:
     """Per account and label of one ``kind``, ``genres`` or ``categories``: the games owned and their latest hours."""
-    recency = pair_order(F.unix_seconds("rtime_last_played"), hundredths("playtime_forever"))
-    hours = F.max_by("playtime_forever", F.when(counts_as_played(), recency))
-    owned = playtime.dropna(subset="appid").groupBy(*HOLDING_KEY).agg(hours.alias("hours"))
+    rows = playtime.dropna(subset="appid").select(
+        *HOLDING_KEY,
+        F.unix_seconds("rtime_last_played").alias("played_at"),
+        F.when(counts_as_played(), hundredths("playtime_forever")).alias("hundredths"),
+    )
+    owned = rows.groupBy(*HOLDING_KEY).agg(latest_value("played_at", "hundredths").alias("hundredths"))
     memberships = join_lookup(owned, _by_game(details, f"id_{kind}", f"description_{kind}"), "appid")
     return memberships.groupBy("account_id", F.col(f"description_{kind}").alias(kind)).agg(
         F.count("*").alias("qtd_games"),
-        (F.sum(hundredths("hours")) / 100).alias("playtime_total"),
+        (F.sum("hundredths") / 100).alias("playtime_total"),
         F.sort_array(F.collect_list("appid")).alias("appids"),
     )
 

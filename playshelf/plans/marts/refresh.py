@@ -11,8 +11,8 @@ from playshelf.functions.scalars import hundredths
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import first_per_key
 from playshelf.plans.entities import HOLDING_KEY
-from playshelf.plans.loading.ingest import HISTORY_BATCH, ingest_document_files, ingest_snapshot_files
-from playshelf.plans.loading.loads import load_documents, load_playtime_day
+from playshelf.plans.loading.ingest import ingest_document_files, ingest_snapshot_files, start_from_history
+from playshelf.plans.loading.loads import load_documents, load_playtime
 from playshelf.plans.loading.registration import register_bronze
 from playshelf.plans.marts import gold, silver
 from playshelf.plans.periods import days_with_rows
@@ -78,11 +78,13 @@ def account_summary(lake: Lakehouse) -> DataFrame:
     return accounts.select("account_id", "games", "hours", "top_genre", "library_brl").fillna(0)
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def refresh_marts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF, bronze_dir: str | None = None
+) -> DataFrame:
     """Rebuild every silver and gold table from bronze, and count the rows and games of each."""
-    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
-    bronze = data.location("bronze_playtime"), data.location("bronze_details")
-    tables = rebuild_marts(lake, *bronze, data.rate_quotes, as_of)
+    bronze, lake = Dataset(spark, bronze_dir or data_dir), Lakehouse.at(spark, out_dir)
+    folders = bronze.location("bronze_playtime"), bronze.location("bronze_details")
+    tables = rebuild_marts(lake, *folders, Dataset(spark, data_dir).rate_quotes, as_of)
     return reduce(DataFrame.unionByName, [table_census(lake, table) for table in tables])
 
 
@@ -92,12 +94,11 @@ def replies_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     def extend_playtime() -> None:
         replies = data.library_replies
-        lake.playtime.append(HISTORY_BATCH, data.playtime)
-        for day in days_with_rows(replies, "fetched_at"):
-            load_playtime_day(lake, replies, day)
+        start_from_history(lake.playtime, data, "bronze_playtime")
+        load_playtime(lake, replies, days_with_rows(replies, "fetched_at"))
 
     def extend_details() -> None:
-        lake.details.append(HISTORY_BATCH, data.details)
+        start_from_history(lake.details, data, "bronze_details")
         load_documents(lake, data.detail_replies)
 
     side_by_side(spark, lambda extend: extend(), [extend_playtime, extend_details])

@@ -5,7 +5,7 @@ games. The model is nothing but counts, so a game's own labels can be subtracted
 is judged by a model of all the others, and all of those models come from a single pass.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import distinct_integers
@@ -48,26 +48,43 @@ def word_counts(games: DataFrame) -> DataFrame:
     return join_lookup(counts, with_genre.agg(F.count("*").alias("with_genre")), "genre_id")
 
 
+def word_votes(games: DataFrame) -> DataFrame:
+    """The votes that each word gives to a genre, with the counts of the game that uses the word taken out.
+
+    What is taken out depends only on whether that game is ``unlabelled``, ``outside`` the genre or ``inside`` it.
+    A word and genre without a vote for any of the three is dropped. Votes are whole billionths, so that their sum
+    does not depend on the order of adding.
+    """
+    labelled_games = games.agg(F.count_if(F.size("labels") > 0)).scalar()
+
+    def votes(own_game: int, own_genre: int) -> Column:
+        overall = F.try_divide(F.col("with_genre") - own_genre, F.col("labelled_games") - own_game)
+        with_both, with_word = F.col("with_both") - own_genre, F.col("with_word") - own_game
+        given_word = (with_both + PRIOR_GAMES * overall) / (with_word + PRIOR_GAMES)
+        surplus = F.greatest(given_word - overall, F.lit(0.0))
+        vote = F.when(F.col("word") == EVERY_GAME, FALLBACK_WEIGHT * overall).otherwise(surplus * surplus)
+        return F.when(with_both > 0, F.ceil(vote * 1e9)).otherwise(0)
+
+    counts = word_counts(games).withColumn("labelled_games", labelled_games)
+    cases = {"unlabelled": votes(0, 0), "outside": votes(1, 0), "inside": votes(1, 1)}
+    return counts.withColumns(cases).where(F.greatest(*cases) > 0).select("word", "genre_id", *cases)
+
+
 def genre_suggestions(games: DataFrame) -> DataFrame:
     """Each game's most voted genre, and that genre's share of the votes."""
-    is_labelled = F.size("labels") > 0
-    own_game, own_genre = is_labelled.cast("int"), F.array_contains("labels", F.col("genre_id")).cast("int")
-    overall = F.try_divide(F.col("with_genre") - own_genre, games.agg(F.count_if(is_labelled)).scalar() - own_game)
-    with_both, with_word = F.col("with_both") - own_genre, F.col("with_word") - own_game
-    given_word = (with_both + PRIOR_GAMES * overall) / (with_word + PRIOR_GAMES)
-    surplus = F.greatest(given_word - overall, F.lit(0.0))
-    vote = F.when(F.col("word") == EVERY_GAME, FALLBACK_WEIGHT * overall).otherwise(surplus * surplus)
-
-    # Spark sizes the uses as if they were not exploded, and without the hint would broadcast them.
-    uses = games.select("appid", "labels", F.explode("words").alias("word")).hint("merge")
-    evidence = join_lookup(uses, word_counts(games), "word", "inner").where(F.col("with_both") > own_genre)
-    # In whole billionths, a sum of votes does not depend on the order of adding.
-    tallies = evidence.groupBy("appid", "genre_id").agg(F.sum(F.ceil(vote * 1e9)).alias("votes"))
-    winners = tallies.groupBy("appid").agg(
-        F.max_by("genre_id", F.struct("votes", -F.col("genre_id"))).alias("suggested_genre_id"),
-        F.try_divide(F.max("votes"), F.sum("votes")).alias("confidence"),
+    uses = games.select("appid", "labels", (F.size("labels") > 0).alias("labelled"), F.explode("words").alias("word"))
+    vote = (
+        F.when(F.array_contains("labels", F.col("genre_id")), F.col("inside"))
+        .when(F.col("labelled"), F.col("outside"))
+        .otherwise(F.col("unlabelled"))
+    )
+    evidence = join_lookup(uses, materialize(word_votes(games)), "word")
+    tallies = evidence.groupBy("appid", "labelled", "genre_id").agg(F.sum(vote).alias("votes"))
+    standing = F.when(F.col("votes") > 0, F.struct("votes", -F.col("genre_id")))
+    return tallies.groupBy("appid", "labelled").agg(
+        F.max_by("genre_id", standing).alias("suggested_genre_id"),
+        F.coalesce(F.try_divide(F.max("votes"), F.sum("votes")), F.lit(0.0)).alias("confidence"),
     )
-    return games.select("appid", is_labelled.alias("labelled")).join(winners, "appid", "left").fillna(0.0, "confidence")
 
 
 def suggestion_quality(games: DataFrame, suggestions: DataFrame) -> DataFrame:

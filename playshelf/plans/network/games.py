@@ -8,7 +8,7 @@ from playshelf.operators import running
 from playshelf.operators.graphs import connected_components, page_rank
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.totals import with_group_totals
-from playshelf.plans.entities import current_documents, plays
+from playshelf.plans.entities import HOLDING_KEY, current_documents, hot_accounts, play_readings
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.scratch import materialize
 
@@ -34,10 +34,16 @@ def families(details: DataFrame) -> DataFrame:
     return with_group_totals(members, ["family_id"], family_size=F.count("*"))
 
 
+def _with_game_before(readings: DataFrame, hot: bool) -> DataFrame:
+    """The distinct plays, each with the ``source``: the game of the account's play before it."""
+    plays = readings.select(*HOLDING_KEY, "played_at").distinct()
+    segment = running.minute(F.timestamp_seconds("played_at")) if hot else None
+    return running.with_earlier(plays, ["account_id"], ["played_at", "appid"], segment, source=running.last("appid"))
+
+
 def influence(playtime: DataFrame) -> DataFrame:
     """Each played game's switches in, and its PageRank over the switches between successive plays."""
-    order, segment = ["played_at", "appid"], running.minute(F.timestamp_seconds("played_at"))
-    steps = running.with_earlier(plays(playtime), ["account_id"], order, segment, source=running.last("appid"))
+    steps = hot_accounts(playtime).apply(_with_game_before, play_readings(playtime))
     counted = materialize(steps.groupBy("source", F.col("appid").alias("target")).agg(F.count("*").alias("weight")))
     is_switch = F.col("source") != F.col("target")
     games = counted.groupBy(F.col("target").alias("node")).agg(

@@ -32,19 +32,14 @@ def monthly_batches(frame: DataFrame, moment: str) -> dict[str, date]:
     return {f"{month}-{rows}": month for month, rows in sorted(sizes.collect())}
 
 
-def next_day(day: date) -> date:
-    """The day after."""
-    return day + timedelta(days=1)
-
-
 def next_month(month: date) -> date:
     """The first day of the following month."""
     return (month.replace(day=1) + timedelta(days=32)).replace(day=1)
 
 
-def rows_of_day(frame: DataFrame, moment: str, day: date) -> DataFrame:
-    """The rows of one UTC day."""
-    return frame.where(during(moment, day, next_day(day)))
+def rows_of_days(frame: DataFrame, moment: str, first: date, last: date) -> DataFrame:
+    """The rows of the UTC days from ``first`` to ``last``, both included."""
+    return frame.where(during(moment, first, last + timedelta(days=1)))
 
 
 def rows_of_month(frame: DataFrame, moment: str, month: date) -> DataFrame:

@@ -11,7 +11,7 @@ from playshelf.functions.times import epoch_date
 from playshelf.operators import running
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.totals import with_group_totals
-from playshelf.plans.entities import HOLDING_KEY, by_genre, current_documents, holdings, is_played
+from playshelf.plans.entities import HOLDING_KEY, by_genre, current_documents, holdings, hot_accounts, is_played
 from playshelf.plans.marts.rates import with_price_brl
 from playshelf.plans.marts.silver import price_columns
 from playshelf.sources.dataset import Dataset
@@ -32,22 +32,18 @@ def _per_hour(amount: str, minutes: str) -> Column:
     return F.try_divide(F.col(amount).cast("double"), F.col(minutes) / 60)
 
 
-def hourly_costs(priced: DataFrame) -> DataFrame:
+def hourly_costs(priced: DataFrame, hot: bool = True) -> DataFrame:
     """Each account's paid games, placed by the cost of an hour of play: cheapest first, unplayed last."""
     # Twenty-three places keep apart any two different quotients of cents and ten-digit minutes.
     exact_cost = F.try_divide(F.col("price_brl").try_cast("decimal(38,23)"), F.col("minutes").cast("decimal(10,0)"))
     paid = priced.where(F.col("price_brl") > 0).select(
         *HOLDING_KEY, "price_brl", "minutes", (~is_played()).alias("unplayed"), exact_cost.alias("cost")
     )
-    # Played games are cut into segments by cost, and unplayed ones by the id that orders them.
+    # A hot account's played games are cut into segments by cost, and its unplayed ones by the id that orders them.
     size = F.when(is_played(), F.col("cost").cast("double") * 6000).otherwise(F.col("appid"))
-    placed = running.with_earlier(
-        paid,
-        ["account_id"],
-        ["unplayed", "cost", "appid"],
-        F.struct("unplayed", running.magnitude(size)),
-        cheaper=running.count(),
-    )
+    segment = F.struct("unplayed", running.magnitude(size)) if hot else None
+    order = ["unplayed", "cost", "appid"]
+    placed = running.with_earlier(paid, ["account_id"], order, segment, cheaper=running.count())
     return placed.select(
         *HOLDING_KEY,
         F.col("price_brl").cast("double"),
@@ -101,7 +97,8 @@ def backlogs(priced: DataFrame, as_of: date, dormant_days: int) -> DataFrame:
 
 def cost_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each account's paid games by what an hour of play cost."""
-    return hourly_costs(priced_holdings(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return hot_accounts(data.playtime).apply(hourly_costs, priced_holdings(data))
 
 
 def genre_value_for_money(spark: SparkSession, data_dir: str) -> DataFrame:

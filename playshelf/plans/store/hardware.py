@@ -4,21 +4,27 @@ There is no benchmark table to rank parts by, so only what the names themselves
 read as a family and its model numbers: ``Quorix® Q9-600`` is family ``quorix q``, model ``[9, 600]``.
 Within one family a greater model is the faster part. Across families nothing is claimed, and the
 answer is ``unknown`` unless the caller names an equivalent: ``Quorix Q7-500 or Halden H5``.
+
+Some pages translate their labels or have none. There the whole text is searched for parts of the PC's own families.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.functions.scalars import ColumnOrName, empty_to_null, megabytes
-from playshelf.plans.store.requirements import TIERS, documents_to_parse, verdict, with_requirement_fields
+from playshelf.functions.markup import labelled_value, visible_lines
+from playshelf.functions.scalars import ColumnOrName, bind, empty_to_null, megabytes
+from playshelf.plans.store.requirements import TIERS, documents_to_parse, verdict
 from playshelf.sources.dataset import Dataset
 
-HARDWARE_LABELS = {"processor": "Processor|CPU", "graphics": "Graphics|Video Card|Display|GPU"}
+PROCESSOR_LABELS = "Processor|CPU"
+GRAPHICS_LABELS = "Graphics|Video Card|Display|GPU"
 
 ALTERNATIVE = r"[,;/|]|\bor\b"
 # What stands beside a name without being part of it: marks, remarks in brackets, sizes, speeds and word widths.
 DECORATION = r"[®™©]|\([^)]*\)|[0-9]+(?:\.[0-9]+)?[ -]*(?:[mg]b|[mg]hz|bits?|cores?)\b"
 FAMILY = r"\A[^0-9]*"
+# A comma ends a statement unless only a size follows it, which is the memory of the card just named.
+STATEMENT_END = r"(?i)[\n:;]|,(?! *[0-9.]+ *[mg]b(?: vram)? *(?:[,;\n]|\z))"
 
 
 def named_parts(text: ColumnOrName) -> Column:
@@ -58,16 +64,30 @@ def card_meets(owned: str, required: ColumnOrName) -> Column:
     return meets(owned, required) & has_memory
 
 
+def required_part(lines: ColumnOrName, label: str, owned: str) -> Column:
+    """What requirement lines ask for under a label, or else wherever they name a relative of the owned part."""
+    statements = F.transform(F.split(lines, STATEMENT_END), lambda statement: F.trim(statement))
+    mentions = F.array_join(F.filter(statements, lambda statement: meets(owned, statement).isNotNull()), ", ")
+    return F.coalesce(empty_to_null(labelled_value(lines, label)), bind(mentions, empty_to_null))
+
+
 def fit_by_hardware(documents: DataFrame, processor: str, graphics: str) -> DataFrame:
     """For each game and tier: what it asks for, and whether the processor, the card and both together suffice."""
-    stated = [F.struct(F.lit(tier).alias("tier"), F.col("pc_requirements")[tier].alias("markup")) for tier in TIERS]
-    tiers = with_requirement_fields(documents.select("appid", F.inline(F.array(*stated))), "markup", HARDWARE_LABELS)
+    stated = [
+        F.struct(F.lit(tier).alias("tier"), visible_lines(f"pc_requirements.{tier}").alias("lines")) for tier in TIERS
+    ]
+    tiers = documents.select("appid", F.inline(F.array(*stated))).withColumns(
+        {
+            "processor": required_part("lines", PROCESSOR_LABELS, processor),
+            "graphics": required_part("lines", GRAPHICS_LABELS, graphics),
+        }
+    )
     judged = tiers.withColumns({"cpu": meets(processor, "processor"), "gpu": card_meets(graphics, "graphics")})
     return judged.select(
         "appid",
         "tier",
-        empty_to_null("processor").alias("processor"),
-        empty_to_null("graphics").alias("graphics"),
+        "processor",
+        "graphics",
         verdict(F.col("cpu")).alias("processor_fit"),
         verdict(F.col("gpu")).alias("graphics_fit"),
         verdict(F.col("cpu") & F.col("gpu")).alias("fit"),

@@ -1,7 +1,7 @@
-"""Genre totals, maintained from changes alone.
+"""Genre totals, maintained without going back to earlier batches.
 
-A batch changes some holdings; their differences change some games; the games' differences change
-the genres. Totals per game are what lets a game move to other genres without a look at its holdings.
+A batch changes some holdings, and their differences are added to a table of totals per game. The genre totals are
+summed from that small table, which is what lets a game move to other genres without a look at its holdings.
 """
 
 from datetime import date
@@ -46,21 +46,26 @@ def _combine_games(rows: DataFrame) -> DataFrame:
     return rows.groupBy("appid").agg(*sums, F.max("document").alias("document"))
 
 
+def _sum_by_genre(games: DataFrame, month: date) -> DataFrame:
+    owned = games.where("holdings > 0").withColumn("genre_id", F.explode_outer("document.genre_ids"))
+    genres = owned.groupBy("genre_id").agg(*[F.sum(name).alias(name) for name in MEASURES])
+    return genres.select(F.lit(month).alias("batch_month"), "*")
+
+
 class GenreTotals:
     """The stored totals after each batch, and the two tables behind them."""
 
     def __init__(self, folder: Folder):
         self.holdings = KeyedTable(folder / "holdings", f"{HOLDINGS}, is_new boolean, gain bigint", HOLDING_KEY)
-        self.games = KeyedTable(folder / "games", GAMES, ["appid"])
+        self.games = BatchFolder(folder / "games", GAMES)
         self.totals = BatchFolder(folder / "totals", TOTALS)
 
     def apply(self, batch: str, month: date, playtime: DataFrame, details: DataFrame) -> None:
         """Take in one batch of both tables. Each of the three steps is skipped if it has been done."""
         self.holdings.merge(batch, readings(playtime), _combine_holdings)
         changes = self._game_changes(batch, details)
-        stored = self.games.read(matching=changes.select("appid").distinct(), before=batch)
-        self.games.upsert(batch, _combine_games(changes.unionByName(stored)))
-        self.totals.append(batch, self._totals_after(batch).select(F.lit(month).alias("batch_month"), "*"))
+        self.games.append(batch, _combine_games(changes.unionByName(self.games.read_previous(batch))))
+        self.totals.append(batch, _sum_by_genre(self.games.read_batch(batch), month))
 
     def _game_changes(self, batch: str, details: DataFrame) -> DataFrame:
         touched = self.holdings.changes.read_batch(batch).groupBy("appid")
@@ -69,14 +74,6 @@ class GenreTotals:
         described = versions(details).select("appid", document.alias("document"))
         return played.unionByName(described, allowMissingColumns=True)
 
-    def _totals_after(self, batch: str) -> DataFrame:
-        moves = self.games.signed_changes(batch).select(
-            F.explode_outer("document.genre_ids").alias("genre_id"),
-            *[(F.col("sign") * F.col(name)).alias(name) for name in MEASURES],
-        )
-        rows = self.totals.read_previous(batch).drop("batch_month").unionByName(moves)
-        return rows.groupBy("genre_id").agg(*[F.sum(name).alias(name) for name in MEASURES]).where("holdings > 0")
-
 
 def maintain_genre_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep genre totals current, month by month, while both playtime and the games' genres change."""

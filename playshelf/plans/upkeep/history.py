@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import primary_element
@@ -11,7 +11,7 @@ from playshelf.functions.scalars import integer
 from playshelf.functions.times import utc_date
 from playshelf.operators import running
 from playshelf.operators.ranking import leading_rows
-from playshelf.plans.entities import HOLDING_KEY, version_timeline
+from playshelf.plans.entities import HOLDING_KEY, hot_accounts, version_timeline
 from playshelf.plans.marts.gold import counts_as_played, with_idle_days_and_share
 from playshelf.plans.marts.silver import type_playtime
 from playshelf.plans.periods import months_with_rows, next_month
@@ -21,26 +21,36 @@ from playshelf.sources.lakehouse import Lakehouse, Table
 PLAYTIME_HISTORY = Table("gold", "playtime_history", "The playtime mart as it stood on each as-of date")
 GAME_HISTORY = Table("gold", "game_history", "Each game's name, type, publisher and age, with validity periods")
 
+READING = [*HOLDING_KEY, "playtime_forever", "rtime_last_played"]
 
-def playtime_as_of(playtime: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The playtime mart for each of ``days``, from the rows ingested by then. One scan serves all the days.
 
-    A row is in the mart from the first of the days on which it is known, until a later play is known.
-    Only then is it copied to its days, so the work follows the input and the output, not their product.
-    """
-    calendar = F.lit(sorted(set(days))).cast("array<date>")
-    reading = [*HOLDING_KEY, "playtime_forever", "rtime_last_played"]
-    played = type_playtime(playtime, utc_date("ingested_at").alias("ingest_date")).where(counts_as_played())
-    distinct = played.groupBy(*reading).agg(F.min("ingest_date").alias("ingest_date"))
+def _spans_as_latest(played: DataFrame, calendar: Column) -> DataFrame:
+    """The readings that were ever their holding's latest, with the days on which they were: from and until."""
+    distinct = played.groupBy(*READING).agg(F.min("ingest_date").alias("ingest_date"))
     known_from = F.get(F.filter(calendar, lambda day: day >= F.col("ingest_date")), 0).alias("known_from")
-    leading = leading_rows(distinct.select(*reading, known_from), [*HOLDING_KEY, "known_from"], "rtime_last_played")
+    leading = leading_rows(distinct.select(*READING, known_from), [*HOLDING_KEY, "known_from"], "rtime_last_played")
 
     # A holding now has one time of play per day, so a plain window is safe.
     later_plays = Window.partitionBy(*HOLDING_KEY).orderBy(-F.unix_seconds("rtime_last_played"))
     ended = F.min("known_from").over(later_plays.rangeBetween(Window.unboundedPreceding, -1))
-    spans = leading.withColumn("known_until", F.coalesce(F.date_sub(ended, 1), F.lit(date.max)))
+    return leading.withColumn("known_until", F.coalesce(F.date_sub(ended, 1), F.lit(date.max)))
+
+
+def playtime_as_of(playtime: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The playtime mart for each of ``days``, from the rows ingested by then. One pass serves all the days.
+
+    A row is in the mart from the first of the days on which it is known, until a later play is known.
+    Only then is it copied to its days, so the work follows the input and the output, not their product.
+    """
+    calendar = F.lit(sorted(set(days))).cast("array<date>")
     as_of = F.explode(F.filter(calendar, lambda day: day.between(F.col("known_from"), F.col("known_until"))))
-    return with_idle_days_and_share(spans.select(as_of.alias("as_of"), *reading), F.col("as_of"), per=["as_of"])
+
+    def marts(rows: DataFrame, hot: bool) -> DataFrame:
+        latest = _spans_as_latest(rows, calendar).select(as_of.alias("as_of"), *READING)
+        return with_idle_days_and_share(latest, F.col("as_of"), hot, per=["as_of"])
+
+    played = type_playtime(playtime, utc_date("ingested_at").alias("ingest_date")).where(counts_as_played())
+    return hot_accounts(playtime).apply(marts, played)
 
 
 def validity_periods(details: DataFrame) -> DataFrame:

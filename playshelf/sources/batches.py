@@ -6,8 +6,8 @@ time is assumed.
 """
 
 import re
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,8 @@ from playshelf.sources.folders import Folder
 BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 BATCH_FOLDER = re.compile(rf"[0-9]{{8}}-({BATCH_NAME.pattern})")
 COMPACTED = "compacted-"
+# The column that says to which batch a row belongs, where several batches are written at once.
+BATCH = "batch"
 
 
 class BatchFolder:
@@ -53,32 +55,46 @@ class BatchFolder:
 
     def stream(self) -> DataFrame:
         """All rows as a stream, which takes in further batches as they appear."""
-        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.create().path)
+        return self.folder.create().stream(self.schema)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
         return self.batches()[batch].read(self.schema)
 
-    def sizes(self) -> DataFrame:
-        """The number of ``rows`` in each ``batch``, with its ``position`` among the batches."""
-        names = F.lit(list(self.batches())).cast("array<string>")
-        batches = self.folder.spark.range(0, 1, numPartitions=1).select(F.posexplode(names).alias("position", "batch"))
-        files = self.folder.read(self.schema).groupBy(F.col("_metadata.file_path").alias("path")).count()
-        batch = F.regexp_extract("path", rf"/{BATCH_FOLDER.pattern}/[^/]*\z", 1).alias("batch")
-        return batches.join(files.groupBy(batch).agg(F.sum("count").alias("rows")), "batch", "left").fillna(0)
+    def sizes(self) -> dict[str, int]:
+        """The number of rows in each batch, oldest first."""
+        files = self.folder.create().read(self.schema).groupBy(F.col("_metadata.file_path").alias("path")).count()
+        batch = F.regexp_extract("path", rf"/{BATCH_FOLDER.pattern}/[^/]*\z", 1)
+        filled = dict(files.groupBy(batch).sum("count").collect())
+        return {name: filled.get(name, 0) for name in self.batches()}
 
     def read_previous(self, batch: str) -> DataFrame:
         """The rows of the batch that precedes ``batch``, or will once it is written."""
         earlier = list(self.batches(before=batch).values())
         return earlier[-1].read(self.schema) if earlier else self.empty()
 
-    def writing(self, batch: str) -> AbstractContextManager[Folder]:
-        """A folder to write a batch into. The batch is published when the block ends without an error."""
+    def _next_folder_name(self, batch: str) -> str:
         if not BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name takes letters, digits, '-' and '_', not {batch!r}")
         numbers = [int(name[:8]) for name in self.folder.names() if BATCH_FOLDER.fullmatch(name)]
-        return self.folder.publishing(f"{max(numbers, default=0) + 1:08d}-{batch}")
+        return f"{max(numbers, default=0) + 1:08d}-{batch}"
+
+    def adopt(self, batch: str, written: Folder) -> None:
+        """Publish a folder that has just been written as the next batch, unless that batch is already there."""
+        if not self.has(batch):
+            written.move_to(self.folder.create() / self._next_folder_name(batch))
+
+    def writing(self, batch: str) -> AbstractContextManager[Folder]:
+        """A folder to write a batch into. The batch is published when the block ends without an error."""
+        return self.folder.publishing(self._next_folder_name(batch))
+
+    @contextmanager
+    def writing_each(self, batches: Sequence[str]) -> Iterator[Folder]:
+        """A folder to write several batches into, partitioned by ``BATCH``. They are then published in turn."""
+        with self.folder.staging() as staging:
+            yield staging / "rows"
+            for batch in batches:
+                self.adopt(batch, (staging / "rows").partition(BATCH, batch))
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add a batch of rows, unless it is already there."""
@@ -134,9 +150,3 @@ class KeyedTable:
         stored = self._versions(self._live(batch), rows.select(*self.keys).distinct()).drop("_batch")
         arriving, stored = rows.withColumn("stored", F.lit(False)), stored.withColumn("stored", F.lit(True))
         self.upsert(batch, combine(arriving.unionByName(stored, allowMissingColumns=True)))
-
-    def signed_changes(self, batch: str) -> DataFrame:
-        """What a batch did: the rows it wrote with ``sign`` 1, and the rows they replaced with ``sign`` -1."""
-        written = self.changes.read_batch(batch)
-        replaced = self.read(matching=written.select(*self.keys), before=batch)
-        return written.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))

@@ -12,21 +12,31 @@ from playshelf.sources.folders import Folder
 # Spark does not cut files into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# Where the loads keep the bronze tables in their output folder.
+LOADED_TABLES = {"bronze_playtime": "bronze/playtime", "bronze_details": "bronze/details"}
+
+BATCH_BYTES = 64 * 1024**3
+
 
 class Dataset:
-    """A folder with one ``<table>.parquet`` file or subfolder per input table."""
+    """A folder with one ``<table>.parquet`` file or subfolder per input table, or the output folder of the loads."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
 
+    def _find(self, table: str) -> Folder:
+        given = self.folder / f"{table}.parquet"
+        loaded = self.folder / LOADED_TABLES[table] if table in LOADED_TABLES else given
+        return loaded if not given.exists() and loaded.exists() else given
+
     def has(self, table: str) -> bool:
         """Whether the folder holds a table."""
-        return (self.folder / f"{table}.parquet").exists()
+        return self._find(table).exists()
 
     def location(self, table: str) -> Folder:
         """Where a table lies. A missing table is an error, not an empty one."""
-        return (self.folder / f"{table}.parquet").required()
+        return self._find(table).required()
 
     def as_stored(self, table: str) -> DataFrame:
         """A table with every field that any of its files has, declared or not."""
@@ -72,6 +82,17 @@ class Dataset:
         return self._declared("rate_quotes", schemas.RATE_QUOTES)
 
 
+class ArrivingDataset(Dataset):
+    """The same tables as streams, read where they lie in batches of about ``batch_bytes`` of files."""
+
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES):
+        super().__init__(spark, path)
+        self.batch_bytes = batch_bytes
+
+    def _declared(self, table: str, schema: StructType) -> DataFrame:
+        return self.location(table).stream(schema, maxBytesPerTrigger=self.batch_bytes)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Share out a scan that is too small to give every core a split, ahead of costly work per row.
 

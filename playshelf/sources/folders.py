@@ -67,6 +67,14 @@ class Folder:
         """All Parquet files at or below this path, under a declared schema."""
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
+    def stream(self, schema: StructType | str, **options: object) -> DataFrame:
+        """Like :meth:`read`, as a stream that takes each file once, also those that are added later."""
+        return self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(self.path)
+
+    def partition(self, column: str, value: object) -> Folder:
+        """The subfolder for one value of a write that was partitioned by ``column``; empty if no row had it."""
+        return (self / f"{column}={value}").create()
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder. The target must not exist yet."""
         if target.exists():

@@ -15,6 +15,7 @@ from playshelf.functions.scalars import quoted
 from playshelf.session import configure, side_by_side
 from playshelf.sources import schemas
 from playshelf.sources.batches import BatchFolder
+from playshelf.sources.dataset import LOADED_TABLES
 from playshelf.sources.folders import Folder
 from playshelf.sources.landing import document_landing, snapshot_landing
 from playshelf.sources.scratch import output_folder
@@ -49,8 +50,8 @@ class Lakehouse:
         self.prefix = prefix
         self.snapshots = snapshot_landing(root / "landing" / "playtime")
         self.documents = document_landing(root / "landing" / "details")
-        self.playtime = BatchFolder(root / "bronze" / "playtime", schemas.INGESTED_PLAYTIME)
-        self.details = BatchFolder(root / "bronze" / "details", schemas.INGESTED_DETAILS)
+        self.playtime = BatchFolder(root / LOADED_TABLES["bronze_playtime"], schemas.INGESTED_PLAYTIME)
+        self.details = BatchFolder(root / LOADED_TABLES["bronze_details"], schemas.INGESTED_DETAILS)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> Lakehouse:
@@ -77,10 +78,15 @@ class Lakehouse:
             f"{clause} COMMENT {_literal(table.comment)} LOCATION {_literal(location.uri)}"
         )
 
+    def _relocate(self, table: Table, location: Folder) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {_literal(location.uri)}")
+
     def declare(self, table: Table, schema: StructType, location: Folder) -> DataFrame:
-        """Declare existing files as an external table, unless it is declared already, and read it."""
-        self._create(table, schema, location, "OPTIONS (recursiveFileLookup 'true')")
-        self.spark.catalog.refreshTable(self.name_of(table))
+        """Declare existing files as an external table, or point the declared table at them, and read it."""
+        if self.spark.catalog.tableExists(self.name_of(table)):
+            self._relocate(table, location)
+        else:
+            self._create(table, schema, location, "OPTIONS (recursiveFileLookup 'true')")
         return self.read(table)
 
     def _generations(self, table: Table, schema: StructType) -> BatchFolder:
@@ -106,7 +112,7 @@ class Lakehouse:
         table, name = generation.table, self.name_of(generation.table)
         if self.spark.catalog.tableExists(name):
             if self.read(table).schema.simpleString() == generation.schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(generation.folder.uri)}")
+                self._relocate(table, generation.folder)
                 return
             # The table is external, so this forgets its old columns and keeps its files.
             self.spark.sql(f"DROP TABLE {name}")
@@ -123,7 +129,7 @@ class Lakehouse:
         with generations.writing(run) as target:
             rows.write.partitionBy(column).parquet(target.path)
             for day in days:
-                (target / f"{column}={day}").create()
+                target.partition(column, day)
 
         # Earlier runs are pointed at too, so a catalog that does not outlive its session loses no day.
         newest = {part: folder / part for folder in generations.batches().values() for part in folder.names()}

@@ -1,6 +1,7 @@
 """Landing folders. Each kind is read as a listing: a row per file, with its name, time and content."""
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from playshelf.operators.ranking import newest_per_key
 from playshelf.sources import schemas
-from playshelf.sources.batches import BatchFolder
+from playshelf.sources.batches import BATCH, BatchFolder
 from playshelf.sources.folders import Folder
 
 SHARDS = 8
@@ -54,10 +55,12 @@ class LandingFolder:
         self.runs = BatchFolder(folder, self.schema)
         self.keys = keys
 
-    def land(self, run: str, files: DataFrame) -> None:
-        """Write the files of one run, whose content is single-line JSON. A finished run is left as it is."""
-        if not self.runs.has(run):
-            self._write(run, newest_per_key(files, self.keys, WRITE_ORDER))
+    def land(self, runs: Sequence[str], files: DataFrame, run: Column) -> None:
+        """Write files whose content is single-line JSON, each to the one of ``runs`` that ``run`` names.
+
+        A finished run is left as it is.
+        """
+        self._write(runs, newest_per_key(files, self.keys, WRITE_ORDER), run)
 
     def land_newer(self, files: DataFrame) -> None:
         """Write, as a run of their own, the files that are new or later than the landed one of their name."""
@@ -66,15 +69,16 @@ class LandingFolder:
             landed = self.files().select(*self.keys, F.struct(*WRITE_ORDER).alias("landed"))
             is_newer = F.col("landed").isNull() | (F.struct(*WRITE_ORDER) > F.col("landed"))
             newest = newest.join(landed, self.keys, "left").where(is_newer)
-        self._write(uuid.uuid4().hex, newest)
+        run = uuid.uuid4().hex
+        self._write([run], newest, F.lit(run))
 
-    def _write(self, run: str, files: DataFrame) -> None:
+    def _write(self, runs: Sequence[str], files: DataFrame, run: Column) -> None:
         header = F.to_json(F.struct(*self.keys, *WRITE_ORDER), JSON_OPTIONS)
         line = F.concat(F.regexp_replace(header, r"\}\z", ',"content":'), "content", F.lit("}"))
         shard = _shard([F.col(name) for name in self.keys])
-        lines = files.select(line.alias("line"), shard.alias("shard"))
-        with self.runs.writing(run) as target:
-            lines.write.partitionBy("shard").text(target.path)
+        lines = files.select(line.alias("line"), run.alias(BATCH), shard.alias("shard"))
+        with self.runs.writing_each(runs) as target:
+            lines.write.partitionBy(BATCH, "shard").text(target.path)
 
     def runs_missing_from(self, target: BatchFolder) -> list[str]:
         """The landed runs, oldest first, for which ``target`` has no batch of the same name."""
@@ -85,9 +89,11 @@ class LandingFolder:
         reader = folder.spark.read.schema(self.schema).options(recursiveFileLookup=True, **JSON_OPTIONS)
         return reader.json(folder.path, mode="FAILFAST")
 
-    def files_of(self, run: str) -> DataFrame:
-        """The files that one run wrote."""
-        return self._lines(self.runs.batches()[run])
+    def files_of(self, *runs: str) -> DataFrame:
+        """The files that the given runs wrote, each with its run in the column ``BATCH``."""
+        folders = self.runs.batches()
+        parts = [self._lines(folders[run]).withColumn(BATCH, F.lit(run)) for run in runs]
+        return reduce(DataFrame.unionByName, parts) if parts else self.runs.empty().withColumn(BATCH, F.lit(""))
 
     def files(self) -> DataFrame:
         """Every file, as last written."""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from playshelf.functions import json_text
 from playshelf.plans.loading.documents import readable_documents
 from playshelf.sources.batches import KeyedTable
-from playshelf.sources.dataset import Dataset
+from playshelf.sources.dataset import BATCH_BYTES, ArrivingDataset
 from playshelf.sources.folders import Folder
 from playshelf.sources.scratch import output_folder
-from playshelf.streaming.feeds import DELIVERIES, drain, replay
+from playshelf.streaming.feeds import drain_updates
 
 PAGES = (
     "file_name string, last_write_at timestamp, available boolean, "
@@ -38,14 +38,13 @@ def consume_document_writes(writes: DataFrame, folder: Folder) -> None:
     )
     available = F.col("last_write_at").eqNullSafe(F.col("page.good_at")).alias("available")
     pages = latest.select("file_name", "last_write_at", available, "page.*")
-    drain(pages, folder, pages_table(folder).upsert, "update")
+    drain_updates(pages, folder, pages_table(folder))
 
 
 def stream_current_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the last good store document per file current while files are rewritten, and flag withdrawn pages."""
     folder = output_folder(spark, out_dir) / "streams" / "documents"
-    for writes in replay(Dataset(spark, data_dir).detail_files, "modified_at", folder / "inbox", deliveries):
-        consume_document_writes(writes, folder)
+    consume_document_writes(ArrivingDataset(spark, data_dir, batch_bytes).detail_files, folder)
     return pages_table(folder).read()

@@ -1,4 +1,4 @@
-"""Running a stream until nothing is waiting, and replaying stored tables as streams."""
+"""Running a stream until nothing is waiting, and replaying a stored table in order of time."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.session import set_defaults
-from playshelf.sources.batches import BatchFolder
+from playshelf.sources.batches import BatchFolder, KeyedTable
 from playshelf.sources.folders import Folder
+from playshelf.sources.scratch import materialize
+
+BatchHandler = Callable[[str, DataFrame], None]
 
 DELIVERIES = 3
 DELIVERED_UNTIL = "until-"
@@ -24,31 +27,45 @@ STATE_SETTINGS = {
 }
 
 
-def drain(stream: DataFrame, folder: Folder, apply: Callable[[str, DataFrame], None], mode: str = "append") -> None:
+def drain(stream: DataFrame, folder: Folder, apply: BatchHandler, mode: str = "append") -> None:
     """Call ``apply`` with the name and rows of each batch that is waiting, then stop.
 
     Progress is saved in ``folder``. After a stop, Spark repeats the unfinished batch under the same
-    name, so an ``apply`` that writes each name once gives every row exactly once.
+    name, so an ``apply`` that writes each name once gives every row exactly once. It must compute the rows
+    even then, because only that makes Spark commit the batch's state.
     """
     set_defaults(stream.sparkSession, STATE_SETTINGS)
-
-    def run_batch(rows: DataFrame, number: int) -> None:
-        # Spark commits a batch's state only if its rows are computed, even when ``apply`` has nothing left to do.
-        # Written out, they are computed just once however often ``apply`` reads them, and their size is known.
-        with folder.staging() as staging:
-            rows.write.parquet((staging / "rows").path)
-            apply(f"batch-{number}", (staging / "rows").read(rows.schema))
-
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", (folder / "checkpoint").path)
-        .foreachBatch(run_batch)
+        .foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
+def drain_staged(stream: DataFrame, folder: Folder, apply: BatchHandler) -> None:
+    """Like :func:`drain`, but each batch is written out first: ``apply`` may read it often, and its size is known."""
+
+    def apply_to_written(batch: str, rows: DataFrame) -> None:
+        with folder.staging() as staging:
+            apply(batch, materialize(rows, staging / "rows"))
+
+    drain(stream, folder, apply_to_written)
+
+
+def drain_updates(aggregate: DataFrame, folder: Folder, table: KeyedTable) -> None:
+    """Like :func:`drain`, upserting the rows of a streaming aggregate that each batch changes into a table."""
+
+    def upsert(batch: str, rows: DataFrame) -> None:
+        if table.changes.has(batch):
+            rows.write.format("noop").mode("append").save()
+        table.upsert(batch, rows)
+
+    drain(aggregate, folder, upsert, "update")
+
+
 def replay(table: DataFrame, moment: str, inbox: Folder, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """Hand a table's rows to an inbox in equal spans of time, and yield the stream of that inbox after each.
 

@@ -17,7 +17,7 @@ from playshelf.sources.batches import BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.folders import Folder
 from playshelf.sources.scratch import output_folder
-from playshelf.streaming.feeds import DELIVERIES, drain, replay
+from playshelf.streaming.feeds import DELIVERIES, drain_staged, replay
 
 LIMIT_MICROS = 12 * HOUR_SECONDS * 1_000_000
 
@@ -88,7 +88,7 @@ def consume_replies(library_replies: DataFrame, detail_replies: DataFrame, folde
         followup_table(folder).upsert(batch, counts)
 
     both = _requests(library_replies).unionByName(_good_fetches(detail_replies), allowMissingColumns=True)
-    drain(both, folder, match)
+    drain_staged(both, folder, match)
 
 
 def stream_details_followup(

@@ -7,10 +7,10 @@ from playshelf.functions.times import epoch_date
 from playshelf.plans.entities import HOLDING_KEY, combine_readings, game_genres, is_played, play_readings, readings
 from playshelf.plans.upkeep.merges import holdings_table
 from playshelf.sources.batches import KeyedTable
-from playshelf.sources.dataset import Dataset
+from playshelf.sources.dataset import BATCH_BYTES, ArrivingDataset, Dataset
 from playshelf.sources.folders import Folder
 from playshelf.sources.scratch import output_folder
-from playshelf.streaming.feeds import DELIVERIES, drain, replay
+from playshelf.streaming.feeds import drain_staged, drain_updates
 from playshelf.streaming.lookups import FixedLookup
 
 ACCOUNTS = "account_id bigint, games bigint, played_games bigint, minutes bigint, top_appid bigint, top_share double"
@@ -51,7 +51,7 @@ def consume_account_playtime(playtime: DataFrame, folder: Folder) -> None:
         touched = holdings.changes.read_batch(batch).select("account_id").distinct()
         accounts.upsert(batch, account_totals(holdings.read(matching=touched)))
 
-    drain(readings(playtime), folder, update)
+    drain_staged(readings(playtime), folder, update)
 
 
 def consume_genre_plays(playtime: DataFrame, genres: FixedLookup, folder: Folder) -> None:
@@ -69,29 +69,23 @@ def consume_genre_plays(playtime: DataFrame, genres: FixedLookup, folder: Folder
         .groupBy(*GENRE_DAY)
         .agg(F.count_if("is_play").alias("plays"), F.count_if(~F.col("is_play")).alias("players"))
     )
-    drain(counts, folder, genre_days_table(folder).upsert, "update")
-
-
-def _counters(data: Dataset) -> DataFrame:
-    return data.playtime.select(*HOLDING_KEY, "playtime_forever", "rtime_last_played", "ingested_at")
+    drain_updates(counts, folder, genre_days_table(folder))
 
 
 def stream_account_playtime(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep each account's total time and most played game current as playtime rows arrive."""
     folder = output_folder(spark, out_dir) / "streams" / "accounts"
-    for rows in replay(_counters(Dataset(spark, data_dir)), "ingested_at", folder / "inbox", deliveries):
-        consume_account_playtime(rows, folder)
+    consume_account_playtime(ArrivingDataset(spark, data_dir, batch_bytes).playtime, folder)
     return accounts_table(folder).read()
 
 
 def stream_daily_genre_players(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Count plays and players per genre and day of play from the playtime stream."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir) / "streams" / "genres"
-    genres = FixedLookup(game_genres(data.details), "appid")
-    for rows in replay(_counters(data), "ingested_at", folder / "inbox", deliveries):
-        consume_genre_plays(rows, genres, folder)
+    folder = output_folder(spark, out_dir) / "streams" / "genres"
+    genres = FixedLookup(game_genres(Dataset(spark, data_dir).details), "appid")
+    consume_genre_plays(ArrivingDataset(spark, data_dir, batch_bytes).playtime, genres, folder)
     return genre_days_table(folder).read()

@@ -10,7 +10,7 @@ from playshelf.sources.batches import BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.folders import Folder
 from playshelf.sources.scratch import materialize, output_folder
-from playshelf.streaming.feeds import DELIVERIES, drain, replay
+from playshelf.streaming.feeds import DELIVERIES, drain_staged, replay
 
 MARKET = ["appid", "currency"]
 LAST_PRICES = "appid bigint, currency string, ingested_at timestamp, price double, lowest double"
@@ -65,7 +65,7 @@ def consume_prices(details: DataFrame, folder: Folder) -> None:
         )
         last_prices.upsert(batch, latest)
 
-    drain(price_observations(details), folder, raise_alerts)
+    drain_staged(price_observations(details), folder, raise_alerts)
 
 
 def stream_price_drops(

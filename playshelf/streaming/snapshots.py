@@ -27,8 +27,11 @@ def consume_snapshots(files: DataFrame, folder: Folder) -> None:
     unseen = identified_records(files).dropDuplicates(RECORD_IDENTITY).withColumn("ingested_at", F.current_timestamp())
 
     def append(batch: str, rows: DataFrame) -> None:
-        keyed_records(folder).append(batch, rows.where(has_full_key()))
-        unkeyed_records(folder).append(batch, rows.where(~has_full_key()))
+        with folder.staging() as staging:
+            written = staging / "rows"
+            rows.withColumn("keyed", has_full_key()).write.partitionBy("keyed").parquet(written.path)
+            keyed_records(folder).adopt(batch, written.partition("keyed", "true"))
+            unkeyed_records(folder).adopt(batch, written.partition("keyed", "false"))
 
     drain(unseen.select(*INGESTED_PLAYTIME.names), folder, append)
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -127,6 +128,18 @@ def as_it_stood(data_dir: str, path: Path, moment: str) -> str:
     return write_tables(path, **tables)
 
 
+def scattered(data_dir: str, path: Path, parts: Iterable[int], of: int) -> str:
+    """Add to a copy of a data folder some ``parts`` of its streamed tables, as files in no order of time."""
+    path.mkdir(exist_ok=True)
+    shutil.copyfile(f"{data_dir}/bronze_details.parquet", path / "bronze_details.parquet")
+    for table in ("bronze_playtime", "detail_files"):
+        (path / f"{table}.parquet").mkdir(exist_ok=True)
+        whole = pq.read_table(f"{data_dir}/{table}.parquet")
+        for part in parts:
+            pq.write_table(whole[part::of], path / f"{table}.parquet" / f"part-{part}.parquet")
+    return str(path)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions import json_text, lists, markup, money, scalars, times
 from playshelf.plans.store import hardware
-from tests.support import at
+from tests.support import at, rows
 
 
 def check(spark, function, cases: dict, schema="string"):
@@ -33,6 +33,17 @@ def test_pair_order_sorts_like_the_pairs(spark):
     assert ordered.collect() == pairs
 
 
+def test_the_latest_value_is_that_of_the_greatest_pair_of_any_size(spark):
+    random = Random(7)
+    moments, values = [None, -9_999_999_999, -1, 0, 5, 9_999_999_999], [None, 0, 1, 2**29 - 1, 2**29, 10**11 - 1]
+    groups = [[(random.choice(moments), random.choice(values)) for _ in range(1 + n % 4)] for n in range(300)]
+    data = [(key, *pair) for key, pairs in enumerate(groups) for pair in pairs]
+    frame = spark.createDataFrame(data, "key int, moment long, value long")
+    found = dict(frame.groupBy("key").agg(scalars.latest_value("moment", "value")).collect())
+    greatest = [max((pair for pair in pairs if None not in pair), default=(None, None)) for pairs in groups]
+    assert found == {key: value for key, (_, value) in enumerate(greatest)}
+
+
 def test_boolean_takes_only_its_two_words(spark):
     check(spark, scalars.boolean, {"TRUE": True, "False": False, " true": None, "yes": None, "1": None, None: None})
 
@@ -200,3 +211,25 @@ def test_a_graphics_card_needs_the_model_and_the_memory(spark):
         "Lumora MX 1": None,
     }
     check(spark, lambda text: hardware.card_meets("Lumora LX 750, 8 GB", F.col(text)), cases)
+
+
+def test_parts_are_found_where_labels_are_translated_or_missing(spark):
+    pages = [
+        "<li>Processor: Other Z1</li><li>Graphics: Lumora LX 700, 4 GB</li>",
+        "<li>Процессор: Quorix® Q9-700, Halden™ H4 or faster</li><li>Видео: Lumora LX 450, 4 GB</li>",
+        "<b>Minimum: </b>Panes 8, Quorix® Q6-100, 4 GB RAM, Lumora LX 680, 9 GB, 31 GB on disk",
+        "Panes 8, Quorix® Q6-100, Lumora LX 680, 31 GB on disk",
+        None,
+    ]
+    documents = spark.createDataFrame(
+        [(appid, (page, None)) for appid, page in enumerate(pages)],
+        "appid long, pc_requirements struct<minimum: string, recommended: string>",
+    )
+    judged = hardware.fit_by_hardware(documents, "Quorix Q7-500", "Lumora LX 750, 8 GB").where("tier = 'minimum'")
+    assert rows(judged.select("appid", "processor", "graphics", "fit")) == [
+        (0, "Other Z1", "Lumora LX 700, 4 GB", "unknown"),
+        (1, "Quorix® Q9-700", "Lumora LX 450, 4 GB", "too_heavy"),
+        (2, "Quorix® Q6-100", "Lumora LX 680, 9 GB", "too_heavy"),
+        (3, "Quorix® Q6-100", "Lumora LX 680", "fits"),
+        (4, None, None, "unknown"),
+    ]

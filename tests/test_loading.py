@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playshelf.plans.loading.documents import bronze_documents, documents_in
-from playshelf.plans.loading.ingest import ingest_document_files, ingest_snapshot_files
+from playshelf.plans.loading.ingest import ingest_details, ingest_document_files, ingest_snapshot_files
 from playshelf.plans.loading.loads import daily_playtime_load, triggered_details_load
 from playshelf.plans.loading.snapshots import games_to_fetch, snapshots_in
 from playshelf.sources.dataset import Dataset
@@ -17,6 +17,7 @@ from tests.support import (
     at,
     crash_on_publish,
     detail_reply,
+    document_file,
     frame,
     library_reply,
     put,
@@ -33,14 +34,18 @@ def lake(spark, folder) -> Lakehouse:
     return Lakehouse.at(spark, folder.path)
 
 
+def land(landing, run: str, files) -> None:
+    landing.land([run], files, F.lit(run))
+
+
 def test_a_landed_snapshot_is_found_by_name_and_overwritten_by_a_later_reply(spark, lake):
     later = [record(2, 5, note="é\n😀", nested={"a": [1]}), 7]
     replies = [
         library_reply(1, 10, "2025-06-26 03:04:05.9", later), library_reply(2, 11, "2025-06-26 03:04:05", [record(3)])
     ]
-    lake.snapshots.land("one", snapshots_in(frame(spark, "library_replies", replies)))
+    land(lake.snapshots, "one", snapshots_in(frame(spark, "library_replies", replies)))
     earlier = [library_reply(9, 10, "2025-06-26 03:04:05.1", [record(1)])]
-    lake.snapshots.land("two", snapshots_in(frame(spark, "library_replies", earlier)))
+    land(lake.snapshots, "two", snapshots_in(frame(spark, "library_replies", earlier)))
 
     [found] = lake.snapshots.find(account_id=10, file_name="2025-06-26_03-04-05.json").collect()
     assert json.loads(found.content) == later
@@ -55,7 +60,7 @@ def test_a_withdrawn_page_overwrites_a_document_but_a_failed_reply_does_not(spar
         detail_reply(3, "5", "2025-06-26 03:00", '{"5": {"success": tr'),
     ]
     for reply in replies:
-        lake.documents.land(f"run-{reply['reply_id']}", documents_in(frame(spark, "detail_replies", [reply])))
+        land(lake.documents, f"run-{reply['reply_id']}", documents_in(frame(spark, "detail_replies", [reply])))
     assert rows(lake.documents.files()) == [("5.json", at("2025-06-26 02:00"), '{"success":false}', 2)]
 
 
@@ -131,6 +136,32 @@ def test_document_ingest_sees_a_file_that_is_rewritten_in_place(spark, folder, l
     assert versions[0].version_id != versions[1].version_id
 
 
+def test_daily_document_runs_resume_and_catch_up(spark, tmp_path, lake):
+    def page(name: str) -> dict:
+        return {"success": True, "data": {"name": name}}
+
+    writes = [
+        document_file("1.json", "2025-06-19 01:00", page("morning")),
+        document_file("1.json", "2025-06-19 23:00", page("night")),
+        document_file("2.json", "2025-06-20 01:00", page("overwritten")),
+        document_file("2.json", "2025-06-20 02:00", '{"success": tr'),
+        document_file("1.json", "2025-06-21 01:00", page("night")),
+        document_file("2.json", "2025-06-22 01:00", page("mended")),
+    ]
+    data_dir = write_tables(tmp_path / "data", detail_files=writes * 2)
+    assert rows(ingest_details(spark, data_dir, lake.root.path, date(2025, 6, 19)).select("name")) == [("night",)]
+    with crash_on_publish(6):
+        ingest_details(spark, data_dir, lake.root.path)
+    assert len(lake.details.batches()) == 3
+
+    for _ in range(2):
+        ingest_details(spark, data_dir, lake.root.path)
+    assert list(lake.details.sizes().values()) == [1, 0, 1, 1]
+    assert rows(lake.details.read().select("ingested_at", "data.name")) == [
+        (at("2025-06-20"), "night"), (at("2025-06-22"), "night"), (at("2025-06-23"), "mended")
+    ]
+
+
 def test_keys_that_only_look_alike_when_joined_stay_apart(spark, lake):
     records = [
         record("1", 5, "23"), record("12", 5, "3"), record("", 5, "123"), record("1:1", 5, ""), record("1", 5, "")
@@ -165,7 +196,7 @@ def two_days(tmp_path) -> str:
 TWO_RUNS = [(date(2025, 6, 26), 2, 1, 3, 2, 4), (date(2025, 6, 27), 1, 1, 4, 2, 6)]
 
 
-@pytest.mark.parametrize("crash_at", [2, 3, 5])
+@pytest.mark.parametrize("crash_at", [2, 3, 4, 5])
 def test_the_daily_load_resumes_after_a_crash(spark, folder, two_days, crash_at):
     with crash_on_publish(crash_at):
         daily_playtime_load(spark, two_days, folder.path)
@@ -175,6 +206,7 @@ def test_the_daily_load_resumes_after_a_crash(spark, folder, two_days, crash_at)
 def test_repeating_a_finished_day_adds_nothing(spark, folder, two_days):
     for _ in range(2):
         assert rows(daily_playtime_load(spark, two_days, folder.path, date(2025, 6, 26))) == TWO_RUNS[:1]
+    assert rows(daily_playtime_load(spark, two_days, folder.path, date(2025, 6, 27))) == TWO_RUNS
 
 
 def test_a_day_without_a_usable_reply_is_still_reported(spark, tmp_path):

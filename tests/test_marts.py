@@ -1,9 +1,13 @@
 """The marts of a small library, worked out by hand, and the entry points that rebuild them."""
 
+import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from playshelf.plans.activity.rankings import top_games_per_account
+from playshelf.plans.loading.loads import daily_playtime_load, triggered_details_load
 from playshelf.plans.marts import gold, silver
 from playshelf.plans.marts.refresh import inbound_to_marts, refresh_marts, replies_to_marts
 from playshelf.sources.lakehouse import Lakehouse
@@ -127,6 +131,52 @@ def test_replies_reach_the_marts_once_despite_a_crash(spark, tmp_path, folder):
     assert (lake.playtime.read().count(), lake.details.read().count()) == (6 + 3, 3 + 2)
 
 
+def with_replies_loaded(data_dir: str, path) -> str:
+    """A copy of a data folder whose bronze tables have taken in its replies, by plain loops."""
+    playtime, details, quotes, replies = (
+        pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+        for name in ("bronze_playtime", "bronze_details", "rate_quotes", "detail_replies")
+    )
+    seen = {(row["account_id"], row["appid"], row["rtime_last_played"]) for row in playtime}
+    for landed in expected("landed_snapshots", data_dir).sort_by("fetched_at").to_pylist():
+        for game in (json.loads(text) for text in landed["games"] if text and text.startswith("{")):
+            row = reading(landed["account_id"], *map(game.get, ("appid", "playtime_forever", "rtime_last_played")))
+            key = row["account_id"], row["appid"], row["rtime_last_played"]
+            if None in key or key not in seen:
+                seen.add(key)
+                playtime.append(row)
+
+    bodies = {reply["reply_id"]: reply["body"] for reply in replies}
+    for reply_id in expected("land_detail_documents", data_dir)["reply_id"].to_pylist():
+        [document] = json.loads(bodies[reply_id], parse_int=str).values()
+        if page := document.get("data"):
+            fields = {name: page.get(name) for name in ("genres", "price_overview")}
+            game, is_free = page.get("store_appid"), str(page.get("is_free"))
+            details.append(version(reply_id, game, "2100-01-01", is_free=is_free, **fields))
+    return write_tables(path, bronze_playtime=playtime, bronze_details=details, rate_quotes=quotes)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
+def test_the_whole_product_equals_marts_over_plainly_loaded_replies(spark, request, tmp_path, data):
+    data_dir = request.getfixturevalue(data)
+    wanted = expected("account_summary", with_replies_loaded(data_dir, tmp_path))
+    assert_matches(replies_to_marts(spark, data_dir), wanted)
+
+
+def test_the_loads_feed_the_refresh_and_the_reports_through_their_folder(spark, tmp_path, folder):
+    page = {"success": True, "data": {"store_appid": 10, "name": "Game", "genres": labels(1)}}
+    data_dir = write_tables(
+        tmp_path / "data",
+        library_replies=[library_reply(1, 7, "2025-06-26", [record(10, 90, MAY)])],
+        detail_replies=[detail_reply(1, "10", "2025-06-26", page)],
+    )
+    daily_playtime_load(spark, data_dir, folder.path)
+    triggered_details_load(spark, data_dir, folder.path)
+    refresh_marts(spark, data_dir, folder.path, bronze_dir=folder.path)
+    assert rows(Lakehouse.at(spark, folder.path).read(gold.GENRES)) == [(7, "Label 1", 1, 1.5, [10])]
+    assert rows(top_games_per_account(spark, folder.path)) == [(7, 1, 10, "Game", 90)]
+
+
 def test_a_folder_of_loose_files_reaches_the_marts_and_is_kept_up_with(spark, folder):
     inbound = folder / "inbound"
 

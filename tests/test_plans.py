@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playshelf.defaults import AS_OF
 from playshelf.jobs import all_jobs
 from playshelf.operators import joins
-from playshelf.plans.entities import game_genres, holdings
+from playshelf.operators.skew import HotKeys
+from playshelf.plans.entities import game_genres, holdings, hot_accounts
+from playshelf.plans.marts import gold, silver
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.scratch import materialize
 from tests.support import assert_matches, expected, rows, settings
@@ -46,6 +49,24 @@ def test_current_documents_are_pruned_and_cut_down_before_the_shuffle(spark, sam
     assert re.search(r"row_number\(\), 1, Partial", plan)
 
 
+def test_without_a_hot_account_the_playtime_mart_takes_one_shuffle(spark, sample_data, plan_of):
+    plan = plan_of(gold.latest_playtime(silver.type_playtime(Dataset(spark, sample_data).playtime), AS_OF))
+    assert len(re.findall(r"^\(\d+\) \w*Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_hot_keys_are_parted_from_the_others_and_no_row_is_lost(facts):
+    marked = HotKeys(facts, "key").apply(lambda part, hot: part.withColumn("hot", F.lit(hot)), facts)
+    assert rows(marked.drop("hot")) == rows(facts)
+    assert rows(marked.where("key = 0 OR key IS NULL").groupBy("hot").count()) == [(True, 20_000)]
+    assert marked.where("NOT hot").count() > 9_500
+
+
+def test_the_generated_data_has_a_hot_account_and_the_sample_has_none(spark, awkward_data, sample_data):
+    for table in ("playtime", "snapshot_files"):
+        assert hot_accounts(getattr(Dataset(spark, awkward_data), table)).hot_buckets
+        assert not hot_accounts(getattr(Dataset(spark, sample_data), table)).hot_buckets
+
+
 def test_a_salted_join_gives_the_plain_join_in_even_tasks(spark, facts):
     lookup = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d"), (-1, "e")], "key long, label string")
     joined = joins.join_salted(facts, lookup, "key")

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from playshelf.sources.batches import BatchFolder, KeyedTable
+from playshelf.sources.batches import BATCH, BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse, Table
 from playshelf.sources.scratch import shared_root
@@ -28,9 +28,22 @@ def test_a_batch_shows_whole_and_counts_once(spark, folder):
         table.append("second", spark.createDataFrame([(2, "b")], PAIRS))
     table.append("none", table.empty())
     assert rows(table.read()) == [(1, "a"), (2, "b")]
-    assert rows(table.sizes().select("position", "batch", "rows")) == [
-        (0, "first", 1), (1, "second", 1), (2, "none", 0)
-    ]
+    assert list(table.sizes().items()) == [("first", 1), ("second", 1), ("none", 0)]
+
+
+def test_batches_that_are_written_together_are_published_in_turn(spark, folder):
+    table = BatchFolder(folder, PAIRS)
+
+    def write() -> None:
+        with table.writing_each(["b", "none", "a"]) as target:
+            pairs = spark.createDataFrame([(1, "a"), (2, "b")], PAIRS)
+            pairs.withColumn(BATCH, pairs.value).write.partitionBy(BATCH).parquet(target.path)
+
+    with crash_on_publish(2):
+        write()
+    assert rows(table.read()) == [(2, "b")]
+    write()
+    assert list(table.sizes().items()) == [("b", 1), ("none", 0), ("a", 1)]
 
 
 def test_a_batch_is_hidden_while_it_is_written(spark, folder):
@@ -56,7 +69,6 @@ def test_upserts_survive_compaction(spark, folder):
         assert rows(table.read()) == sorted(state.items())
         assert rows(table.read(before=f"batch-{number}")) == before
     assert all("compacted" in path for path in table.read().inputFiles())
-    assert rows(table.signed_changes("batch-4")) == [(0, "changed 3", -1), (0, "changed 4", 1), (4, "new 4", 1)]
 
 
 def test_a_table_is_replaced_in_full_or_not_at_all(spark, folder):
@@ -70,6 +82,14 @@ def test_a_table_is_replaced_in_full_or_not_at_all(spark, folder):
     assert spark.catalog.getTable(lake.name_of(TABLE)).description == TABLE.comment
 
 
+def test_declaring_a_table_again_shows_new_files_and_a_new_place(spark, folder):
+    lake = Lakehouse.at(spark, folder.path)
+    one, other = BatchFolder(folder / "one", PAIRS), BatchFolder(folder / "other", PAIRS)
+    for number, (files, count) in enumerate([(one, 1), (one, 2), (other, 1)]):
+        files.append(f"batch-{number}", spark.createDataFrame([(number, "a")], PAIRS))
+        assert lake.declare(TABLE, files.read().schema, files.folder).count() == count
+
+
 def test_replacing_days_leaves_the_others(spark, folder):
     lake, schema = Lakehouse.at(spark, folder.path), "day date, value string"
     first, second, third = (date(2025, 1, day) for day in (1, 2, 3))

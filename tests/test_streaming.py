@@ -1,29 +1,48 @@
 """The streams give the same result whatever the batches, their order and the stops between them."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from playshelf.jobs import all_jobs
-from playshelf.sources.batches import BatchFolder
+from playshelf.sources.batches import BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset
-from playshelf.streaming import documents, followup, snapshots
+from playshelf.streaming import documents, followup, playtime, snapshots
 from playshelf.streaming.feeds import replay
 from playshelf.streaming.lookups import FixedLookup
-from tests.support import as_it_stood, assert_matches, at, crash_on_publish, expected, rows
+from tests.support import as_it_stood, assert_matches, at, crash_on_publish, expected, rows, scattered
 
 
 # Each crash falls on the last write of the second batch.
 @pytest.mark.parametrize(
     ("name", "crash_at"),
-    [
-        ("stream_current_documents", 4),
-        ("stream_account_playtime", 6),
-        ("stream_daily_genre_players", 4),
-        ("stream_price_drops", 6),
-        ("stream_details_followup", 10),
-    ],
+    [("stream_current_documents", 2), ("stream_account_playtime", 4), ("stream_daily_genre_players", 2)],
 )
-def test_a_stream_resumes_after_a_crash_inside_a_batch(spark, awkward_data, folder, name, crash_at):
+def test_a_file_stream_resumes_after_a_crash_and_takes_new_files(spark, awkward_data, tmp_path, folder, name, crash_at):
+    job, growing = all_jobs()[name], tmp_path / "data"
+    with crash_on_publish(crash_at):
+        job(spark, scattered(awkward_data, growing, [0, 1, 2], of=4), folder.path, batch_bytes=1)
+    result = job(spark, scattered(awkward_data, growing, [3], of=4), folder.path, batch_bytes=1)
+    assert_matches(result, expected(name, awkward_data))
+
+
+def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_data, tmp_path, folder):
+    data_dir, upsert = scattered(awkward_data, tmp_path / "data", [0, 1], of=2), KeyedTable.upsert
+
+    def store_and_crash(table: KeyedTable, batch: str, changed) -> None:
+        upsert(table, batch, changed)
+        raise OSError("simulated crash")
+
+    with mock.patch.object(KeyedTable, "upsert", store_and_crash), pytest.raises(Exception, match="simulated crash"):
+        playtime.stream_daily_genre_players(spark, data_dir, folder.path, batch_bytes=1)
+    result = playtime.stream_daily_genre_players(spark, data_dir, folder.path, batch_bytes=1)
+    assert_matches(result, expected("stream_daily_genre_players", awkward_data))
+
+
+# Each crash falls on the last write of the second batch.
+@pytest.mark.parametrize(("name", "crash_at"), [("stream_price_drops", 6), ("stream_details_followup", 10)])
+def test_a_replay_resumes_after_a_crash_inside_a_batch(spark, awkward_data, folder, name, crash_at):
     job = all_jobs()[name]
     with crash_on_publish(crash_at):
         job(spark, awkward_data, folder.path, deliveries=4)
