@@ -105,17 +105,29 @@ def attach_rates(playtime: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def genre_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give owners and time by genre, by category, by both and overall, without double counting."""
+    """Total holdings, accounts and minutes by genre, by category, by both and overall.
+
+    A game has many labels, so coarser cells cannot be summed from finer ones. Returns a row per cell, whose ``grain``
+    says which of the four it is; a holding counts once in it.
+    """
     data = Dataset(spark, data_dir)
     return label_totals(data.playtime, data.details)
 
 
 def platform_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each game's time by platform, handheld and offline play."""
+    """Show on which systems each game is played.
+
+    Returns five rows per game, with minutes, players and a share. The shares of ``windows``, ``mac`` and ``linux``
+    add up to 1; ``deck`` and ``offline`` overlap them.
+    """
     return platform_totals(spread(Dataset(spark, data_dir).playtime))
 
 
 def dlc_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of a game's owners also own each of its add-ons."""
+    """Measure how well each add-on sells among the owners of its game.
+
+    Returns a row per game and add-on: the accounts that own the game, both, or only the add-on, and the share of the
+    game's owners who have both.
+    """
     data = Dataset(spark, data_dir)
     return attach_rates(data.playtime, data.details)

@@ -60,5 +60,9 @@ def snapshot_changes(files: DataFrame) -> DataFrame:
 
 
 def library_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a change feed from full snapshots: games added, removed or played between an account's files."""
+    """Work out what happened in a library between one snapshot and the next.
+
+    Snapshots hold only states, and bronze never learns of a removal. Returns a row per snapshot and game that was
+    ``added``, ``removed``, ``played`` or ``reset``, with its minutes before and after.
+    """
     return snapshot_changes(Dataset(spark, data_dir).snapshot_files)

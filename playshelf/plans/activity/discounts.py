@@ -62,6 +62,10 @@ def play_lift(details: DataFrame, playtime: DataFrame) -> DataFrame:
 
 
 def discount_play_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare a game's players in the week before and the week after each discount begins."""
+    """Measure whether a discount brings players to a game.
+
+    Returns a row per start of a discount, with the distinct players of the seven days before and after, and their
+    ratio as ``lift``.
+    """
     data = Dataset(spark, data_dir)
     return play_lift(data.details, data.playtime)

@@ -44,12 +44,19 @@ def minutes_quantiles(playtime: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def approx_active_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a player sketch per game and day, and estimate daily, weekly and four-weekly players from them."""
+    """Estimate each game's distinct players of the last 1, 7 and 28 days.
+
+    Daily counts cannot be added up, but the stored daily sketches can be merged into any period. Returns a row per
+    game and day of play; the usual error is about one in a hundred.
+    """
     sketches = daily_player_sketches(spread(Dataset(spark, data_dir).playtime))
     return active_players(Lakehouse.at(spark, out_dir).replace(DAILY_PLAYERS, sketches))
 
 
 def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long typical and heavy players spend on a game of each genre."""
+    """Estimate the median, 90th and 99th percentile of minutes per played game, by genre.
+
+    A mean would say little, because a few players have most of the time. Returns a row per genre.
+    """
     data = Dataset(spark, data_dir)
     return minutes_quantiles(data.playtime, data.details)

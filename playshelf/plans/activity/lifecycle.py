@@ -63,7 +63,11 @@ def player_flows(playtime: DataFrame, tracking_began: date, as_of: date) -> Data
 
 
 def time_to_first_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by genre how long newly acquired games lie unplayed."""
+    """Show by genre how long newly acquired games lie unplayed.
+
+    Returns a row per genre and number of days: the acquisitions still waiting, those first played on that day, and
+    the estimated share that is unplayed after it.
+    """
     data = Dataset(spark, data_dir)
     return unplayed_curves(waits_for_first_play(data.playtime), data.details)
 
@@ -71,5 +75,9 @@ def time_to_first_play(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_player_flow(
     spark: SparkSession, data_dir: str, tracking_began: date = TRACKING_BEGAN, as_of: date = AS_OF
 ) -> DataFrame:
-    """Explain each game's weekly change in players by those who started, stayed, returned and lapsed."""
+    """Explain each game's weekly change in players.
+
+    A flat total can hide heavy turnover. Returns a row per game and week with the players who started, stayed,
+    returned after a pause, or lapsed.
+    """
     return player_flows(Dataset(spark, data_dir).playtime, tracking_began, as_of)

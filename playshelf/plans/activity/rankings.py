@@ -78,18 +78,30 @@ def weekly_risers(playtime: DataFrame, tracking_began: date, as_of: date, count:
 
 
 def top_games_per_account(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """List each account's most played games, in order."""
+    """Name the games on which each account has spent most time.
+
+    Returns up to ``count`` played games per account, by ``place``, with their names and minutes. Ties go to the
+    smaller id.
+    """
     data = Dataset(spark, data_dir)
     return most_played(data.playtime, data.details, count)
 
 
 def game_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all games by time played over all accounts, with owners, median and share of the total."""
+    """Place all games by the minutes that accounts have spent on them.
+
+    The exact median beside the total tells broad appeal from a few devoted players. Returns a row per owned game with
+    its owners, players and share of all minutes; ties share a ``place``.
+    """
     return leaderboard(Dataset(spark, data_dir).playtime)
 
 
 def publisher_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each publisher's audience and time played, and how much of it rests on its top game."""
+    """Size up each publisher, and show how far it depends on one hit.
+
+    A game belongs to the first publisher on its page, or to null. Returns a row per publisher with its games,
+    distinct players and minutes, and its most played game's share of those.
+    """
     data = Dataset(spark, data_dir)
     return publisher_totals(data.playtime, data.details)
 
@@ -97,5 +109,8 @@ def publisher_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_games(
     spark: SparkSession, data_dir: str, tracking_began: date = TRACKING_BEGAN, as_of: date = AS_OF, count: int = 10
 ) -> DataFrame:
-    """List for each week the games that gained most players over the week before."""
+    """List for each week the games that gained most players over the week before.
+
+    Weeks that were not tracked in full are not compared. Returns up to ``count`` games per week, by ``place``.
+    """
     return weekly_risers(Dataset(spark, data_dir).playtime, tracking_began, as_of, count)

@@ -71,18 +71,30 @@ def retention_by_genre(playtime: DataFrame, details: DataFrame, tracking_began:
 
 
 def daily_play_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn cumulative playtime counters into minutes played per game and day."""
+    """Work out how much each game was played per day, from counters that only give totals.
+
+    A holding's first reading is its baseline, and a counter that falls has restarted. Returns a row per game and day
+    of play, with the minutes gained, the accounts that gained any, and the restarts.
+    """
     return minutes_by_day(Dataset(spark, data_dir).playtime)
 
 
 def play_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each account's longest run of consecutive days of play, and its longest break."""
+    """Describe each account's habit by its runs of days with play.
+
+    Returns a row per account that has played: its active days, its number of runs, the longest run and when it began,
+    and the longest break between two.
+    """
     return streaks(Dataset(spark, data_dir).playtime)
 
 
 def weekly_retention(
     spark: SparkSession, data_dir: str, tracking_began: date = TRACKING_BEGAN, as_of: date = AS_OF
 ) -> DataFrame:
-    """Show by genre how many newly started games are still played in each later week."""
+    """Follow the games that accounts began in a week, to see which genres hold their players.
+
+    Returns a row per genre, starting week and number of weeks since, with the size of the cohort and how much of it
+    played in that week.
+    """
     data = Dataset(spark, data_dir)
     return retention_by_genre(data.playtime, data.details, tracking_began, as_of)

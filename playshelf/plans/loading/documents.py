@@ -67,7 +67,11 @@ def summarise_documents(files: DataFrame) -> DataFrame:
 
 
 def land_detail_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land one current JSON document per requested game from the store replies, and summarise what landed."""
+    """Store the latest store reply for each game as its JSON document.
+
+    A reply that says the page is gone replaces a good document; one that cannot be read changes nothing. Returns a
+    row per document, with the reply it came from and the game's id, name and price.
+    """
     landing = Lakehouse.at(spark, out_dir).documents
     landing.land_newer(documents_in(spread(Dataset(spark, data_dir).detail_replies)))
     return summarise_documents(landing.files())

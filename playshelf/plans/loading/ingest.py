@@ -134,7 +134,12 @@ def ingest_document_writes(writes: DataFrame, bronze: BatchFolder) -> DataFrame:
 
 
 def ingest_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the unseen records of new snapshot files to a copy of bronze playtime, and return the appended rows."""
+    """Add to bronze playtime what new snapshot files say for the first time.
+
+    A snapshot repeats the whole library, so a record is stored only if its account, game and time of play are unseen.
+    The target begins with the data folder's own bronze table, and fields that no schema declares go into
+    ``extra_fields``. Returns the rows that this run appended, with their file.
+    """
     data, bronze = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir).playtime
     listing = data.snapshot_files
     start_from_history(bronze, data, "bronze_playtime")
@@ -144,7 +149,12 @@ def ingest_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def ingest_details(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Append new and rewritten store documents to bronze, in one run at the end of each day, and list them."""
+    """Add a version to bronze details for every document file that was written on a day.
+
+    Each day is a run, which sees a file as it was last written that day. Without ``run_date``, all days that are
+    still open are caught up. Versions are never compared, so they pile up. Returns a row per stored version, with its
+    file, time and main fields.
+    """
     writes, bronze = Dataset(spark, data_dir).detail_files, Lakehouse.at(spark, out_dir).details
     ingest_document_writes(rows_of_days(writes, "modified_at", run_date, run_date) if run_date else writes, bronze)
     return bronze.read().select(

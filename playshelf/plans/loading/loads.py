@@ -100,7 +100,12 @@ def _all_snapshots(data: Dataset, lake: Lakehouse) -> DataFrame:
 def daily_playtime_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Run the daily playtime load for ``run_date``, or else for every day that has replies, and report the runs."""
+    """Land one day's owned-games replies and ingest them; the job to schedule daily.
+
+    Without ``run_date``, every day that has replies is caught up. A finished day is left alone, so the job can be
+    repeated after any failure. Returns a row per day: replies received, snapshots landed, their records, the rows
+    appended and the size of bronze afterwards.
+    """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
     replies = data.library_replies
     start_from_history(lake.playtime, data, "bronze_playtime")
@@ -109,7 +114,12 @@ def daily_playtime_load(
 
 
 def triggered_details_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land and ingest the store documents of the games in the newest snapshots, and report each game's outcome."""
+    """Land and ingest the documents of the games that accounts own now; run it after new snapshots.
+
+    A game is loaded once however many accounts own it, and replies for other games are ignored. Returns a row per
+    wanted game, with its accounts and an outcome: ``loaded``, ``unavailable`` (no store page), ``failed`` (no usable
+    reply) or ``no_reply``.
+    """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
     listed = games_to_fetch(_all_snapshots(data, lake))
     wanted = materialize(listed.groupBy("appid").agg(F.count_distinct("account_id").alias("accounts")))

@@ -35,7 +35,11 @@ def fill_counts(table_name: str, rows: DataFrame) -> DataFrame:
 
 
 def register_bronze_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Declare the bronze folders as external tables, and report what reads through each declared column."""
+    """Make the bronze folders queryable by name, under fixed schemas.
+
+    The schemas shield the marts from fields that come and go, and no file is touched. Returns a row per table and
+    declared column with how many rows fill it, which shows when a field has stopped arriving.
+    """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
     playtime, details = register_bronze(lake, data.location("bronze_playtime"), data.location("bronze_details"))
     return fill_counts(PLAYTIME.name, playtime).unionByName(fill_counts(DETAILS.name, details))

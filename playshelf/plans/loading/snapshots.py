@@ -76,12 +76,21 @@ def games_to_fetch(files: DataFrame) -> DataFrame:
 
 
 def land_playtime_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land one JSON snapshot per account and run from the owned-games replies, and summarise what landed."""
+    """Store the game list of each usable owned-games reply as a JSON snapshot.
+
+    Ingest works from these snapshots, so it never meets a failed, cut or private reply. A snapshot is named by its
+    account and the second of its call, and a later reply in that second replaces it. Returns a row per landed
+    snapshot, with its number of games and their minutes.
+    """
     landing = Lakehouse.at(spark, out_dir).snapshots
     landing.land_newer(snapshots_in(spread(Dataset(spark, data_dir).library_replies)))
     return summarise_snapshots(landing.files())
 
 
 def details_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the games whose store documents must be fetched, from each account's newest snapshot."""
+    """Tell the store client which games to ask for.
+
+    Only an account's most recently modified snapshot counts, so a game that it no longer owns is not fetched. Returns
+    a row per record of that snapshot that names a game, with the id as it was written.
+    """
     return games_to_fetch(Dataset(spark, data_dir).snapshot_files)

@@ -131,34 +131,59 @@ def _silver(data: Dataset) -> tuple[DataFrame, DataFrame]:
 
 
 def gold_bigtable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the wide table of playtime rows with their games' details."""
+    """Rebuild the wide table, in which playtime can be queried beside game details without a join.
+
+    A playtime row appears once per genre and category of its game, so its hours must not simply be added up. A game
+    without a document keeps its rows, with null details. Returns the written table.
+    """
     return Lakehouse.at(spark, out_dir).replace(BIGTABLE, wide_table(*_silver(Dataset(spark, data_dir))))
 
 
 def gold_dim(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the descriptive dimension of all owned games."""
+    """Rebuild the dimension that describes each game somebody owns.
+
+    Dashboards join it to the other marts by ``appid``. A game without a document has only its id, and all unreadable
+    ids share one null row. Returns the written table.
+    """
     return Lakehouse.at(spark, out_dir).replace(DIM, game_dimension(*_silver(Dataset(spark, data_dir))))
 
 
 def gold_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Rebuild the mart of each account's latest hours per game, with idle days and share of the account's time."""
+    """Rebuild the mart of where each account's time went.
+
+    Returns a row per account and played game at its latest time of play; different hours at that time all stay.
+    ``time_without_play`` counts the days up to ``as_of``, and ``proporcao_tempo`` is the game's percentage of the
+    account's hours.
+    """
     rows = latest_playtime(type_playtime(Dataset(spark, data_dir).playtime), as_of)
     return Lakehouse.at(spark, out_dir).replace(PLAYTIME, rows)
 
 
 def gold_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the mart of games and hours per account and genre."""
+    """Rebuild the mart of each account's games and hours by genre.
+
+    A game counts in full under each of its genres, and under null if it has none. Returns a row per account and
+    label: ``qtd_games`` owned, their ``playtime_total`` in hours, and their ``appids``.
+    """
     rows = label_rollup(*_silver(Dataset(spark, data_dir)), "genres")
     return Lakehouse.at(spark, out_dir).replace(GENRES, rows)
 
 
 def gold_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the mart of games and hours per account and category."""
+    """Rebuild the mart of each account's games and hours by category.
+
+    A game counts in full under each of its categories, and under null if it has none. Returns a row per account and
+    label: ``qtd_games`` owned, their ``playtime_total`` in hours, and their ``appids``.
+    """
     rows = label_rollup(*_silver(Dataset(spark, data_dir)), "categories")
     return Lakehouse.at(spark, out_dir).replace(CATEGORIES, rows)
 
 
 def gold_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the mart of owned games' prices in BRL."""
+    """Rebuild the mart of what each owned game costs, in its own currency and in BRL.
+
+    One currency makes libraries comparable. A game whose page shows no price counts as free, and one without a
+    document has only its id. Returns the written table, with a row per game.
+    """
     data = Dataset(spark, data_dir)
     return Lakehouse.at(spark, out_dir).replace(PRICES, converted_prices(*_silver(data), data.rate_quotes))

@@ -46,6 +46,10 @@ def rate_table(details: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def exchange_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lookup from each store currency to its BRL rate."""
+    """Pick the latest good BRL rate for each currency in which games are priced.
+
+    A failed call never hides an earlier rate. Returns a row per currency, and one for the marker of no price. A
+    currency that was never quoted gets the rate 1 and a null ``quoted_at``, which gives the default away.
+    """
     data = Dataset(spark, data_dir)
     return rate_table(data.details, data.rate_quotes)

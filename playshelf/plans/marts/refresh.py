@@ -81,7 +81,12 @@ def account_summary(lake: Lakehouse) -> DataFrame:
 def refresh_marts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF, bronze_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild every silver and gold table from bronze, and count the rows and games of each."""
+    """Rebuild the two silver and six gold tables; run it after the loads.
+
+    Bronze is taken from ``bronze_dir``, such as the output folder of the loads, or else from the data folder. Readers
+    keep the old tables until all eight new ones are written. Returns a row per table with its numbers of rows and of
+    games.
+    """
     bronze, lake = Dataset(spark, bronze_dir or data_dir), Lakehouse.at(spark, out_dir)
     folders = bronze.location("bronze_playtime"), bronze.location("bronze_details")
     tables = rebuild_marts(lake, *folders, Dataset(spark, data_dir).rate_quotes, as_of)
@@ -89,7 +94,11 @@ def refresh_marts(
 
 
 def replies_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Run the whole product: land and ingest all replies, rebuild the marts and summarise each account."""
+    """Run both loads and the refresh in one go.
+
+    This fills a new output folder, or brings a stale one up to date, without a scheduler. Returns a row per account:
+    games owned, hours played, the most played genre and the library's price in BRL.
+    """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
 
     def extend_playtime() -> None:

@@ -66,10 +66,18 @@ def _fan_out(games: DataFrame, kind: str) -> DataFrame:
 
 
 def silver_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the typed playtime table."""
+    """Rebuild the playtime table with numbers and timestamps in place of text.
+
+    Minutes become hours with two places. Every bronze row stays, and a malformed value turns only its own column
+    null. Returns the written table.
+    """
     return Lakehouse.at(spark, out_dir).replace(PLAYTIME, type_playtime(Dataset(spark, data_dir).playtime))
 
 
 def silver_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the table of cleaned store documents."""
+    """Rebuild the flat table of current store documents.
+
+    Requirements are read out of their HTML, languages become a list and prices become amounts, so that no mart has to
+    parse anything. Returns the written table, with a row per game, genre and category.
+    """
     return Lakehouse.at(spark, out_dir).replace(DETAILS, clean_details(Dataset(spark, data_dir).details))

@@ -101,7 +101,11 @@ def suggestion_quality(games: DataFrame, suggestions: DataFrame) -> DataFrame:
 
 
 def suggest_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn genres from store descriptions, to place games that lack one and to check the others."""
+    """Propose a genre for every game from the words of its store page.
+
+    This fills in missing genres and questions given ones, as no game is judged by its own labels. The accuracy is
+    stored and logged. Returns a row per game, with the genre and a ``confidence`` from 0 to 1.
+    """
     games, lake = materialize(described_games(Dataset(spark, data_dir).details)), Lakehouse.at(spark, out_dir)
     suggestions = lake.replace(SUGGESTIONS, genre_suggestions(games))
     report(lake, QUALITY, suggestion_quality(games, suggestions))

@@ -68,7 +68,11 @@ def unplayed_chances(playtime: DataFrame, details: DataFrame, cut_off: date) ->
 def predict_unplayed_purchases(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2025, 5, 15)
 ) -> DataFrame:
-    """Predict which newly acquired games will never be played, to warn before a purchase."""
+    """Estimate the risk that a newly acquired game is never played.
+
+    The model learns from the records of the account and of the game before ``cut_off``; its quality is stored and
+    logged. Returns a row per later acquisition, with the ``probability`` and what really happened.
+    """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
     predictions = lake.replace(PREDICTIONS, unplayed_chances(data.playtime, data.details, cut_off))
     report(lake, QUALITY, classifier_quality(predictions, "unplayed"))

@@ -90,7 +90,11 @@ def count_hits(acquired: DataFrame, model: DataFrame, baseline: DataFrame) -> Da
 def recommend_games(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2025, 6, 1), count: int = 10
 ) -> DataFrame:
-    """Learn from everyone's libraries before ``cut_off`` which games each account should get next."""
+    """Offer each account the games that accounts of its taste own and it does not.
+
+    Only rows ingested before ``cut_off`` are learned from. Later acquisitions score the model against a popularity
+    chart, in a table of its own and in the log. Returns ``count`` games per account, by ``place``.
+    """
     lake = Lakehouse.at(spark, out_dir)
     is_known = F.min("ingested_at") < midnight(cut_off)
     held = materialize(readings(Dataset(spark, data_dir).playtime).groupBy(*HOLDING_KEY).agg(is_known.alias("known")))

@@ -63,7 +63,11 @@ def return_chances(playtime: DataFrame, cut_off: date) -> DataFrame:
 def predict_return_to_game(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2025, 6, 1)
 ) -> DataFrame:
-    """Predict whether an account will come back to a recently played game within two weeks."""
+    """Estimate the chance that a game played in the last four weeks is played again in the next two.
+
+    The model sees only what was ingested before ``cut_off``; its quality is stored and logged. Returns a row per
+    account and such game, with the ``probability`` and what really happened.
+    """
     lake = Lakehouse.at(spark, out_dir)
     predictions = lake.replace(PREDICTIONS, return_chances(Dataset(spark, data_dir).playtime, cut_off))
     report(lake, QUALITY, classifier_quality(predictions, "came_back"))

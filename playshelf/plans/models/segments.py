@@ -69,7 +69,11 @@ def segment_means(assigned: DataFrame) -> DataFrame:
 
 
 def player_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: int = 6) -> DataFrame:
-    """Group accounts into segments by how they divide their time among genres."""
+    """Cluster accounts by the share of their time that each genre gets.
+
+    The size and mean profile of each segment are stored, to tell what it stands for. Returns a row per account that
+    has played a game with a genre, with its top genre and its segment.
+    """
     data = Dataset(spark, data_dir)
     assigned = assign_segments(genre_profiles(data.playtime, data.details), segments)
     Lakehouse.at(spark, out_dir).replace(SEGMENTS, segment_means(assigned))

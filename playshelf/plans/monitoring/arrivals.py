@@ -59,7 +59,11 @@ def delays_by_day(playtime: DataFrame, tracking_began: date, late_hours: int) ->
 
 
 def daily_feed_volumes(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
-    """Count each feed's rows per day, and flag the days that are far from the week before, silent ones included."""
+    """Flag the days on which a feed brought far more or far fewer rows than in the week before.
+
+    Returns a row per feed and day, silent days included. Its ``status`` is ``low`` or ``high`` if the count is off
+    the usual one by more than ``factor``.
+    """
     data = Dataset(spark, data_dir)
     feeds = {
         "library_replies": data.library_replies.select("fetched_at"),
@@ -76,5 +80,9 @@ def daily_feed_volumes(spark: SparkSession, data_dir: str, factor: float = 2.0)
 def play_arrival_delays(
     spark: SparkSession, data_dir: str, tracking_began: date = TRACKING_BEGAN, late_hours: int = 48
 ) -> DataFrame:
-    """Measure how long plays take to reach bronze, which tells how far back daily figures can still change."""
+    """Measure how long plays take to reach bronze, which tells how far back daily figures can still change.
+
+    Returns a row per day of ingest: its new plays, those that took ``late_hours`` or more, and the median and longest
+    delay.
+    """
     return delays_by_day(Dataset(spark, data_dir).playtime, tracking_began, late_hours)

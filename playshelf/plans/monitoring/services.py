@@ -70,10 +70,17 @@ def _calls(data: Dataset) -> DataFrame:
 
 
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each service's calls per day by outcome: usable, timed out, throttled, failed, unreadable or empty."""
+    """Count what became of the calls to each service, day by day.
+
+    Returns a row per service, day and outcome: ``usable``, ``timeout``, ``throttled``, ``http_error``, ``unreadable``
+    or ``empty``.
+    """
     return daily_outcomes(_calls(Dataset(spark, data_dir)))
 
 
 def service_incidents(spark: SparkSession, data_dir: str, quiet_minutes: int = 5, min_failures: int = 3) -> DataFrame:
-    """Group each service's failed calls into incidents, to tell an outage from a stray failure."""
+    """Group each service's failed calls into incidents, to tell an outage from a stray failure.
+
+    An incident ends after ``quiet_minutes`` without a failure. Returns those with at least ``min_failures``.
+    """
     return failure_bursts(_calls(Dataset(spark, data_dir)), quiet_minutes, min_failures)

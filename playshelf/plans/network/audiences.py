@@ -25,10 +25,18 @@ def accounts_with_shared_games(playtime: DataFrame, min_similarity: float, min_g
 
 
 def co_played_games(spark: SparkSession, data_dir: str, count: int = 10, min_shared: int = 3) -> DataFrame:
-    """For each game, list the games whose players overlap most with its own."""
+    """Answer "players of this game also play".
+
+    Similarity is the share of two games' players who play both, so fame alone does not win. Returns up to ``count``
+    games per game, by ``place``, among those with at least ``min_shared`` players in common. The result is exact.
+    """
     return games_with_shared_players(Dataset(spark, data_dir).playtime, count, min_shared)
 
 
 def similar_libraries(spark: SparkSession, data_dir: str, min_similarity: float = 0.6, min_games: int = 5) -> DataFrame:
-    """Find pairs of accounts that own nearly the same games, such as second accounts or players with one taste."""
+    """Match accounts whose libraries are nearly the same, as those of one person or one taste are.
+
+    Similarity is the share of two accounts' games that both own. Returns every pair that reaches ``min_similarity``
+    with at least ``min_games`` each, the smaller account first.
+    """
     return accounts_with_shared_games(Dataset(spark, data_dir).playtime, min_similarity, min_games)

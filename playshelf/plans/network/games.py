@@ -53,10 +53,18 @@ def influence(playtime: DataFrame) -> DataFrame:
 
 
 def game_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group games into families that are linked by add-ons, demos and shared bundles."""
+    """Gather the games that belong together through add-ons, demos and bundles.
+
+    Links count through chains of any length, so a franchise can be reported as one. Returns a row per game with a
+    document: its family, named by the smallest id in it, and the family's size.
+    """
     return families(Dataset(spark, data_dir).details)
 
 
 def game_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score games by where players go next when they switch from one game to another."""
+    """Find the games that draw players away from others.
+
+    Two successive plays of different games are a switch. Returns a row per played game with the switches that lead to
+    it and its PageRank ``score``; the scores add up to 1.
+    """
     return influence(Dataset(spark, data_dir).playtime)

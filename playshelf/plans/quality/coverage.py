@@ -63,17 +63,29 @@ def missing_days(files: DataFrame) -> DataFrame:
 
 
 def games_missing_details(spark: SparkSession, data_dir: str, as_of: date = AS_OF, max_age_days: int = 30) -> DataFrame:
-    """Find owned games whose store document is missing or stale, and how much play depends on each."""
+    """Show where the marts lack a fresh store document, and how much that matters.
+
+    Returns a row per owned game whose document is ``missing``, or ``stale`` for being older than ``max_age_days``,
+    with its owners and minutes.
+    """
     data = Dataset(spark, data_dir)
     return undocumented_games(data.playtime, data.details, as_of - timedelta(days=max_age_days))
 
 
 def ingest_missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find play that ingest would drop, because the minutes rose while the last-played time stood still."""
+    """Measure the blind spot of ingest: more minutes under an unchanged time of play.
+
+    Ingest takes such a record for a repeat. Returns a row per affected key, with the stored and the seen minutes and
+    the time of the first file that showed more.
+    """
     data = Dataset(spark, data_dir)
     return missed_updates(spread(data.snapshot_files), data.playtime)
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of days on which an account's daily snapshot never landed or is unusable."""
+    """Find the days on which an account should have had a snapshot and has no good one.
+
+    An account is expected daily from its first run until the last run of anyone. Returns a row per stretch of such
+    days, with the number of unusable files that came in it.
+    """
     return missing_days(spread(Dataset(spark, data_dir).snapshot_files))

@@ -93,13 +93,21 @@ def document_drift(files: DataFrame, bronze: StructType) -> DataFrame:
 
 
 def playtime_drift_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write stored playtime and landed snapshots to one table that loses no field, and profile its fields."""
+    """Write stored and landed playtime to one table that has every field of either.
+
+    The service adds fields without notice, and a declared schema would hide them. Returns a row per field: whether it
+    is new, how often each source fills it, and when a file first did.
+    """
     data = Dataset(spark, data_dir)
     combined = union_with_drift(data.playtime, data.snapshot_files)
     return field_profile(Lakehouse.at(spark, out_dir).replace(ALL_PLAYTIME, combined))
 
 
 def details_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which fields and JSON types landed store documents have, and which of them bronze would lose."""
+    """Compare the shape of landed store documents with the bronze schema.
+
+    Returns a row per JSON path and type, at any depth, with the number of documents that have it and whether bronze
+    has the path. A path with two types, or outside bronze, calls for a schema change.
+    """
     data = Dataset(spark, data_dir)
     return document_drift(data.detail_files, data.as_stored("bronze_details").schema)

@@ -48,7 +48,11 @@ def impossible_gains(playtime: DataFrame, grace_minutes: int) -> DataFrame:
 
 
 def validate_bronze_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split bronze playtime into a clean table and a quarantine, and count the rows by day and verdict."""
+    """Split bronze playtime into a clean table and a quarantine.
+
+    Typing turns bad values into nulls without a word; here each such row is kept with the first check it fails.
+    Returns the rows and accounts per day of ingest and verdict.
+    """
     judged = Dataset(spark, data_dir).playtime.withColumn("verdict", playtime_verdict())
     is_ok = F.col("verdict") == OK
     lake = Lakehouse.at(spark, out_dir)
@@ -57,5 +61,8 @@ def validate_bronze_playtime(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def impossible_playtime(spark: SparkSession, data_dir: str, grace_minutes: int = 5) -> DataFrame:
-    """Find counters that rose faster than time passed, which no check of a single row can see."""
+    """Find counters that rose faster than time passed, which no check of a single row can see.
+
+    Returns a row per affected holding: its jumps, the minutes beyond the clock's, and when the first came.
+    """
     return impossible_gains(Dataset(spark, data_dir).playtime, grace_minutes)

@@ -65,7 +65,11 @@ def purchase_shortlist(
     count: int = 5,
     min_owners: int = 3,
 ) -> DataFrame:
-    """List the games of each account's favourite genre that cost least per hour, unless too heavy for the PC."""
+    """Suggest games of an account's favourite genre that are cheap per hour and not too heavy for the PC.
+
+    A game's expected hours are the mean over its owners, of whom it needs ``min_owners``. Returns up to ``count``
+    unowned games per account, by ``place``.
+    """
     data = Dataset(spark, data_dir)
     held = materialize(holdings(data.playtime).select("account_id", "appid", "minutes"))
     fitting = fit_by_size(documents_to_parse(data), memory_mb, storage_mb).where("minimum_fit != 'too_heavy'")
@@ -74,6 +78,9 @@ def purchase_shortlist(
 
 
 def bundle_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each bundle saves over buying its games one by one."""
+    """Show what each bundle saves over buying its games one by one.
+
+    Returns a row per package that several games offer, with both prices in BRL. A negative saving marks a bad deal.
+    """
     data = Dataset(spark, data_dir)
     return bundle_values(data.details, data.rate_quotes)

@@ -96,17 +96,29 @@ def backlogs(priced: DataFrame, as_of: date, dormant_days: int) -> DataFrame:
 
 
 def cost_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each account's paid games by what an hour of play cost."""
+    """Set the price of each paid game against the hours that its owner got out of it.
+
+    Returns a row per account and paid game, with a ``place`` in the account: the cheapest hour first, and unplayed
+    games last.
+    """
     data = Dataset(spark, data_dir)
     return hot_accounts(data.playtime).apply(hourly_costs, priced_holdings(data))
 
 
 def genre_value_for_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which kinds of games are not worth buying for an account: cost per hour by genre, beside everyone's."""
+    """Tell an account which genres repay their price.
+
+    Unplayed purchases count as money spent. Returns a row per account and genre with its paid games, spending, hours
+    and cost per hour, and for comparison the cost per hour over all accounts.
+    """
     data = Dataset(spark, data_dir)
     return genre_costs(priced_holdings(data), data.details)
 
 
 def unplayed_backlog(spark: SparkSession, data_dir: str, as_of: date = AS_OF, dormant_days: int = 365) -> DataFrame:
-    """Per account, count and price the games never played and those left alone for over a year."""
+    """Add up the money that lies idle in each library.
+
+    Returns a row per account with the number and price of all its games, of those never played, and of those last
+    played more than ``dormant_days`` before ``as_of``.
+    """
     return backlogs(priced_holdings(Dataset(spark, data_dir)), as_of, dormant_days)

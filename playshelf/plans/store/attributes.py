@@ -110,20 +110,35 @@ def ratings_by_game(details: DataFrame) -> DataFrame:
 
 
 def game_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each game's supported languages, and which of them have full audio."""
+    """Turn each game's language list into rows, so that games can be found by language.
+
+    Returns a row per game and language, with its place in the list and whether the game is voiced in it.
+    """
     return languages_by_game(Dataset(spark, data_dir).details)
 
 
 def game_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge games to genre and category ids, with translated labels mapped to each id's usual label."""
+    """Link games to genre and category ids, and give each id one name.
+
+    The store sometimes answers in another language, which splits groups that go by label. Returns a row per game,
+    kind and id, with the game's own label and the one that most versions use.
+    """
     return labels_by_game(Dataset(spark, data_dir).details)
 
 
 def package_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every way to buy a game, and show which packages are bundles."""
+    """Turn the purchase options of each store page into rows.
+
+    Returns a row per game, group and offer, with its price and the number of games that offer the same package; more
+    than one makes it a bundle.
+    """
     return offers_by_game(Dataset(spark, data_dir).details)
 
 
 def age_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each game's rating boards into rows, with the strictest age for the game."""
+    """Bring the age ratings of all boards into one shape, so that games can be filtered by age.
+
+    Returns a row per game and board that rated it, with the board's descriptors and the highest age that any board or
+    the store asks for the game.
+    """
     return ratings_by_game(Dataset(spark, data_dir).details)

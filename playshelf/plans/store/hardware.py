@@ -97,5 +97,9 @@ def fit_by_hardware(documents: DataFrame, processor: str, graphics: str) -> Data
 def games_fit_cpu_gpu(
     spark: SparkSession, data_dir: str, processor: str = "Quorix Q7-500", graphics: str = "Lumora LX 750, 8 GB"
 ) -> DataFrame:
-    """Tell which games a processor and a graphics card can run."""
+    """Check each game's processor and graphics needs against a PC.
+
+    Name each part as a store page would, with any equivalents after ``or``. Returns a row per game and tier: what it
+    asks for, and ``fits``, ``too_heavy`` or ``unknown`` for the processor, the card and both.
+    """
     return fit_by_hardware(documents_to_parse(Dataset(spark, data_dir)), processor, graphics)

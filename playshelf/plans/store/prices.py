@@ -75,17 +75,29 @@ def price_levels(details: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def display_price_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read amounts from prices displayed in local formats, and flag those that disagree with the stored amount."""
+    """Check the price that a store page displays against the one that it stores.
+
+    Displayed prices use local separators and can be stale, which is why the marts use the stored amount. Returns a
+    row per priced version, with both amounts and whether they agree.
+    """
     return displayed_prices(Dataset(spark, data_dir).details)
 
 
 def price_history_brl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every observed price to BRL at the rate of its own time, and track each game's lowest price."""
+    """Follow each game's price in BRL over time, to tell a real bargain from a usual one.
+
+    A price is converted at the last rate known when it was seen, so later quotes never change it. Returns a row per
+    priced version, with the game's lowest price up to then.
+    """
     data = Dataset(spark, data_dir)
     return converted_history(data.details, data.rate_quotes)
 
 
 def regional_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much dearer or cheaper the same games are in each currency, which biases every price in BRL."""
+    """Show how much dearer or cheaper the same games are in each currency.
+
+    The currency in which the store happened to answer biases every price in BRL. Returns a row per currency, with a
+    ``price_level`` above 1 if it is dearer than usual.
+    """
     data = Dataset(spark, data_dir)
     return price_levels(data.details, data.rate_quotes)

@@ -100,15 +100,27 @@ def documents_to_parse(data: Dataset) -> DataFrame:
 
 
 def requirement_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each game's system, processor, memory, graphics and storage needs, per platform and tier."""
+    """Read the five system requirements out of each game's HTML lists.
+
+    Returns a row per game, platform (``pc``, ``mac``, ``linux``) and tier (``minimum``, ``recommended``) that states
+    any. A value is the rest of its own line, and empty if its label is missing.
+    """
     return platform_requirements(documents_to_parse(Dataset(spark, data_dir)))
 
 
 def games_fit_pc(spark: SparkSession, data_dir: str, memory_mb: float = 8192, storage_mb: float = 51200) -> DataFrame:
-    """Tell which games run on a PC, by the memory and storage they ask for."""
+    """Check each game's memory and storage needs against a PC.
+
+    Returns a row per game with its minimum needs in MB, and for each tier ``fits``, ``too_heavy`` or, if the page
+    does not say enough, ``unknown``.
+    """
     return fit_by_size(documents_to_parse(Dataset(spark, data_dir)), memory_mb, storage_mb)
 
 
 def requirements_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the memory and storage that games need have grown by year of release."""
+    """Trace the memory and storage that games ask for over the years, to judge how long a PC will last.
+
+    Add-ons and demos are left out. Returns a row per year of release, null for an unreadable date, with its games and
+    the exact medians of their minimum needs.
+    """
     return median_sizes_by_year(documents_to_parse(Dataset(spark, data_dir)))

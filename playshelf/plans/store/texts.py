@@ -22,10 +22,18 @@ def plain_descriptions(details: DataFrame) -> DataFrame:
 
 
 def flatten_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote every field of the stored documents to a top-level text column."""
+    """Export the nested store documents as flat text columns, for tools that cannot read nesting.
+
+    The columns follow the stored schema, so a new field needs no change here. Lists and structs become JSON. Returns
+    a row per bronze row.
+    """
     return flat_documents(Dataset(spark, data_dir).as_stored("bronze_details"))
 
 
 def description_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the HTML description of every store document into visible text."""
+    """Strip the store descriptions down to what a reader sees, for search and text models.
+
+    Tags, scripts and comments go, entities are decoded and spacing is collapsed; nothing is cut short. Returns a row
+    per version, with the text and its length in characters.
+    """
     return plain_descriptions(spread(Dataset(spark, data_dir).details))

@@ -60,7 +60,12 @@ def reconcile(original: DataFrame, compacted: DataFrame, **remaining: Column) ->
 
 
 def compact_bronze_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write bronze playtime anew without repeated keys, leaving the input as it is, and reconcile the counts."""
+    """Write a copy of bronze playtime with each account, game and time of play once.
+
+    The first ingested row of a key stays, as do all rows without a full key. The copy is partitioned by day of
+    ingest, and the input is left alone. Returns a row per day with its rows before and after, and the minutes that
+    remain.
+    """
     playtime = Dataset(spark, data_dir).playtime
     folder = output_folder(spark, out_dir) / "bronze" / "playtime_compacted"
     compacted = write_by_ingest_date(without_repeats(playtime), folder)
@@ -68,7 +73,11 @@ def compact_bronze_playtime(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def compact_bronze_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write bronze details anew without the unchanged versions that pile up, and reconcile the counts."""
+    """Write a copy of bronze details without the versions that changed nothing.
+
+    Popular games are fetched far more often than their pages change. The copy is partitioned by day of ingest, and
+    the input is left alone. Returns a row per day with its rows before and after.
+    """
     details = Dataset(spark, data_dir).as_stored("bronze_details")
     folder = output_folder(spark, out_dir) / "bronze" / "details_compacted"
     return reconcile(details, write_by_ingest_date(without_unchanged_versions(details), folder))

@@ -30,6 +30,10 @@ def expiry_actions(files: DataFrame, playtime: DataFrame, keep_from: date) -> Da
 
 
 def landing_expiry_list(spark: SparkSession, data_dir: str, as_of: date = AS_OF, keep_days: int = 1) -> DataFrame:
-    """Tell which landed snapshots are past their keeping time, and which of those would take unstored play along."""
+    """Decide which landed snapshots the storage may let go.
+
+    Deleting by age alone would lose play that was never ingested. Returns a row per file, with the keys that bronze
+    lacks and an action: ``keep``, ``ingest_first`` or ``expire``.
+    """
     data = Dataset(spark, data_dir)
     return expiry_actions(data.snapshot_files, data.playtime, as_of - timedelta(days=keep_days))

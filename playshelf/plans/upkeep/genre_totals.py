@@ -76,7 +76,11 @@ class GenreTotals:
 
 
 def maintain_genre_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep genre totals current, month by month, while both playtime and the games' genres change."""
+    """Update the holdings and minutes of each genre month by month, without a rebuild.
+
+    When a new document changes a game's genres, the game's whole total moves with it. Returns a row per month and
+    genre, equal to what a rebuild at that month's end would give.
+    """
     data, state = Dataset(spark, data_dir), GenreTotals(output_folder(spark, out_dir) / "genre_totals")
     playtime, details = data.playtime, data.details
     batches = monthly_batches(playtime.select("ingested_at").union(details.select("ingested_at")), "ingested_at")

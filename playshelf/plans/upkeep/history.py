@@ -77,7 +77,11 @@ def validity_periods(details: DataFrame) -> DataFrame:
 def backfill_month_end_playtime(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Rebuild the playtime mart as it stood at each past month end, or replace just the rows of one ``as_of``."""
+    """Recreate the playtime mart for past month ends, from what had been ingested by then.
+
+    This gives trends a history that late rows cannot rewrite. With ``as_of``, only that day's partition is replaced.
+    Returns the history table: the mart's columns for each ``as_of``.
+    """
     playtime = Dataset(spark, data_dir).playtime
     if as_of:
         days = [as_of]
@@ -87,5 +91,9 @@ def backfill_month_end_playtime(
 
 
 def game_dim_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn piled-up document versions into a game dimension with validity periods."""
+    """Record what each game's name, type, publisher and age limit were at any time.
+
+    Facts can then be joined to a game as it was. Returns a row per game and period, from ``valid_from`` up to but
+    excluding ``valid_to``, which is null for the current one.
+    """
     return Lakehouse.at(spark, out_dir).replace(GAME_HISTORY, validity_periods(Dataset(spark, data_dir).details))

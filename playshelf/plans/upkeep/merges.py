@@ -51,7 +51,11 @@ def merge_holdings(table: KeyedTable, batch: str, playtime: DataFrame) -> None:
 
 
 def merge_current_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep one current store document per game by merging each month of versions into a stored table."""
+    """Upsert each month's versions into a table with one whole document per game.
+
+    Readers of that table need not sort through all versions. Repeated or reordered batches give the same table.
+    Returns a row per game, with its current version and when it was first ingested.
+    """
     details, table = Dataset(spark, data_dir).details, documents_table(output_folder(spark, out_dir))
     for batch, month in monthly_batches(details, "ingested_at").items():
         merge_documents(table, batch, rows_of_month(details, "ingested_at", month))
@@ -59,7 +63,11 @@ def merge_current_details(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def merge_current_holdings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each account's latest minutes per game by upserting each month of playtime into a stored table."""
+    """Upsert each month's playtime into a table with one row per account and game.
+
+    A month that has been applied is not merged again unless it has grown, and a late row cannot undo a later play.
+    Returns every holding with its minutes, its last play and when it was first ingested.
+    """
     playtime, table = Dataset(spark, data_dir).playtime, holdings_table(output_folder(spark, out_dir))
     for batch, month in monthly_batches(playtime, "ingested_at").items():
         merge_holdings(table, batch, rows_of_month(playtime, "ingested_at", month))

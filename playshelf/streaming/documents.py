@@ -44,7 +44,11 @@ def consume_document_writes(writes: DataFrame, folder: Folder) -> None:
 def stream_current_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep the last good store document per file current while files are rewritten, and flag withdrawn pages."""
+    """Stream writes to document files into a table of what each store page last said.
+
+    A page that is withdrawn keeps its last good name and price, and is marked as not ``available``. Writes may come
+    in any order. Returns the table, with a row per file.
+    """
     folder = output_folder(spark, out_dir) / "streams" / "documents"
     consume_document_writes(ArrivingDataset(spark, data_dir, batch_bytes).detail_files, folder)
     return pages_table(folder).read()

@@ -94,7 +94,11 @@ def consume_replies(library_replies: DataFrame, detail_replies: DataFrame, folde
 def stream_details_followup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Match the two reply streams to check that each snapshot's games got a store document within 12 hours."""
+    """Watch whether the games of each owned-games reply get their store document within 12 hours.
+
+    Both kinds of reply are streamed oldest first, in ``deliveries`` batches. Returns a row per owned-games reply,
+    with its games and how many were ``served`` in time.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir) / "streams" / "followup"
     libraries = replay(data.library_replies, "fetched_at", folder / "library_inbox", deliveries)
     documents = replay(data.detail_replies, "fetched_at", folder / "detail_inbox", deliveries)

@@ -75,7 +75,11 @@ def consume_genre_plays(playtime: DataFrame, genres: FixedLookup, folder: Folder
 def stream_account_playtime(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep each account's total time and most played game current as playtime rows arrive."""
+    """Stream playtime rows into a table of totals per account.
+
+    Each run takes the files that bronze has gained, and only the accounts in them are totalled again. Returns the
+    table: games owned and played, minutes, and the most played game with its share.
+    """
     folder = output_folder(spark, out_dir) / "streams" / "accounts"
     consume_account_playtime(ArrivingDataset(spark, data_dir, batch_bytes).playtime, folder)
     return accounts_table(folder).read()
@@ -84,7 +88,11 @@ def stream_account_playtime(
 def stream_daily_genre_players(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Count plays and players per genre and day of play from the playtime stream."""
+    """Stream playtime rows into exact counts of plays and players per genre and day.
+
+    A late play corrects the day on which it happened, under the genres that its game has when it arrives. Returns the
+    table, with a row per day and genre.
+    """
     folder = output_folder(spark, out_dir) / "streams" / "genres"
     genres = FixedLookup(game_genres(Dataset(spark, data_dir).details), "appid")
     consume_genre_plays(ArrivingDataset(spark, data_dir, batch_bytes).playtime, genres, folder)

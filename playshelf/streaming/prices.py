@@ -71,7 +71,11 @@ def consume_prices(details: DataFrame, folder: Folder) -> None:
 def stream_price_drops(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Raise an alert when an arriving store document shows a game cheaper than before."""
+    """Stream document versions, oldest first, and record an alert for each price that fell.
+
+    Prices are compared only within a currency. The waiting versions are taken in ``deliveries`` batches. Returns all
+    alerts, with the old and new price and whether the new one is the lowest yet.
+    """
     folder = output_folder(spark, out_dir) / "streams" / "prices"
     details = Dataset(spark, data_dir).details.withColumn("data", F.struct("data.store_appid", "data.price_overview"))
     for versions in replay(details, "ingested_at", folder / "inbox", deliveries):

@@ -39,7 +39,11 @@ def consume_snapshots(files: DataFrame, folder: Folder) -> None:
 def stream_ingest_playtime(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Ingest snapshot files as they arrive, appending each record key once across batches and restarts."""
+    """Stream snapshot files, oldest first, into a table with each account, game and time of play once.
+
+    The waiting files are taken in ``deliveries`` batches, and the job stops when none is left. Records without a full
+    key go to a side folder. Returns the table's keys, each with its file and minutes.
+    """
     folder = output_folder(spark, out_dir) / "streams" / "snapshots"
     for files in replay(Dataset(spark, data_dir).snapshot_files, "modified_at", folder / "inbox", deliveries):
         consume_snapshots(files, folder)
