@@ -4,17 +4,19 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from playshelf.jobs import Job, all_jobs
 from playshelf.session import build_session
 
 
-def _reader_for(annotation: type) -> Callable[[str], object]:
-    """How to read an option's text. ``date | None`` is read as a date."""
+def _reading_of(annotation: type) -> dict[str, object]:
+    """How argparse is to read an option. ``date | None`` is read as a date, and a ``bool`` is a switch."""
     value_type = next(iter(typing.get_args(annotation)), annotation)
-    return date.fromisoformat if value_type is date else value_type
+    if value_type is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": date.fromisoformat if value_type is date else value_type}
 
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
@@ -25,9 +27,9 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            type=_reader_for(parameter.annotation),
             default=parameter.default,
             help="default: %(default)s",
+            **_reading_of(parameter.annotation),
         )
     command.set_defaults(job=job)
 

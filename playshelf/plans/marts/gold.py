@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.defaults import AS_OF
+from playshelf.functions import money
 from playshelf.functions.scalars import hundredths, latest_value, percent
 from playshelf.functions.times import days_since
 from playshelf.operators.joins import join_lookup, join_salted
@@ -97,8 +98,12 @@ def latest_playtime(playtime: DataFrame, as_of: date) -> DataFrame:
     return hot_accounts(playtime).apply(mart, playtime.where(counts_as_played()))
 
 
-def label_rollup(playtime: DataFrame, details: DataFrame, kind: str) -> DataFrame:
-    """Per account and label of one ``kind``, ``genres`` or ``categories``: the games owned and their latest hours."""
+def label_rollup(playtime: DataFrame, details: DataFrame, kind: str, list_games: bool = True) -> DataFrame:
+    """Per account and label of one ``kind``, ``genres`` or ``categories``: the games owned and their latest hours.
+
+    An account's rows are reduced to one per game first, so a list of ``appids`` is never longer than its library.
+    Without ``list_games`` there are no such lists, and every row has a fixed size.
+    """
     rows = playtime.dropna(subset="appid").select(
         *HOLDING_KEY,
         F.unix_seconds("rtime_last_played").alias("played_at"),
@@ -106,17 +111,27 @@ def label_rollup(playtime: DataFrame, details: DataFrame, kind: str) -> DataFram
     )
     owned = rows.groupBy(*HOLDING_KEY).agg(latest_value("played_at", "hundredths").alias("hundredths"))
     memberships = join_lookup(owned, _by_game(details, f"id_{kind}", f"description_{kind}"), "appid")
-    return memberships.groupBy("account_id", F.col(f"description_{kind}").alias(kind)).agg(
+    totals = memberships.groupBy("account_id", F.col(f"description_{kind}").alias(kind)).agg(
         F.count("*").alias("qtd_games"),
         (F.sum("hundredths") / 100).alias("playtime_total"),
         F.sort_array(F.collect_list("appid")).alias("appids"),
     )
+    return totals if list_games else totals.drop("appids")
+
+
+def _without_assumptions(priced: DataFrame) -> DataFrame:
+    """Null in place of the price of a paid game that shows none, and of the rate of a currency without a quote."""
+    is_free = F.col("is_free")
+    has_price = is_free | (F.col("currency") != money.NO_CURRENCY)
+    has_rate = F.col("quoted_at").isNotNull() | F.col("currency").isin(money.HOME_CURRENCY, money.NO_CURRENCY)
+    known = {"price": has_price, "rate": has_rate, "price_brl": is_free | (has_price & has_rate)}
+    return priced.withColumns({name: F.when(is_known, F.col(name)) for name, is_known in known.items()})
 
 
-def converted_prices(playtime: DataFrame, details: DataFrame, quotes: DataFrame) -> DataFrame:
+def converted_prices(playtime: DataFrame, details: DataFrame, quotes: DataFrame, strict: bool = False) -> DataFrame:
     """Each owned game's price in its own currency and in BRL. A game that costs nothing counts as free."""
     priced = with_price_brl(_by_game(details, "currency", "price", "is_free"), quotes)
-    return _for_owned_games(playtime, priced).select(
+    return _for_owned_games(playtime, _without_assumptions(priced) if strict else priced).select(
         "currency",
         "appid",
         "price",
@@ -159,31 +174,34 @@ def gold_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return Lakehouse.at(spark, out_dir).replace(PLAYTIME, rows)
 
 
-def gold_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gold_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None, list_games: bool = True) -> DataFrame:
     """Rebuild the mart of each account's games and hours by genre.
 
     A game counts in full under each of its genres, and under null if it has none. Returns a row per account and
     label: ``qtd_games`` owned, their ``playtime_total`` in hours, and their ``appids``.
     """
-    rows = label_rollup(*_silver(Dataset(spark, data_dir)), "genres")
+    rows = label_rollup(*_silver(Dataset(spark, data_dir)), "genres", list_games)
     return Lakehouse.at(spark, out_dir).replace(GENRES, rows)
 
 
-def gold_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gold_categories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, list_games: bool = True
+) -> DataFrame:
     """Rebuild the mart of each account's games and hours by category.
 
     A game counts in full under each of its categories, and under null if it has none. Returns a row per account and
     label: ``qtd_games`` owned, their ``playtime_total`` in hours, and their ``appids``.
     """
-    rows = label_rollup(*_silver(Dataset(spark, data_dir)), "categories")
+    rows = label_rollup(*_silver(Dataset(spark, data_dir)), "categories", list_games)
     return Lakehouse.at(spark, out_dir).replace(CATEGORIES, rows)
 
 
-def gold_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gold_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Rebuild the mart of what each owned game costs, in its own currency and in BRL.
 
-    One currency makes libraries comparable. A game whose page shows no price counts as free, and one without a
-    document has only its id. Returns the written table, with a row per game.
+    One currency makes libraries comparable. A game whose page shows no price counts as free, and a currency without
+    a quote has the rate 1; with ``strict``, both are null instead. A game without a document has only its id.
+    Returns the written table, with a row per game.
     """
     data = Dataset(spark, data_dir)
-    return Lakehouse.at(spark, out_dir).replace(PRICES, converted_prices(*_silver(data), data.rate_quotes))
+    return Lakehouse.at(spark, out_dir).replace(PRICES, converted_prices(*_silver(data), data.rate_quotes, strict))

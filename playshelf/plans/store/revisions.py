@@ -55,12 +55,19 @@ def fetch_priorities(playtime: DataFrame, details: DataFrame, as_of: date) -> Da
 
 
 def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the versions that changed their game's store document, with the names of the fields that differ."""
+    """List the versions that changed their game's store document, with the names of the fields that differ.
+
+    Most versions repeat the one before, so this is the short log to read when a mart's values have moved.
+    """
     return revisions(Dataset(spark, data_dir).details).where(F.size("changed_fields") > 0)
 
 
 def details_refresh_queue(spark: SparkSession, data_dir: str, as_of: date = AS_OF, calls: int = 1000) -> DataFrame:
-    """Spend a budget of calls to the store on the games whose outdated documents affect the most owners."""
+    """Spend a budget of calls to the store on the games whose outdated documents affect the most owners.
+
+    The store cannot be asked for every game every day. Returns the first ``calls`` games by ``place``, with the
+    chance that each document is outdated.
+    """
     data = Dataset(spark, data_dir)
     due = fetch_priorities(data.playtime, data.details, as_of).where("priority > 0")
     return top_overall(due, [F.desc("priority"), "appid"], calls).select("place", *due.columns)

@@ -70,6 +70,11 @@ class Lakehouse:
         """Read a table by its name."""
         return self.spark.table(self.name_of(table))
 
+    def last_written(self, table: Table) -> DataFrame:
+        """The newest contents of a table that is replaced in full, for a session whose catalog does not know it."""
+        folder = (self.root / table.layer / table.name).required()
+        return self.spark.read.parquet((folder / folder.names()[-1]).path)
+
     def _create(self, table: Table, schema: StructType, location: Folder, clause: str = "") -> None:
         namespace, home = quoted(self.prefix + table.layer), self.root / table.layer
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(home.uri)}")

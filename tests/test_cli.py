@@ -24,5 +24,6 @@ def test_every_job_is_a_command_with_typed_options():
     for name, job in all_jobs().items():
         assert parser.parse_args([name, "data"]).job is job
     assert parser.parse_args(["daily_playtime_load", "data", "--run-date", "2025-06-26"]).run_date == date(2025, 6, 26)
+    assert parser.parse_args(["gold_genres", "data", "--no-list-games"]).list_games is False
     with pytest.raises(SystemExit):
         parser.parse_args(["games_fit_pc", "data", "--memory-mb", "plenty"])

@@ -87,6 +87,31 @@ def test_a_refresh_gives_the_marts_worked_out_by_hand(spark, tmp_path, folder):
     assert rows(lake.read(gold.GENRES)) == [(5, None, 1, 1, [50])]
 
 
+def test_strict_prices_assume_neither_a_price_nor_a_rate(spark, tmp_path):
+    def priced(appid: int, currency: str) -> dict:
+        return version(appid, appid, is_free="false", price_overview={"currency": currency, "final": "200"})
+
+    unpriced = [version(4, 4, is_free="false"), version(5, 5, is_free="true")]
+    data_dir = write_tables(
+        tmp_path,
+        bronze_playtime=[reading(1, appid) for appid in range(1, 6)],
+        bronze_details=[priced(1, "USD"), priced(2, "BRL"), priced(3, "PEN"), *unpriced],
+        rate_quotes=HISTORY["rate_quotes"],
+    )
+    assert rows(gold.gold_prices(spark, data_dir, strict=True).drop("currency")) == [
+        (1, 2, False, 6.3, 12.6),
+        (2, 2, False, 1, 2),
+        (3, 2, False, None, None),
+        (4, None, False, 1, None),
+        (5, 0, True, 1, 0),
+    ]
+
+
+def test_label_totals_can_do_without_their_lists(spark, awkward_data):
+    wanted = expected("gold_genres", awkward_data).drop_columns("appids")
+    assert_matches(gold.gold_genres(spark, awkward_data, list_games=False), wanted)
+
+
 def test_a_refresh_writes_the_same_tables_as_the_single_jobs(spark, awkward_data, folder):
     refresh_marts(spark, awkward_data, folder.path)
     lake = Lakehouse.at(spark, folder.path)

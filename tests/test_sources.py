@@ -80,6 +80,7 @@ def test_a_table_is_replaced_in_full_or_not_at_all(spark, folder):
     assert rows(lake.replace(TABLE, spark.createDataFrame([(2, "b")], PAIRS))) == [(2, "b")]
     assert rows(lake.replace(TABLE, spark.range(1).withColumn("other", F.lit(True)))) == [(0, True)]
     assert spark.catalog.getTable(lake.name_of(TABLE)).description == TABLE.comment
+    assert rows(lake.last_written(TABLE)) == [(0, True)]
 
 
 def test_declaring_a_table_again_shows_new_files_and_a_new_place(spark, folder):
