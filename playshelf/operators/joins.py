@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from playshelf.operators import running
 from playshelf.session import task_count
-from playshelf.sources.scratch import materialize_and_measure
 
 # For rows of one or two numbers: some tens of megabytes.
 MAX_BROADCAST_ROWS = 2_000_000
+# A Bloom filter has at most this many rows of 64 bits, whatever the number of ids in it.
+FILTER_WORDS = 2_000_000
 # Slices are hashed to tasks, so each task needs several for its load to even out.
 SLICES_PER_TASK = 32
 
@@ -36,14 +37,17 @@ def join_counted(facts: DataFrame, lookup: DataFrame, on: str, most_rows: int) -
 
 
 def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Ahead of a join, drop at the scan the rows that none of ``ids`` can match.
+    """Ahead of a shuffle, drop at the scan most of the rows that none of ``ids`` can match, and never one that can.
 
-    If the ids are too many to broadcast, all rows stay and the join sorts them out.
+    The ids are broadcast as a Bloom filter of bounded size. Beyond some hundred million of them it lets nearly all
+    rows through, which costs time but changes no result.
     """
-    wanted, found = materialize_and_measure(ids.distinct(), size=F.count("*"))
-    if found["size"] > MAX_BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(wanted), ids.columns, "left_semi")
+    digest = F.xxhash64(*ids.columns)
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(digest, 58).cast("int"))
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def join_salted(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

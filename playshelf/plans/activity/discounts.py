@@ -1,6 +1,6 @@
-"""Whether discounts bring players."""
+"""How often games go on sale, and whether discounts bring players."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import integer
@@ -12,14 +12,37 @@ from playshelf.sources.dataset import Dataset
 from playshelf.sources.scratch import materialize
 
 
+def discount_steps(details: DataFrame) -> DataFrame:
+    """Each version's ``discount_percent``, 0 for none, with the discount and the time of its game's version before."""
+    percent = F.greatest(integer("price_overview.discount_percent"), F.lit(0)).alias("discount_percent")
+    timeline = version_timeline(details).select("appid", F.col("ingested_at").alias("started_at"), percent)
+    before = {"percent_before": running.last("discount_percent"), "seen_before": running.last("started_at")}
+    return running.with_earlier(timeline, ["appid"], ["started_at"], running.minute("started_at"), **before)
+
+
+def _starts_sale() -> Column:
+    return (F.col("discount_percent") > 0) & (F.col("percent_before") == 0)
+
+
 def discount_starts(details: DataFrame) -> DataFrame:
     """The versions that show a discount where the game's version before showed none."""
-    percent = F.coalesce(integer("price_overview.discount_percent"), F.lit(0)).alias("discount_percent")
-    timeline = version_timeline(details).select("appid", F.col("ingested_at").alias("started_at"), percent)
-    compared = running.with_earlier(
-        timeline, ["appid"], ["started_at"], running.minute("started_at"), before=running.last("discount_percent")
+    return discount_steps(details).where(_starts_sale()).select("appid", "started_at", "discount_percent")
+
+
+def sale_records(details: DataFrame) -> DataFrame:
+    """Each game's sales so far. A version is taken to hold until the next one was seen."""
+    seconds = F.unix_seconds("started_at") - F.unix_seconds("seen_before")
+    on_sale = F.when(F.col("percent_before") > 0, seconds).otherwise(0)
+    games = discount_steps(details).groupBy("appid").agg(
+        F.count_if(_starts_sale()).alias("sales"),
+        F.max(F.when(_starts_sale(), F.col("started_at"))).alias("last_sale_at"),
+        F.try_divide(F.sum(on_sale), F.sum(seconds)).alias("time_on_sale"),
+        F.max("discount_percent").alias("deepest_percent"),
+        F.max_by("discount_percent", "started_at").alias("current_percent"),
     )
-    return compared.where((F.col("discount_percent") > 0) & (F.col("before") <= 0)).drop("before")
+    deepest = F.col("deepest_percent")
+    advice = F.when(deepest == 0, "never_on_sale").when(F.col("current_percent") < deepest, "wait")
+    return games.withColumn("advice", advice.otherwise("buy_now"))
 
 
 def audience_changes(plays: DataFrame) -> DataFrame:
@@ -69,3 +92,12 @@ def discount_play_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     return play_lift(data.details, data.playtime)
+
+
+def sale_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from each game's past discounts whether to buy it now or wait for a sale.
+
+    Returns a row per game: its number of sales, the share of the time that it was on sale, its deepest and its
+    current discount, and the ``advice``: ``buy_now`` at the deepest, else ``wait``, or ``never_on_sale``.
+    """
+    return sale_records(Dataset(spark, data_dir).details)

@@ -7,7 +7,7 @@ summed from that small table, which is what lets a game move to other genres wit
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.lists import distinct_integers
@@ -35,10 +35,10 @@ TOTALS = "batch_month date, genre_id bigint, holdings bigint, minutes bigint"
 MEASURES = ["holdings", "minutes"]
 
 
-def _combine_holdings(rows: DataFrame) -> DataFrame:
+def _combine_holdings(rows: DataFrame, *more: Column) -> DataFrame:
     """The merged holdings, each with what the batch changed, so that the large table need not be read twice."""
     gain = latest_minutes(shows_play()) - latest_minutes(shows_play() & F.col("stored"))
-    return combine_readings(rows, (~F.bool_or("stored")).alias("is_new"), gain.alias("gain"))
+    return combine_readings(rows, (~F.bool_or("stored")).alias("is_new"), gain.alias("gain"), *more)
 
 
 def _combine_games(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Both merges take a maximum and a minimum, so repeats and the order of batches cannot change the result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import integer
@@ -29,10 +29,10 @@ def holdings_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder / "current_holdings", HOLDINGS, HOLDING_KEY)
 
 
-def _combine_documents(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*schemas.BRONZE_DETAILS.names), F.struct(*VERSION_ORDER))
-    games = rows.groupBy("appid").agg(newest.alias("newest"), F.min("first_ingested_at").alias("first_ingested_at"))
-    return games.select("newest.*", "appid", "first_ingested_at")
+def _combine_documents(rows: DataFrame, *more: Column) -> DataFrame:
+    newest = F.max_by(F.struct(*schemas.BRONZE_DETAILS.names), F.struct(*VERSION_ORDER)).alias("newest")
+    games = rows.groupBy("appid").agg(newest, F.min("first_ingested_at").alias("first_ingested_at"), *more)
+    return games.select("newest.*", "*").drop("newest")
 
 
 def merge_documents(table: KeyedTable, batch: str, details: DataFrame) -> None:

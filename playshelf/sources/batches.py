@@ -10,11 +10,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playshelf.operators.joins import join_lookup
+from playshelf.operators.joins import join_lookup, narrowed_to
 from playshelf.operators.ranking import newest_per_key
 from playshelf.sources.folders import Folder
 
@@ -122,10 +122,9 @@ class KeyedTable:
             live = [folder] if name.startswith(COMPACTED) else [*live, folder]
         return live
 
-    def _versions(self, live: list[Folder], matching: DataFrame | None) -> DataFrame:
+    def _versions(self, live: list[Folder]) -> DataFrame:
         parts = [folder.read(self.changes.schema) for folder in live] or [self.changes.empty()]
-        rows = reduce(DataFrame.unionByName, [part.withColumn("_batch", F.lit(n)) for n, part in enumerate(parts)])
-        return rows if matching is None else join_lookup(rows, matching, matching.columns, "left_semi")
+        return reduce(DataFrame.unionByName, [part.withColumn("_batch", F.lit(n)) for n, part in enumerate(parts)])
 
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table, or the table as it stood ``before`` a batch.
@@ -133,7 +132,9 @@ class KeyedTable:
         ``matching`` has some or all of the key columns, and narrows the result to the rows it names.
         """
         live = self._live(before)
-        rows = self._versions(live, matching)
+        rows = self._versions(live)
+        if matching is not None:
+            rows = join_lookup(rows, matching, matching.columns, "left_semi")
         return (newest_per_key(rows, self.keys, ["_batch"]) if len(live) > 1 else rows).drop("_batch")
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
@@ -142,11 +143,14 @@ class KeyedTable:
         if len(self._live()) > self.compact_every:
             self.changes.append(COMPACTED + batch, self.read())
 
-    def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame, Column], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the arriving ``rows`` together with the ``stored`` rows of their keys.
 
-        Replaced rows are among the stored ones, which spares a sort. They cannot sway a maximum or a minimum.
+        ``combine(rows, aggregate)`` groups by the keys and adds ``aggregate`` to its own. Replaced rows are among
+        the stored ones, which spares a sort. They cannot sway a maximum or a minimum.
         """
-        stored = self._versions(self._live(batch), rows.select(*self.keys).distinct()).drop("_batch")
+        stored = narrowed_to(self._versions(self._live(batch)).drop("_batch"), rows.select(*self.keys))
         arriving, stored = rows.withColumn("stored", F.lit(False)), stored.withColumn("stored", F.lit(True))
-        self.upsert(batch, combine(arriving.unionByName(stored, allowMissingColumns=True)))
+        is_touched = (~F.bool_and("stored")).alias("_touched")
+        combined = combine(arriving.unionByName(stored, allowMissingColumns=True), is_touched)
+        self.upsert(batch, combined.where("_touched").drop("_touched"))

@@ -39,6 +39,8 @@ HTML = [
     "Memory: plenty<br/>Shared Memory: 128 MB<p class=a>Graphics:<pre>x</pre> Storage: 2 disks, 50.5 gb",
     "memory: 1 GB<br>Processor: a&reg;\r\n b Memory: 1.5.25 GB<br >Storage:",
     "Memory: 512 MB<br>Storage: 3 GB",
+    "Memory: 8193 MB",
+    "Memory: 16 GB<br>Storage: 1 GB",
 ]
 RELEASE_DATES = [
     None, "7 Mar, 2019", "Mar 07, 2019", "29 Feb, 2020", "29 Feb, 2019", "7 MAR, 2019", "Q3 2025", "May 1, 2021 "
@@ -127,6 +129,7 @@ class Maker(Random):
             "pc_requirements": self.perhaps(tiers()),
             "mac_requirements": self.perhaps(self.json_text(tiers())),
             "linux_requirements": "[]",
+            "platforms": self.perhaps({"windows": "true", "mac": self.choice(["TRUE", "false", "no"])}),
             "price_overview": self.perhaps(self.price()),
             "genres": self.some(self.label),
             "categories": self.some(self.label),

@@ -87,18 +87,27 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, fact
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast", "kept"), [(2, True, 10_001), (1, False, 30_000)])
-def test_a_side_is_broadcast_only_within_its_limit(spark, monkeypatch, facts, plan_of, limit, is_broadcast, kept):
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
+def test_a_side_is_broadcast_only_within_its_limit(spark, monkeypatch, facts, plan_of, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-    ids = spark.range(2).toDF("key")
     with settings(spark, NO_BROADCASTS):
-        narrowed, joined = joins.narrowed_to(facts, ids), joins.join_counted(facts, ids, "key", most_rows=2)
-        assert ("Broadcast" in plan_of(narrowed), narrowed.count()) == (is_broadcast, kept)
+        joined = joins.join_counted(facts, spark.range(2).toDF("key"), "key", most_rows=2)
         assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, 30_000)
 
 
-@pytest.mark.parametrize("name", ["ingest_playtime", "landing_expiry_list", "gold_playtime", "purchase_shortlist"])
+@pytest.mark.parametrize(("words", "most_kept"), [(joins.FILTER_WORDS, 11_010), (1, 30_000)])
+def test_narrowing_keeps_every_match_even_when_its_filter_is_full(spark, monkeypatch, facts, words, most_kept):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    narrowed = joins.narrowed_to(facts, spark.range(3000).toDF("key"))
+    assert rows(narrowed.where("key < 3000")) == rows(facts.where("key < 3000"))
+    assert narrowed.count() <= most_kept
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_playtime", "landing_expiry_list", "gold_playtime", "purchase_shortlist", "merge_current_holdings"]
+)
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch, awkward_data, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     with settings(spark, NO_BROADCASTS):
         assert_matches(all_jobs()[name](spark, awkward_data), expected(name, awkward_data))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playshelf.jobs import all_jobs
+from playshelf.operators import joins
 from playshelf.plans.entities import holdings
 from playshelf.plans.periods import months_with_rows, rows_of_month
 from playshelf.plans.upkeep.compaction import without_repeats
@@ -18,6 +19,7 @@ from tests.support import (
     assert_matches,
     crash_on_publish,
     expected,
+    frame,
     labels,
     reading,
     rows,
@@ -40,6 +42,15 @@ def test_merges_ignore_the_order_of_batches_and_repeats(spark, awkward_data, fol
     assert current.select(*data.details.columns).subtract(data.details).isEmpty()
 
 
+def test_a_merge_writes_only_the_keys_of_its_batch(spark, monkeypatch, folder):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    table = holdings_table(folder)
+    merge_holdings(table, "all", frame(spark, "bronze_playtime", [reading(n, 10, 5, 1) for n in range(500)]))
+    merge_holdings(table, "one", frame(spark, "bronze_playtime", [reading(7, 10, 9, 2)]))
+    assert rows(table.changes.read_batch("one").select("account_id", "minutes")) == [(7, 9)]
+    assert table.read().count() == 500
+
+
 @pytest.mark.parametrize("name", ["merge_current_details", "merge_current_holdings", "maintain_genre_totals"])
 def test_a_month_that_was_still_filling_is_taken_again(spark, awkward_data, tmp_path, folder, name):
     job = all_jobs()[name]
