@@ -27,7 +27,8 @@ def without_unchanged_versions(details: DataFrame) -> DataFrame:
     """Each version once, and none that only repeats its game's version before.
 
     A game's newest version stays even so, as the record of when the page was last seen. Versions are
-    compared by digest, so whole documents are shuffled just once, and evenly.
+    compared by digest, so whole documents are shuffled just once, and evenly. Two feeds may use the same
+    id, so a version is told by its id and its time together.
     """
     digest = F.sha2(F.to_json(F.struct("success", "data")), 256).alias("digest")
     digests = details.select(integer("data.store_appid").alias("appid"), *VERSION_ORDER, digest)
@@ -36,8 +37,9 @@ def without_unchanged_versions(details: DataFrame) -> DataFrame:
         digests, ["appid"], VERSION_ORDER, running.minute("ingested_at"), before=running.last("digest")
     )
     newest = newest_per_key(digests, ["appid"], VERSION_ORDER)
-    unchanged = compared.where("digest = before").join(newest, "version_id", "left_anti")
-    return first_per_key(details, ["version_id"], ["ingested_at"]).join(unchanged, "version_id", "left_anti")
+    unchanged = compared.where("digest = before").join(newest, VERSION_ORDER, "left_anti")
+    distinct = first_per_key(details, VERSION_ORDER, ["version_id"])
+    return distinct.join(unchanged, VERSION_ORDER, "left_anti").select(*details.columns)
 
 
 def write_by_ingest_date(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -171,13 +171,14 @@ def with_replies_loaded(data_dir: str, path) -> str:
                 seen.add(key)
                 playtime.append(row)
 
+    first_free_id = max(row["version_id"] for row in details) + 1
     bodies = {reply["reply_id"]: reply["body"] for reply in replies}
     for reply_id in expected("land_detail_documents", data_dir)["reply_id"].to_pylist():
         [document] = json.loads(bodies[reply_id], parse_int=str).values()
         if page := document.get("data"):
             fields = {name: page.get(name) for name in ("genres", "price_overview")}
             game, is_free = page.get("store_appid"), str(page.get("is_free"))
-            details.append(version(reply_id, game, "2100-01-01", is_free=is_free, **fields))
+            details.append(version(first_free_id + reply_id, game, "2100-01-01", is_free=is_free, **fields))
     return write_tables(path, bronze_playtime=playtime, bronze_details=details, rate_quotes=quotes)
 
 

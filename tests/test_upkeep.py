@@ -9,7 +9,7 @@ from playshelf.jobs import all_jobs
 from playshelf.operators import joins
 from playshelf.plans.entities import holdings
 from playshelf.plans.periods import months_with_rows, rows_of_month
-from playshelf.plans.upkeep.compaction import without_repeats
+from playshelf.plans.upkeep.compaction import without_repeats, without_unchanged_versions
 from playshelf.plans.upkeep.genre_totals import maintain_genre_totals
 from playshelf.plans.upkeep.history import backfill_month_end_playtime
 from playshelf.plans.upkeep.merges import documents_table, holdings_table, merge_documents, merge_holdings
@@ -100,3 +100,10 @@ def test_compaction_loses_no_key_changes_no_row_and_is_then_done(spark, awkward_
     assert playtime.select(key).subtract(compacted.select(key)).isEmpty()
     assert compacted.exceptAll(playtime).isEmpty()
     assert without_repeats(compacted).count() == compacted.count() < playtime.count()
+
+
+def test_compaction_keeps_versions_of_two_feeds_that_share_an_id(spark):
+    unchanged = [version(n, 10, f"2025-03-0{n}") for n in (1, 2, 3)]
+    from_replies = [version(1, 20, "2025-06-26"), version(2, 30, "2025-06-26")]
+    compacted = without_unchanged_versions(frame(spark, "bronze_details", (unchanged + from_replies) * 2))
+    assert rows(compacted.select("data.store_appid", "version_id")) == [("10", 1), ("10", 3), ("20", 1), ("30", 2)]
