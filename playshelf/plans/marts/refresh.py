@@ -18,7 +18,7 @@ from playshelf.plans.marts import gold, silver
 from playshelf.plans.periods import days_with_rows
 from playshelf.session import side_by_side
 from playshelf.sources import schemas
-from playshelf.sources.dataset import Dataset
+from playshelf.sources.dataset import SUBFOLDERS, Dataset
 from playshelf.sources.folders import Folder
 from playshelf.sources.lakehouse import Lakehouse, Table
 from playshelf.sources.landing import list_loose_documents, list_loose_snapshots
@@ -130,8 +130,8 @@ def inbound_to_marts(
     in the folder, every rate is 1.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
-    ingest_snapshot_files(list_loose_snapshots(data.folder / "playtime", account_id), lake.playtime)
-    ingest_document_files(list_loose_documents(data.folder / "details"), lake.details, id_field=id_field)
+    ingest_snapshot_files(list_loose_snapshots(data.folder / SUBFOLDERS["snapshot_files"], account_id), lake.playtime)
+    ingest_document_files(list_loose_documents(data.folder / SUBFOLDERS["detail_files"]), lake.details, id_field)
     quotes = data.rate_quotes if data.has("rate_quotes") else spark.createDataFrame([], schemas.RATE_QUOTES)
     rebuild_marts(lake, lake.playtime.folder, lake.details.folder, quotes, as_of)
     return account_summary(lake)

@@ -8,18 +8,25 @@ from pyspark.sql.types import StructType
 from playshelf.session import configure
 from playshelf.sources import schemas
 from playshelf.sources.folders import Folder
+from playshelf.sources.landing import list_loose_documents, list_loose_snapshots
 
 # Spark does not cut files into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-# Where the loads keep the bronze tables in their output folder.
-LOADED_TABLES = {"bronze_playtime": "bronze/playtime", "bronze_details": "bronze/details"}
+# Where a table is looked for if there is no ``<table>.parquet``: among the loads' output, or as plain JSON files.
+SUBFOLDERS = {
+    "bronze_playtime": "bronze/playtime",
+    "bronze_details": "bronze/details",
+    "snapshot_files": "playtime",
+    "detail_files": "details",
+}
+LOOSE_LISTINGS = {"snapshot_files": list_loose_snapshots, "detail_files": list_loose_documents}
 
 BATCH_BYTES = 64 * 1024**3
 
 
 class Dataset:
-    """A folder with one ``<table>.parquet`` file or subfolder per input table, or the output folder of the loads."""
+    """A folder that has each input table as a ``<table>.parquet`` file or folder, or in one of ``SUBFOLDERS``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
@@ -27,8 +34,9 @@ class Dataset:
 
     def _find(self, table: str) -> Folder:
         given = self.folder / f"{table}.parquet"
-        loaded = self.folder / LOADED_TABLES[table] if table in LOADED_TABLES else given
-        return loaded if not given.exists() and loaded.exists() else given
+        if table in SUBFOLDERS and not given.exists() and (self.folder / SUBFOLDERS[table]).exists():
+            return self.folder / SUBFOLDERS[table]
+        return given
 
     def has(self, table: str) -> bool:
         """Whether the folder holds a table."""
@@ -44,7 +52,10 @@ class Dataset:
         return reader.parquet(self.location(table).path)
 
     def _declared(self, table: str, schema: StructType) -> DataFrame:
-        return self.location(table).read(schema)
+        location = self.location(table)
+        if table in LOOSE_LISTINGS and not location.path.endswith(".parquet"):
+            return LOOSE_LISTINGS[table](location)
+        return location.read(schema)
 
     @property
     def playtime(self) -> DataFrame:

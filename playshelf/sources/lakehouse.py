@@ -15,7 +15,7 @@ from playshelf.functions.scalars import quoted
 from playshelf.session import configure, side_by_side
 from playshelf.sources import schemas
 from playshelf.sources.batches import BatchFolder
-from playshelf.sources.dataset import LOADED_TABLES
+from playshelf.sources.dataset import SUBFOLDERS
 from playshelf.sources.folders import Folder
 from playshelf.sources.landing import document_landing, snapshot_landing
 from playshelf.sources.scratch import output_folder
@@ -50,8 +50,8 @@ class Lakehouse:
         self.prefix = prefix
         self.snapshots = snapshot_landing(root / "landing" / "playtime")
         self.documents = document_landing(root / "landing" / "details")
-        self.playtime = BatchFolder(root / LOADED_TABLES["bronze_playtime"], schemas.INGESTED_PLAYTIME)
-        self.details = BatchFolder(root / LOADED_TABLES["bronze_details"], schemas.INGESTED_DETAILS)
+        self.playtime = BatchFolder(root / SUBFOLDERS["bronze_playtime"], schemas.INGESTED_PLAYTIME)
+        self.details = BatchFolder(root / SUBFOLDERS["bronze_details"], schemas.INGESTED_DETAILS)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> Lakehouse:

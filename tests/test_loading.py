@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from playshelf.plans.activity.changes import library_changes
 from playshelf.plans.loading.documents import bronze_documents, documents_in
 from playshelf.plans.loading.ingest import ingest_details, ingest_document_files, ingest_snapshot_files
 from playshelf.plans.loading.loads import daily_playtime_load, triggered_details_load
@@ -13,6 +14,7 @@ from playshelf.plans.loading.snapshots import games_to_fetch, snapshots_in
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse
 from playshelf.sources.landing import list_loose_documents, list_loose_snapshots
+from playshelf.streaming.snapshots import stream_ingest_playtime
 from tests.support import (
     at,
     crash_on_publish,
@@ -82,6 +84,15 @@ def test_only_the_newest_snapshot_names_games_to_fetch(spark, folder):
     assert rows(games_to_fetch(list_loose_snapshots(folder))) == [(1, "a.json", "2"), (1, "a.json", "2")]
 
 
+def test_jobs_read_plain_json_files_where_there_is_no_listing(spark, folder):
+    put(folder, "playtime/7/2025-06-01_03-00-00.json", [record(1, 10, 100), record(2)], "2025-06-01")
+    put(folder, "playtime/7/2025-06-02_03-00-00.json", [record(1, 25, 200), record(2)], "2025-06-02")
+    put(folder, "details/1.json", {"success": True, "data": {"name": "Game"}}, "2025-06-01")
+    assert rows(library_changes(spark, folder.path)) == [(7, "2025-06-02_03-00-00.json", 1, "played", 10, 25)]
+    assert rows(ingest_details(spark, folder.path).select("file_name", "name")) == [("1.json", "Game")]
+    assert stream_ingest_playtime(spark, folder.path, deliveries=2).count() == 3
+
+
 def test_snapshot_ingest_takes_each_file_and_key_once(spark, folder, lake):
     inbound = folder / "inbound"
 
