@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.times import during, utc_date
+from playshelf.functions.times import during, midnight, utc_date
 
 
 def _distinct_dates(frame: DataFrame, day: Column) -> list[date]:
@@ -23,12 +23,13 @@ def months_with_rows(frame: DataFrame, moment: str) -> list[date]:
     return _distinct_dates(frame, F.trunc(utc_date(moment), "month"))
 
 
-def monthly_batches(frame: DataFrame, moment: str) -> dict[str, date]:
-    """The months of a timestamp column in order, by batch name.
+def monthly_batches(frame: DataFrame, moment: str, since: date | None = None) -> dict[str, date]:
+    """The months of a timestamp column in order, by batch name. Months before that of ``since`` are not looked at.
 
     The name includes the month's number of rows, so a month that has grown since it was applied is a new batch.
     """
-    sizes = frame.groupBy(F.trunc(utc_date(moment), "month")).count()
+    recent = frame.where(F.col(moment) >= midnight(since.replace(day=1))) if since else frame
+    sizes = recent.groupBy(F.trunc(utc_date(moment), "month")).count()
     return {f"{month}-{rows}": month for month, rows in sorted(sizes.collect())}
 
 

@@ -14,6 +14,7 @@ from playshelf.plans.loading.ingest import RECORD_KEY, has_full_key
 from playshelf.sources.batches import BatchFolder
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.folders import Folder
+from playshelf.sources.schemas import BRONZE_PLAYTIME
 from playshelf.sources.scratch import materialize, output_folder
 
 
@@ -68,7 +69,7 @@ def compact_bronze_playtime(spark: SparkSession, data_dir: str, out_dir: str | N
     ingest, and the input is left alone. Returns a row per day with its rows before and after, and the minutes that
     remain.
     """
-    playtime = Dataset(spark, data_dir).playtime
+    playtime = Dataset(spark, data_dir).with_undeclared_columns("bronze_playtime", BRONZE_PLAYTIME)
     folder = output_folder(spark, out_dir) / "bronze" / "playtime_compacted"
     compacted = write_by_ingest_date(without_repeats(playtime), folder)
     return reconcile(playtime, compacted, minutes_after=F.sum(integer("playtime_forever")))

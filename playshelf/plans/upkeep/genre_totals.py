@@ -75,15 +75,19 @@ class GenreTotals:
         return played.unionByName(described, allowMissingColumns=True)
 
 
-def maintain_genre_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def maintain_genre_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Update the holdings and minutes of each genre month by month, without a rebuild.
 
     When a new document changes a game's genres, the game's whole total moves with it. Returns a row per month and
     genre, equal to what a rebuild at that month's end would give.
+    Once earlier months are in, name the first open one in ``since``, and their files are skipped.
     """
     data, state = Dataset(spark, data_dir), GenreTotals(output_folder(spark, out_dir) / "genre_totals")
     playtime, details = data.playtime, data.details
-    batches = monthly_batches(playtime.select("ingested_at").union(details.select("ingested_at")), "ingested_at")
+    arrivals = playtime.select("ingested_at").union(details.select("ingested_at"))
+    batches = monthly_batches(arrivals, "ingested_at", since)
     for batch, month in batches.items():
         state.apply(batch, month, *[rows_of_month(table, "ingested_at", month) for table in (playtime, details)])
     return reduce(DataFrame.unionByName, map(state.totals.read_batch, batches), state.totals.empty())

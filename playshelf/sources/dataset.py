@@ -51,6 +51,11 @@ class Dataset:
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         return reader.parquet(self.location(table).path)
 
+    def with_undeclared_columns(self, table: str, schema: StructType) -> DataFrame:
+        """A table under its declared schema, followed by any other columns that its files have."""
+        others = [field for field in self.as_stored(table).schema if field.name not in schema.names]
+        return self.location(table).read(StructType(schema.fields + others))
+
     def _declared(self, table: str, schema: StructType) -> DataFrame:
         location = self.location(table)
         if table in LOOSE_LISTINGS and not location.path.endswith(".parquet"):

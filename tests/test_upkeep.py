@@ -9,10 +9,16 @@ from playshelf.jobs import all_jobs
 from playshelf.operators import joins
 from playshelf.plans.entities import holdings
 from playshelf.plans.periods import months_with_rows, rows_of_month
-from playshelf.plans.upkeep.compaction import without_repeats, without_unchanged_versions
+from playshelf.plans.upkeep.compaction import compact_bronze_playtime, without_repeats, without_unchanged_versions
 from playshelf.plans.upkeep.genre_totals import maintain_genre_totals
 from playshelf.plans.upkeep.history import backfill_month_end_playtime
-from playshelf.plans.upkeep.merges import documents_table, holdings_table, merge_documents, merge_holdings
+from playshelf.plans.upkeep.merges import (
+    documents_table,
+    holdings_table,
+    merge_current_holdings,
+    merge_documents,
+    merge_holdings,
+)
 from playshelf.sources.dataset import Dataset
 from tests.support import (
     as_it_stood,
@@ -58,6 +64,14 @@ def test_a_month_that_was_still_filling_is_taken_again(spark, awkward_data, tmp_
     assert_matches(job(spark, awkward_data, folder.path), expected(name, awkward_data))
 
 
+def test_a_merge_can_leave_earlier_months_unread(spark, tmp_path, folder):
+    march, april = reading(1, 10, 5, 1), reading(2, 10, 7, 1, "2025-04-01")
+    merge_current_holdings(spark, write_tables(tmp_path / "march", bronze_playtime=[march]), folder.path)
+    later = write_tables(tmp_path / "later", bronze_playtime=[march, reading(3, 10, 9, 1), april])
+    merged = merge_current_holdings(spark, later, folder.path, since=date(2025, 4, 15))
+    assert rows(merged.select("account_id", "minutes")) == [(1, 5), (2, 7)]
+
+
 @pytest.mark.parametrize("crash_at", [5, 6])
 def test_a_game_takes_its_total_to_its_new_genre_despite_a_crash(spark, tmp_path, folder, crash_at):
     data_dir = write_tables(
@@ -102,6 +116,13 @@ def test_compaction_loses_no_key_changes_no_row_and_is_then_done(spark, awkward_
     assert without_repeats(compacted).count() == compacted.count() < playtime.count()
 
 
+def test_compaction_keeps_columns_that_no_schema_declares(spark, folder):
+    stored = frame(spark, "bronze_playtime", [reading(1, 10)] * 2).withColumn("file_name", F.lit("a.json"))
+    stored.write.parquet((folder / "bronze_playtime.parquet").path)
+    compact_bronze_playtime(spark, folder.path, folder.path)
+    assert rows((folder / "bronze" / "playtime_compacted").read("file_name string")) == [("a.json",)]
+
+
 def test_compaction_keeps_versions_of_two_feeds_that_share_an_id(spark):
     unchanged = [version(n, 10, f"2025-03-0{n}") for n in (1, 2, 3)]
     from_replies = [version(1, 20, "2025-06-26"), version(2, 30, "2025-06-26")]
