@@ -26,14 +26,14 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: s
     return facts.join(lookup.hint("rebalance"), on, how)
 
 
-def join_counted(facts: DataFrame, lookup: DataFrame, on: str, most_rows: int) -> DataFrame:
-    """Left-join a narrow lookup that is known to have at most ``most_rows`` rows.
+def join_counted(facts: DataFrame, lookup: DataFrame, on: str, most_rows: int, how: str = "left") -> DataFrame:
+    """Join a narrow lookup that is known to have at most ``most_rows`` rows.
 
     Left to itself, Spark shuffles the facts before it learns how small a computed lookup is.
     """
     if most_rows <= MAX_BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), on, "left")
-    return join_lookup(facts, lookup, on)
+        return facts.join(F.broadcast(lookup), on, how)
+    return join_lookup(facts, lookup, on, how)
 
 
 def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:

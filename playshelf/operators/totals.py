@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.operators import running
 from playshelf.operators.joins import join_group_values, join_lookup
+from playshelf.sources.scratch import materialize
 
 
 def with_group_totals(frame: DataFrame, keys: Sequence[str], *, hot: bool = True, **totals: Column) -> DataFrame:
@@ -37,3 +38,11 @@ def with_overall_place(frame: DataFrame, value: str) -> DataFrame:
         counts, [], ["_descending"], running.magnitude("_descending"), _ahead=running.total("count")
     )
     return join_lookup(frame, ahead.select(value, (F.coalesce("_ahead", F.lit(0)) + 1).alias("place")), value)
+
+
+def with_row_number(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in ascending ``order``. Each task numbers one range of that order."""
+    # The ranges come from a sample, so they are written down before they are read twice.
+    ranged = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    counted = running.with_earlier(ranged, [], order, F.col("_range"), **{name: running.count()})
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_range")
