@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from playshelf.session import is_local
 from playshelf.sources.folders import Folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -36,6 +38,20 @@ def materialize(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     return folder.read(frame.schema)
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, and have Spark free the frame's shuffle files now instead of at some later time.
+
+    This is for a small result of large shuffles, whose room the next step needs.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
+
+
 def measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """The same rows, and an observation that holds aggregates of them once they have been computed."""
     observation = Observation()
