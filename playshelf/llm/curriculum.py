@@ -24,7 +24,7 @@ SEGMENTS_PER_TASK = 8
 
 
 def schedules_in_turn(documents: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
-    """Deal the schedules of ``cycle`` out to the sources, by code point with null last, as ``source`` and ``weights``."""
+    """Each ``source`` with its ``weights``: the schedules of ``cycle`` dealt out by code point, null last."""
     sources = documents.select(F.col("source").isNull().alias("unnamed"), "source").distinct()
     choices = F.array(*[F.lit([float(weight) for weight in schedule]) for schedule in cycle])
     weights = F.get(choices, ((F.col("place") - 1) % len(cycle)).cast("int"))
@@ -32,7 +32,7 @@ def schedules_in_turn(documents: DataFrame, cycle: Sequence[Sequence[float]]) ->
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """Each schedule's ``areas`` up to each of its points, and its mean ``weight``, by source as a never null ``key``."""
+    """Each schedule's ``areas`` up to each of its points, and its mean ``weight``, under its source as ``key``."""
     given = schedules.groupBy(F.struct("source").alias("key")).agg(F.max("weights").alias("weights"))
     usable = F.transform("weights", lambda weight: F.greatest(weight.cast("double"), F.lit(0.0)))
     lines = given.where(F.size("weights") > 0).withColumn(

@@ -41,7 +41,7 @@ def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
 
 
 def _rotation(candidates: DataFrame, dimensions: int) -> list[np.ndarray]:
-    """The right singular vectors of all candidates, strongest first, as a matrix for each stage and one for the rest."""
+    """The right singular vectors of all candidates, strongest first, in a matrix per stage and one for the rest."""
 
     def gram(batches: Batches) -> Batches:
         total = np.zeros((dimensions, dimensions))

@@ -33,8 +33,9 @@ class CharacterClass:
     bits: float
 
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Shape("assign", ASSIGNMENT, group=2, shortest=12),
     Shape("access", r"AKIA[A-Z0-9]{14,}"),
     Shape("hex", r"[0-9a-f]{16,}"),
 )

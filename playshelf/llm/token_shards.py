@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from playshelf.functions.scalars import ColumnOrName
 from playshelf.llm import files, token_blocks
-from playshelf.llm.arrays import Batches, group_offsets, lists, offsets_of, ranges, sliced, split_words
+from playshelf.llm.arrays import Batches, group_offsets, offsets_of, ranges, sliced, split_words
 from playshelf.llm.token_blocks import BLOCK
 from playshelf.operators import running
 from playshelf.session import task_count

@@ -119,7 +119,8 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
 
 def near_groups(fingerprints: dict[int, int], distance: int = 2) -> dict[int, int]:
     pairs = ((one, other) for one in fingerprints for other in fingerprints if one < other)
-    return components(fingerprints, (p for p in pairs if (fingerprints[p[0]] ^ fingerprints[p[1]]).bit_count() <= distance))
+    links = [(one, other) for one, other in pairs if (fingerprints[one] ^ fingerprints[other]).bit_count() <= distance]
+    return components(fingerprints, links)
 
 
 def overlaps(rows: list[tuple], items: list[tuple], window: int = 13) -> list[tuple]:

@@ -47,7 +47,7 @@ def test_bounds_spare_most_pairs_their_scoring(monkeypatch):
 
 
 def test_huge_scores_are_exact_until_they_reach_the_limit(spark):
-    frame = table(spark, [(0, [2**40, 1]), (1, [2**22, 1]), (2, [2**22, 2]), (3, [2**40, 0]), (4, [-(2**40), 0])], VECTORS)
+    frame = table(spark, enumerate([[2**40, 1], [2**22, 1], [2**22, 2], [2**40, 0], [-(2**40), 0]]), VECTORS)
     found = rows(top_inner_products(frame.where("vec_id = 0"), frame).select("rank", "vec_id", "score"))
     assert found == [(1, 3, 2**63 - 1), (2, 2, 2**62 + 2), (3, 1, 2**62 + 1), (4, 4, -(2**63))]
 
@@ -59,7 +59,7 @@ def test_an_empty_side_gives_no_rows(spark):
 
 def test_the_report_rounds_down_and_leaves_out_what_is_not_finite(spark, corpus, tmp_path):
     embeddings = stored(corpus, "embeddings", "vec_id", "embedding")
-    odd = [(-100, [math.nan] * 64), (-200, [math.inf] * 64), (-300, [-math.inf] * 64), (-400, None), (-500, [None] * 64)]
+    odd = [(-100 * n, [bad] * 64) for n, bad in enumerate([math.nan, math.inf, -math.inf, None], 1)] + [(-500, None)]
     ids, vectors = zip(*embeddings, *odd)
     written = pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float32()))})
     pq.write_table(written, tmp_path / "embeddings.parquet")

@@ -18,7 +18,7 @@ def copy_of(corpus: str, path, documents: pa.Table) -> str:
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus, tmp_path):
     given = pq.read_table(f"{corpus}/documents.parquet")
     long = " ".join(reversed(" ".join(given["text"].to_pylist()).split()))
-    odd = [{"doc_id": -1}, {"doc_id": -2, "text": ""}, {"doc_id": -3, "text": "12 34"}, {"doc_id": -4, "text": long}, {}]
+    odd = [{"doc_id": -number, "text": text} for number, text in enumerate([None, "", "12 34", long], 1)] + [{}]
     documents = pa.concat_tables([given, given[:3], pa.Table.from_pylist(odd, given.schema)])
     for name in CLASHING:
         documents = documents.append_column(name, pa.repeat("mine", len(documents)))
@@ -37,7 +37,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus, tmp_path
     assert clean == [doc_id for doc_id, *_, contaminated in judged if not contaminated] != unique
     assert set(mixed) < set(clean) and len(set(mixed)) < len(mixed)
 
-    in_training = [doc_id for file in sorted(results[-2].inputFiles()) for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    in_training = pa.concat_tables(map(pq.read_table, sorted(results[-2].inputFiles())))["doc_id"].to_pylist()
     starts, sizes, written = zip(*rows(results[-1].select("start", "n_tokens", "doc_id")))
     assert list(written) == in_training != mixed
     assert starts == (0, *itertools.accumulate(sizes[:-1]))

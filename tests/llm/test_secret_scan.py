@@ -33,8 +33,8 @@ def test_incremental_entropy_equals_a_fresh_count(size):
 
 
 def test_known_shapes_are_placed_in_code_points(spark):
-    found = secrets_in(spark, "😀 API_KEY = 'aaaabbbbcccc' AKIAAAAABBBBCCCCDD", "token=" + "ab" * 8, "ſecret=aaaabbbbcccc")
-    assert found == [
+    texts = ["😀 API_KEY = 'aaaabbbbcccc' AKIAAAAABBBBCCCCDD", "token=" + "ab" * 8, "ſecret=aaaabbbbcccc"]
+    assert secrets_in(spark, *texts) == [
         [("assign", "API_KEY = 'aaaabbbbcccc"), ("access", "AKIAAAAABBBBCCCCDD")],
         [("assign", "token=" + "ab" * 8), ("hex", "ab" * 8)],
         [],
@@ -72,7 +72,8 @@ def test_odd_rows(spark):
 
 def test_the_report_on_a_corpus(spark, sample_data):
     shapes = [("assign", f"(?ai){ASSIGNMENT}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
-    texts, found = dict(stored(sample_data, "documents", "doc_id", "text")), rows(reports.document_secrets(spark, sample_data))
+    texts = dict(stored(sample_data, "documents", "doc_id", "text"))
+    found = rows(reports.document_secrets(spark, sample_data))
     assert len(found) == len(texts) and any(row[-1] for row in found)
     for doc_id, *counts, digest, spans in found:
         by_kind = [

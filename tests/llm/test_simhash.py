@@ -5,7 +5,16 @@ import pytest
 
 from playshelf.llm import reports
 from playshelf.llm.simhash import ALL_BITS, chains, drop_near_duplicates, fingerprint_links, simhash_groups
-from tests.llm.support import CLASHING, components, near_groups, patchwork, simhash, stored, table, with_clashing_columns
+from tests.llm.support import (
+    CLASHING,
+    components,
+    near_groups,
+    patchwork,
+    simhash,
+    stored,
+    table,
+    with_clashing_columns,
+)
 from tests.support import rows
 
 

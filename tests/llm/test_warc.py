@@ -53,7 +53,8 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, folder):
         (7, "http://example.com/long", long, day),
         (None, "http://example.com/anonymous", tricky, day),
     ]
-    write_archives(with_clashing_columns(table(spark, pages, PAGES)).coalesce(2), folder, F.col("fetched"), archive_records=2)
+    frame = with_clashing_columns(table(spark, pages, PAGES)).coalesce(2)
+    write_archives(frame, folder, F.col("fetched"), archive_records=2)
     found = read_archives(folder)
     size = len(tricky.encode())
     assert rows(found.select("page_id", "record_type", "refers_to", "payload_bytes", "payload")) == [
