@@ -11,6 +11,12 @@ RECORD = "map<string,string>"
 END_MARK = "end_of_enclosed_text"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parsers keep a number's value and not its text: 1.50, 1e3 and -0 come back as other digits.
+MAY_BE_REWRITTEN = r"[0-9](?:[.eE]|[0-9]{18})|-0"
+_KEPT = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE]))*+'
+NEXT_REWRITTEN = rf"\G({_KEPT})(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,\]}}])"
+NUMBER_MARK = "number_as_written:"
+
 
 def _enclosed(text: ColumnOrName) -> Column:
     """Spark's parsers stop after the first value. To reach a mark behind the text, they must read all of it."""
@@ -21,6 +27,18 @@ def _before_mark(values: Column, mark_in: Callable[[Column], Column]) -> Column:
     return bind(values, lambda pair: F.when((F.size(pair) == 2) & mark_in(F.get(pair, 1)).isNotNull(), pair[0]))
 
 
+def quote_numbers(text: ColumnOrName, mark: str = "") -> Column:
+    """JSON in which every number that a parser would rewrite is a string, so that it is read as it was written."""
+    text = as_column(text)
+    return F.when(text.rlike(MAY_BE_REWRITTEN), F.regexp_replace(text, NEXT_REWRITTEN, f'$1"{mark}$2"')).otherwise(text)
+
+
+def excerpt(text: ColumnOrName, choose: Callable[[Column], Column]) -> Column:
+    """The JSON of the part that ``choose`` takes from the parsed text, with its numbers as they were written."""
+    part = F.to_json(choose(parse(quote_numbers(text, NUMBER_MARK))))
+    return F.regexp_replace(part, f'"{NUMBER_MARK}([^"]*)"', "$1")
+
+
 def parse(text: ColumnOrName) -> Column:
     """The text as a variant, if all of it is one JSON value."""
     values = elements(F.try_parse_json(_enclosed(text)))
@@ -37,6 +55,11 @@ def only_object(value: Column) -> Column:
     return bind(value, lambda bound: F.when(members(bound).isNotNull(), bound))
 
 
+def only_filled_array(value: Column) -> Column:
+    """The variant if it is an array with elements, else null."""
+    return bind(value, lambda bound: F.when(F.try_variant_get(bound, "$[0]", "variant").isNotNull(), bound))
+
+
 def elements(value: ColumnOrName) -> Column:
     """The elements of a variant array; null for any other value."""
     return as_column(value).try_cast("array<variant>")
@@ -76,17 +99,25 @@ def _as_records(values: Column) -> Column:
     return F.transform(values, lambda value: value.try_cast(RECORD))
 
 
+def _array_records(text: Column) -> Column:
+    """``from_json`` is about twice as fast as a variant, but gives up on an element that is not an object."""
+    values = F.from_json(_enclosed(text), f"array<array<{RECORD}>>", STRICT)
+    uniform = _before_mark(values, lambda last: F.get(last, 0)[END_MARK])
+    return F.coalesce(uniform, _as_records(elements(parse(text))))
+
+
 def array_records(text: ColumnOrName) -> Column:
     """The elements of a JSON array as maps from field name to text; null if the text is not such an array.
 
-    An element that is not an object stays as a null, so positions and counts hold. ``from_json`` is
-    about twice as fast as a variant but gives up on those elements, so the variant is its fallback.
+    A number keeps the text that it was written with. An element that is not an object stays as a null, so positions
+    and counts hold.
     """
-    values = F.from_json(_enclosed(text), f"array<array<{RECORD}>>", STRICT)
-    uniform = _before_mark(values, lambda last: F.get(last, 0)[END_MARK])
-    return F.coalesce(uniform, _as_records(elements(parse(text))))
+    return bind(quote_numbers(text), _array_records)
 
 
 def array_or_object_records(text: ColumnOrName) -> Column:
     """Like :func:`array_records`, but an object whose values are the records is read too."""
-    return F.coalesce(array_records(text), _as_records(F.map_values(members(parse(text)))))
+    return bind(
+        quote_numbers(text),
+        lambda exact: F.coalesce(_array_records(exact), _as_records(F.map_values(members(parse(exact))))),
+    )
