@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playshelf.defaults import TRACKING_BEGAN
+from playshelf.defaults import AS_OF, TRACKING_BEGAN
 from playshelf.functions.times import HOUR_SECONDS, epoch_seconds, utc_date
 from playshelf.operators.totals import median_of_counts
 from playshelf.plans.entities import first_sightings, play_readings
@@ -16,28 +16,36 @@ from playshelf.sources.scratch import materialize
 USUAL_DAYS = 7
 
 
-def rows_per_day(feeds: dict[str, DataFrame]) -> DataFrame:
-    """The rows of each feed on every day from its first to its last. A feed is one column of arrival times."""
+def rows_per_day(feeds: dict[str, DataFrame], as_of: date) -> DataFrame:
+    """The rows of each feed on every day from its first to that before ``as_of``. A feed is a column of times."""
     arrivals = [
         times.select(F.lit(feed).alias("feed"), utc_date(times.columns[0]).alias("arrival_date"))
         for feed, times in feeds.items()
     ]
-    counts = reduce(DataFrame.unionByName, arrivals).groupBy("feed", "arrival_date").count()
+    whole_days = reduce(DataFrame.unionByName, arrivals).where(F.col("arrival_date") < as_of)
+    counts = whole_days.groupBy("feed", "arrival_date").count()
     following = F.lead("arrival_date").over(Window.partitionBy("feed").orderBy("arrival_date"))
-    spans = counts.withColumn("until", F.coalesce(F.date_sub(following, 1), "arrival_date"))
+    spans = counts.withColumn("until", F.date_sub(F.coalesce(following, F.lit(as_of)), 1))
     days = spans.select("feed", "count", F.posexplode(F.sequence("arrival_date", "until")).alias("later", "day"))
     row_count = F.when(F.col("later") == 0, F.col("count")).otherwise(0)
     return days.select("feed", F.col("day").alias("arrival_date"), row_count.alias("row_count"))
 
 
 def judge_volumes(days: DataFrame, factor: float) -> DataFrame:
-    """Add the median of the days before, and whether a day is more than ``factor`` times above or below it."""
+    """Add the median of the last days with rows, and whether a day is silent or ``factor`` times off that median."""
     # A feed has one row per calendar day here, so a plain window is safe.
-    before = Window.partitionBy("feed").orderBy("arrival_date").rowsBetween(-USUAL_DAYS, -1)
+    before = Window.partitionBy("feed").orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
     count, usual = F.col("row_count"), F.col("usual_rows")
-    status = F.when(usual.isNull(), "first").when(count * factor < usual, "low").when(count > usual * factor, "high")
-    compared = days.withColumn("usual_rows", F.percentile(count, 0.5).over(before))
-    return compared.withColumn("status", status.otherwise("usual"))
+    numbered = days.withColumn("active_before", F.count_if(count > 0).over(before))
+    last_active = Window.partitionBy("feed").orderBy("active_before").rangeBetween(-USUAL_DAYS, -1)
+    compared = numbered.withColumn("usual_rows", F.percentile(F.when(count > 0, count), 0.5).over(last_active))
+    status = (
+        F.when(count == 0, "silent")
+        .when(usual.isNull(), "first")
+        .when(count * factor < usual, "low")
+        .when(count > usual * factor, "high")
+    )
+    return compared.drop("active_before").withColumn("status", status.otherwise("usual"))
 
 
 def delays_by_day(playtime: DataFrame, tracking_began: date, late_hours: int) -> DataFrame:
@@ -58,11 +66,11 @@ def delays_by_day(playtime: DataFrame, tracking_began: date, late_hours: int) ->
     return days.join(medians.withColumnRenamed("median", "median_hours"), "ingest_date")
 
 
-def daily_feed_volumes(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+def daily_feed_volumes(spark: SparkSession, data_dir: str, factor: float = 2.0, as_of: date = AS_OF) -> DataFrame:
     """Flag the days on which a feed brought far more or far fewer rows than in the week before.
 
-    Returns a row per feed and day, silent days included. Its ``status`` is ``low`` or ``high`` if the count is off
-    the usual one by more than ``factor``.
+    Returns a row per feed and whole day before ``as_of``, so a feed that has died keeps showing. Its ``status`` is
+    ``silent`` without rows, and ``low`` or ``high`` if the count is off the usual one by more than ``factor``.
     """
     data = Dataset(spark, data_dir)
     feeds = {
@@ -74,7 +82,7 @@ def daily_feed_volumes(spark: SparkSession, data_dir: str, factor: float = 2.0)
         "bronze_playtime": data.playtime.select("ingested_at"),
         "bronze_details": data.details.select("ingested_at"),
     }
-    return judge_volumes(rows_per_day(feeds), factor)
+    return judge_volumes(rows_per_day(feeds, as_of), factor)
 
 
 def play_arrival_delays(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions import json_text
 from playshelf.functions.times import utc_date
+from playshelf.operators import running
 from playshelf.plans.loading.documents import enclosed_document
 from playshelf.plans.loading.snapshots import lists_games
 from playshelf.plans.marts.rates import HTTP_OK, usable_bid
@@ -48,21 +49,35 @@ def daily_outcomes(calls: DataFrame) -> DataFrame:
     return counts.agg(F.count("*").alias("calls")).withColumn("share", F.col("calls") / F.sum("calls").over(whole_day))
 
 
-def failure_bursts(calls: DataFrame, quiet_minutes: int, min_failures: int) -> DataFrame:
-    """The stretches in which a service kept failing, ended by more than ``quiet_minutes`` without a failure.
+def failure_bursts(calls: DataFrame, quiet_minutes: int, min_failures: int, min_share: float) -> DataFrame:
+    """The stretches in which a service kept failing, ended by more than ``quiet_minutes`` without a bad minute.
 
-    An empty reply, such as a private account's, is an answer and no failure. Failures are first counted
-    per minute, so the calendar bounds the rows of a service however many calls it took.
+    A minute is bad if at least ``min_share`` of its calls failed, and so must be the stretch as a whole. An empty
+    reply, such as a private account's, is an answer and no failure. Calls are first counted per minute, so the
+    calendar bounds the rows of a service however many calls it took.
     """
-    failed = calls.where(~F.col("outcome").isin("usable", "empty"))
-    minute = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 60) * 60).alias("minute")
-    minutes = failed.groupBy("service", minute).agg(
-        F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("failures")
+    failed_at = F.when(~F.col("outcome").isin("usable", "empty"), F.col("fetched_at"))
+    minutes = calls.groupBy("service", running.minute("fetched_at").alias("minute")).agg(
+        F.min(failed_at).alias("first_at"),
+        F.max(failed_at).alias("last_at"),
+        F.count(failed_at).alias("failures"),
+        F.count("*").alias("calls"),
     )
-    bursts = minutes.groupBy("service", F.session_window("minute", f"{quiet_minutes} minutes")).agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("failures").alias("failures")
+    share = F.col("failures") / F.col("calls")
+    bad, in_order = F.when(share >= min_share, F.col("minute")), Window.partitionBy("service").orderBy("minute")
+    next_bad = F.min(bad).over(in_order.rangeBetween(0, quiet_minutes))
+    around = minutes.withColumns({"last_bad": F.max(bad).over(in_order), "next_bad": next_bad})
+    inside = around.where(F.col("next_bad") - F.col("last_bad") <= quiet_minutes)
+    opened = inside.withColumn("opens", F.col("last_bad") - F.lag("last_bad").over(in_order) > quiet_minutes)
+    bursts = opened.withColumn("burst", F.count_if("opens").over(in_order)).groupBy("service", "burst")
+    totals = bursts.agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("failures").alias("failures"),
+        F.sum("calls").alias("calls"),
     )
-    return bursts.where(F.col("failures") >= min_failures).drop("session_window")
+    incidents = totals.where((F.col("failures") >= min_failures) & (share >= min_share))
+    return incidents.drop("burst").withColumn("failure_share", share)
 
 
 def _calls(data: Dataset) -> DataFrame:
@@ -78,9 +93,12 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_outcomes(_calls(Dataset(spark, data_dir)))
 
 
-def service_incidents(spark: SparkSession, data_dir: str, quiet_minutes: int = 5, min_failures: int = 3) -> DataFrame:
+def service_incidents(
+    spark: SparkSession, data_dir: str, quiet_minutes: int = 5, min_failures: int = 3, min_share: float = 0.25
+) -> DataFrame:
     """Group each service's failed calls into incidents, to tell an outage from a stray failure.
 
-    An incident ends after ``quiet_minutes`` without a failure. Returns those with at least ``min_failures``.
+    Minutes are judged by the share of their calls that failed, so a busy service has no more incidents than a quiet
+    one. Returns the stretches with at least ``min_failures`` that make ``min_share`` of their calls.
     """
-    return failure_bursts(_calls(Dataset(spark, data_dir)), quiet_minutes, min_failures)
+    return failure_bursts(_calls(Dataset(spark, data_dir)), quiet_minutes, min_failures, min_share)
