@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import money
+from playshelf.functions.scalars import boolean, integer
 from playshelf.operators import running
 from playshelf.operators.ranking import first_per_key
 from playshelf.plans.charts import best_unowned, ranked
-from playshelf.plans.entities import by_genre, holdings
+from playshelf.plans.entities import by_genre, current_documents, holdings
 from playshelf.plans.marts.rates import with_current_rate
 from playshelf.plans.spending.value import game_prices
 from playshelf.plans.store.attributes import offers_by_game
@@ -47,10 +48,14 @@ def bundle_values(details: DataFrame, quotes: DataFrame) -> DataFrame:
     # An offer on a page without a price has no currency, and so cannot be compared.
     offer_brl = F.when(F.col("currency") != money.NO_CURRENCY, money.convert("price", "rate"))
     members = offers.groupBy("package_id", "appid").agg(F.min(offer_brl).alias("offer_brl"))
-    bundle, separate = F.min("offer_brl"), F.sum("price_brl")
-    packages = members.join(game_prices(details, quotes), "appid").groupBy("package_id")
+    shows_price = F.col("price_overview.currency").isNotNull() & integer("price_overview.final").isNotNull()
+    is_priced = (shows_price | boolean("is_free").eqNullSafe(True)).alias("is_priced")
+    prices = game_prices(details, quotes).join(current_documents(details).select("appid", is_priced), "appid")
+    bundle, separate = F.min("offer_brl"), F.when(F.bool_and("is_priced"), F.sum("price_brl"))
+    packages = members.join(prices, "appid").groupBy("package_id")
     return packages.agg(
         F.count("*").alias("games"),
+        F.count_if(~F.col("is_priced")).alias("unpriced_games"),
         bundle.cast("double").alias("bundle_brl"),
         separate.cast("double").alias("separate_brl"),
         (separate - bundle).cast("double").alias("saving_brl"),
@@ -67,12 +72,13 @@ def purchase_shortlist(
 ) -> DataFrame:
     """Suggest games of an account's favourite genre that are cheap per hour and not too heavy for the PC.
 
-    A game's expected hours are the mean over its owners, of whom it needs ``min_owners``. Returns up to ``count``
-    unowned games per account, by ``place``.
+    A game's expected hours are the mean over its owners, of whom it needs ``min_owners``. Add-ons, demos and music are
+    never suggested. Returns up to ``count`` unowned games per account, by ``place``.
     """
     data = Dataset(spark, data_dir)
     held = materialize(holdings(data.playtime).select("account_id", "appid", "minutes"))
-    fitting = fit_by_size(documents_to_parse(data), memory_mb, storage_mb).where("minimum_fit != 'too_heavy'")
+    whole_games = documents_to_parse(data).where(F.lower(F.trim("type")) == "game")
+    fitting = fit_by_size(whole_games, memory_mb, storage_mb).where("minimum_fit != 'too_heavy'")
     prices = game_prices(data.details, data.rate_quotes).join(fitting, "appid", "left_semi")
     return shortlists(held, data.details, expected_costs(held, prices, min_owners), count)
 
@@ -81,6 +87,7 @@ def bundle_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each bundle saves over buying its games one by one.
 
     Returns a row per package that several games offer, with both prices in BRL. A negative saving marks a bad deal.
+    A game that is not free and shows no price counts among the ``unpriced_games``, and leaves the saving null.
     """
     data = Dataset(spark, data_dir)
     return bundle_values(data.details, data.rate_quotes)

@@ -1,4 +1,4 @@
--- uses: holdings, game_genres, game_prices, games_fit_pc
+-- uses: holdings, game_genres, game_prices, games_fit_pc, current_documents
 WITH favourites AS (
     SELECT account_id, genre_id
     FROM holdings
@@ -12,6 +12,7 @@ WITH favourites AS (
     JOIN game_prices USING (appid)
     JOIN games_fit_pc USING (appid)
     WHERE price_brl > 0 AND minimum_fit <> 'too_heavy'
+        AND appid IN (SELECT appid FROM current_documents WHERE lower(trim(data.type)) = 'game')
     GROUP BY ALL
     HAVING count(*) >= 3 AND sum(minutes) > 0
 )
