@@ -26,6 +26,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A text as it is written in a SQL statement."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once per row, however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -15,6 +15,11 @@ RUN_STAMP_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
+def today() -> date:
+    """The UTC day that it is now."""
+    return datetime.now(timezone.utc).date()
+
+
 def midnight(day: date) -> datetime:
     """The instant at which a UTC day begins."""
     return datetime.combine(day, time(), timezone.utc)

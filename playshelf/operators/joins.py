@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from playshelf.operators import running
 from playshelf.session import task_count
+from playshelf.sources.scratch import materialize
 
 # For rows of one or two numbers: some tens of megabytes.
 MAX_BROADCAST_ROWS = 2_000_000
-# A Bloom filter has at most this many rows of 64 bits, whatever the number of ids in it.
-FILTER_WORDS = 2_000_000
 # Slices are hashed to tasks, so each task needs several for its load to even out.
 SLICES_PER_TASK = 32
 
@@ -36,20 +35,6 @@ def join_counted(facts: DataFrame, lookup: DataFrame, on: str, most_rows: int, h
     return join_lookup(facts, lookup, on, how)
 
 
-def narrowed_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Ahead of a shuffle, drop at the scan most of the rows that none of ``ids`` can match, and never one that can.
-
-    The ids are broadcast as a Bloom filter of bounded size. Beyond some hundred million of them it lets nearly all
-    rows through, which costs time but changes no result.
-    """
-    digest = F.xxhash64(*ids.columns)
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(digest, 58).cast("int"))
-    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
-
-
 def join_salted(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """A left join whose output is far larger than its input, shared evenly among tasks and clustered by key.
 
@@ -57,9 +42,9 @@ def join_salted(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     into slices by its share of the facts, and its lookup rows are copied to every slice.
     """
     tasks = task_count(facts.sparkSession)
-    share = F.col("count") / facts.agg(F.count("*")).scalar()
-    sliced = facts.groupBy(F.col(key).alias("_key")).count()
-    sliced = sliced.select("_key", F.ceil(share * (tasks * SLICES_PER_TASK)).alias("_slices"))
+    counts = materialize(facts.groupBy(F.col(key).alias("_key")).count())
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    sliced = counts.select("_key", F.ceil(share * (tasks * SLICES_PER_TASK)).alias("_slices"))
     # Shares add up to one, so fewer than tasks * SLICES_PER_TASK keys need a second slice.
     hot = F.broadcast(sliced.where("_slices > 1"))
     slices = F.coalesce("_slices", F.lit(1))
@@ -69,7 +54,8 @@ def join_salted(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         return marked.select(*rows.columns, salt.alias("_salt")).repartition(tasks, key, "_salt")
 
     # Dealing rows out in turn parts even the copies of one row. The sort makes a retried task deal the same way.
-    in_one_slice = salted(facts.sortWithinPartitions(*facts.columns), F.monotonically_increasing_id() % slices)
+    dealt = facts.sortWithinPartitions(F.xxhash64(*facts.columns, *map(F.isnull, facts.columns)))
+    in_one_slice = salted(dealt, F.monotonically_increasing_id() % slices)
     in_every_slice = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return in_one_slice.join(in_every_slice.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
@@ -83,7 +69,7 @@ def join_group_values(facts: DataFrame, groups: DataFrame, keys: Sequence[str])
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. A key with a null matches nothing, so its rows stay."""
-    return rows.join(stored.select(*keys).distinct(), keys, "left_anti")
+    return rows.join(stored.select(*keys), keys, "left_anti")
 
 
 def join_as_of(facts: DataFrame, timeline: DataFrame, key: str, at: str, since: str) -> DataFrame:

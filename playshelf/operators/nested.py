@@ -1,17 +1,11 @@
 """Reshaping of nested and drifting columns, driven by the schema or the data instead of a fixed list."""
 
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from playshelf.functions.scalars import quoted
-
-MAX_PROMOTED_FIELDS = 200
-PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-
 
 def where_present(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly ``value`` as a column and keep the rows where it is not null.
@@ -31,8 +25,8 @@ def fields_as_text(frame: DataFrame, struct: str) -> dict[str, Column]:
     return fields
 
 
-def schema_paths(data_type: DataType, path: str = "") -> Iterator[str]:
-    """The path of everything below a type, such as ``genres``, ``genres[]`` and ``genres[].id``."""
+def schema_paths(data_type: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
+    """The path and type of everything below a type, such as ``genres``, ``genres[]`` and ``genres[].id``."""
     if isinstance(data_type, StructType):
         children = [(f"{path}.{field.name}" if path else field.name, field.dataType) for field in data_type.fields]
     elif isinstance(data_type, ArrayType):
@@ -40,30 +34,10 @@ def schema_paths(data_type: DataType, path: str = "") -> Iterator[str]:
     else:
         children = []
     for child_path, child_type in children:
-        yield child_path
+        yield child_path, child_type
         yield from schema_paths(child_type, child_path)
 
 
 def without_keys(fields: Column, names: list[str]) -> Column:
     """A map without the given keys."""
     return F.map_filter(fields, lambda name, _: ~name.isin(names))
-
-
-def promote_map_keys(frame: DataFrame, fields: str) -> DataFrame:
-    """Turn the keys of a map column into columns, the commonest first.
-
-    A key stays in the map if it cannot safely be a column: it is not a plain name, it equals another
-    column when case is ignored, or the table has grown wide enough. Nothing is lost either way.
-    """
-    usage = frame.select(F.explode(F.map_keys(fields)).alias("name")).groupBy("name").count()
-    taken = {name.lower() for name in frame.columns}
-    promoted = []
-    for name, _ in usage.orderBy(F.desc("count"), "name").take(MAX_PROMOTED_FIELDS):
-        if PLAIN_NAME.fullmatch(name) and name.lower() not in taken:
-            taken.add(name.lower())
-            promoted.append(name)
-    return frame.select(
-        *[quoted(name) for name in frame.columns if name != fields],
-        *[F.col(fields)[name].alias(name) for name in promoted],
-        without_keys(F.col(fields), promoted).alias(fields),
-    )

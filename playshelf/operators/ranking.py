@@ -18,11 +18,6 @@ def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
-def top_overall(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``, numbered from 1 in ``place``. Only those reach the one last task."""
-    return frame.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
-
-
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key: the first in ``order``."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -40,9 +40,9 @@ def with_overall_place(frame: DataFrame, value: str) -> DataFrame:
     return join_lookup(frame, ahead.select(value, (F.coalesce("_ahead", F.lit(0)) + 1).alias("place")), value)
 
 
-def with_row_number(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in ascending ``order``. Each task numbers one range of that order."""
+def with_row_number(frame: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each key from 1 in ascending ``order``. Each task numbers one range of that order."""
     # The ranges come from a sample, so they are written down before they are read twice.
-    ranged = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    counted = running.with_earlier(ranged, [], order, F.col("_range"), **{name: running.count()})
+    ranged = materialize(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    counted = running.with_earlier(ranged, keys, order, F.col("_range"), **{name: running.count()})
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_range")

@@ -12,14 +12,18 @@ from playshelf.sources.lakehouse import Lakehouse
 from playshelf.sources.landing import json_files
 
 
+def _document(reply: Column) -> Column:
+    return json_text.only_object(json_text.sole_member(reply))
+
+
 def enclosed_document(body: str) -> Column:
     """The document inside a store reply, as a variant; null for a failed, cut or empty reply."""
-    return json_text.only_object(json_text.sole_member(json_text.parse(body)))
+    return _document(json_text.parse(body))
 
 
 def documents_in(replies: DataFrame) -> DataFrame:
     """The document file that each usable store reply gives, named after the game that was asked for."""
-    return where_present(replies, "content", F.to_json(enclosed_document("body"))).select(
+    return where_present(replies, "content", json_text.excerpt("body", _document)).select(
         F.concat("appid", F.lit(".json")).alias("file_name"),
         F.col("fetched_at").alias("modified_at"),
         "content",
@@ -29,7 +33,7 @@ def documents_in(replies: DataFrame) -> DataFrame:
 
 def readable_documents(files: DataFrame) -> DataFrame:
     """The document files that hold a JSON object, with that object as the variant ``parsed``."""
-    return where_present(json_files(files), "parsed", json_text.parse_object("content"))
+    return where_present(json_files(files), "parsed", json_text.parse_object(json_text.quote_numbers("content")))
 
 
 def bronze_documents(
@@ -50,28 +54,37 @@ def bronze_documents(
         "declared.*",
         "file_name",
         "modified_at",
-        F.to_json("parsed").alias("document"),
+        F.col("content").alias("document"),
     )
 
 
-def summarise_documents(files: DataFrame) -> DataFrame:
-    """Which reply each landed document came from, and what it says about its game."""
-    return files.withColumn("parsed", json_text.parse("content")).select(
-        "file_name",
-        "reply_id",
-        boolean(json_text.text_at("parsed", "success")).alias("success"),
-        json_text.text_at("parsed", "data.store_appid").alias("store_appid"),
-        json_text.text_at("parsed", "data.name").alias("name"),
-        json_text.text_at("parsed", "data.price_overview.final").alias("price_final"),
+def describe_documents(files: DataFrame, id_field: str) -> DataFrame:
+    """Add what each document says about its game."""
+    return files.withColumn("parsed", json_text.parse(json_text.quote_numbers("content"))).withColumns(
+        {
+            "success": boolean(json_text.text_at("parsed", "success")),
+            "store_appid": json_text.text_at("parsed", f"data.{id_field}"),
+            "name": json_text.text_at("parsed", "data.name"),
+            "price_final": json_text.text_at("parsed", "data.price_overview.final"),
+        }
     )
 
 
-def land_detail_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def land_documents(lake: Lakehouse, replies: DataFrame, id_field: str = schemas.GAME_ID) -> None:
+    """Land the documents of the store replies that the lakehouse has not had yet."""
+    lake.documents.land(
+        replies, lambda unseen: documents_in(spread(unseen)), lambda files: describe_documents(files, id_field)
+    )
+
+
+def land_detail_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, id_field: str = schemas.GAME_ID
+) -> DataFrame:
     """Store the latest store reply for each game as its JSON document.
 
     A reply that says the page is gone replaces a good document; one that cannot be read changes nothing. Returns a
-    row per document, with the reply it came from and the game's id, name and price.
+    row per document, with the reply it came from and the game's name, price and id, which it has in ``id_field``.
     """
-    landing = Lakehouse.at(spark, out_dir).documents
-    landing.land_newer(documents_in(spread(Dataset(spark, data_dir).detail_replies)))
-    return summarise_documents(landing.files())
+    lake = Lakehouse.at(spark, out_dir)
+    land_documents(lake, Dataset(spark, data_dir).detail_replies, id_field)
+    return lake.documents.manifest().select("file_name", "reply_id", "success", "store_appid", "name", "price_final")

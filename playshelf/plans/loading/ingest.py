@@ -1,31 +1,29 @@
 """Incremental ingest of landed files into the append-only bronze folders."""
 
-import uuid
 from collections.abc import Callable
 from datetime import date
-from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.times import end_of_day, utc_date
-from playshelf.operators.joins import narrowed_to, unseen_rows
-from playshelf.operators.ranking import first_per_key, newest_per_key
+from playshelf.operators.ranking import first_per_key
 from playshelf.plans.loading.documents import bronze_documents
 from playshelf.plans.loading.snapshots import snapshot_records
-from playshelf.plans.periods import rows_of_days
+from playshelf.plans.periods import rows_of_day
 from playshelf.sources import schemas
-from playshelf.sources.batches import BATCH, BatchFolder
+from playshelf.sources.batches import BATCH, PROGRESS, BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset, spread
+from playshelf.sources.folders import Folder
 from playshelf.sources.lakehouse import Lakehouse
 from playshelf.sources.landing import file_identity, json_files
-from playshelf.sources.scratch import measured
+from playshelf.sources.progress import Ledger
 
 RECORD_KEY = ["account_id", "appid", "rtime_last_played"]
 RECORD_IDENTITY = ["account_id", "identity"]
+DOCUMENT_WRITE = ["file_name", "modified_at"]
 HISTORY_BATCH = "history"
-FILE_BATCH = "files-"
-PROGRESS = "_progress"
 
 
 def has_full_key() -> Column:
@@ -38,21 +36,35 @@ def _key_text() -> Column:
     return F.concat(F.length("appid").cast("string"), F.lit(":"), "appid", "rtime_last_played")
 
 
-def identified_records(files: DataFrame) -> DataFrame:
-    """Snapshot records with what makes two of an account the same: the key, or without one the place in the file."""
+def first_records(files: DataFrame) -> DataFrame:
+    """The first snapshot record of each account and ``identity``: its key, or without one its place in its file."""
     place = F.concat(F.lit("@"), F.col("position").cast("string"), F.lit(":"), "file_name")
-    return snapshot_records(files).withColumn("identity", F.coalesce(_key_text(), place))
+    records = snapshot_records(spread(files)).withColumn("identity", F.coalesce(_key_text(), place))
+    return first_per_key(records, RECORD_IDENTITY, ["modified_at", "file_name", "position"])
 
 
-def new_playtime_rows(files: DataFrame, stored: DataFrame, *carried: str) -> DataFrame:
-    """The bronze rows that snapshot files add to ``stored``, with the ``carried`` columns of their files.
+def identity_index(folder: Folder) -> KeyedTable:
+    """A stored set of record identities, which a batch is checked against without a shuffle of the set."""
+    return KeyedTable(folder / "identities", "account_id bigint, identity string", RECORD_IDENTITY)
+
+
+def _stored_keys(bronze: BatchFolder) -> KeyedTable:
+    """The index of the keys in bronze playtime, once it has taken in the batches that it lacked."""
+    index = identity_index(bronze.folder / PROGRESS)
+    indexed = index.changes.batches()
+    if newest_first := list(takewhile(lambda batch: batch not in indexed, reversed(bronze.batches()))):
+        keyed = bronze.read_batches(newest_first).where(has_full_key())
+        index.upsert(newest_first[0], keyed.select("account_id", _key_text().alias("identity")).distinct())
+    return index
+
+
+def new_playtime_rows(files: DataFrame, bronze: BatchFolder, *carried: str) -> DataFrame:
+    """The rows that snapshot files add to ``bronze``, with the ``carried`` columns of their files.
 
     Snapshots repeat the whole library every day, so only the first record of an unseen key is new. A
     record without a full key matches nothing and is always new.
     """
-    firsts = first_per_key(identified_records(spread(files)), RECORD_IDENTITY, ["modified_at", "file_name", "position"])
-    known = narrowed_to(stored, files.select("account_id")).withColumn("identity", _key_text())
-    unseen = unseen_rows(firsts, known, RECORD_IDENTITY).withColumn("ingested_at", F.current_timestamp())
+    unseen = _stored_keys(bronze).unseen(first_records(files)).withColumn("ingested_at", F.current_timestamp())
     return unseen.select(*schemas.INGESTED_PLAYTIME.names, *carried)
 
 
@@ -62,75 +74,55 @@ def start_from_history(bronze: BatchFolder, data: Dataset, table: str) -> None:
         bronze.append(HISTORY_BATCH, data.location(table).read(bronze.schema))
 
 
-def ingest_changed_files(
-    listing: DataFrame, bronze: BatchFolder, to_rows: Callable[[DataFrame], DataFrame], by_day: bool = False
+def file_ledger(bronze: BatchFolder) -> Ledger:
+    """The names and times of the files that a bronze table has taken in."""
+    return Ledger(bronze, "files", "modified_at")
+
+
+def _ingest(
+    listing: DataFrame, listed: DataFrame, bronze: BatchFolder, run: Column, to_rows: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Append ``to_rows`` of the files that are new or rewritten since earlier runs, and return what was appended.
+    """Append ``to_rows`` of the ``listed`` files that are new or rewritten, and return what was appended."""
 
-    Each batch carries a hidden ledger of the names and times of its files. Rows and ledger appear in
-    the same rename, so a stop can neither lose a file nor take it twice. Unlike a high-water mark, the
-    ledger also catches a file that is uploaded late with an old time.
+    def write(files: DataFrame, target: Folder) -> None:
+        to_rows(files).withColumn(BATCH, run).write.partitionBy(BATCH).parquet(target.path, compression="snappy")
 
-    With ``by_day`` each day of ``modified_at`` is a run of its own. One pass writes them all, and they are
-    published in order.
-    """
-    run = utc_date("modified_at").cast("string") if by_day else F.lit("all")
-    with bronze.folder.staging() as staging:
-        ledger, rows = staging / "ledger", staging / "rows"
-        unseen, found = measured(
-            _unseen_files(listing, bronze), oldest=F.min(F.unix_micros("modified_at")), runs=F.collect_set(run)
-        )
-        unseen.withColumn(BATCH, run).write.partitionBy(BATCH).parquet(ledger.path)
-        batches = {name: f"{FILE_BATCH}{name}-{uuid.uuid4().hex}" for name in sorted(found.get["runs"])}
-        if not batches:
-            return bronze.empty()
-
-        # The bound on time lets the scan skip the content of old files.
-        recent = listing.where(F.col("modified_at") >= F.timestamp_micros(F.lit(found.get["oldest"])))
-        changed = recent.join(ledger.read(unseen.schema), unseen.columns, "left_semi")
-        to_rows(changed).withColumn(BATCH, run).write.partitionBy(BATCH).parquet(rows.path, compression="snappy")
-        for name, batch in batches.items():
-            ledger.partition(BATCH, name).move_to((rows.partition(BATCH, name) / PROGRESS).create() / "files")
-            bronze.adopt(batch, rows.partition(BATCH, name))
-    return reduce(DataFrame.unionByName, map(bronze.read_batch, batches.values()))
-
-
-def _unseen_files(listing: DataFrame, bronze: BatchFolder) -> DataFrame:
-    listed = json_files(listing).select(*file_identity(listing)).distinct()
-    runs = [folder for name, folder in bronze.batches().items() if name.startswith(FILE_BATCH)]
-    if not runs:
-        return listed
-    taken = listing.sparkSession.read.schema(listed.schema).parquet(*[(run / PROGRESS / "files").path for run in runs])
-    return listed.join(taken, listed.columns, "left_anti")
-
-
-def ingest_snapshot_files(listing: DataFrame, bronze: BatchFolder) -> DataFrame:
-    """One run over a snapshot folder: append the unseen records of its new files, and return them."""
-    return ingest_changed_files(listing, bronze, lambda files: new_playtime_rows(files, bronze.read()))
+    return bronze.read_batches(file_ledger(bronze).take(listing, listed, run, write)).drop(BATCH)
 
 
-def _version_of_file() -> Column:
-    return F.xxhash64("file_name", "modified_at")
+def _names(listing: DataFrame) -> DataFrame:
+    return json_files(listing).select(*file_identity(listing)).distinct()
 
 
-def ingest_document_files(listing: DataFrame, bronze: BatchFolder, id_field: str = schemas.GAME_ID) -> DataFrame:
-    """One run over a document folder: append a version for every new or rewritten file, and return them."""
+def ingest_snapshot_files(listing: DataFrame, bronze: BatchFolder, run: str = "all") -> DataFrame:
+    """One run over a snapshot folder: append the unseen records of its new files, and return them."""
+    return _ingest(listing, _names(listing), bronze, F.lit(run), lambda files: new_playtime_rows(files, bronze))
+
 
+def _ingest_documents(
+    writes: DataFrame, bronze: BatchFolder, run: Column, ingested_at: Column, id_field: str
+) -> DataFrame:
     def versions(files: DataFrame) -> DataFrame:
-        return bronze_documents(files, _version_of_file(), F.current_timestamp(), id_field)
+        once = first_per_key(spread(files, *DOCUMENT_WRITE), DOCUMENT_WRITE, DOCUMENT_WRITE)
+        return bronze_documents(once, F.xxhash64(*DOCUMENT_WRITE), ingested_at, id_field)
 
-    return ingest_changed_files(listing, bronze, versions)
+    # Each day's last write of a file is chosen from the names alone, so that only its content has to be read.
+    days = json_files(writes).groupBy("file_name", utc_date("modified_at"))
+    last_writes = days.agg(F.max("modified_at").alias("modified_at")).select(*DOCUMENT_WRITE)
+    return _ingest(writes, last_writes, bronze, run, versions)
 
 
-def ingest_document_writes(writes: DataFrame, bronze: BatchFolder) -> DataFrame:
-    """A run at the end of each day of a log of writes, which sees every file as it was last written that day."""
+def ingest_document_files(
+    listing: DataFrame, bronze: BatchFolder, id_field: str = schemas.GAME_ID, run: str = "all"
+) -> DataFrame:
+    """One run over a document folder: append a version for every new or rewritten file, and return them."""
+    return _ingest_documents(listing, bronze, F.lit(run), F.current_timestamp(), id_field)
 
-    def versions(files: DataFrame) -> DataFrame:
-        return bronze_documents(files, _version_of_file(), end_of_day("modified_at"))
 
-    dated = writes.withColumn("day", utc_date("modified_at"))
-    as_last_written = newest_per_key(dated, ["file_name", "day"], ["modified_at"]).drop("day")
-    return ingest_changed_files(as_last_written, bronze, versions, by_day=True)
+def ingest_document_writes(writes: DataFrame, bronze: BatchFolder, id_field: str = schemas.GAME_ID) -> DataFrame:
+    """A run at the end of each day of a log of writes, which sees every file as it was last written that day."""
+    day = utc_date("modified_at").cast("string")
+    return _ingest_documents(writes, bronze, day, end_of_day("modified_at"), id_field)
 
 
 def ingest_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,16 +139,20 @@ def ingest_playtime(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def ingest_details(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | None = None,
+    id_field: str = schemas.GAME_ID,
 ) -> DataFrame:
     """Add a version to bronze details for every document file that was written on a day.
 
     Each day is a run, which sees a file as it was last written that day. Without ``run_date``, all days that are
     still open are caught up. Versions are never compared, so they pile up. Returns a row per stored version, with its
-    file, time and main fields.
+    file, time and main fields. Documents name their game in ``id_field``.
     """
     writes, bronze = Dataset(spark, data_dir).detail_files, Lakehouse.at(spark, out_dir).details
-    ingest_document_writes(rows_of_days(writes, "modified_at", run_date, run_date) if run_date else writes, bronze)
+    ingest_document_writes(rows_of_day(writes, "modified_at", run_date), bronze, id_field)
     return bronze.read().select(
         "file_name",
         "modified_at",

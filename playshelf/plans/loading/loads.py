@@ -4,7 +4,6 @@ Landing and ingest each record a run under the same name. Ingest takes every lan
 does not have yet, so a load that stopped between the two is finished by the next one.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from itertools import accumulate
 
@@ -12,63 +11,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.functions import json_text
 from playshelf.functions.times import utc_date
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import newest_per_key
-from playshelf.plans.loading.documents import bronze_documents, documents_in
+from playshelf.plans.loading.documents import bronze_documents, land_documents
 from playshelf.plans.loading.ingest import new_playtime_rows, start_from_history
-from playshelf.plans.loading.snapshots import games_to_fetch, snapshots_in
-from playshelf.plans.periods import days_with_rows, rows_of_days
+from playshelf.plans.loading.snapshots import games_to_fetch, land_snapshots
+from playshelf.plans.periods import rows_of_day
 from playshelf.sources.batches import BATCH
-from playshelf.sources.dataset import Dataset, spread
+from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse
+from playshelf.sources.schemas import GAME_ID
 from playshelf.sources.scratch import materialize
 
 
-def load_playtime(lake: Lakehouse, replies: DataFrame, run_dates: Sequence[date]) -> None:
-    """Land the owned-games replies of some days and ingest them. Repeating a finished day adds nothing.
+def load_playtime(lake: Lakehouse, replies: DataFrame) -> None:
+    """Land and ingest the owned-games replies that no load has taken, however late they come.
 
-    Each day is a run of its own, and the runs are published in order. They are computed together, though, so
-    catching up on a month costs one pass over bronze and not thirty.
+    Each day's are a run of their own, and the runs are published in order. They are computed together, though, so
+    catching up on a month costs one pass and not thirty.
     """
-    landed = lake.snapshots.runs.batches()
-    if due := sorted(day for day in run_dates if str(day) not in landed):
-        files = snapshots_in(spread(rows_of_days(replies, "fetched_at", due[0], due[-1])))
-        lake.snapshots.land([str(day) for day in due], files, utc_date("modified_at"))
+    land_snapshots(lake, replies)
     if runs := lake.snapshots.runs_missing_from(lake.playtime):
-        rows = new_playtime_rows(lake.snapshots.files_of(*runs), lake.playtime.read(), BATCH)
+        rows = new_playtime_rows(lake.snapshots.files_of(*runs), lake.playtime, BATCH)
         with lake.playtime.writing_each(runs) as target:
             rows.write.partitionBy(BATCH).parquet(target.path, compression="snappy")
 
 
-def load_documents(lake: Lakehouse, replies: DataFrame) -> None:
+def load_documents(lake: Lakehouse, replies: DataFrame, id_field: str = GAME_ID) -> None:
     """Land the current document of each requested game, and append those that bronze does not have yet.
 
     A version is named by its reply. It counts as newer than all stored ones, even if a clock ran ahead.
     """
-    lake.documents.land_newer(documents_in(spread(replies)))
+    land_documents(lake, replies, id_field)
     for run in lake.documents.runs_missing_from(lake.details):
         newest = lake.details.read().agg(F.max(F.unix_micros("ingested_at"))).scalar()
         ingested_at = F.greatest(F.current_timestamp(), F.timestamp_micros(newest + 1))
-        lake.details.append(run, bronze_documents(lake.documents.files_of(run), F.col("reply_id"), ingested_at))
+        versions = bronze_documents(lake.documents.files_of(run), F.col("reply_id"), ingested_at, id_field)
+        lake.details.append(run, versions)
 
 
-def playtime_load_report(lake: Lakehouse, replies: DataFrame) -> DataFrame:
-    """What each daily load received, landed and appended, counted from the folders themselves."""
+def playtime_load_report(lake: Lakehouse) -> DataFrame:
+    """What the loads received, landed and appended for each day, from what the folders note about their batches."""
+    replies = lake.snapshots.replies.taken("fetched_at timestamp")
     received = replies.groupBy(utc_date("fetched_at").alias("run_date")).agg(F.count("*").alias("replies"))
-    records = F.size(F.array_compact(json_text.array_records("content")))
-    files = lake.snapshots.files_of(*lake.snapshots.runs.batches())
-    landed = files.groupBy(BATCH).agg(F.count("*").alias("snapshots"), F.sum(records).alias("records"))
+    files = lake.snapshots.manifest().groupBy(utc_date("modified_at").alias("run_date"))
+    landed = files.agg(F.count("*").alias("snapshots"), F.sum("records").alias("records"))
 
-    sizes = lake.playtime.sizes()
+    sizes, days = lake.playtime.sizes(), lake.snapshots.replies.runs()
     batches = lake.spark.createDataFrame(
-        pa.table({BATCH: [*sizes], "appended": [*sizes.values()], "target_rows": [*accumulate(sizes.values())]}),
-        f"{BATCH} string, appended bigint, target_rows bigint",
+        pa.table({"day": [*map(days.get, sizes)], "rows": [*sizes.values()], "total": [*accumulate(sizes.values())]}),
+        "day string, rows bigint, total bigint",
     )
-    runs = batches.join(landed, BATCH, "left").withColumn("run_date", F.col(BATCH).try_cast("date"))
-    counts = ["replies", "snapshots", "records", "appended", "target_rows"]
-    return received.join(runs, "run_date").select("run_date", *counts).fillna(0)
+    runs = batches.groupBy(F.col("day").cast("date").alias("run_date"))
+    ingested = runs.agg(F.sum("rows").alias("appended"), F.max("total").alias("target_rows"))
+    return received.join(landed, "run_date", "left").join(ingested, "run_date").fillna(0)
 
 
 def fetch_outcomes(wanted: DataFrame, replies: DataFrame, appended: DataFrame) -> DataFrame:
@@ -90,10 +87,11 @@ def fetch_outcomes(wanted: DataFrame, replies: DataFrame, appended: DataFrame) -
 
 
 def _all_snapshots(data: Dataset, lake: Lakehouse) -> DataFrame:
-    """The snapshots that the data folder lists, and those that the daily load has landed in the output folder."""
+    """The snapshots that the data folder lists, and each account's newest that the daily load has landed."""
     if not lake.snapshots.runs.batches():
         return data.snapshot_files
-    landed = lake.snapshots.files().drop("reply_id")
+    newest = newest_per_key(lake.snapshots.manifest(), ["account_id"], ["modified_at", "file_name"])
+    landed = lake.snapshots.files(newest).drop("reply_id")
     return landed.unionByName(data.snapshot_files) if data.has("snapshot_files") else landed
 
 
@@ -102,28 +100,30 @@ def daily_playtime_load(
 ) -> DataFrame:
     """Land one day's owned-games replies and ingest them; the job to schedule daily.
 
-    Without ``run_date``, every day that has replies is caught up. A finished day is left alone, so the job can be
-    repeated after any failure. Returns a row per day: replies received, snapshots landed, their records, the rows
-    appended and the size of bronze afterwards.
+    Without ``run_date``, every day that has replies is caught up. Each reply is taken once, so the job can be repeated
+    after any failure, or to take the replies that a day has gained. Returns a row per day: replies received, snapshots
+    landed, their records, the rows appended and the size of bronze after the day's last run.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
-    replies = data.library_replies
+    replies = rows_of_day(data.library_replies, "fetched_at", run_date)
     start_from_history(lake.playtime, data, "bronze_playtime")
-    load_playtime(lake, replies, [run_date] if run_date else days_with_rows(replies, "fetched_at"))
-    return playtime_load_report(lake, replies)
+    load_playtime(lake, replies)
+    return playtime_load_report(lake)
 
 
-def triggered_details_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def triggered_details_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, id_field: str = GAME_ID
+) -> DataFrame:
     """Land and ingest the documents of the games that accounts own now; run it after new snapshots.
 
     A game is loaded once however many accounts own it, and replies for other games are ignored. Returns a row per
     wanted game, with its accounts and an outcome: ``loaded``, ``unavailable`` (no store page), ``failed`` (no usable
-    reply) or ``no_reply``.
+    reply) or ``no_reply``. Documents name their game in ``id_field``.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
     listed = games_to_fetch(_all_snapshots(data, lake))
     wanted = materialize(listed.groupBy("appid").agg(F.count_distinct("account_id").alias("accounts")))
     replies = data.detail_replies
-    load_documents(lake, join_lookup(replies, wanted, "appid", "left_semi"))
+    load_documents(lake, join_lookup(replies, wanted, "appid", "left_semi"), id_field)
     appended = lake.details.read().select("file_name", "modified_at", "version_id", "success", "data.name")
     return fetch_outcomes(wanted, replies, appended)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import json_text
-from playshelf.functions.scalars import integer
+from playshelf.functions.scalars import bind, integer
 from playshelf.functions.times import run_stamp
 from playshelf.operators.nested import where_present, without_keys
 from playshelf.operators.ranking import newest_per_key
@@ -14,14 +14,18 @@ from playshelf.sources.landing import file_identity, json_files
 from playshelf.sources.schemas import RECORD_FIELDS
 
 
+def _games(reply: Column) -> Column:
+    return json_text.only_filled_array(json_text.value_at(reply, "response.games"))
+
+
 def lists_games(body: str) -> Column:
     """Whether an owned-games reply lists any games; never true for a failed, cut, private or empty reply."""
-    return F.size(json_text.elements(json_text.value_at(json_text.parse(body), "response.games"))) > 0
+    return _games(json_text.parse(body)).isNotNull()
 
 
 def owned_games_json(body: str) -> Column:
     """The games array of an owned-games reply, as JSON; null if the reply lists none."""
-    return F.when(lists_games(body), F.get_json_object(body, "$.response.games"))
+    return json_text.excerpt(body, _games)
 
 
 def snapshots_in(replies: DataFrame) -> DataFrame:
@@ -35,42 +39,61 @@ def snapshots_in(replies: DataFrame) -> DataFrame:
     )
 
 
+def _looks_nested(record: Column) -> Column:
+    return F.exists(F.map_values(record), lambda value: value.startswith("{") | value.startswith("["))
+
+
 def snapshot_records(files: DataFrame) -> DataFrame:
     """The records of the readable snapshot files, with their file and ``position`` in it.
 
-    The declared fields become text columns, and any others are kept in the map ``extra_fields``. A
-    file that is listed twice gives its records twice.
+    The declared fields become text columns, and any others are kept in the map ``extra_fields``. As text, a list
+    cannot be told from a string that spells one, so such a record also keeps its JSON in ``nested_record``. A file
+    that is listed twice gives its records twice.
     """
-    elements = F.posexplode(json_text.array_records("content")).alias("position", "record")
+
+    def with_json(records: Column) -> Column:
+        parsed = json_text.parse(json_text.quote_numbers("content"))
+        as_json = F.transform(json_text.elements(parsed), lambda element: F.to_json(element))
+        whole = F.when(F.exists(records, _looks_nested), as_json).otherwise(F.array())
+        return F.zip_with(records, whole, lambda record, text: F.struct(record.alias("record"), text.alias("text")))
+
+    elements = F.posexplode(bind(json_text.array_records("content"), with_json)).alias("position", "element")
     records = json_files(files).select(*file_identity(files), elements)
-    record = F.col("record")
+    record, text = F.col("element.record"), F.col("element.text")
     return (
         records.where(record.isNotNull())
         .withColumns({name: record[name] for name in RECORD_FIELDS})
         .withColumn("extra_fields", without_keys(record, RECORD_FIELDS))
-        .drop("record")
+        .withColumn("nested_record", F.when(text.isNotNull() & _looks_nested(record), text))
+        .drop("element")
     )
 
 
-def summarise_snapshots(files: DataFrame) -> DataFrame:
-    """Each snapshot's number of games and their total minutes."""
-    minutes = F.transform("records", lambda record: integer(record["playtime_forever"]))
+def describe_snapshots(files: DataFrame) -> DataFrame:
+    """Add each snapshot's number of elements, how many of them are records, and their total minutes."""
+    minutes = F.transform("elements", lambda record: integer(record["playtime_forever"]))
     nothing = F.lit(None).cast("bigint")
-    return files.withColumn("records", json_text.array_records("content")).select(
-        "account_id",
-        "file_name",
-        F.size("records").cast("bigint").alias("game_count"),
-        F.aggregate(minutes, nothing, lambda total, more: F.coalesce(total + more, total, more)).alias("total_minutes"),
+    return files.withColumn("elements", json_text.array_records("content")).withColumns(
+        {
+            "game_count": F.size("elements").cast("bigint"),
+            "records": F.size(F.array_compact("elements")).cast("bigint"),
+            "total_minutes": F.aggregate(minutes, nothing, lambda total, more: F.coalesce(total + more, total, more)),
+        }
     )
 
 
+def land_snapshots(lake: Lakehouse, replies: DataFrame) -> None:
+    """Land the snapshots of the owned-games replies that the lakehouse has not had yet."""
+    lake.snapshots.land(replies, lambda unseen: snapshots_in(spread(unseen)), describe_snapshots)
+
+
 def games_to_fetch(files: DataFrame) -> DataFrame:
     """The games named in each account's newest snapshot. If that file is unreadable, no older one stands in."""
     identity = ["account_id", "file_name", "modified_at"]
     # The newest file is chosen from the names alone, so that only its content has to travel.
     newest = newest_per_key(json_files(files).select(*identity), ["account_id"], ["modified_at", "file_name"])
     elements = F.posexplode(json_text.array_or_object_records("content")).alias("position", "record")
-    records = files.join(newest, identity, "left_semi").select("account_id", "file_name", elements)
+    records = spread(files.join(newest, identity, "left_semi")).select("account_id", "file_name", elements)
     named = records.select("account_id", "file_name", "position", F.col("record")["appid"].alias("appid"))
     return named.where(F.col("appid").isNotNull()).distinct().drop("position")
 
@@ -82,9 +105,9 @@ def land_playtime_snapshots(spark: SparkSession, data_dir: str, out_dir: str | N
     account and the second of its call, and a later reply in that second replaces it. Returns a row per landed
     snapshot, with its number of games and their minutes.
     """
-    landing = Lakehouse.at(spark, out_dir).snapshots
-    landing.land_newer(snapshots_in(spread(Dataset(spark, data_dir).library_replies)))
-    return summarise_snapshots(landing.files())
+    lake = Lakehouse.at(spark, out_dir)
+    land_snapshots(lake, Dataset(spark, data_dir).library_replies)
+    return lake.snapshots.manifest().select("account_id", "file_name", "game_count", "total_minutes")
 
 
 def details_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,18 +98,22 @@ def latest_playtime(playtime: DataFrame, as_of: date) -> DataFrame:
     return hot_accounts(playtime).apply(mart, playtime.where(counts_as_played()))
 
 
-def label_rollup(playtime: DataFrame, details: DataFrame, kind: str, list_games: bool = True) -> DataFrame:
-    """Per account and label of one ``kind``, ``genres`` or ``categories``: the games owned and their latest hours.
-
-    An account's rows are reduced to one per game first, so a list of ``appids`` is never longer than its library.
-    Without ``list_games`` there are no such lists, and every row has a fixed size.
-    """
+def latest_hours(playtime: DataFrame) -> DataFrame:
+    """One row per account and game, with its latest hours in ``hundredths``; null if it is unplayed."""
     rows = playtime.dropna(subset="appid").select(
         *HOLDING_KEY,
         F.unix_seconds("rtime_last_played").alias("played_at"),
         F.when(counts_as_played(), hundredths("playtime_forever")).alias("hundredths"),
     )
-    owned = rows.groupBy(*HOLDING_KEY).agg(latest_value("played_at", "hundredths").alias("hundredths"))
+    return rows.groupBy(*HOLDING_KEY).agg(latest_value("played_at", "hundredths").alias("hundredths"))
+
+
+def label_rollup(owned: DataFrame, details: DataFrame, kind: str, list_games: bool = True) -> DataFrame:
+    """Per account and label of one ``kind``, ``genres`` or ``categories``: the games ``owned`` and their hours.
+
+    ``owned`` is as :func:`latest_hours` gives it, so a list of ``appids`` is never longer than its library. Without
+    ``list_games`` there are no such lists, and every row has a fixed size.
+    """
     memberships = join_lookup(owned, _by_game(details, f"id_{kind}", f"description_{kind}"), "appid")
     totals = memberships.groupBy("account_id", F.col(f"description_{kind}").alias(kind)).agg(
         F.count("*").alias("qtd_games"),
@@ -180,7 +184,8 @@ def gold_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     A game counts in full under each of its genres, and under null if it has none. Returns a row per account and
     label: ``qtd_games`` owned, their ``playtime_total`` in hours, and their ``appids``.
     """
-    rows = label_rollup(*_silver(Dataset(spark, data_dir)), "genres", list_games)
+    playtime, details = _silver(Dataset(spark, data_dir))
+    rows = label_rollup(latest_hours(playtime), details, "genres", list_games)
     return Lakehouse.at(spark, out_dir).replace(GENRES, rows)
 
 
@@ -192,7 +197,8 @@ def gold_categories(
     A game counts in full under each of its categories, and under null if it has none. Returns a row per account and
     label: ``qtd_games`` owned, their ``playtime_total`` in hours, and their ``appids``.
     """
-    rows = label_rollup(*_silver(Dataset(spark, data_dir)), "categories", list_games)
+    playtime, details = _silver(Dataset(spark, data_dir))
+    rows = label_rollup(latest_hours(playtime), details, "categories", list_games)
     return Lakehouse.at(spark, out_dir).replace(CATEGORIES, rows)
 
 

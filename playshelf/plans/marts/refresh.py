@@ -1,4 +1,4 @@
-"""The entry points that rebuild all marts: from bronze, from the services' replies, or from loose JSON files."""
+"""The entry points that rebuild all marts: from bronze, or from the services' replies."""
 
 from datetime import date
 from functools import reduce
@@ -11,36 +11,36 @@ from playshelf.functions.scalars import hundredths
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import first_per_key
 from playshelf.plans.entities import HOLDING_KEY
-from playshelf.plans.loading.ingest import ingest_document_files, ingest_snapshot_files, start_from_history
+from playshelf.plans.loading.ingest import start_from_history
 from playshelf.plans.loading.loads import load_documents, load_playtime
 from playshelf.plans.loading.registration import register_bronze
 from playshelf.plans.marts import gold, silver
-from playshelf.plans.periods import days_with_rows
 from playshelf.session import side_by_side
 from playshelf.sources import schemas
-from playshelf.sources.dataset import SUBFOLDERS, Dataset
-from playshelf.sources.folders import Folder
+from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse, Table
-from playshelf.sources.landing import list_loose_documents, list_loose_snapshots
+from playshelf.sources.scratch import materialize
 
 
-def rebuild_marts(lake: Lakehouse, playtime: Folder, details: Folder, quotes: DataFrame, as_of: date) -> list[Table]:
-    """Register the bronze folders, then rebuild silver from them and gold from silver.
+def rebuild_marts(
+    lake: Lakehouse, playtime: DataFrame, details: DataFrame, quotes: DataFrame, as_of: date
+) -> list[Table]:
+    """Rebuild silver from the bronze tables, and gold from silver.
 
     Bronze is read once, so all tables reflect the same input. None is shown until all are written.
     """
-    bronze_playtime, bronze_details = register_bronze(lake, playtime, details)
     written = lake.write(
-        {silver.PLAYTIME: silver.type_playtime(bronze_playtime), silver.DETAILS: silver.clean_details(bronze_details)}
+        {silver.PLAYTIME: silver.type_playtime(playtime), silver.DETAILS: silver.clean_details(details)}
     )
     typed, cleaned = (generation.read() for generation in written)
+    owned = materialize(gold.latest_hours(typed))
     written += lake.write(
         {
             gold.BIGTABLE: gold.wide_table(typed, cleaned),
             gold.DIM: gold.game_dimension(typed, cleaned),
             gold.PLAYTIME: gold.latest_playtime(typed, as_of),
-            gold.GENRES: gold.label_rollup(typed, cleaned, "genres"),
-            gold.CATEGORIES: gold.label_rollup(typed, cleaned, "categories"),
+            gold.GENRES: gold.label_rollup(owned, cleaned, "genres"),
+            gold.CATEGORIES: gold.label_rollup(owned, cleaned, "categories"),
             gold.PRICES: gold.converted_prices(typed, cleaned, quotes),
         }
     )
@@ -89,49 +89,30 @@ def refresh_marts(
     """
     bronze, lake = Dataset(spark, bronze_dir or data_dir), Lakehouse.at(spark, out_dir)
     folders = bronze.location("bronze_playtime"), bronze.location("bronze_details")
-    tables = rebuild_marts(lake, *folders, Dataset(spark, data_dir).rate_quotes, as_of)
+    tables = rebuild_marts(lake, *register_bronze(lake, *folders), Dataset(spark, data_dir).rate_quotes, as_of)
     return reduce(DataFrame.unionByName, [table_census(lake, table) for table in tables])
 
 
-def replies_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def replies_to_marts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF, id_field: str = schemas.GAME_ID
+) -> DataFrame:
     """Run both loads and the refresh in one go.
 
     This fills a new output folder, or brings a stale one up to date, without a scheduler. Returns a row per account:
-    games owned, hours played, the most played genre and the library's price in BRL.
+    games owned, hours played, the most played genre and the library's price in BRL. Documents name their game in
+    ``id_field``.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
 
     def extend_playtime() -> None:
         replies = data.library_replies
         start_from_history(lake.playtime, data, "bronze_playtime")
-        load_playtime(lake, replies, days_with_rows(replies, "fetched_at"))
+        load_playtime(lake, replies)
 
     def extend_details() -> None:
         start_from_history(lake.details, data, "bronze_details")
-        load_documents(lake, data.detail_replies)
+        load_documents(lake, data.detail_replies, id_field)
 
     side_by_side(spark, lambda extend: extend(), [extend_playtime, extend_details])
-    rebuild_marts(lake, lake.playtime.folder, lake.details.folder, data.rate_quotes, as_of)
-    return account_summary(lake)
-
-
-def inbound_to_marts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    as_of: date = AS_OF,
-    account_id: int | None = None,
-    id_field: str = schemas.GAME_ID,
-) -> DataFrame:
-    """Ingest the JSON files that another program has put in a folder, rebuild the marts and summarise each account.
-
-    Snapshots lie in ``playtime/<account>/``, or in ``playtime/`` itself if ``account_id`` says whose they
-    are. Documents lie in ``details/`` and name their game in ``id_field``. Without a ``rate_quotes`` table
-    in the folder, every rate is 1.
-    """
-    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, out_dir)
-    ingest_snapshot_files(list_loose_snapshots(data.folder / SUBFOLDERS["snapshot_files"], account_id), lake.playtime)
-    ingest_document_files(list_loose_documents(data.folder / SUBFOLDERS["detail_files"]), lake.details, id_field)
-    quotes = data.rate_quotes if data.has("rate_quotes") else spark.createDataFrame([], schemas.RATE_QUOTES)
-    rebuild_marts(lake, lake.playtime.folder, lake.details.folder, quotes, as_of)
+    rebuild_marts(lake, *register_bronze(lake, lake.playtime.folder, lake.details.folder), data.rate_quotes, as_of)
     return account_summary(lake)

@@ -23,24 +23,19 @@ def months_with_rows(frame: DataFrame, moment: str) -> list[date]:
     return _distinct_dates(frame, F.trunc(utc_date(moment), "month"))
 
 
-def monthly_batches(frame: DataFrame, moment: str, since: date | None = None) -> dict[str, date]:
-    """The months of a timestamp column in order, by batch name. Months before that of ``since`` are not looked at.
-
-    The name includes the month's number of rows, so a month that has grown since it was applied is a new batch.
-    """
-    recent = frame.where(F.col(moment) >= midnight(since.replace(day=1))) if since else frame
-    sizes = recent.groupBy(F.trunc(utc_date(moment), "month")).count()
-    return {f"{month}-{rows}": month for month, rows in sorted(sizes.collect())}
-
-
 def next_month(month: date) -> date:
     """The first day of the following month."""
     return (month.replace(day=1) + timedelta(days=32)).replace(day=1)
 
 
-def rows_of_days(frame: DataFrame, moment: str, first: date, last: date) -> DataFrame:
-    """The rows of the UTC days from ``first`` to ``last``, both included."""
-    return frame.where(during(moment, first, last + timedelta(days=1)))
+def rows_of_day(frame: DataFrame, moment: str, day: date | None) -> DataFrame:
+    """The rows of one UTC day; all rows if none is named."""
+    return frame.where(during(moment, day, day + timedelta(days=1))) if day else frame
+
+
+def rows_until(frame: DataFrame, moment: str, day: date) -> DataFrame:
+    """The rows up to the end of a UTC day."""
+    return frame.where(F.col(moment) < midnight(day + timedelta(days=1)))
 
 
 def rows_of_month(frame: DataFrame, moment: str, month: date) -> DataFrame:

@@ -9,22 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playshelf.operators.nested import promote_map_keys, schema_paths
+from playshelf.operators.nested import schema_paths
 from playshelf.plans.loading.snapshots import snapshot_records
 from playshelf.sources.dataset import Dataset, spread
 from playshelf.sources.lakehouse import Lakehouse, Table
 from playshelf.sources.landing import distinct_files
 from playshelf.sources.schemas import RECORD_FIELDS
-from playshelf.sources.scratch import materialize
 
 ALL_PLAYTIME = Table("bronze", "playtime_all_fields", "Stored and landed playtime with every field either of them has")
-PROVENANCE = ["account_id", "ingested_at", "file_name", "modified_at"]
 
 
 def union_with_drift(playtime: DataFrame, files: DataFrame) -> DataFrame:
-    """Stored rows and snapshot records in one frame, aligned by name. Only a record has a ``modified_at``."""
-    records = materialize(snapshot_records(spread(distinct_files(files))).drop("position"))
-    return promote_map_keys(playtime.unionByName(records, allowMissingColumns=True), "extra_fields")
+    """Stored rows and snapshot records in one frame, aligned by name. Only a record has a ``modified_at``.
+
+    Every undeclared field is an entry of the map ``extra_fields``, whatever its name and however many there are.
+    """
+    records = snapshot_records(spread(distinct_files(files))).drop("position")
+    return playtime.unionByName(records, allowMissingColumns=True)
 
 
 def _usage(value: Column) -> list[Column]:
@@ -38,8 +39,7 @@ def _usage(value: Column) -> list[Column]:
 
 def field_profile(combined: DataFrame) -> DataFrame:
     """How often each source fills each field, and when a file first did."""
-    fields = [name for name in combined.columns if name not in [*PROVENANCE, "extra_fields"]]
-    usages = [F.struct(F.lit(name).alias("field_name"), *_usage(F.col(name))) for name in fields]
+    usages = [F.struct(F.lit(name).alias("field_name"), *_usage(F.col(name))) for name in RECORD_FIELDS]
     in_columns = combined.agg(F.array(*usages).alias("usages")).select(F.inline("usages"))
     entries = combined.select("modified_at", F.explode("extra_fields").alias("field_name", "value"))
     profile = in_columns.unionByName(entries.groupBy("field_name").agg(*_usage(F.col("value"))))
@@ -88,7 +88,7 @@ def count_json_paths(texts: DataFrame) -> DataFrame:
 
 def document_drift(files: DataFrame, bronze: StructType) -> DataFrame:
     """Every path and JSON type in the landed documents, and whether the bronze schema has that path."""
-    in_bronze = F.array_contains(F.split(F.lit("\n".join(schema_paths(bronze))), "\n"), F.col("path"))
+    in_bronze = F.array_contains(F.split(F.lit("\n".join(dict(schema_paths(bronze)))), "\n"), F.col("path"))
     return count_json_paths(distinct_files(files)).withColumn("in_bronze", in_bronze)
 
 

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from playshelf.functions import lists, money
+from playshelf.functions import json_text, lists, money
 from playshelf.functions.scalars import integer
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import first_per_key
 from playshelf.plans.entities import current_documents
 from playshelf.sources.dataset import Dataset
 
+RATING_FIELDS = ["rating", "required_age", "descriptors"]
+
 
 def languages_by_game(details: DataFrame) -> DataFrame:
     """Each game's languages in the order listed, and whether any mention of one marks full audio."""
@@ -87,14 +89,26 @@ def _board_rating(board: StructField) -> Column:
     def field(name: str) -> Column:
         return F.col("ratings")[board.name][name] if name in board.dataType.names else F.lit(None).cast("string")
 
-    fields = [field(name).alias(name) for name in ("rating", "required_age", "descriptors")]
+    fields = [field(name).alias(name) for name in RATING_FIELDS]
     return F.struct(F.lit(board.name).alias("board"), *fields)
 
 
+def _written_ratings() -> Column:
+    """The ratings in a version's whole ``document``, in the same shape. They include boards that no schema declares."""
+
+    def rating(board: Column) -> Column:
+        fields = [json_text.text_at(board["value"], name).alias(name) for name in RATING_FIELDS]
+        return F.struct(board["key"].alias("board"), *fields)
+
+    ratings = json_text.value_at(json_text.parse(json_text.quote_numbers("document")), "data.ratings")
+    return F.transform(F.map_entries(json_text.members(ratings)), rating)
+
+
 def ratings_by_game(details: DataFrame) -> DataFrame:
     """One row per game and board that rated it, with the strictest age that any of them or the store demands."""
-    documents = current_documents(details)
-    boards = F.array(*map(_board_rating, documents.schema["ratings"].dataType))
+    page = F.struct("data.store_appid", "data.required_age", "data.ratings", _written_ratings().alias("written"))
+    documents = current_documents(details.withColumn("data", page))
+    boards = F.coalesce("written", F.array(*map(_board_rating, documents.schema["ratings"].dataType)))
     with_rating = F.filter(boards, lambda board: F.trim(board["rating"]) != "")
     rated = documents.select("appid", "required_age", with_rating.alias("boards"))
     strictest = F.greatest(integer("required_age"), F.array_max(F.transform("boards.required_age", integer)))
@@ -141,4 +155,4 @@ def age_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per game and board that rated it, with the board's descriptors and the highest age that any board or
     the store asks for the game.
     """
-    return ratings_by_game(Dataset(spark, data_dir).details)
+    return ratings_by_game(Dataset(spark, data_dir).details_with_documents)

@@ -21,7 +21,6 @@ WITH histories AS (
     LEFT JOIN histories USING (appid)
     LEFT JOIN (SELECT appid, count(*) AS changes FROM document_changes GROUP BY appid) USING (appid)
 )
-SELECT (row_number() OVER (ORDER BY priority DESC, appid))::INT AS place, *
+SELECT row_number() OVER (ORDER BY priority DESC, appid) AS place, *, place <= 1000 AS within_budget
 FROM chances
 WHERE priority > 0
-QUALIFY place <= 1000

@@ -2,15 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.defaults import AS_OF
+from playshelf.functions import json_text
 from playshelf.functions.scalars import integer
 from playshelf.functions.times import days_since, utc_date
 from playshelf.operators import running
 from playshelf.operators.nested import fields_as_text
-from playshelf.operators.ranking import newest_per_key, top_overall
+from playshelf.operators.ranking import newest_per_key
+from playshelf.operators.totals import with_row_number
 from playshelf.plans.entities import ownership
 from playshelf.sources.dataset import Dataset
 
@@ -18,19 +20,31 @@ from playshelf.sources.dataset import Dataset
 PRIOR_DAYS = 30
 
 
+def _differing(hashes: str, before: str) -> Column:
+    """The keys on which two maps disagree; none if either is null."""
+    agreement = F.map_zip_with(hashes, before, lambda _, one, other: one.eqNullSafe(other))
+    return F.coalesce(F.map_keys(F.map_filter(agreement, lambda _, agrees: ~agrees)), F.array())
+
+
 def revisions(details: DataFrame) -> DataFrame:
     """One row per game and time of ingest, with the ``changed_fields`` since its version before; null for the first.
 
-    Fields are compared by 64-bit hashes that are taken at the scan, so no document is shuffled.
+    Where both versions have their whole ``document``, undeclared fields count too. Fields are compared by 64-bit hashes
+    that are taken at the scan, so no document is shuffled.
     """
     fields = fields_as_text(details, "data")
-    hashes = F.array(*map(F.xxhash64, fields.values())).alias("hashes")
-    hashed = details.select(integer("data.store_appid").alias("appid"), "ingested_at", "version_id", hashes)
+    members = json_text.members(json_text.value_at(json_text.parse("document"), "data"))
+    hashes = F.struct(
+        F.map_from_arrays(F.lit(list(fields)), F.array(*map(F.xxhash64, fields.values()))).alias("declared"),
+        F.transform_values(members, lambda _, member: F.xxhash64(F.to_json(member))).alias("written"),
+    )
+    appid = integer("data.store_appid").alias("appid")
+    hashed = details.select(appid, "ingested_at", "version_id", hashes.alias("hashes"))
     timeline = newest_per_key(hashed.dropna(subset="appid"), ["appid", "ingested_at"], ["version_id"])
     compared = running.with_earlier(
         timeline, ["appid"], ["ingested_at"], running.minute("ingested_at"), before=running.last("hashes")
     )
-    differing = F.filter(F.lit(list(fields)), lambda _, n: F.get("hashes", n) != F.get("before", n))
+    differing = F.array_union(*[_differing(f"hashes.{kind}", f"before.{kind}") for kind in ("declared", "written")])
     changed_fields = F.when(F.col("before").isNotNull(), F.sort_array(differing))
     return compared.select("appid", "ingested_at", "version_id", changed_fields.alias("changed_fields"))
 
@@ -59,15 +73,16 @@ def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Most versions repeat the one before, so this is the short log to read when a mart's values have moved.
     """
-    return revisions(Dataset(spark, data_dir).details).where(F.size("changed_fields") > 0)
+    return revisions(Dataset(spark, data_dir).details_with_documents).where(F.size("changed_fields") > 0)
 
 
 def details_refresh_queue(spark: SparkSession, data_dir: str, as_of: date = AS_OF, calls: int = 1000) -> DataFrame:
     """Spend a budget of calls to the store on the games whose outdated documents affect the most owners.
 
-    The store cannot be asked for every game every day. Returns the first ``calls`` games by ``place``, with the
-    chance that each document is outdated.
+    The store cannot be asked for every game every day. Returns every game that is due, by ``place``, with the chance
+    that its document is outdated and whether it is ``within_budget``, among the first ``calls``.
     """
     data = Dataset(spark, data_dir)
-    due = fetch_priorities(data.playtime, data.details, as_of).where("priority > 0")
-    return top_overall(due, [F.desc("priority"), "appid"], calls).select("place", *due.columns)
+    due = fetch_priorities(data.playtime, data.details_with_documents, as_of).where("priority > 0")
+    queue = with_row_number(due.withColumn("delay", -F.col("priority")), ["delay", "appid"], "place")
+    return queue.select("place", *due.columns, (F.col("place") <= calls).alias("within_budget"))

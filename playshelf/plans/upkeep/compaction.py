@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.functions import json_text
 from playshelf.functions.scalars import integer
 from playshelf.functions.times import utc_date
 from playshelf.operators import running
@@ -31,7 +32,9 @@ def without_unchanged_versions(details: DataFrame) -> DataFrame:
     compared by digest, so whole documents are shuffled just once, and evenly. Two feeds may use the same
     id, so a version is told by its id and its time together.
     """
-    digest = F.sha2(F.to_json(F.struct("success", "data")), 256).alias("digest")
+    # Where ingest has kept a version's whole JSON, a change in a field that no schema declares counts too.
+    whole = [json_text.parse("document")] if "document" in details.columns else []
+    digest = F.sha2(F.to_json(F.struct("success", "data", *whole)), 256).alias("digest")
     digests = details.select(integer("data.store_appid").alias("appid"), *VERSION_ORDER, digest)
     digests = materialize(digests.dropna(subset="appid").distinct())
     compared = running.with_earlier(

@@ -6,34 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.defaults import AS_OF
+from playshelf.functions import json_text
 from playshelf.functions.times import midnight
-from playshelf.operators.joins import join_lookup, narrowed_to
-from playshelf.plans.loading.ingest import RECORD_KEY, has_full_key
+from playshelf.operators.joins import join_lookup
+from playshelf.operators.ranking import newest_per_key
+from playshelf.plans.loading.ingest import RECORD_KEY, file_ledger, has_full_key
 from playshelf.plans.loading.snapshots import snapshot_records
+from playshelf.sources.batches import BatchFolder
 from playshelf.sources.dataset import Dataset, spread
-from playshelf.sources.landing import file_identity
+from playshelf.sources.landing import file_identity, is_json_file, json_files
+from playshelf.sources.schemas import BRONZE_PLAYTIME
 
 
-def expiry_actions(files: DataFrame, playtime: DataFrame, keep_from: date) -> DataFrame:
-    """Each listed file with its number of keys that bronze lacks, and whether to keep, ingest or expire it."""
+def _pending_records(files: DataFrame, bronze: BatchFolder) -> DataFrame:
+    """For each file that ingest has not taken, how many records it would append of that file alone."""
     identity = file_identity(files)
-    keys = snapshot_records(spread(files)).where(has_full_key())
-    stored = narrowed_to(playtime, files.select("account_id")).select(*RECORD_KEY).distinct()
-    unstored = join_lookup(keys, stored, RECORD_KEY, "left_anti")
-    counts = unstored.groupBy(*identity).agg(F.count_distinct("appid", "rtime_last_played").alias("unstored_keys"))
+    untaken = files.join(file_ledger(bronze).taken(files.select(*identity).schema), identity, "left_anti")
+    stored = bronze.read().select(*RECORD_KEY).distinct()
+    unstored = join_lookup(snapshot_records(spread(untaken)), stored, RECORD_KEY, "left_anti")
+    record = F.struct("appid", "rtime_last_played", F.when(~has_full_key(), F.col("position")))
+    return unstored.groupBy(*identity).agg(F.count_distinct(record).alias("pending_records"))
+
+
+def expiry_actions(files: DataFrame, bronze: BatchFolder, keep_from: date) -> DataFrame:
+    """Each listed file with its number of records that ingest would still append, and what to do with it."""
+    identity = file_identity(files)
+    is_readable = is_json_file() & json_text.elements(json_text.parse("content")).isNotNull()
+    listed = spread(files).select(*identity, is_readable.alias("is_readable")).distinct()
+    newest = newest_per_key(json_files(files).select(*identity), ["account_id"], ["modified_at", "file_name"])
+    judged = listed.join(newest.withColumn("is_newest", F.lit(True)), identity, "left")
+    judged = judged.join(_pending_records(files, bronze), identity, "left").fillna(0, "pending_records")
     action = (
         F.when(F.col("modified_at") >= midnight(keep_from), "keep")
-        .when(F.col("unstored_keys") > 0, "ingest_first")
+        .when(F.col("pending_records") > 0, "ingest_first")
+        .when(F.col("is_newest"), "keep_newest")
+        .when(~F.col("is_readable"), "inspect")
         .otherwise("expire")
     )
-    return files.select(*identity).distinct().join(counts, identity, "left").fillna(0).withColumn("action", action)
+    return judged.select(*identity, "pending_records", action.alias("action"))
 
 
-def landing_expiry_list(spark: SparkSession, data_dir: str, as_of: date = AS_OF, keep_days: int = 1) -> DataFrame:
+def landing_expiry_list(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, keep_days: int = 1, bronze_dir: str | None = None
+) -> DataFrame:
     """Decide which landed snapshots the storage may let go.
 
-    Deleting by age alone would lose play that was never ingested. Returns a row per file, with the keys that bronze
-    lacks and an action: ``keep``, ``ingest_first`` or ``expire``.
+    Deleting by age alone would lose play that was never ingested. A file gets ``expire`` only if ingest has recorded
+    it, or bronze has the key of its every record. The other actions are ``keep`` for a recent file, ``ingest_first``,
+    ``keep_newest`` for the one that tells which games its account owns, and ``inspect`` for one that ingest cannot
+    read. Bronze is that of ``bronze_dir``, such as the output folder of ingest, or else of the data folder.
     """
-    data = Dataset(spark, data_dir)
-    return expiry_actions(data.snapshot_files, data.playtime, as_of - timedelta(days=keep_days))
+    bronze = BatchFolder(Dataset(spark, bronze_dir or data_dir).location("bronze_playtime"), BRONZE_PLAYTIME)
+    return expiry_actions(Dataset(spark, data_dir).snapshot_files, bronze, as_of - timedelta(days=keep_days))

@@ -4,8 +4,8 @@ A batch changes some holdings, and their differences are added to a table of tot
 summed from that small table, which is what lets a game move to other genres without a look at its holdings.
 """
 
+import hashlib
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,12 @@ from playshelf.plans.entities import (
     shows_play,
     versions,
 )
-from playshelf.plans.periods import monthly_batches, rows_of_month
+from playshelf.plans.periods import rows_of_month
 from playshelf.plans.upkeep.merges import HOLDINGS
-from playshelf.sources.batches import BatchFolder, KeyedTable
+from playshelf.sources.batches import BATCH, BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.folders import Folder
+from playshelf.sources.progress import monthly_census
 from playshelf.sources.scratch import output_folder
 
 GAMES = (
@@ -53,18 +54,31 @@ def _sum_by_genre(games: DataFrame, month: date) -> DataFrame:
 
 
 class GenreTotals:
-    """The stored totals after each batch, and the two tables behind them."""
+    """The stored totals after each batch, and the two tables behind them.
+
+    The state consists of the batches that this object has applied or found done, in its ``lineage``. Stored batches
+    of any other name are passed over.
+    """
 
     def __init__(self, folder: Folder):
-        self.holdings = KeyedTable(folder / "holdings", f"{HOLDINGS}, is_new boolean, gain bigint", HOLDING_KEY)
+        self.lineage: list[str] = []
+        schema = f"{HOLDINGS}, is_new boolean, gain bigint"
+        self.holdings = KeyedTable(folder / "holdings", schema, HOLDING_KEY, lineage=self.lineage)
         self.games = BatchFolder(folder / "games", GAMES)
         self.totals = BatchFolder(folder / "totals", TOTALS)
 
-    def apply(self, batch: str, month: date, playtime: DataFrame, details: DataFrame) -> None:
-        """Take in one batch of both tables. Each of the three steps is skipped if it has been done."""
+    def apply(self, month: date, fingerprint: str, playtime: DataFrame, details: DataFrame) -> None:
+        """Take in the next month of both tables. Each of the three steps is skipped if it has been done.
+
+        A batch is named after its own rows and the batch before. So a month that has grown starts again from the
+        state before it, and all later months follow.
+        """
+        previous = self.lineage[-1:]
+        batch = f"{month}-{hashlib.sha256(' '.join([*previous, fingerprint]).encode()).hexdigest()[:16]}"
+        self.lineage.append(batch)
         self.holdings.merge(batch, readings(playtime), _combine_holdings)
         changes = self._game_changes(batch, details)
-        self.games.append(batch, _combine_games(changes.unionByName(self.games.read_previous(batch))))
+        self.games.append(batch, _combine_games(changes.unionByName(self.games.read_batches(previous).drop(BATCH))))
         self.totals.append(batch, _sum_by_genre(self.games.read_batch(batch), month))
 
     def _game_changes(self, batch: str, details: DataFrame) -> DataFrame:
@@ -75,19 +89,16 @@ class GenreTotals:
         return played.unionByName(described, allowMissingColumns=True)
 
 
-def maintain_genre_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date | None = None
-) -> DataFrame:
+def maintain_genre_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the holdings and minutes of each genre month by month, without a rebuild.
 
-    When a new document changes a game's genres, the game's whole total moves with it. Returns a row per month and
-    genre, equal to what a rebuild at that month's end would give.
-    Once earlier months are in, name the first open one in ``since``, and their files are skipped.
+    When a new document changes a game's genres, the game's whole total moves with it. Late rows reopen their month
+    and those after it. Returns a row per month and genre, equal to what a rebuild at that month's end would give.
     """
-    data, state = Dataset(spark, data_dir), GenreTotals(output_folder(spark, out_dir) / "genre_totals")
-    playtime, details = data.playtime, data.details
-    arrivals = playtime.select("ingested_at").union(details.select("ingested_at"))
-    batches = monthly_batches(arrivals, "ingested_at", since)
-    for batch, month in batches.items():
-        state.apply(batch, month, *[rows_of_month(table, "ingested_at", month) for table in (playtime, details)])
-    return reduce(DataFrame.unionByName, map(state.totals.read_batch, batches), state.totals.empty())
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir) / "genre_totals"
+    state, tables = GenreTotals(folder), {"bronze_playtime": data.playtime, "bronze_details": data.details}
+    censuses = [monthly_census(data.location(name), "ingested_at", folder / "census" / name) for name in tables]
+    for month in sorted(set().union(*censuses)):
+        fingerprint = "/".join(census.get(month, "") for census in censuses)
+        state.apply(month, fingerprint, *[rows_of_month(table, "ingested_at", month) for table in tables.values()])
+    return state.totals.read_batches(state.lineage).drop(BATCH)

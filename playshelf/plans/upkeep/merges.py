@@ -3,18 +3,19 @@
 Both merges take a maximum and a minimum, so repeats and the order of batches cannot change the result.
 """
 
-from datetime import date
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import integer
 from playshelf.plans.entities import HOLDING_KEY, VERSION_ORDER, combine_readings, readings
-from playshelf.plans.periods import monthly_batches, rows_of_month
+from playshelf.plans.periods import rows_of_month
 from playshelf.sources import schemas
-from playshelf.sources.batches import KeyedTable
+from playshelf.sources.batches import PROGRESS, KeyedTable
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.folders import Folder
+from playshelf.sources.progress import monthly_census
 from playshelf.sources.scratch import output_folder
 
 DOCUMENTS = schemas.extended(schemas.BRONZE_DETAILS, appid=schemas.ID, first_ingested_at=schemas.MOMENT)
@@ -52,33 +53,33 @@ def merge_holdings(table: KeyedTable, batch: str, playtime: DataFrame) -> None:
     table.merge(batch, readings(playtime), combine_readings)
 
 
-def merge_current_details(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date | None = None
-) -> DataFrame:
+def _months(rows: DataFrame, source: Folder, table: KeyedTable) -> Iterator[tuple[str, DataFrame]]:
+    """The rows of each month under a batch name that is new whenever the month has grown."""
+    for month, fingerprint in monthly_census(source, "ingested_at", table.changes.folder / PROGRESS / "census").items():
+        yield f"{month}-{fingerprint}", rows_of_month(rows, "ingested_at", month)
+
+
+def merge_current_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert each month's versions into a table with one whole document per game.
 
     Readers of that table need not sort through all versions. Repeated or reordered batches give the same table.
     Returns a row per game, with its current version and when it was first ingested.
-    Once earlier months are in, name the first open one in ``since``, and their files are skipped.
     """
-    details, table = Dataset(spark, data_dir).details, documents_table(output_folder(spark, out_dir))
-    for batch, month in monthly_batches(details, "ingested_at", since).items():
-        merge_documents(table, batch, rows_of_month(details, "ingested_at", month))
+    data, table = Dataset(spark, data_dir), documents_table(output_folder(spark, out_dir))
+    for batch, rows in _months(data.details, data.location("bronze_details"), table):
+        merge_documents(table, batch, rows)
     return table.read().select("appid", "version_id", "ingested_at", "data.name", "first_ingested_at")
 
 
-def merge_current_holdings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date | None = None
-) -> DataFrame:
+def merge_current_holdings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert each month's playtime into a table with one row per account and game.
 
     A month that has been applied is not merged again unless it has grown, and a late row cannot undo a later play.
     Returns every holding with its minutes, its last play and when it was first ingested.
-    Once earlier months are in, name the first open one in ``since``, and their files are skipped.
     """
-    playtime, table = Dataset(spark, data_dir).playtime, holdings_table(output_folder(spark, out_dir))
-    for batch, month in monthly_batches(playtime, "ingested_at", since).items():
-        merge_holdings(table, batch, rows_of_month(playtime, "ingested_at", month))
+    data, table = Dataset(spark, data_dir), holdings_table(output_folder(spark, out_dir))
+    for batch, rows in _months(data.playtime, data.location("bronze_playtime"), table):
+        merge_holdings(table, batch, rows)
     return table.read().select(
         *HOLDING_KEY,
         "minutes",

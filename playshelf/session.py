@@ -44,9 +44,8 @@ def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the job settings to a session that someone else may have built."""
-    for name, value in JOB_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply the job settings to a session that someone else may have built. Its own choices stand."""
+    set_defaults(spark, JOB_SETTINGS)
     if is_local(spark):
         # Spark's own default would give a stream two hundred state stores on one machine.
         set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})

@@ -6,23 +6,32 @@ time is assumed.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playshelf.operators.joins import join_lookup, narrowed_to
+from playshelf.operators.joins import join_lookup, unseen_rows
 from playshelf.operators.ranking import newest_per_key
+from playshelf.sources import schemas
+from playshelf.sources.buckets import Buckets
 from playshelf.sources.folders import Folder
 
 BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 BATCH_FOLDER = re.compile(rf"[0-9]{{8}}-({BATCH_NAME.pattern})")
-COMPACTED = "compacted-"
+# A compaction is named after the number of parts that it replaces, and the batch that set it off.
+PART_NAME = re.compile(r"(?:compacted-([0-9]+)-)?(.*)")
 # The column that says to which batch a row belongs, where several batches are written at once.
 BATCH = "batch"
+# The hidden subfolder in which a batch or a table keeps what is known about it.
+PROGRESS = "_progress"
+
+
+def batch_of_file() -> Column:
+    """``BATCH``, for a row that is read from a file anywhere within a batch."""
+    return F.regexp_extract("_metadata.file_path", rf".*/{BATCH_FOLDER.pattern}/", 1).alias(BATCH)
 
 
 class BatchFolder:
@@ -57,21 +66,38 @@ class BatchFolder:
         """All rows as a stream, which takes in further batches as they appear."""
         return self.folder.create().stream(self.schema)
 
+    def _scan(self, folders: list[Folder], schema: StructType | str) -> DataFrame:
+        spark = self.folder.spark
+        if not folders:
+            return spark.createDataFrame([], schema).limit(0).withColumn(BATCH, F.lit(""))
+        return spark.read.schema(schema).parquet(*[folder.path for folder in folders]).select("*", batch_of_file())
+
+    def read_batches(self, batches: Iterable[str]) -> DataFrame:
+        """The rows that some batches wrote, in one scan, each with its ``BATCH``."""
+        folders = self.batches()
+        return self._scan([folders[batch] for batch in batches], self.schema)
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
         return self.batches()[batch].read(self.schema)
 
-    def sizes(self) -> dict[str, int]:
-        """The number of rows in each batch, oldest first."""
-        files = self.folder.create().read(self.schema).groupBy(F.col("_metadata.file_path").alias("path")).count()
-        batch = F.regexp_extract("path", rf"/{BATCH_FOLDER.pattern}/[^/]*\z", 1)
-        filled = dict(files.groupBy(batch).sum("count").collect())
-        return {name: filled.get(name, 0) for name in self.batches()}
+    def read_last(self) -> DataFrame:
+        """The rows of the newest batch, if there is one."""
+        return self.read_batches(list(self.batches())[-1:]).drop(BATCH)
 
-    def read_previous(self, batch: str) -> DataFrame:
-        """The rows of the batch that precedes ``batch``, or will once it is written."""
-        earlier = list(self.batches(before=batch).values())
-        return earlier[-1].read(self.schema) if earlier else self.empty()
+    def read_attached(self, name: str, schema: StructType | str, batches: Iterable[str]) -> DataFrame:
+        """A table that each of some batches keeps under ``PROGRESS``, with the ``BATCH`` of each row."""
+        folders = self.batches()
+        return self._scan([folders[batch] / PROGRESS / name for batch in batches], schema)
+
+    def sizes(self) -> dict[str, int]:
+        """The number of rows in each batch, oldest first. A batch is counted once, and then keeps the number."""
+        records = {batch: folder / PROGRESS / "rows" for batch, folder in self.batches().items()}
+        if uncounted := [batch for batch, record in records.items() if not record.names()]:
+            counts = dict(self.read_batches(uncounted).groupBy(BATCH).count().collect())
+            for batch in uncounted:
+                (records[batch] / str(counts.get(batch, 0))).create()
+        return {batch: int(record.names()[0]) for batch, record in records.items()}
 
     def _next_folder_name(self, batch: str) -> str:
         if not BATCH_NAME.fullmatch(batch):
@@ -106,42 +132,75 @@ class BatchFolder:
 class KeyedTable:
     """A Parquet table with one row per key, changed by upserts.
 
-    A batch writes only the rows it touches, so its writes follow the batch and not the table. Readers
-    take each key from the last batch that wrote it. Every ``compact_every`` batches the whole table is
-    written out once, and nothing older is read again.
+    A batch writes only the rows it touches, as a part of its own, and readers take each key from the last part that
+    has it. All parts lie in the same hash buckets of the key, so a batch is shuffled to the stored rows and never they
+    to it. Beyond ``compact_every`` parts the newest are merged, and an older one only once they have outgrown it.
+
+    With ``lineage`` the table consists of those batches alone, which lets a job go back and take another course.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, keys: list[str], compact_every: int = 8):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: list[str],
+        compact_every: int = 8,
+        lineage: Collection[str] | None = None,
+    ):
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.changes = BatchFolder(folder, schema)
+        self.buckets = Buckets(folder, schemas.extended(schema, _version=schemas.ID), keys)
         self.keys = keys
         self.compact_every = compact_every
+        self.lineage = lineage
 
     def _live(self, before: str | None = None) -> list[Folder]:
         live = []
         for name, folder in self.changes.batches(before).items():
-            live = [folder] if name.startswith(COMPACTED) else [*live, folder]
+            replaced, batch = PART_NAME.fullmatch(name).groups(0)
+            if self.lineage is None or batch in self.lineage:
+                live[len(live) - int(replaced) :] = [folder]
         return live
 
-    def _versions(self, live: list[Folder]) -> DataFrame:
-        parts = [folder.read(self.changes.schema) for folder in live] or [self.changes.empty()]
-        return reduce(DataFrame.unionByName, [part.withColumn("_batch", F.lit(n)) for n, part in enumerate(parts)])
+    def _versions(self, parts: list[Folder], matching: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            return self.changes.empty()
+        if matching is None:
+            return self.buckets.read(parts)
+        if matching.columns != self.keys:
+            return join_lookup(self.buckets.read(parts), matching, matching.columns, "left_semi")
+        return self.buckets.read(parts, matching).join(self.buckets.arranged(matching), self.keys, "left_semi")
+
+    def _newest(self, parts: list[Folder], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._versions(parts, matching)
+        rows = newest_per_key(rows, self.keys, ["_version"]) if len(parts) > 1 else rows
+        return rows.select(*self.changes.schema.names)
 
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table, or the table as it stood ``before`` a batch.
 
         ``matching`` has some or all of the key columns, and narrows the result to the rows it names.
         """
-        live = self._live(before)
-        rows = self._versions(live)
-        if matching is not None:
-            rows = join_lookup(rows, matching, matching.columns, "left_semi")
-        return (newest_per_key(rows, self.keys, ["_batch"]) if len(live) > 1 else rows).drop("_batch")
+        return self._newest(self._live(before), matching)
+
+    def unseen(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """Of ``rows`` with distinct keys, those whose key the table lacks, or lacked ``before`` a batch."""
+        parts = self._live(before)
+        return unseen_rows(self.buckets.arranged(rows), self._versions(parts), self.keys) if parts else rows
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        if not self.changes.has(name):
+            with self.changes.writing(name) as target:
+                self.buckets.write(rows.withColumn("_version", F.lit(len(self.changes.batches()))), target)
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct keys. A batch counts once, however often it is applied."""
-        self.changes.append(batch, rows)
-        if len(self._live()) > self.compact_every:
-            self.changes.append(COMPACTED + batch, self.read())
+        self._append(batch, rows)
+        if len(live := self._live()) > self.compact_every:
+            sizes, count = [part.size() for part in live], 2
+            while count < len(live) and sizes[-count - 1] <= sum(sizes[-count:]):
+                count += 1
+            self._append(f"compacted-{count}-{batch}", self._newest(live[-count:]))
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame, Column], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the arriving ``rows`` together with the ``stored`` rows of their keys.
@@ -149,7 +208,9 @@ class KeyedTable:
         ``combine(rows, aggregate)`` groups by the keys and adds ``aggregate`` to its own. Replaced rows are among
         the stored ones, which spares a sort. They cannot sway a maximum or a minimum.
         """
-        stored = narrowed_to(self._versions(self._live(batch)).drop("_batch"), rows.select(*self.keys))
+        if self.changes.has(batch):
+            return
+        stored = self._versions(self._live(), rows.select(*self.keys).distinct()).drop("_version")
         arriving, stored = rows.withColumn("stored", F.lit(False)), stored.withColumn("stored", F.lit(True))
         is_touched = (~F.bool_and("stored")).alias("_touched")
         combined = combine(arriving.unionByName(stored, allowMissingColumns=True), is_touched)

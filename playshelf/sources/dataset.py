@@ -1,7 +1,5 @@
 """The input tables of a data folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,8 +8,7 @@ from playshelf.sources import schemas
 from playshelf.sources.folders import Folder
 from playshelf.sources.landing import list_loose_documents, list_loose_snapshots
 
-# Spark does not cut files into splits smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+PARSE_TASKS_SETTING = "spark.playshelf.parseTasks"
 
 # Where a table is looked for if there is no ``<table>.parquet``: among the loads' output, or as plain JSON files.
 SUBFOLDERS = {
@@ -56,11 +53,13 @@ class Dataset:
         others = [field for field in self.as_stored(table).schema if field.name not in schema.names]
         return self.location(table).read(StructType(schema.fields + others))
 
+    def is_loose(self, table: str) -> bool:
+        """Whether the folder has the JSON files themselves in place of a table that lists them."""
+        return table in LOOSE_LISTINGS and not self.location(table).path.endswith(".parquet")
+
     def _declared(self, table: str, schema: StructType) -> DataFrame:
         location = self.location(table)
-        if table in LOOSE_LISTINGS and not location.path.endswith(".parquet"):
-            return LOOSE_LISTINGS[table](location)
-        return location.read(schema)
+        return LOOSE_LISTINGS[table](location) if self.is_loose(table) else location.read(schema)
 
     @property
     def playtime(self) -> DataFrame:
@@ -72,6 +71,11 @@ class Dataset:
         """The history of store documents: a row per ingested version."""
         return self._declared("bronze_details", schemas.BRONZE_DETAILS)
 
+    @property
+    def details_with_documents(self) -> DataFrame:
+        """Like :attr:`details`, with the whole JSON ``document`` of the versions for which ingest has kept it."""
+        return self._declared("bronze_details", schemas.extended(schemas.BRONZE_DETAILS, document=schemas.TEXT))
+
     @property
     def snapshot_files(self) -> DataFrame:
         """The listing of the playtime landing folder, with each file's content."""
@@ -97,6 +101,13 @@ class Dataset:
         """Raw replies of the exchange-rate service."""
         return self._declared("rate_quotes", schemas.RATE_QUOTES)
 
+    @property
+    def hardware_scores(self) -> DataFrame:
+        """Published speed tests of processors and graphics cards; none if the folder has no such table."""
+        if not self.has("hardware_scores"):
+            return self.spark.createDataFrame([], schemas.HARDWARE_SCORES)
+        return self._declared("hardware_scores", schemas.HARDWARE_SCORES)
+
 
 class ArrivingDataset(Dataset):
     """The same tables as streams, read where they lie in batches of about ``batch_bytes`` of files."""
@@ -106,20 +117,16 @@ class ArrivingDataset(Dataset):
         self.batch_bytes = batch_bytes
 
     def _declared(self, table: str, schema: StructType) -> DataFrame:
+        if self.is_loose(table):
+            return LOOSE_LISTINGS[table](self.location(table), batch_bytes=self.batch_bytes)
         return self.location(table).stream(schema, maxBytesPerTrigger=self.batch_bytes)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Share out a scan that is too small to give every core a split, ahead of costly work per row.
+    """Share rows out among as many tasks as ``PARSE_TASKS_SETTING`` says, ahead of costly work per row.
 
-    JSON and HTML compress so well that a few megabytes on disk are seconds of parsing. A larger
-    input is returned as it is, without a shuffle.
+    JSON and HTML compress so well that one small file is seconds of parsing. The setting is for data that has fewer
+    splits than there are cores; without it nothing is shuffled.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # The list stays in the JVM: ``frame.inputFiles()`` would fetch a large table's million paths one by one.
-    files = frame._jdf.inputFiles()
-    if not 0 < len(files) < cores:
-        return frame
-    size = sum(Folder(spark, unquote(path)).size() for path in files)
-    return frame.repartition(cores, *keys) if size < cores * SMALLEST_SPLIT_BYTES else frame
+    tasks = frame.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return frame.repartition(int(tasks), *keys) if tasks else frame

@@ -10,6 +10,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Left to itself, a stream ignores a file that turns up with a time over a week before its newest one.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 class Folder:
     """A path with the few operations that the jobs need around Spark's readers and writers."""
@@ -32,6 +35,11 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The absolute address, with its scheme."""
@@ -69,7 +77,7 @@ class Folder:
 
     def stream(self, schema: StructType | str, **options: object) -> DataFrame:
         """Like :meth:`read`, as a stream that takes each file once, also those that are added later."""
-        return self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(self.path)
+        return self.spark.readStream.schema(schema).options(**EVERY_FILE, **options).parquet(self.path)
 
     def partition(self, column: str, value: object) -> Folder:
         """The subfolder for one value of a write that was partitioned by ``column``; empty if no row had it."""

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playshelf.functions.scalars import quoted
+from playshelf.functions.scalars import quoted, text_literal
 from playshelf.session import configure, side_by_side
 from playshelf.sources import schemas
 from playshelf.sources.batches import BatchFolder
@@ -31,9 +31,10 @@ class Table:
     name: str
     comment: str
 
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    @property
+    def key(self) -> str:
+        """Its name within a lakehouse."""
+        return f"{self.layer}.{self.name}"
 
 
 class Lakehouse:
@@ -52,6 +53,7 @@ class Lakehouse:
         self.documents = document_landing(root / "landing" / "details")
         self.playtime = BatchFolder(root / SUBFOLDERS["bronze_playtime"], schemas.INGESTED_PLAYTIME)
         self.details = BatchFolder(root / SUBFOLDERS["bronze_details"], schemas.INGESTED_DETAILS)
+        self.releases = root / "releases"
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> Lakehouse:
@@ -70,21 +72,39 @@ class Lakehouse:
         """Read a table by its name."""
         return self.spark.table(self.name_of(table))
 
+    def _released(self) -> dict[str, str]:
+        """The subfolder in force for each table, by ``<layer>.<name>``."""
+        names = self.releases.names()
+        return dict(entry.split("=") for entry in (self.releases / names[-1]).names()) if names else {}
+
+    def has(self, table: Table) -> bool:
+        """Whether contents of a table that is replaced in full have been published."""
+        return table.key in self._released()
+
     def last_written(self, table: Table) -> DataFrame:
-        """The newest contents of a table that is replaced in full, for a session whose catalog does not know it."""
-        folder = (self.root / table.layer / table.name).required()
-        return self.spark.read.parquet((folder / folder.names()[-1]).path)
+        """Read a table by its name, once the catalog points at its last published contents.
+
+        This serves a new session whose catalog is empty, and mends one that a stop has left half updated.
+        """
+        folder = (self.root / table.layer / table.name).required() / self._released()[table.key]
+        self._point_at(Generation(table, folder, self.spark.read.parquet(folder.path).schema))
+        return self.read(table)
+
+    def superseded(self) -> list[Folder]:
+        """The subfolders with replaced contents of tables, which a storage policy may remove."""
+        homes = {self.root / key.replace(".", "/", 1): current for key, current in self._released().items()}
+        return [home / name for home, current in homes.items() for name in home.names() if name < current]
 
     def _create(self, table: Table, schema: StructType, location: Folder, clause: str = "") -> None:
         namespace, home = quoted(self.prefix + table.layer), self.root / table.layer
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(home.uri)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {text_literal(home.uri)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{clause} COMMENT {_literal(table.comment)} LOCATION {_literal(location.uri)}"
+            f"{clause} COMMENT {text_literal(table.comment)} LOCATION {text_literal(location.uri)}"
         )
 
     def _relocate(self, table: Table, location: Folder) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {_literal(location.uri)}")
+        self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {text_literal(location.uri)}")
 
     def declare(self, table: Table, schema: StructType, location: Folder) -> DataFrame:
         """Declare existing files as an external table, or point the declared table at them, and read it."""
@@ -108,8 +128,12 @@ class Lakehouse:
 
         return side_by_side(self.spark, write_one, contents)
 
-    def publish(self, generations: Iterable[Generation]) -> None:
-        """Point the tables' names at written contents."""
+    def publish(self, generations: list[Generation]) -> None:
+        """Record in one rename that written contents are in force together, and point the tables' names at them."""
+        released = self._released() | {generation.table.key: generation.folder.name for generation in generations}
+        with self.releases.publishing(f"{len(self.releases.names()) + 1:08d}") as release:
+            for key, name in released.items():
+                (release / f"{key}={name}").create()
         for generation in generations:
             self._point_at(generation)
 
@@ -141,9 +165,9 @@ class Lakehouse:
         self._create(table, rows.schema, generations.folder, f"PARTITIONED BY ({quoted(column)})")
         name = self.name_of(table)
         for part, folder in newest.items():
-            partition = f"PARTITION ({quoted(column)} = {_literal(part.removeprefix(column + '='))})"
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {_literal(folder.uri)}")
-            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_literal(folder.uri)}")
+            partition = f"PARTITION ({quoted(column)} = {text_literal(part.removeprefix(column + '='))})"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {text_literal(folder.uri)}")
+            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {text_literal(folder.uri)}")
         return self.read(table).select(*rows.columns)
 
 

@@ -1,21 +1,22 @@
 """Landing folders. Each kind is read as a listing: a row per file, with its name, time and content."""
 
-import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playshelf.functions.times import utc_date
 from playshelf.operators.ranking import newest_per_key
 from playshelf.sources import schemas
-from playshelf.sources.batches import BATCH, BatchFolder
-from playshelf.sources.folders import Folder
+from playshelf.sources.batches import BATCH, PROGRESS, BatchFolder, batch_of_file
+from playshelf.sources.folders import EVERY_FILE, Folder
+from playshelf.sources.progress import Ledger
 
 SHARDS = 8
 WRITE_ORDER = ["modified_at", "reply_id"]
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def is_json_file() -> Column:
@@ -48,83 +49,105 @@ class LandingFolder:
     A file per account and day would be billions of tiny objects that no job could list. Each line
     instead holds a file's name, its time, the reply it came from and, under ``content``, its JSON.
     Of the writes to one name, the latest is the file; that is how a file is overwritten.
+
+    Each run carries a small Parquet manifest of its files, so that listing them opens no JSON.
     """
 
-    def __init__(self, folder: Folder, listing: StructType, keys: list[str]):
+    def __init__(self, folder: Folder, listing: StructType, manifest: StructType, keys: list[str], by_day: bool):
         self.schema = schemas.extended(listing, reply_id=schemas.ID)
+        self.manifest_schema = manifest
         self.runs = BatchFolder(folder, self.schema)
+        self.replies = Ledger(self.runs, "replies", "fetched_at")
         self.keys = keys
+        self.by_day = by_day
+
+    def _run(self, moment: str) -> Column:
+        return utc_date(moment).cast("string") if self.by_day else F.lit("all")
 
-    def land(self, runs: Sequence[str], files: DataFrame, run: Column) -> None:
-        """Write files whose content is single-line JSON, each to the one of ``runs`` that ``run`` names.
+    def land(
+        self,
+        replies: DataFrame,
+        to_files: Callable[[DataFrame], DataFrame],
+        describe: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Land ``to_files`` of the replies that no run has taken, unless a later file of that name has landed.
 
-        A finished run is left as it is.
+        A file's content is single-line JSON. ``describe`` adds the manifest's columns to the files as read back.
         """
-        self._write(runs, newest_per_key(files, self.keys, WRITE_ORDER), run)
-
-    def land_newer(self, files: DataFrame) -> None:
-        """Write, as a run of their own, the files that are new or later than the landed one of their name."""
-        newest = newest_per_key(files, self.keys, WRITE_ORDER)
-        if self.runs.batches():
-            landed = self.files().select(*self.keys, F.struct(*WRITE_ORDER).alias("landed"))
-            is_newer = F.col("landed").isNull() | (F.struct(*WRITE_ORDER) > F.col("landed"))
-            newest = newest.join(landed, self.keys, "left").where(is_newer)
-        run = uuid.uuid4().hex
-        self._write([run], newest, F.lit(run))
-
-    def _write(self, runs: Sequence[str], files: DataFrame, run: Column) -> None:
+
+        def write(unseen: DataFrame, target: Folder) -> None:
+            self._write_lines(self._newer(newest_per_key(to_files(unseen), self.keys, WRITE_ORDER)), target)
+            written, manifests = target.names(), target / PROGRESS / "manifests"
+            entries = describe(self._lines([target])).select(*self.manifest_schema.names)
+            entries.withColumn(BATCH, self._run("modified_at")).write.partitionBy(BATCH).parquet(manifests.path)
+            for run in written:
+                (manifests / run).move_to((target / run / PROGRESS).create() / "manifest")
+
+        self.replies.take(replies, replies.select("reply_id", "fetched_at"), self._run("fetched_at"), write)
+
+    def _newer(self, files: DataFrame) -> DataFrame:
+        landed = self.manifest().select(*self.keys, F.struct(*WRITE_ORDER).alias("landed"))
+        is_newer = F.col("landed").isNull() | (F.struct(*WRITE_ORDER) > F.col("landed"))
+        return files.join(landed, self.keys, "left").where(is_newer)
+
+    def _write_lines(self, files: DataFrame, target: Folder) -> None:
         header = F.to_json(F.struct(*self.keys, *WRITE_ORDER), JSON_OPTIONS)
         line = F.concat(F.regexp_replace(header, r"\}\z", ',"content":'), "content", F.lit("}"))
         shard = _shard([F.col(name) for name in self.keys])
-        lines = files.select(line.alias("line"), run.alias(BATCH), shard.alias("shard"))
-        with self.runs.writing_each(runs) as target:
-            lines.write.partitionBy(BATCH, "shard").text(target.path)
+        lines = files.select(line.alias("line"), self._run("modified_at").alias(BATCH), shard.alias("shard"))
+        lines.write.partitionBy(BATCH, "shard").text(target.path)
 
     def runs_missing_from(self, target: BatchFolder) -> list[str]:
         """The landed runs, oldest first, for which ``target`` has no batch of the same name."""
         done = target.batches()
         return [run for run in self.runs.batches() if run not in done]
 
-    def _lines(self, folder: Folder) -> DataFrame:
-        reader = folder.spark.read.schema(self.schema).options(recursiveFileLookup=True, **JSON_OPTIONS)
-        return reader.json(folder.path, mode="FAILFAST")
+    def manifest(self) -> DataFrame:
+        """What is noted about every file as last written, and its run in the column ``BATCH``."""
+        filled = [run for run, folder in self.runs.batches().items() if folder.names()]
+        entries = self.runs.read_attached("manifest", self.manifest_schema, filled)
+        return newest_per_key(entries, self.keys, WRITE_ORDER) if len(filled) > 1 else entries
+
+    def _lines(self, folders: list[Folder]) -> DataFrame:
+        if not folders:
+            return self.runs.read_batches([])
+        reader = self.runs.folder.spark.read.schema(self.schema).options(recursiveFileLookup=True, **JSON_OPTIONS)
+        return reader.json([folder.path for folder in folders], mode="FAILFAST").select("*", batch_of_file())
 
     def files_of(self, *runs: str) -> DataFrame:
         """The files that the given runs wrote, each with its run in the column ``BATCH``."""
         folders = self.runs.batches()
-        parts = [self._lines(folders[run]).withColumn(BATCH, F.lit(run)) for run in runs]
-        return reduce(DataFrame.unionByName, parts) if parts else self.runs.empty().withColumn(BATCH, F.lit(""))
+        return self._lines([folders[run] for run in runs])
 
-    def files(self) -> DataFrame:
-        """Every file, as last written."""
-        runs = self.runs.batches()
-        lines = self._lines(self.runs.folder) if runs else self.runs.empty()
-        return newest_per_key(lines, self.keys, WRITE_ORDER) if len(runs) > 1 else lines
+    def files(self, entries: DataFrame | None = None) -> DataFrame:
+        """The files of some entries of the manifest, by default all. Only their runs are read."""
+        entries = self.manifest() if entries is None else entries
+        lines = self.files_of(*entries.agg(F.collect_set(BATCH)).first()[0])
+        return lines.join(entries, [*self.keys, *WRITE_ORDER], "left_semi").select(*self.schema.names)
 
     def find(self, **key: object) -> DataFrame:
-        """The file with the given name columns, if there is one. Only its shard is read."""
-        values = [F.lit(key[name]).cast(self.schema[name].dataType) for name in self.keys]
-        shard = self.runs.folder.spark.range(1).select(_shard(values)).first()[0]
-        folders = [run / f"shard={shard}" for run in self.runs.batches().values()]
-        parts = [self._lines(folder) for folder in folders if folder.exists()]
-        lines = reduce(DataFrame.unionByName, parts, self.runs.empty())
-        for name, value in zip(self.keys, values):
-            lines = lines.where(F.col(name) == value)
-        return newest_per_key(lines, self.keys, WRITE_ORDER)
+        """The file with the given name columns, if there is one. Only one shard of its run is read."""
+        values = [F.lit(key[name]).cast(self.schema[name].dataType).alias(name) for name in self.keys]
+        is_wanted, folders = F.struct(*self.keys) == F.struct(*values), self.runs.batches()
+        places = self.manifest().where(is_wanted).select(BATCH, _shard(values)).collect()
+        return self._lines([folders[run] / f"shard={shard}" for run, shard in places]).where(is_wanted).drop(BATCH)
 
 
 def snapshot_landing(folder: Folder) -> LandingFolder:
-    """The landing folder of playtime snapshots, named per account."""
-    return LandingFolder(folder, schemas.SNAPSHOT_FILES, ["account_id", "file_name"])
+    """The landing folder of playtime snapshots, named per account. A run has the files of one day."""
+    keys = ["account_id", "file_name"]
+    return LandingFolder(folder, schemas.SNAPSHOT_FILES, schemas.SNAPSHOT_MANIFEST, keys, by_day=True)
 
 
 def document_landing(folder: Folder) -> LandingFolder:
     """The landing folder of store documents, named after the requested game."""
-    return LandingFolder(folder, schemas.DETAIL_FILES, ["file_name"])
+    return LandingFolder(folder, schemas.DETAIL_FILES, schemas.DOCUMENT_MANIFEST, ["file_name"], by_day=False)
 
 
-def _loose_files(folder: Folder, *more: Column) -> DataFrame:
-    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json")
+def _loose_files(folder: Folder, batch_bytes: int | None, *more: Column) -> DataFrame:
+    spark = folder.spark
+    reader = spark.read if batch_bytes is None else spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    reader = reader.format("binaryFile").schema(BINARY_FILES).options(**EVERY_FILE, pathGlobFilter="*.json")
     return reader.load(folder.required().path).select(
         *more,
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -133,18 +156,22 @@ def _loose_files(folder: Folder, *more: Column) -> DataFrame:
     )
 
 
-def list_loose_documents(folder: Folder) -> DataFrame:
-    """The listing of a folder that another program fills with one ``<game>.json`` per document."""
-    return _loose_files(folder)
+def list_loose_documents(folder: Folder, batch_bytes: int | None = None) -> DataFrame:
+    """The listing of a folder that another program fills with one ``<game>.json`` per document.
+
+    With ``batch_bytes`` it is a stream of the new files, in batches of about that size.
+    """
+    return _loose_files(folder, batch_bytes)
 
 
-def list_loose_snapshots(folder: Folder, account_id: int | None = None) -> DataFrame:
+def list_loose_snapshots(folder: Folder, account_id: int | None = None, batch_bytes: int | None = None) -> DataFrame:
     """The listing of a folder that another program fills with ``<account>/<time>.json`` snapshots.
 
-    With ``account_id``, the folder holds the snapshots of that one account and needs no subfolders.
+    With ``account_id``, the folder holds the snapshots of that one account and needs no subfolders. With
+    ``batch_bytes`` it is a stream of the new files, in batches of about that size.
     """
     if account_id is not None:
-        return _loose_files(folder, F.lit(account_id).cast("bigint").alias("account_id"))
+        return _loose_files(folder, batch_bytes, F.lit(account_id).cast("bigint").alias("account_id"))
     owner = F.regexp_extract("path", r"/(-?[0-9]+)/[^/]*\z", 1).try_cast("bigint")
     misplaced = F.raise_error(F.concat(F.lit("a snapshot lies outside any account's folder: "), "path"))
-    return _loose_files(folder, F.coalesce(owner, misplaced).alias("account_id"))
+    return _loose_files(folder, batch_bytes, F.coalesce(owner, misplaced).alias("account_id"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -109,7 +110,9 @@ BRONZE_PLAYTIME = table(account_id=ID, **dict.fromkeys(RECORD_FIELDS, TEXT), ing
 BRONZE_DETAILS = table(version_id=ID, ingested_at=MOMENT, success=TEXT, data=STORE_PAGE)
 
 # What ingest writes: bronze, plus where a row came from and whatever no schema declares.
-INGESTED_PLAYTIME = extended(BRONZE_PLAYTIME, file_name=TEXT, extra_fields=MapType(TEXT, TEXT))
+INGESTED_PLAYTIME = extended(
+    BRONZE_PLAYTIME, file_name=TEXT, modified_at=MOMENT, extra_fields=MapType(TEXT, TEXT), nested_record=TEXT
+)
 INGESTED_DETAILS = extended(BRONZE_DETAILS, file_name=TEXT, modified_at=MOMENT, document=TEXT)
 
 # What the catalog shows of bronze: no mart reads recent minutes or demos.
@@ -119,6 +122,15 @@ REGISTERED_DETAILS = extended(without(BRONZE_DETAILS, "data"), data=without(STOR
 SNAPSHOT_FILES = table(account_id=ID, file_name=TEXT, modified_at=MOMENT, content=TEXT)
 DETAIL_FILES = table(file_name=TEXT, modified_at=MOMENT, content=TEXT)
 
+# What a landing folder notes about each of its files.
+SNAPSHOT_MANIFEST = extended(
+    without(SNAPSHOT_FILES, "content"), reply_id=ID, game_count=ID, records=ID, total_minutes=ID
+)
+DOCUMENT_MANIFEST = extended(
+    without(DETAIL_FILES, "content"), reply_id=ID, success=BooleanType(), store_appid=TEXT, name=TEXT, price_final=TEXT
+)
+
 LIBRARY_REPLIES = table(reply_id=ID, account_id=ID, fetched_at=MOMENT, http_status=IntegerType(), body=TEXT)
 DETAIL_REPLIES = table(reply_id=ID, appid=TEXT, fetched_at=MOMENT, http_status=IntegerType(), body=TEXT)
 RATE_QUOTES = table(quote_id=ID, currency=TEXT, fetched_at=MOMENT, http_status=IntegerType(), body=TEXT)
+HARDWARE_SCORES = table(score_id=ID, kind=TEXT, name=TEXT, score=ID)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each module has a consumer, which takes any streaming DataFrame, works off what is waiting and stops, and a job
-that feeds it from a data folder. Where order does not matter, the job streams the table's own files. Where it does,
-the table is replayed in order of time. No stream sets a watermark: plays arrive weeks late, and they all count.
+Each module has a consumer, which takes any streaming DataFrame, works off what is waiting and stops, and a job that
+feeds it the files of a data folder where they lie, in batches bounded by bytes. No result depends on the order of
+arrival, and no stream sets a watermark: plays arrive weeks late, and they all count.
 """

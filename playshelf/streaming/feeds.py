@@ -1,21 +1,16 @@
-"""Running a stream until nothing is waiting, and replaying a stored table in order of time."""
+"""Running a stream until nothing is waiting."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playshelf.session import set_defaults
-from playshelf.sources.batches import BatchFolder, KeyedTable
+from playshelf.sources.batches import KeyedTable
 from playshelf.sources.folders import Folder
 from playshelf.sources.scratch import materialize
 
 BatchHandler = Callable[[str, DataFrame], None]
 
-DELIVERIES = 3
-DELIVERED_UNTIL = "until-"
-
 # State without a watermark grows with the data, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,20 +59,3 @@ def drain_updates(aggregate: DataFrame, folder: Folder, table: KeyedTable) -> No
         table.upsert(batch, rows)
 
     drain(aggregate, folder, upsert, "update")
-
-
-def replay(table: DataFrame, moment: str, inbox: Folder, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Hand a table's rows to an inbox in equal spans of time, and yield the stream of that inbox after each.
-
-    Rows arrive unchanged and in order of ``moment``, those with equal times together. A delivery is named
-    after its end, so a later replay goes on from there, also to rows that the table has gained since.
-    """
-    delivered, arrival = BatchFolder(inbox, table.schema), F.col(moment)
-    first, last = table.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-    start = max((int(name.removeprefix(DELIVERED_UNTIL)) for name in delivered.batches()), default=first or 0)
-    waiting = 0 if last is None else last + 1 - start
-    for since, until in pairwise(start + waiting * number // deliveries for number in range(deliveries + 1)):
-        if since < until:
-            span = arrival.between(F.timestamp_micros(F.lit(since)), F.timestamp_micros(F.lit(until - 1)))
-            delivered.append(f"{DELIVERED_UNTIL}{until}", table.where(span))
-        yield delivered.stream()

@@ -14,15 +14,15 @@ from playshelf.functions.times import HOUR_SECONDS
 from playshelf.operators.joins import join_lookup
 from playshelf.plans.loading.snapshots import owned_games_json
 from playshelf.sources.batches import BatchFolder, KeyedTable
-from playshelf.sources.dataset import Dataset
+from playshelf.sources.dataset import BATCH_BYTES, ArrivingDataset
 from playshelf.sources.folders import Folder
 from playshelf.sources.scratch import output_folder
-from playshelf.streaming.feeds import DELIVERIES, drain_staged, replay
+from playshelf.streaming.feeds import drain_staged
 
 LIMIT_MICROS = 12 * HOUR_SECONDS * 1_000_000
 
 FETCHES = "appid string, slot bigint, first_at bigint, last_at bigint"
-REQUESTS = "reply_id bigint, account_id bigint, appid string, at bigint, served boolean"
+REQUESTS = "reply_id bigint, account_id bigint, appid string, at bigint, slot bigint"
 RESULTS = "reply_id bigint, account_id bigint, games bigint, served bigint"
 
 
@@ -38,7 +38,6 @@ def _requests(library_replies: DataFrame) -> DataFrame:
         "account_id",
         F.explode(F.array_distinct(F.array_compact(appids))).alias("appid"),
         F.unix_micros("fetched_at").alias("at"),
-        F.lit(False).alias("served"),
     )
 
 
@@ -53,37 +52,39 @@ def _slot() -> Column:
 
 
 def mark_served(requests: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Mark the requests whose game was fetched between their own time and the limit."""
+    """Add whether each request's game was fetched between its own time and the limit."""
     own_slot = fetches.select("appid", "slot", "last_at")
     next_slot = fetches.select("appid", (F.col("slot") - LIMIT_MICROS).alias("slot"), "first_at")
     around = own_slot.join(next_slot, ["appid", "slot"], "full")
     in_time = (F.col("last_at") >= F.col("at")) | (F.col("first_at") <= F.col("at") + LIMIT_MICROS)
-    checked = join_lookup(requests.select("*", _slot()), around, ["appid", "slot"])
-    return checked.withColumn("served", F.col("served") | in_time.eqNullSafe(True)).select(*requests.columns)
+    checked = join_lookup(requests, around, ["appid", "slot"])
+    return checked.select(*requests.columns, in_time.eqNullSafe(True).alias("served"))
 
 
-def _not_before(rows: DataFrame, moment: Column, other_stream: DataFrame, clock: str) -> DataFrame:
-    """Forget the rows that the other stream has passed: it arrives in order, and cannot match them any more."""
-    return rows.where(moment >= F.coalesce(other_stream.agg(F.max(clock)).scalar(), moment))
+def _by_slot(fetches: DataFrame) -> DataFrame:
+    return fetches.groupBy("appid", "slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
 def consume_replies(library_replies: DataFrame, detail_replies: DataFrame, folder: Folder) -> None:
-    """Match the two streams batch by batch. Either may run ahead: its rows wait until the other has caught up."""
-    open_requests, open_fetches = BatchFolder(folder / "requests", REQUESTS), BatchFolder(folder / "fetches", FETCHES)
+    """Match the two streams batch by batch. Either may run ahead, or bring rows late.
 
-    def match(batch: str, events: DataFrame) -> None:
-        requests, fetches = open_requests.read_previous(batch), open_fetches.read_previous(batch)
-        is_request = F.col("reply_id").isNotNull()
-
-        useful = _not_before(fetches, F.col("last_at"), requests, "at")
-        slots = useful.union(events.where(~is_request).select("appid", _slot(), "at", "at")).groupBy("appid", "slot")
-        open_fetches.append(batch, slots.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")))
-
-        waiting = _not_before(requests, F.col("at") + LIMIT_MICROS, fetches, "last_at")
-        unsettled = waiting.unionByName(events.where(is_request))
-        open_requests.append(batch, mark_served(unsettled, open_fetches.read_batch(batch)))
+    Both are logged, and a batch counts again the replies of the slots that it bears on. Those slots are a filter on the
+    scans of the logs, which skip all other files by their statistics.
+    """
+    requests, fetches = BatchFolder(folder / "requests", REQUESTS), BatchFolder(folder / "fetches", FETCHES)
 
-        replies = open_requests.read_batch(batch).groupBy("reply_id", "account_id")
+    def match(batch: str, events: DataFrame) -> None:
+        is_request, events = F.col("reply_id").isNotNull(), events.select("*", _slot())
+        requests.append(batch, events.where(is_request))
+        fetches.append(batch, _by_slot(events.where(~is_request).selectExpr("*", "at AS first_at", "at AS last_at")))
+
+        # The calendar bounds these lists.
+        slots, fetched = events.agg(F.collect_set("slot"), F.collect_set(F.when(~is_request, F.col("slot")))).first()
+        touched = {*slots, *(slot - LIMIT_MICROS for slot in fetched)}
+        deciding = touched | {slot + LIMIT_MICROS for slot in touched}
+        around = _by_slot(fetches.read().where(F.col("slot").isin(*deciding)))
+        checked = mark_served(requests.read().where(F.col("slot").isin(*touched)).distinct(), around)
+        replies = checked.groupBy("reply_id", "account_id")
         counts = replies.agg(F.count("*").alias("games"), F.count_if("served").alias("served"))
         followup_table(folder).upsert(batch, counts)
 
@@ -92,16 +93,13 @@ def consume_replies(library_replies: DataFrame, detail_replies: DataFrame, folde
 
 
 def stream_details_followup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Watch whether the games of each owned-games reply get their store document within 12 hours.
 
-    Both kinds of reply are streamed oldest first, in ``deliveries`` batches. Returns a row per owned-games reply,
-    with its games and how many were ``served`` in time.
+    Each run takes the files that the two tables of replies have gained. Returns a row per owned-games reply, with its
+    games and how many were ``served`` in time.
     """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir) / "streams" / "followup"
-    libraries = replay(data.library_replies, "fetched_at", folder / "library_inbox", deliveries)
-    documents = replay(data.detail_replies, "fetched_at", folder / "detail_inbox", deliveries)
-    for library_replies, detail_replies in zip(libraries, documents):
-        consume_replies(library_replies, detail_replies, folder)
+    data, folder = ArrivingDataset(spark, data_dir, batch_bytes), output_folder(spark, out_dir) / "streams" / "followup"
+    consume_replies(data.library_replies, data.detail_replies, folder)
     return followup_table(folder).read()

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions.times import epoch_date
+from playshelf.operators.joins import join_lookup
 from playshelf.plans.entities import HOLDING_KEY, combine_readings, game_genres, is_played, play_readings, readings
 from playshelf.plans.upkeep.merges import holdings_table
 from playshelf.sources.batches import KeyedTable
 from playshelf.sources.dataset import BATCH_BYTES, ArrivingDataset, Dataset
 from playshelf.sources.folders import Folder
-from playshelf.sources.scratch import output_folder
-from playshelf.streaming.feeds import drain_staged, drain_updates
-from playshelf.streaming.lookups import FixedLookup
+from playshelf.sources.scratch import materialize, output_folder
+from playshelf.streaming.feeds import drain, drain_staged
 
 ACCOUNTS = "account_id bigint, games bigint, played_games bigint, minutes bigint, top_appid bigint, top_share double"
 GENRE_DAYS = "play_date date, genre_id bigint, plays bigint, players bigint"
 GENRE_DAY = ["play_date", "genre_id"]
+PLAYS = "account_id bigint, appid bigint, played_at bigint"
+PLAYERS = "genre_day struct<play_date: date, genre_id: bigint>, account_id bigint"
 
 
 def accounts_table(folder: Folder) -> KeyedTable:
@@ -48,28 +50,49 @@ def consume_account_playtime(playtime: DataFrame, folder: Folder) -> None:
 
     def update(batch: str, rows: DataFrame) -> None:
         holdings.merge(batch, rows, combine_readings)
-        touched = holdings.changes.read_batch(batch).select("account_id").distinct()
+        # Written out, the accounts have a known size, and the holdings need not be shuffled to meet a few of them.
+        touched = materialize(holdings.changes.read_batch(batch).select("account_id").distinct())
         accounts.upsert(batch, account_totals(holdings.read(matching=touched)))
 
     drain_staged(readings(playtime), folder, update)
 
 
-def consume_genre_plays(playtime: DataFrame, genres: FixedLookup, folder: Folder) -> None:
-    """Upsert the counts of the genres and days that each batch adds to, however long ago those days are."""
+def _first_seen(seen: KeyedTable, batch: str, rows: DataFrame) -> DataFrame:
+    """Add rows to a stored set, and return those that it did not have before this batch."""
+    seen.upsert(batch, seen.unseen(rows.select(*seen.keys).distinct(), before=batch))
+    return seen.changes.read_batch(batch)
+
+
+def consume_genre_plays(playtime: DataFrame, genres: DataFrame, folder: Folder) -> None:
+    """Upsert the counts of the genres and days that each batch adds to, however long ago those days are.
+
+    The plays and players seen so far are bucketed tables and not stream state, so copies are dropped before
+    the shuffle.
+    """
+    plays = KeyedTable(folder / "plays", PLAYS, [*HOLDING_KEY, "played_at"])
+    players = KeyedTable(folder / "players", PLAYERS, ["genre_day", "account_id"])
+    genre_days = genre_days_table(folder)
 
     def by_genre_and_day(rows: DataFrame) -> DataFrame:
         day, genre = epoch_date("played_at").alias("play_date"), F.explode_outer("genre_ids").alias("genre_id")
-        return genres.join_to(rows).select(day, genre, "account_id")
-
-    seen = play_readings(playtime).select(*HOLDING_KEY, "played_at")
-    new_plays = by_genre_and_day(seen.dropDuplicates()).withColumn("is_play", F.lit(True))
-    new_players = by_genre_and_day(seen).dropDuplicates().withColumn("is_play", F.lit(False))
-    counts = (
-        new_plays.union(new_players)
-        .groupBy(*GENRE_DAY)
-        .agg(F.count_if("is_play").alias("plays"), F.count_if(~F.col("is_play")).alias("players"))
-    )
-    drain_updates(counts, folder, genre_days_table(folder))
+        return join_lookup(rows, genres, "appid").select(day, genre, "account_id")
+
+    def count(batch: str, rows: DataFrame) -> None:
+        new_plays = by_genre_and_day(_first_seen(plays, batch, rows))
+        # Within a struct, the null genre is a key like any other.
+        new_players = _first_seen(players, batch, new_plays.withColumn("genre_day", F.struct(*GENRE_DAY)))
+        parts = (
+            genre_days.read(before=batch)
+            .withColumn("is_new", F.lit(False))
+            .union(new_plays.select(*GENRE_DAY, F.lit(1), F.lit(0), F.lit(True)))
+            .union(new_players.select("genre_day.*", F.lit(0), F.lit(1), F.lit(True)))
+        )
+        sums = parts.groupBy(*GENRE_DAY).agg(
+            F.sum("plays").alias("plays"), F.sum("players").alias("players"), F.bool_or("is_new").alias("is_touched")
+        )
+        genre_days.upsert(batch, sums.where("is_touched").drop("is_touched"))
+
+    drain(play_readings(playtime), folder, count)
 
 
 def stream_account_playtime(
@@ -94,6 +117,6 @@ def stream_daily_genre_players(
     table, with a row per day and genre.
     """
     folder = output_folder(spark, out_dir) / "streams" / "genres"
-    genres = FixedLookup(game_genres(Dataset(spark, data_dir).details), "appid")
+    genres = materialize(game_genres(Dataset(spark, data_dir).details))
     consume_genre_plays(ArrivingDataset(spark, data_dir, batch_bytes).playtime, genres, folder)
     return genre_days_table(folder).read()

@@ -4,27 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.operators import running
+from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import newest_per_key
 from playshelf.plans.store.prices import price_observations
-from playshelf.sources.batches import BatchFolder, KeyedTable
-from playshelf.sources.dataset import Dataset
+from playshelf.sources.batches import BATCH, BatchFolder, KeyedTable
+from playshelf.sources.dataset import BATCH_BYTES, ArrivingDataset
 from playshelf.sources.folders import Folder
 from playshelf.sources.scratch import materialize, output_folder
-from playshelf.streaming.feeds import DELIVERIES, drain_staged, replay
+from playshelf.streaming.feeds import drain
 
 MARKET = ["appid", "currency"]
+OBSERVED = "version_id bigint, appid bigint, ingested_at timestamp, currency string, price double"
 LAST_PRICES = "appid bigint, currency string, ingested_at timestamp, price double, lowest double"
 ALERTS = (
     "version_id bigint, appid bigint, currency string, ingested_at timestamp, "
-    "old_price double, new_price double, new_low boolean"
+    "old_price double, new_price double, new_low boolean, withdrawn boolean"
 )
 
 
 def alerts_folder(folder: Folder) -> BatchFolder:
-    """The output folder, to which each alert is appended once."""
+    """The output folder. An alert is appended once, and again as ``withdrawn`` if a late version proves it wrong."""
     return BatchFolder(folder / "alerts", ALERTS)
 
 
+def standing_alerts(folder: Folder) -> DataFrame:
+    """The alerts that have not been withdrawn."""
+    alerts = alerts_folder(folder).read()
+    return alerts.where("NOT withdrawn").drop("withdrawn").exceptAll(alerts.where("withdrawn").drop("withdrawn"))
+
+
 def price_drops(prices: DataFrame) -> DataFrame:
     """The prices that are below the one before, in the same game and currency."""
     compared = running.with_earlier(
@@ -46,18 +54,33 @@ def price_drops(prices: DataFrame) -> DataFrame:
 
 
 def consume_prices(details: DataFrame, folder: Folder) -> None:
-    """Raise the alerts of each batch of versions, which arrive in order of time.
+    """Raise the alerts of each batch of versions.
 
-    All that is kept of the past is a row per game and currency, with its last and its lowest price.
-    That row goes in front of the batch's own prices.
+    A row per game and currency, with its last and its lowest price, goes in front of the batch's own prices. Only
+    where a version is no later than that row are the game's earlier prices read again, and its alerts put right.
     """
+    observed = BatchFolder(folder / "observed", OBSERVED)
     last_prices = KeyedTable(folder / "last_prices", LAST_PRICES, MARKET)
 
-    def raise_alerts(batch: str, rows: DataFrame) -> None:
-        arriving = newest_per_key(rows, [*MARKET, "ingested_at"], ["version_id"]).withColumn("lowest", F.col("price"))
-        past = last_prices.read(matching=rows.select(*MARKET).distinct(), before=batch)
-        prices = materialize(arriving.unionByName(past, allowMissingColumns=True))
-        alerts_folder(folder).append(batch, price_drops(prices))
+    def raise_alerts(batch: str, arrived: DataFrame) -> None:
+        observed.append(batch, arrived)
+        rows = observed.read_batch(batch)
+        markets = rows.groupBy(*MARKET).agg(F.min("ingested_at").alias("first_at"))
+        past = last_prices.read(matching=markets.select(*MARKET), before=batch).join(markets, MARKET)
+        past = materialize(past.withColumn("is_late", F.col("first_at") <= F.col("ingested_at")).drop("first_at"))
+        reopened = past.where("is_late").select(*MARKET)
+        raised = standing_alerts(folder).limit(0)
+        if not reopened.isEmpty():
+            earlier = observed.read_batches(observed.batches(before=batch)).drop(BATCH)
+            rows = rows.unionByName(join_lookup(earlier, reopened, MARKET, "left_semi"))
+            raised = join_lookup(standing_alerts(folder), reopened, MARKET, "left_semi").select(*raised.columns)
+
+        own = newest_per_key(rows, [*MARKET, "ingested_at"], ["version_id"]).withColumn("lowest", F.col("price"))
+        prices = materialize(own.unionByName(past.where("NOT is_late").drop("is_late"), allowMissingColumns=True))
+        due = price_drops(prices)
+        new, wrong = due.exceptAll(raised), raised.exceptAll(due)
+        changes = new.withColumn("withdrawn", F.lit(False)).union(wrong.withColumn("withdrawn", F.lit(True)))
+        alerts_folder(folder).append(batch, changes)
         latest = prices.groupBy(*MARKET).agg(
             F.max("ingested_at").alias("ingested_at"),
             F.max_by("price", "ingested_at").alias("price"),
@@ -65,19 +88,17 @@ def consume_prices(details: DataFrame, folder: Folder) -> None:
         )
         last_prices.upsert(batch, latest)
 
-    drain_staged(price_observations(details), folder, raise_alerts)
+    drain(price_observations(details), folder, raise_alerts)
 
 
 def stream_price_drops(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream document versions, oldest first, and record an alert for each price that fell.
+    """Stream document versions, and record an alert for each price that fell.
 
-    Prices are compared only within a currency. The waiting versions are taken in ``deliveries`` batches. Returns all
-    alerts, with the old and new price and whether the new one is the lowest yet.
+    Prices are compared in order of ingest and only within a currency. Each run takes the files that bronze has gained.
+    Returns all alerts, with the old and new price and whether the new one is the lowest yet.
     """
     folder = output_folder(spark, out_dir) / "streams" / "prices"
-    details = Dataset(spark, data_dir).details.withColumn("data", F.struct("data.store_appid", "data.price_overview"))
-    for versions in replay(details, "ingested_at", folder / "inbox", deliveries):
-        consume_prices(versions, folder)
-    return alerts_folder(folder).read()
+    consume_prices(ArrivingDataset(spark, data_dir, batch_bytes).details, folder)
+    return standing_alerts(folder)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.plans.loading.ingest import RECORD_IDENTITY, RECORD_KEY, has_full_key, identified_records
-from playshelf.sources.batches import BatchFolder
-from playshelf.sources.dataset import Dataset
+from playshelf.functions.times import utc_date
+from playshelf.plans.loading.ingest import RECORD_IDENTITY, RECORD_KEY, first_records, has_full_key, identity_index
+from playshelf.plans.periods import days_with_rows
+from playshelf.sources.batches import BATCH, BatchFolder
+from playshelf.sources.dataset import BATCH_BYTES, ArrivingDataset
 from playshelf.sources.folders import Folder
 from playshelf.sources.schemas import INGESTED_PLAYTIME
-from playshelf.sources.scratch import output_folder
-from playshelf.streaming.feeds import DELIVERIES, drain, replay
+from playshelf.sources.scratch import materialize, output_folder
+from playshelf.streaming.feeds import drain
 
 
 def keyed_records(folder: Folder) -> BatchFolder:
@@ -23,28 +25,36 @@ def unkeyed_records(folder: Folder) -> BatchFolder:
 
 
 def consume_snapshots(files: DataFrame, folder: Folder) -> None:
-    """Append each record key once. The keys seen so far are stream state, so a batch never scans the target."""
-    unseen = identified_records(files).dropDuplicates(RECORD_IDENTITY).withColumn("ingested_at", F.current_timestamp())
+    """Append each record key once. The files that arrive together make a batch for each of their days, oldest first.
 
-    def append(batch: str, rows: DataFrame) -> None:
+    The keys seen so far are a bucketed table and not stream state, so copies of a record are dropped before the
+    shuffle, and the target is never scanned.
+    """
+    seen = identity_index(folder)
+
+    def append(arrival: str, arrived: DataFrame) -> None:
         with folder.staging() as staging:
-            written = staging / "rows"
-            rows.withColumn("keyed", has_full_key()).write.partitionBy("keyed").parquet(written.path)
-            keyed_records(folder).adopt(batch, written.partition("keyed", "true"))
-            unkeyed_records(folder).adopt(batch, written.partition("keyed", "false"))
+            unseen = seen.unseen(first_records(arrived), before=arrival)
+            unseen = materialize(unseen.withColumn("ingested_at", F.current_timestamp()), staging / "rows")
+            batches = [f"{arrival}-{day}" for day in days_with_rows(unseen, "modified_at")]
+            batch = F.concat_ws("-", F.lit(arrival), utc_date("modified_at")).alias(BATCH)
+            for target, is_own in ((keyed_records(folder), has_full_key()), (unkeyed_records(folder), ~has_full_key())):
+                rows = unseen.where(is_own).select(*INGESTED_PLAYTIME.names, batch)
+                with target.writing_each(batches) as written:
+                    rows.write.partitionBy(BATCH).parquet(written.path)
+            seen.upsert(arrival, unseen.select(*RECORD_IDENTITY))
 
-    drain(unseen.select(*INGESTED_PLAYTIME.names), folder, append)
+    drain(files, folder, append)
 
 
 def stream_ingest_playtime(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream snapshot files, oldest first, into a table with each account, game and time of play once.
+    """Stream snapshot files into a table with each account, game and time of play once.
 
-    The waiting files are taken in ``deliveries`` batches, and the job stops when none is left. Records without a full
-    key go to a side folder. Returns the table's keys, each with its file and minutes.
+    Each run takes the files that the listing has gained, whatever their times, and stops when none is left. Records
+    without a full key go to a side folder. Returns the table's keys, each with its file and minutes.
     """
     folder = output_folder(spark, out_dir) / "streams" / "snapshots"
-    for files in replay(Dataset(spark, data_dir).snapshot_files, "modified_at", folder / "inbox", deliveries):
-        consume_snapshots(files, folder)
+    consume_snapshots(ArrivingDataset(spark, data_dir, batch_bytes).snapshot_files, folder)
     return keyed_records(folder).read().select(*RECORD_KEY, "file_name", "playtime_forever")

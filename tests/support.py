@@ -128,11 +128,11 @@ def as_it_stood(data_dir: str, path: Path, moment: str) -> str:
     return write_tables(path, **tables)
 
 
-def scattered(data_dir: str, path: Path, parts: Iterable[int], of: int) -> str:
-    """Add to a copy of a data folder some ``parts`` of its streamed tables, as files in no order of time."""
+def scattered(data_dir: str, path: Path, parts: Iterable[int], of: int, fixed: str = "bronze_details") -> str:
+    """Add to a copy of a data folder some ``parts`` of all tables but one, as files in no order of time."""
     path.mkdir(exist_ok=True)
-    shutil.copyfile(f"{data_dir}/bronze_details.parquet", path / "bronze_details.parquet")
-    for table in ("bronze_playtime", "detail_files"):
+    shutil.copyfile(f"{data_dir}/{fixed}.parquet", path / f"{fixed}.parquet")
+    for table in TABLES.keys() - {fixed}:
         (path / f"{table}.parquet").mkdir(exist_ok=True)
         whole = pq.read_table(f"{data_dir}/{table}.parquet")
         for part in parts:
@@ -143,14 +143,17 @@ def scattered(data_dir: str, path: Path, parts: Iterable[int], of: int) -> str:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def rows(result: DataFrame) -> list[tuple]:

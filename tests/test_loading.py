@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playshelf.plans.activity.changes import library_changes
-from playshelf.plans.loading.documents import bronze_documents, documents_in
+from playshelf.plans.loading.documents import bronze_documents, land_documents
 from playshelf.plans.loading.ingest import ingest_details, ingest_document_files, ingest_snapshot_files
 from playshelf.plans.loading.loads import daily_playtime_load, triggered_details_load
-from playshelf.plans.loading.snapshots import games_to_fetch, snapshots_in
+from playshelf.plans.loading.snapshots import games_to_fetch, land_snapshots
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse
 from playshelf.sources.landing import list_loose_documents, list_loose_snapshots
@@ -36,18 +36,14 @@ def lake(spark, folder) -> Lakehouse:
     return Lakehouse.at(spark, folder.path)
 
 
-def land(landing, run: str, files) -> None:
-    landing.land([run], files, F.lit(run))
-
-
 def test_a_landed_snapshot_is_found_by_name_and_overwritten_by_a_later_reply(spark, lake):
     later = [record(2, 5, note="é\n😀", nested={"a": [1]}), 7]
     replies = [
         library_reply(1, 10, "2025-06-26 03:04:05.9", later), library_reply(2, 11, "2025-06-26 03:04:05", [record(3)])
     ]
-    land(lake.snapshots, "one", snapshots_in(frame(spark, "library_replies", replies)))
+    land_snapshots(lake, frame(spark, "library_replies", replies))
     earlier = [library_reply(9, 10, "2025-06-26 03:04:05.1", [record(1)])]
-    land(lake.snapshots, "two", snapshots_in(frame(spark, "library_replies", earlier)))
+    land_snapshots(lake, frame(spark, "library_replies", earlier))
 
     [found] = lake.snapshots.find(account_id=10, file_name="2025-06-26_03-04-05.json").collect()
     assert json.loads(found.content) == later
@@ -62,16 +58,16 @@ def test_a_withdrawn_page_overwrites_a_document_but_a_failed_reply_does_not(spar
         detail_reply(3, "5", "2025-06-26 03:00", '{"5": {"success": tr'),
     ]
     for reply in replies:
-        land(lake.documents, f"run-{reply['reply_id']}", documents_in(frame(spark, "detail_replies", [reply])))
+        land_documents(lake, frame(spark, "detail_replies", [reply]))
     assert rows(lake.documents.files()) == [("5.json", at("2025-06-26 02:00"), '{"success":false}', 2)]
 
 
 def test_landing_the_same_replies_again_writes_only_what_is_newer(spark, lake):
     replies = [detail_reply(n, str(n % 2), f"2025-06-26 0{n}:00", {"success": False}) for n in range(5)]
     for seen in (4, 4, 2, 5):
-        lake.documents.land_newer(documents_in(frame(spark, "detail_replies", replies[:seen])))
+        land_documents(lake, frame(spark, "detail_replies", replies[:seen]))
     written = [rows(lake.documents.files_of(run).select("reply_id")) for run in lake.documents.runs.batches()]
-    assert written == [[(2,), (3,)], [], [], [(4,)]]
+    assert written == [[(2,), (3,)], [(4,)]]
 
 
 def test_only_the_newest_snapshot_names_games_to_fetch(spark, folder):
@@ -90,7 +86,7 @@ def test_jobs_read_plain_json_files_where_there_is_no_listing(spark, folder):
     put(folder, "details/1.json", {"success": True, "data": {"name": "Game"}}, "2025-06-01")
     assert rows(library_changes(spark, folder.path)) == [(7, "2025-06-02_03-00-00.json", 1, "played", 10, 25)]
     assert rows(ingest_details(spark, folder.path).select("file_name", "name")) == [("1.json", "Game")]
-    assert stream_ingest_playtime(spark, folder.path, deliveries=2).count() == 3
+    assert stream_ingest_playtime(spark, folder.path, batch_bytes=1).count() == 3
 
 
 def test_snapshot_ingest_takes_each_file_and_key_once(spark, folder, lake):
@@ -207,7 +203,7 @@ def two_days(tmp_path) -> str:
 TWO_RUNS = [(date(2025, 6, 26), 2, 1, 3, 2, 4), (date(2025, 6, 27), 1, 1, 4, 2, 6)]
 
 
-@pytest.mark.parametrize("crash_at", [2, 3, 4, 5])
+@pytest.mark.parametrize("crash_at", [3, 5, 7, 8, 9])
 def test_the_daily_load_resumes_after_a_crash(spark, folder, two_days, crash_at):
     with crash_on_publish(crash_at):
         daily_playtime_load(spark, two_days, folder.path)
@@ -220,6 +216,19 @@ def test_repeating_a_finished_day_adds_nothing(spark, folder, two_days):
     assert rows(daily_playtime_load(spark, two_days, folder.path, date(2025, 6, 27))) == TWO_RUNS
 
 
+def test_a_day_takes_the_replies_that_it_has_gained(spark, tmp_path, folder):
+    replies = [library_reply(5, 1, "2025-06-26 03:00", [record(1, 10, 100)])]
+    daily_playtime_load(spark, write_tables(tmp_path / "data", library_replies=replies), folder.path)
+    replies += [
+        library_reply(1, 1, "2025-06-26 15:00", [record(1, 20, 200)]),
+        library_reply(2, 2, "2025-06-26 03:00", [record(1, 5, 100)]),
+        library_reply(3, 3, "2025-06-26 01:00", [record(None)]),
+    ]
+    data_dir = write_tables(tmp_path / "data", library_replies=replies)
+    resumed, fresh = (rows(daily_playtime_load(spark, data_dir, out_dir)) for out_dir in (folder.path, None))
+    assert resumed == fresh == [(date(2025, 6, 26), 4, 4, 4, 4, 4)]
+
+
 def test_a_day_without_a_usable_reply_is_still_reported(spark, tmp_path):
     replies = [library_reply(1, 1, "2025-06-26", {"response": {}})]
     data_dir = write_tables(tmp_path, bronze_playtime=[reading(1, 1)], library_replies=replies)

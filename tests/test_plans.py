@@ -10,8 +10,10 @@ from playshelf.jobs import all_jobs
 from playshelf.operators import joins
 from playshelf.operators.skew import HotKeys
 from playshelf.plans.entities import game_genres, holdings, hot_accounts
+from playshelf.plans.loading import ingest
 from playshelf.plans.marts import gold, silver
-from playshelf.sources.dataset import Dataset
+from playshelf.sources.batches import KeyedTable
+from playshelf.sources.dataset import PARSE_TASKS_SETTING, Dataset, spread
 from playshelf.sources.scratch import materialize
 from tests.support import assert_matches, expected, rows, settings
 
@@ -95,12 +97,32 @@ def test_a_side_is_broadcast_only_within_its_limit(spark, monkeypatch, facts, pl
         assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, 30_000)
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(joins.FILTER_WORDS, 11_010), (1, 30_000)])
-def test_narrowing_keeps_every_match_even_when_its_filter_is_full(spark, monkeypatch, facts, words, most_kept):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
-    narrowed = joins.narrowed_to(facts, spark.range(3000).toDF("key"))
-    assert rows(narrowed.where("key < 3000")) == rows(facts.where("key < 3000"))
-    assert narrowed.count() <= most_kept
+def test_only_the_batch_is_shuffled_to_a_keyed_table(spark, folder, plan_of):
+    table = KeyedTable(folder, "key bigint", ["key"])
+    for number in range(2):
+        table.upsert(f"batch-{number}", spark.range(number, 1000).toDF("key"))
+    batch = spark.range(999, 1001).toDF("key")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": "50"}):
+        for joined, wanted in ((table.unseen(batch), 1000), (table.read(matching=batch), 999)):
+            plan = plan_of(joined)
+            assert "Bucketed: true" in plan and len(re.findall(r"^\(\d+\) \w*Exchange", plan, re.MULTILINE)) == 1
+            assert rows(joined) == [(wanted,)]
+    assert table.buckets.read(list(table.changes.batches().values()), batch.limit(1)).count() < 500
+
+
+def test_the_time_of_the_oldest_new_file_bounds_the_scan_of_contents(spark, sample_data, folder, monkeypatch, plan_of):
+    plans, to_bronze = [], ingest.bronze_documents
+    monkeypatch.setattr(ingest, "bronze_documents", lambda *given: plans.append(plan_of(given[0])) or to_bronze(*given))
+    ingest.ingest_details(spark, sample_data, folder.path)
+    [pushed] = re.findall(r"PushedFilters: (.*)\nReadSchema: .*content", plans[0])
+    assert "GreaterThanOrEqual(modified_at" in pushed
+
+
+def test_rows_are_spread_only_on_request(spark):
+    frame = spark.range(0, 100, numPartitions=1)
+    assert spread(frame) is frame
+    with settings(spark, {PARSE_TASKS_SETTING: "5"}):
+        assert spread(frame).select(F.spark_partition_id()).distinct().count() == 5
 
 
 @pytest.mark.parametrize(
@@ -108,6 +130,5 @@ def test_narrowing_keeps_every_match_even_when_its_filter_is_full(spark, monkeyp
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch, awkward_data, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
-    with settings(spark, NO_BROADCASTS):
+    with settings(spark, NO_BROADCASTS | {PARSE_TASKS_SETTING: "3"}):
         assert_matches(all_jobs()[name](spark, awkward_data), expected(name, awkward_data))

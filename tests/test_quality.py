@@ -55,7 +55,7 @@ def test_the_drift_report_counts_every_path_of_every_document(spark, awkward_dat
     assert not any(in_bronze[path] for path in ("data.mac_requirements.minimum", "data.unheard_of[][].deep"))
 
 
-def test_drifted_fields_are_columns_of_the_combined_table(spark, tmp_path, folder):
+def test_drifted_fields_are_read_by_name_from_the_combined_table(spark, tmp_path, folder):
     records = [record(2, cloud=5), record(3, cloud="unknown", borrowed=True)]
     data_dir = write_tables(
         tmp_path / "data",
@@ -64,7 +64,7 @@ def test_drifted_fields_are_columns_of_the_combined_table(spark, tmp_path, folde
     )
     drift.playtime_drift_union(spark, data_dir, folder.path)
     combined = Lakehouse.at(spark, folder.path).read(drift.ALL_PLAYTIME)
-    assert rows(combined.select("appid", "cloud", "borrowed")) == [
+    assert rows(combined.select("appid", "extra_fields.cloud", "extra_fields.borrowed")) == [
         ("1", None, None), ("2", "5", None), ("3", "unknown", "true")
     ]
 

@@ -10,7 +10,7 @@ from playshelf.sources.batches import BATCH, BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse, Table
 from playshelf.sources.scratch import shared_root
-from tests.support import crash_on_publish, rows
+from tests.support import crash_on_publish, rows, settings
 
 PAIRS = "key int, value string"
 TABLE = Table("gold", "things", "It's a comment")
@@ -71,6 +71,30 @@ def test_upserts_survive_compaction(spark, folder):
     assert all("compacted" in path for path in table.read().inputFiles())
 
 
+def test_compaction_leaves_a_large_old_part_alone(spark, folder):
+    table = KeyedTable(folder, PAIRS, ["key"], compact_every=2)
+    table.upsert("large", spark.range(20_000).selectExpr("int(id) AS key", "sha1(string(id)) AS value"))
+    for number in range(3):
+        table.upsert(f"small-{number}", spark.createDataFrame([(number, "new")], PAIRS))
+    assert any("-large/" in path for path in table.read().inputFiles())
+    assert rows(table.read().groupBy(F.col("value") == "new").count()) == [(False, 19_997), (True, 3)]
+
+
+def test_tables_that_are_published_together_are_read_together_after_a_stop(spark, folder):
+    lake, tables = Lakehouse.at(spark, folder.path), [TABLE, Table("gold", "others", "More things")]
+    lake.publish(old := lake.write(dict.fromkeys(tables, spark.range(1))))
+    with mock.patch.object(Lakehouse, "_point_at", side_effect=OSError), pytest.raises(OSError):
+        lake.publish(lake.write(dict.fromkeys(tables, spark.range(2))))
+    assert [lake.last_written(table).count() for table in tables] == [2, 2]
+    assert {part.path for part in lake.superseded()} == {generation.folder.path for generation in old}
+
+
+def test_a_session_keeps_its_own_settings(spark, folder):
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        Dataset(spark, folder.path)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "false"
+
+
 def test_a_table_is_replaced_in_full_or_not_at_all(spark, folder):
     lake = Lakehouse.at(spark, folder.path)
     lake.replace(TABLE, spark.createDataFrame([(1, "a")], PAIRS))

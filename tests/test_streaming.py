@@ -1,5 +1,6 @@
 """The streams give the same result whatever the batches, their order and the stops between them."""
 
+import os
 from unittest import mock
 
 import pytest
@@ -9,15 +10,13 @@ from playshelf.jobs import all_jobs
 from playshelf.sources.batches import BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset
 from playshelf.streaming import documents, followup, playtime, snapshots
-from playshelf.streaming.feeds import replay
-from playshelf.streaming.lookups import FixedLookup
 from tests.support import as_it_stood, assert_matches, at, crash_on_publish, expected, rows, scattered
 
 
 # Each crash falls on the last write of the second batch.
 @pytest.mark.parametrize(
     ("name", "crash_at"),
-    [("stream_current_documents", 2), ("stream_account_playtime", 4), ("stream_daily_genre_players", 2)],
+    [("stream_current_documents", 2), ("stream_account_playtime", 4), ("stream_daily_genre_players", 6)],
 )
 def test_a_file_stream_resumes_after_a_crash_and_takes_new_files(spark, awkward_data, tmp_path, folder, name, crash_at):
     job, growing = all_jobs()[name], tmp_path / "data"
@@ -41,12 +40,13 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_da
 
 
 # Each crash falls on the last write of the second batch.
-@pytest.mark.parametrize(("name", "crash_at"), [("stream_price_drops", 6), ("stream_details_followup", 10)])
-def test_a_replay_resumes_after_a_crash_inside_a_batch(spark, awkward_data, folder, name, crash_at):
-    job = all_jobs()[name]
+@pytest.mark.parametrize(("name", "crash_at"), [("stream_price_drops", 6), ("stream_details_followup", 6)])
+def test_late_and_tied_rows_and_a_crash_change_no_result(spark, awkward_data, tmp_path, folder, name, crash_at):
+    job, growing = all_jobs()[name], tmp_path / "data"
     with crash_on_publish(crash_at):
-        job(spark, awkward_data, folder.path, deliveries=4)
-    assert_matches(job(spark, awkward_data, folder.path, deliveries=4), expected(name, awkward_data))
+        job(spark, scattered(awkward_data, growing, [0, 1], of=3, fixed="rate_quotes"), folder.path, batch_bytes=1)
+    result = job(spark, scattered(awkward_data, growing, [2], of=3, fixed="rate_quotes"), folder.path, batch_bytes=1)
+    assert_matches(result, expected(name, awkward_data))
 
 
 @pytest.mark.parametrize(
@@ -54,14 +54,17 @@ def test_a_replay_resumes_after_a_crash_inside_a_batch(spark, awkward_data, fold
 )
 def test_a_later_run_takes_the_rows_that_arrived_since(spark, awkward_data, tmp_path, folder, name, first_run):
     job = all_jobs()[name]
-    job(spark, as_it_stood(awkward_data, tmp_path / "earlier", first_run), folder.path, deliveries=1)
-    assert_matches(job(spark, awkward_data, folder.path, deliveries=1), expected(name, awkward_data))
+    job(spark, as_it_stood(awkward_data, tmp_path / "earlier", first_run), folder.path)
+    assert_matches(job(spark, awkward_data, folder.path), expected(name, awkward_data))
 
 
-def test_streamed_snapshots_give_each_key_once(spark, awkward_data, folder):
-    with crash_on_publish(6):
-        snapshots.stream_ingest_playtime(spark, awkward_data, folder.path)
-    found = rows(snapshots.stream_ingest_playtime(spark, awkward_data, folder.path))
+def test_streamed_snapshots_give_each_key_once_though_files_come_late(spark, awkward_data, tmp_path, folder):
+    job, growing = snapshots.stream_ingest_playtime, tmp_path / "data"
+    with crash_on_publish(7):
+        job(spark, scattered(awkward_data, growing, [0, 1], of=3), folder.path, batch_bytes=1)
+    scattered(awkward_data, growing, [2], of=3)
+    os.utime(growing / "snapshot_files.parquet" / "part-2.parquet", (1, 1))
+    found = rows(job(spark, str(growing), folder.path, batch_bytes=1))
 
     records = spark.createDataFrame(expected("snapshot_records", awkward_data))
     minutes = F.get_json_object("record", "$.playtime_forever")
@@ -83,21 +86,11 @@ def test_older_document_writes_may_arrive_last(spark, awkward_data, folder):
 
 @pytest.mark.parametrize("ahead", ["library", "detail"])
 def test_either_reply_stream_may_run_ahead(spark, awkward_data, folder, ahead):
-    data = Dataset(spark, awkward_data)
-    libraries = replay(data.library_replies, "fetched_at", folder / "library", deliveries=3)
-    details = replay(data.detail_replies, "fetched_at", folder / "detail", deliveries=3)
-    streams = next(libraries), next(details)
-    for feed in (libraries, details) if ahead == "library" else (details, libraries):
-        for _ in feed:
-            followup.consume_replies(*streams, folder)
+    data, is_old = Dataset(spark, awkward_data), F.col("fetched_at") < at("2025-06-26 13:00")
+    tables = {"library": data.library_replies, "detail": data.detail_replies}
+    inboxes = {name: BatchFolder(folder / name, table.schema) for name, table in tables.items()}
+    for name in sorted(tables, key=lambda name: name != ahead):
+        for batch, part in {"old": is_old, "new": ~is_old}.items():
+            inboxes[name].append(batch, tables[name].where(part))
+            followup.consume_replies(inboxes["library"].stream(), inboxes["detail"].stream(), folder)
     assert_matches(followup.followup_table(folder).read(), expected("stream_details_followup", awkward_data))
-
-
-def test_a_lookup_too_large_to_broadcast_joins_the_same(spark):
-    table = spark.createDataFrame([(1, "a"), (2, "b")], "key int, value string")
-    facts = spark.createDataFrame([(1, 1), (1, 2), (3, 3), (None, 4)], "key int, n int")
-    small, large = FixedLookup(table, "key"), FixedLookup(table, "key", max_broadcast_bytes=1)
-    assert small.is_small and not large.is_small
-    assert rows(small.join_to(facts)) == rows(large.join_to(facts)) == [
-        (1, 1, "a"), (1, 2, "a"), (3, 3, None), (None, 4, None)
-    ]

@@ -1,12 +1,12 @@
 """Stored tables under repeated, reordered and interrupted batches."""
 
+import os
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from playshelf.jobs import all_jobs
-from playshelf.operators import joins
 from playshelf.plans.entities import holdings
 from playshelf.plans.periods import months_with_rows, rows_of_month
 from playshelf.plans.upkeep.compaction import compact_bronze_playtime, without_repeats, without_unchanged_versions
@@ -48,8 +48,7 @@ def test_merges_ignore_the_order_of_batches_and_repeats(spark, awkward_data, fol
     assert current.select(*data.details.columns).subtract(data.details).isEmpty()
 
 
-def test_a_merge_writes_only_the_keys_of_its_batch(spark, monkeypatch, folder):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+def test_a_merge_writes_only_the_keys_of_its_batch(spark, folder):
     table = holdings_table(folder)
     merge_holdings(table, "all", frame(spark, "bronze_playtime", [reading(n, 10, 5, 1) for n in range(500)]))
     merge_holdings(table, "one", frame(spark, "bronze_playtime", [reading(7, 10, 9, 2)]))
@@ -64,15 +63,41 @@ def test_a_month_that_was_still_filling_is_taken_again(spark, awkward_data, tmp_
     assert_matches(job(spark, awkward_data, folder.path), expected(name, awkward_data))
 
 
-def test_a_merge_can_leave_earlier_months_unread(spark, tmp_path, folder):
-    march, april = reading(1, 10, 5, 1), reading(2, 10, 7, 1, "2025-04-01")
-    merge_current_holdings(spark, write_tables(tmp_path / "march", bronze_playtime=[march]), folder.path)
-    later = write_tables(tmp_path / "later", bronze_playtime=[march, reading(3, 10, 9, 1), april])
-    merged = merge_current_holdings(spark, later, folder.path, since=date(2025, 4, 15))
-    assert rows(merged.select("account_id", "minutes")) == [(1, 5), (2, 7)]
+def test_a_merge_takes_a_late_row_and_does_not_open_the_files_it_has_had(spark, tmp_path, folder):
+    table = tmp_path / "bronze_playtime.parquet"
 
+    def arrives(name: str, row: dict) -> list[tuple]:
+        frame(spark, "bronze_playtime", [row]).coalesce(1).write.parquet(str(table / name))
+        return rows(merge_current_holdings(spark, str(tmp_path), folder.path).select("account_id", "minutes"))
 
-@pytest.mark.parametrize("crash_at", [5, 6])
+    arrives("march", reading(1, 10, 5, 1))
+    arrives("april", reading(2, 10, 7, 1, "2025-04-01"))
+    assert arrives("late", reading(3, 10, 9, 1)) == [(1, 5), (2, 7), (3, 9)]
+
+    # Made up: the files keep their sizes and times, but could no longer be read.
+    for file in table.glob("*/*.parquet"):
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert merge_current_holdings(spark, str(tmp_path), folder.path).count() == 3
+
+
+def test_late_rows_and_documents_reopen_their_month_and_those_after_it(spark, tmp_path, folder):
+    def totals(playtime: list[dict], details: list[dict]) -> list[tuple]:
+        data_dir = write_tables(tmp_path / "data", bronze_playtime=playtime, bronze_details=details)
+        return rows(maintain_genre_totals(spark, data_dir, folder.path).drop("holdings"))
+
+    march, april = date(2025, 3, 1), date(2025, 4, 1)
+    playtime = [reading(1, 10, 60, 5), reading(2, 10, 1000, 6, "2025-04-01")]
+    details = [version(1, 10, genres=labels(1))]
+    assert totals(playtime, details) == [(march, 1, 60), (april, 1, 1060)]
+    playtime.append(reading(3, 10, 7, 5))
+    assert totals(playtime, details) == [(march, 1, 67), (april, 1, 1067)]
+    details.append(version(2, 10, "2025-03-20", genres=labels(2)))
+    assert totals(playtime, details) == [(march, 2, 67), (april, 2, 1067)]
+
+
+@pytest.mark.parametrize("crash_at", [6, 7, 8])
 def test_a_game_takes_its_total_to_its_new_genre_despite_a_crash(spark, tmp_path, folder, crash_at):
     data_dir = write_tables(
         tmp_path / "data",
