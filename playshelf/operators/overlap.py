@@ -8,20 +8,19 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from playshelf.operators import running
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import top_per_key
-from playshelf.session import task_count
 from playshelf.sources.dataset import spread
 from playshelf.sources.scratch import materialize
 
 # The sets that have one element are cut into slices of about this many, so that tasks share a common element.
 SLICE_SETS = 256
-# An element that more sets than this have is a hub. The largest hubs each get a bit of a bigint.
-HUB_SETS = 1024
-MAX_HUBS = 63
+# The first pass of the search for nearest sets lets the sets of an element meet in groups of about this many.
+SEED_GROUP = 16
+# A pair that must share some number of elements skips this part of that number, the commonest of each set.
+SKIPPED = Fraction(1, 3)
 # A set with more elements than this is numbered in segments instead of in one task.
 LARGE_SET = 4096
 # How many prefix elements a pair must share. Asking for two lengthens the prefixes by one and drops most false pairs.
@@ -44,86 +43,100 @@ def _jaccard() -> Column:
     return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
 
 
-def _shared_hubs() -> Column:
-    return F.col("hubs").bitwiseAND(F.col("other_hubs"))
+def _by_rarity(members: DataFrame) -> DataFrame:
+    """Put the elements of sets of known ``size`` in order, rarest first, and add how many are ``left`` from each on."""
+    frequencies = members.groupBy("element").agg(F.count("*").alias("reach"))
+    rarity = F.struct(running.magnitude("reach").alias("band"), F.pmod(F.hash("element"), F.lit(64)).alias("lane"))
+    rated = join_lookup(members, frequencies.withColumn("rarity", rarity), "element", "inner")
+    segment = F.when(F.col("size") > LARGE_SET, F.col("rarity"))
+    ordered = running.with_earlier(rated, ["set_id"], ["rarity", "element"], segment, rarer=running.count())
+    return ordered.select("set_id", "size", "element", "reach", (F.col("size") - F.zeroifnull("rarer")).alias("left"))
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    names = {"set_id": "other_id", "size": "other_size", "left": "other_left", "floor": "other_floor"}
+    return rows.withColumnsRenamed(names)
 
 
-def _hub_partners(sets: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """The partners that could be among a set's nearest although they share nothing but hubs with it.
+def _floors(rows: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """For each set, a similarity that its ``count`` nearest others are sure to reach.
 
-    Of the sets that share equally many hubs with it, the smallest are the most similar. So only the
-    ``count`` smallest matter, and one more in case the set is among them; and they are the same for all
-    sets with the same hubs.
+    Sets meet in small random groups only, which keeps the cost in proportion to ``rows``. Those that meet most often
+    are then compared in full.
     """
+    groups = F.ceil(F.col("reach") / SEED_GROUP)
+    grouped = rows.select("element", F.pmod(F.hash("set_id", "element"), groups).alias("group"), "set_id", "size")
+    met = grouped.join(_as_other(grouped), ["element", "group"]).where("set_id != other_id")
+    pair = ["set_id", "other_id", "size", "other_size"]
+    sampled = met.groupBy(*pair).agg(F.count("*").alias("shared"))
+    likely = top_per_key(sampled, ["set_id"], [F.desc("shared"), "other_size", "other_id"], 2 * count).select(*pair)
+    elements = join_lookup(rows.select("set_id", "element"), likely, "set_id", "inner")
+    common = elements.join(_as_other(rows), ["other_id", "element"], "left_semi")
+    scored = common.groupBy(*pair).agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared)
+    best = top_per_key(scored.withColumn("floor", _jaccard()), ["set_id"], [F.desc("floor")], count)
+    return best.where(F.col("place") == count).select("set_id", "floor")
+
+
+def _needed(other_size: str, min_shared: int) -> Column:
+    """How many elements a pair must share to reach the ``floor``. Doubt about rounding lowers the number."""
+    exact = F.col("floor") / (1 + F.col("floor")) * (F.col("size") + F.col(other_size))
+    return F.greatest(F.ceil(exact * (1 - 1e-12)), F.lit(min_shared))
 
-    def each_hub(hubs: str) -> Column:
-        bits = F.lit([1 << bit for bit in range(MAX_HUBS)])
-        return F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col(hubs)) != 0))
-
-    eligible = sets.where(F.bit_count("hubs") >= min_shared)
-    slices = F.lit(task_count(sets.sparkSession))
-    kinds = eligible.select("hubs").distinct().withColumn("slices", slices).select("hubs", _in_one_slice("hubs"))
-    smallest = top_per_key(eligible, ["hubs"], ["size", "set_id"], count + 1).select("set_id", "size", "hubs", slices)
-    others = smallest.toDF("other_id", "other_size", "other_hubs", "slices").select("*", _in_every_slice())
-    met = (
-        kinds.withColumn("hub", each_hub("hubs"))
-        .join(others.withColumn("hub", each_hub("other_hubs")), ["hub", "slice"])
-        .withColumn("overlap", F.bit_count(_shared_hubs()))
-        .where((_shared_hubs().bitwiseAND(F.col("hub") - 1) == 0) & (F.col("overlap") >= min_shared))
-    )
-    best = top_per_key(met, ["hubs", "overlap"], ["other_size", "other_id"], count + 1)
-    return join_lookup(eligible, best, "hubs", "inner").where("set_id != other_id")
 
+def _skipped(needed: Column) -> Column:
+    return F.call_function("div", needed * SKIPPED.numerator, F.lit(SKIPPED.denominator))
 
-def _meetings(rows: DataFrame) -> DataFrame:
-    """A row for each element and each two sets that have it."""
-    others = rows.select("element", _in_one_slice("set_id"), "set_id", "size", "hubs")
-    others = others.toDF("element", "slice", "other_id", "other_size", "other_hubs")
-    probes = spread(rows, "set_id").select("*", _in_every_slice())
-    return probes.join(others, ["element", "slice"]).where("set_id < other_id")
 
+def _meetings(rows: DataFrame, min_shared: int) -> DataFrame:
+    """A row for each two sets whose sizes allow the lower of their floors, and each element that neither skips.
 
-def _pair_counts(pairs: DataFrame, meetings: int) -> DataFrame:
-    return pairs.select(
-        F.least("set_id", "other_id").alias("low"),
-        F.greatest("set_id", "other_id").alias("high"),
-        (F.col("size") + F.col("other_size")).alias("sizes"),
-        F.bit_count(_shared_hubs()).alias("on_hubs"),
-        F.lit(meetings).alias("meetings"),
+    The set with the lower floor does the asking, and only of the bands of sizes that it can use.
+    """
+    rows = rows.where((F.col("reach") > 1) & (F.col("left") > _skipped(F.lit(min_shared))))
+    banded = rows.drop("reach").withColumn("band", F.floor(F.log2("size")))
+    bands = banded.groupBy("element", "band").agg(
+        _slices(F.count("*")).alias("slices"), F.min("size").alias("least"), F.max("size").alias("most")
     )
+    others = _as_other(join_lookup(banded, bands.drop("least", "most"), ["element", "band"]))
+
+    def is_possible(needed: Column, other_size: str) -> Column:
+        return (F.least("size", other_size) >= needed) & (F.col("left") > _skipped(needed))
+
+    asking = join_lookup(spread(banded, "set_id").drop("band"), bands, "element", "inner")
+    asking = asking.where(is_possible(_needed("least", min_shared), "most")).select("*", _in_every_slice())
+    met = asking.join(others.select("*", _in_one_slice("other_id")).drop("slices"), ["element", "band", "slice"])
+    met = met.where("floor < other_floor OR (floor = other_floor AND set_id < other_id)")
+    met = met.withColumn("needed", _needed("other_size", min_shared))
+    return met.where(is_possible(F.col("needed"), "other_size") & (F.col("other_left") > _skipped(F.col("needed"))))
 
 
 def nearest_sets(members: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Each set's ``count`` most similar others among those that share ``min_shared`` elements with it.
 
-    Returns ``set_id, place, other_id, shared, similarity``; ties go to the least ``other_id``. A hub is
-    never expanded into the pairs of its sets: each set carries its hubs as bits, and a pair counts them.
+    Returns ``set_id, place, other_id, shared, similarity``; ties go to the least ``other_id``. A cheap first pass
+    tells how many elements a pair must share to matter. Pairs are then counted without their commonest elements, which
+    would cause the most meetings, and those are looked up only for the pairs that can still reach their number.
     """
-    reach = members.groupBy("element").count()
-    largest = reach.where(F.col("count") > HUB_SETS).orderBy(F.desc("count"), "element").take(MAX_HUBS)
-    hubs = F.lit([row.element for row in largest]).cast(ArrayType(members.schema["element"].dataType))
-    place = F.array_position(hubs, F.col("element"))
-    bit = F.when(place > 0, F.pow(F.lit(2), place - 1).cast("bigint")).otherwise(0)
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"))
-    sets = sets.where(F.col("size") >= min_shared)
-
-    ordinary = reach.where((place == 0) & (F.col("count") > 1))
-    ordinary = ordinary.select("element", _slices(F.col("count")).alias("slices"))
-    rows = materialize(join_lookup(join_lookup(members, sets, "set_id", "inner"), ordinary, "element", "inner"))
-    pairs = _pair_counts(_meetings(rows), 1)
-    if largest:
-        pairs = pairs.union(_pair_counts(_hub_partners(sets, count, min_shared), 0))
-
-    scored = (
-        pairs.groupBy("low", "high", "sizes", "on_hubs")
-        .agg((F.sum("meetings") + F.col("on_hubs")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .select(
-            F.stack(F.lit(2), "low", "high", "high", "low").alias("set_id", "other_id"),
-            "shared",
-            (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
-        )
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    rows = materialize(_by_rarity(join_lookup(members, sizes, "set_id", "inner")))
+    rows = materialize(join_lookup(rows, _floors(rows, count, min_shared), "set_id").fillna(0, "floor"))
+
+    pair = ["set_id", "other_id"]
+    counted = _meetings(rows, min_shared).groupBy(*pair, "size", "other_size", "needed").agg(F.count("*").alias("met"))
+    skipped = _skipped(F.col("needed"))
+    candidates = materialize(counted.where(F.col("met") + skipped >= F.col("needed")))
+    tails = candidates.where(skipped > 0).select(
+        *pair,
+        F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias("owner", "partner"),
+        F.explode(F.sequence(F.lit(1), skipped)).alias("left"),
     )
+    elements = tails.join(rows.select(F.col("set_id").alias("owner"), "left", "element"), ["owner", "left"], "left")
+    common = elements.join(rows.withColumnRenamed("set_id", "partner"), ["partner", "element"], "left_semi")
+    late = common.groupBy(*pair).agg(F.count_distinct("element").alias("late"))
+
+    totals = candidates.join(late, pair, "left").withColumn("shared", F.col("met") + F.zeroifnull("late"))
+    both_ways = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias(*pair)
+    scored = totals.where("shared >= needed").select(both_ways, "shared", _jaccard().alias("similarity"))
     nearest = top_per_key(scored, ["set_id"], [F.desc("similarity"), "other_id"], count)
     return nearest.select("set_id", "place", "other_id", "shared", "similarity")
 
@@ -145,14 +158,7 @@ def _equal_sets(members: DataFrame, min_size: int) -> DataFrame:
 
 def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's rarest elements, with the number of its elements that are ``left`` from each one on."""
-    frequencies = members.groupBy("element").count()
-    rarity = F.struct(running.magnitude("count").alias("band"), F.pmod(F.hash("element"), F.lit(64)).alias("lane"))
-    rated = join_lookup(members, frequencies.select("element", rarity.alias("rarity")), "element", "inner")
-    segment = F.when(F.col("size") > LARGE_SET, F.col("rarity"))
-    ordered = running.with_earlier(rated, ["set_id"], ["rarity", "element"], segment, rarer=running.count())
-    left = F.col("size") - F.coalesce("rarer", F.lit(0))
-    in_prefix = left + PREFIX_MATCHES > _at_least(threshold, F.col("size"))
-    return ordered.where(in_prefix).select("set_id", "size", "element", left.alias("left"))
+    return _by_rarity(members).drop("reach").where(F.col("left") + PREFIX_MATCHES > _at_least(threshold, F.col("size")))
 
 
 def _candidate_pairs(prefixes: DataFrame, threshold: Fraction) -> DataFrame:

@@ -11,8 +11,8 @@ import numpy
 import pytest
 from pyspark.sql import functions as F
 
-from playshelf.operators import graphs, joins, nested, overlap, ranking, running, totals
-from tests.support import at, rows
+from playshelf.operators import graphs, joins, overlap, ranking, running, totals
+from tests.support import at, rows, settings
 
 
 def test_running_values_equal_a_plain_scan(spark):
@@ -71,11 +71,12 @@ def test_as_of_join_takes_the_latest_entry_not_after_the_fact(spark):
     assert [rate for _, rate in rows(joined.select("n", "rate"))] == [None, 1, 1, 1, 2, None]
 
 
-def test_map_keys_become_columns_only_where_that_is_safe(spark):
-    data = [(1, {"new": "a", "NEW": "b", "ID": "c", "odd name": "d"}), (2, {"new": "e"}), (3, None)]
-    wide = nested.promote_map_keys(spark.createDataFrame(data, "id int, more map<string,string>"), "more")
-    assert wide.columns == ["id", "new", "more"]
-    assert sorted(wide.collect()) == [(1, "a", {"NEW": "b", "ID": "c", "odd name": "d"}), (2, "e", {}), (3, None, None)]
+def test_rows_are_numbered_across_ranges(spark):
+    data = [(n % 3, n * 37 % 500) for n in range(500)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = totals.with_row_number(spark.createDataFrame(data, "key int, value int"), ["value"], "n", ["key"])
+    wanted = [(*row, sum(row[0] == key and value <= row[1] for key, value in data)) for row in sorted(data)]
+    assert rows(numbered) == wanted
 
 
 def test_components_follow_long_chains_hubs_and_cycles(spark):
@@ -129,11 +130,13 @@ def overlaps(sets):
         yield one, other, shared, Fraction(shared, len(sets[one] | sets[other]))
 
 
-# No hubs, a few, and more than there are bits for.
-@pytest.mark.parametrize("hub_sets", [1000, 20, 2])
+@pytest.mark.parametrize("common_elements", [0, 70])
 @pytest.mark.parametrize("min_shared", [1, 3])
-def test_nearest_sets_equal_a_search_of_all_pairs(spark, monkeypatch, sets, min_shared, hub_sets):
-    monkeypatch.setattr(overlap, "HUB_SETS", hub_sets)
+def test_nearest_sets_equal_a_search_of_all_pairs(spark, sets, min_shared, common_elements):
+    random = Random(7)
+    for element in range(1000, 1000 + common_elements):
+        for member in random.sample(sorted(sets), random.randint(30, 100)):
+            sets[member].add(element)
     partners = defaultdict(list)
     for one, other, shared, similarity in overlaps(sets):
         if shared >= min_shared:
