@@ -1,11 +1,11 @@
 """Whether a processor and a graphics card meet requirements that are written as free text.
 
-There is no benchmark table to rank parts by, so only what the names themselves say is used. A name is
-read as a family and its model numbers: ``Quorix® Q9-600`` is family ``quorix q``, model ``[9, 600]``.
-Within one family a greater model is the faster part. Across families nothing is claimed, and the
-answer is ``unknown`` unless the caller names an equivalent: ``Quorix Q7-500 or Halden H5``.
+Parts are compared by their published speed scores, which hold across makers. Where a score is missing, only what the
+names themselves say is used. A name is read as a family and its model numbers: ``Quorix® Q9-600`` is family
+``quorix q``, model ``[9, 600]``. Within one family, a part is taken to be the faster only if none of its numbers is
+less. Across families nothing is claimed, unless the caller names an equivalent: ``Quorix Q7-500 or Halden H5``.
 
-Some pages translate their labels or have none. There the whole text is searched for parts of the PC's own families.
+Some pages translate their labels or have none. There the whole text is searched for parts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,20 +13,37 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.markup import labelled_value, visible_lines
 from playshelf.functions.scalars import ColumnOrName, bind, empty_to_null, megabytes
+from playshelf.operators.joins import join_lookup
 from playshelf.plans.store.requirements import TIERS, documents_to_parse, verdict
 from playshelf.sources.dataset import Dataset
+from playshelf.sources.scratch import materialize
 
+KINDS = ["cpu", "gpu"]
 PROCESSOR_LABELS = "Processor|CPU"
 GRAPHICS_LABELS = "Graphics|Video Card|Display|GPU"
 
 ALTERNATIVE = r"[,;/|]|\bor\b"
 # What stands beside a name without being part of it: marks, remarks in brackets, sizes, speeds and word widths.
 DECORATION = r"[®™©]|\([^)]*\)|[0-9]+(?:\.[0-9]+)?[ -]*(?:[mg]b|[mg]hz|bits?|cores?)\b"
+NAME_PIECE = r"\p{L}+|[0-9]+"
 FAMILY = r"\A[^0-9]*"
 # A comma ends a statement unless only a size follows it, which is the memory of the card just named.
 STATEMENT_END = r"(?i)[\n:;]|,(?! *[0-9.]+ *[mg]b(?: vram)? *(?:[,;\n]|\z))"
 
 
+def part_names(text: ColumnOrName) -> Column:
+    """The statements of a text, spelled so that a part's name is the same whatever its case, spacing and marks."""
+    statements = F.split(F.regexp_replace(F.lower(text), DECORATION, " "), rf"[\n:]|{ALTERNATIVE}")
+    return F.transform(statements, lambda name: F.array_join(F.regexp_extract_all(name, F.lit(NAME_PIECE), 0), " "))
+
+
+def part_scores(tests: DataFrame) -> DataFrame:
+    """Each part's ``name`` with the mean of its usable scores as a processor, ``cpu``, and as a card, ``gpu``."""
+    usable = tests.where("score > 0").withColumn("name", part_names("name")[0]).where("name != ''")
+    means = [F.avg(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in KINDS]
+    return usable.groupBy("name").agg(*means)
+
+
 def named_parts(text: ColumnOrName) -> Column:
     """The parts that a text offers as alternatives, each as its ``family`` words and ``model`` numbers."""
 
@@ -47,32 +64,53 @@ def _same_family(one: Column, other: Column) -> Column:
     )
 
 
-def meets(owned: str, required: ColumnOrName) -> Column:
-    """Whether the owned part reaches any required alternative of its family; null if none is of its family."""
+def _comparisons(owned: str, required: ColumnOrName) -> Column:
+    """For each owned and required part of one family: whether the one reaches the other; null on a conflict."""
     mine = named_parts(F.lit(owned))
 
+    def reaches(part: Column, wanted: Column) -> Column:
+        leads = F.zip_with(part["model"], wanted["model"], lambda one, other: one - other)
+        return F.when(F.array_min(leads) >= 0, True).when(F.array_max(leads) <= 0, False)
+
     def compare(wanted: Column) -> Column:
         relatives = F.filter(mine, lambda part: _same_family(part["family"], wanted["family"]))
-        return F.array_max(F.transform(relatives, lambda part: part["model"] >= wanted["model"]))
+        return F.transform(relatives, lambda part: reaches(part, wanted))
+
+    return F.flatten(F.transform(named_parts(required), compare))
 
-    return F.array_max(F.transform(named_parts(required), compare))
+
+def meets(owned: str, required: ColumnOrName) -> Column:
+    """Whether by its name the owned part reaches any required alternative; null if the names do not tell."""
+    return F.array_max(_comparisons(owned, required))
+
+
+def _has_video_memory(owned: str, required: ColumnOrName) -> Column:
+    return F.coalesce(megabytes(F.lit(owned)) >= megabytes(required), F.lit(True))
 
 
 def card_meets(owned: str, required: ColumnOrName) -> Column:
     """Like :func:`meets`, and the card must also have the video memory asked for, where both are stated."""
-    has_memory = F.coalesce(megabytes(F.lit(owned)) >= megabytes(required), F.lit(True))
-    return meets(owned, required) & has_memory
+    return meets(owned, required) & _has_video_memory(owned, required)
 
 
 def required_part(lines: ColumnOrName, label: str, owned: str) -> Column:
     """What requirement lines ask for under a label, or else wherever they name a relative of the owned part."""
     statements = F.transform(F.split(lines, STATEMENT_END), lambda statement: F.trim(statement))
-    mentions = F.array_join(F.filter(statements, lambda statement: meets(owned, statement).isNotNull()), ", ")
+    mentions = F.array_join(F.filter(statements, lambda statement: F.size(_comparisons(owned, statement)) > 0), ", ")
     return F.coalesce(empty_to_null(labelled_value(lines, label)), bind(mentions, empty_to_null))
 
 
-def fit_by_hardware(documents: DataFrame, processor: str, graphics: str) -> DataFrame:
-    """For each game and tier: what it asks for, and whether the processor, the card and both together suffice."""
+def _reason(required: str, by_score: Column, is_enough: Column) -> Column:
+    return (
+        F.when(by_score == is_enough, "scores")
+        .when(is_enough.isNotNull(), "model_numbers")
+        .when(F.col(required).isNull(), "not_stated")
+        .otherwise("not_comparable")
+    )
+
+
+def fit_by_hardware(documents: DataFrame, tests: DataFrame, processor: str, graphics: str) -> DataFrame:
+    """For each game and tier: what it asks for, whether the processor, the card and both suffice, and why."""
     stated = [
         F.struct(F.lit(tier).alias("tier"), visible_lines(f"pc_requirements.{tier}").alias("lines")) for tier in TIERS
     ]
@@ -82,15 +120,31 @@ def fit_by_hardware(documents: DataFrame, processor: str, graphics: str) -> Data
             "graphics": required_part("lines", GRAPHICS_LABELS, graphics),
         }
     )
-    judged = tiers.withColumns({"cpu": meets(processor, "processor"), "gpu": card_meets(graphics, "graphics")})
-    return judged.select(
+    by_name = {"cpu_by_name": meets(processor, "processor"), "gpu_by_name": card_meets(graphics, "graphics")}
+    tiers, scores = materialize(tiers.withColumns(by_name)), materialize(part_scores(tests))
+
+    # Any one of the parts that a text names will do, so the slowest of each kind is what it needs.
+    statements = tiers.select("appid", "tier", F.explode(part_names("lines")).alias("name"))
+    named = join_lookup(statements, scores, "name", "inner")
+    needs = named.groupBy("appid", "tier").agg(*[F.min(kind).alias(f"{kind}_needed") for kind in KINDS])
+
+    def by_score(kind: str, owned: str) -> Column:
+        mine = scores.where(F.array_contains(part_names(F.lit(owned)), F.col("name"))).agg(F.max(kind)).first()[0]
+        return F.lit(mine) >= F.col(f"{kind}_needed")
+
+    cpu_by_score, gpu_by_score = by_score("cpu", processor), by_score("gpu", graphics)
+    has_memory = _has_video_memory(graphics, "graphics")
+    cpu, gpu = F.coalesce(cpu_by_score, "cpu_by_name"), F.coalesce(gpu_by_score & has_memory, "gpu_by_name")
+    return tiers.join(needs, ["appid", "tier"], "left").select(
         "appid",
         "tier",
         "processor",
         "graphics",
-        verdict(F.col("cpu")).alias("processor_fit"),
-        verdict(F.col("gpu")).alias("graphics_fit"),
-        verdict(F.col("cpu") & F.col("gpu")).alias("fit"),
+        verdict(cpu).alias("processor_fit"),
+        verdict(gpu).alias("graphics_fit"),
+        verdict(cpu & gpu).alias("fit"),
+        _reason("processor", cpu_by_score, cpu).alias("processor_reason"),
+        F.when(has_memory, _reason("graphics", gpu_by_score, gpu)).otherwise("video_memory").alias("graphics_reason"),
     )
 
 
@@ -100,6 +154,8 @@ def games_fit_cpu_gpu(
     """Check each game's processor and graphics needs against a PC.
 
     Name each part as a store page would, with any equivalents after ``or``. Returns a row per game and tier: what it
-    asks for, and ``fits``, ``too_heavy`` or ``unknown`` for the processor, the card and both.
+    asks for, and ``fits``, ``too_heavy`` or ``unknown`` for the processor, the card and both. Each part's reason is
+    ``scores``, ``model_numbers`` or ``video_memory``, or else ``not_stated`` or ``not_comparable``.
     """
-    return fit_by_hardware(documents_to_parse(Dataset(spark, data_dir)), processor, graphics)
+    data = Dataset(spark, data_dir)
+    return fit_by_hardware(documents_to_parse(data), data.hardware_scores, processor, graphics)

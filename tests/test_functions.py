@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions import json_text, lists, markup, money, scalars, times
 from playshelf.plans.store import hardware
+from playshelf.sources.schemas import HARDWARE_SCORES
 from tests.support import at, rows
 
 
@@ -160,6 +161,15 @@ def test_records_keep_positions_and_read_values_as_text(spark):
     check(spark, json_text.array_or_object_records, {'{"0": {"a": 1}, "n": 1}': [{"a": "1"}, None], "7": None})
 
 
+def test_a_number_keeps_its_text_whatever_else_the_file_holds(spark):
+    numbers = ["10.0", "1.50", "1e3", "-0", "1E+2", "7", "9" * 45]
+    record = "{" + ", ".join(f'"{number}": {number}' for number in numbers) + ', "text": "a \\" 1.50, b"}'
+    wanted = {number: number for number in numbers} | {"text": 'a " 1.50, b'}
+    cases = {f"[{record}]": [wanted], f"[{record}, 2.0]": [wanted, None], f'{{"a": {record}}}': [wanted]}
+    check(spark, json_text.array_or_object_records, cases | {"{1.5: {}}": None})
+    check(spark, lambda text: json_text.excerpt(text, json_text.sole_member), {'{"a": [1.50, "1.0"]}': '[1.50,"1.0"]'})
+
+
 def test_json_validity_agrees_with_the_standard_library(spark):
     def is_json(text: str) -> bool:
         try:
@@ -190,8 +200,10 @@ def test_only_json_true_is_true(spark):
 def test_a_processor_is_compared_within_its_family_only(spark):
     cases = {
         "Quorix® Q7-500": True,
-        "Quorix® Q6-900 (4 cores) 3.9 GHz": True,
-        "Quorix® Q10-100": False,
+        "Quorix® Q6-400 (4 cores) 3.9 GHz": True,
+        "Quorix® Q10-500": False,
+        "Quorix® Q6-900": None,
+        "Quorix® Q10-100": None,
         "Quorix Q9-600, Halden™ H4 or faster": True,
         "Quorix Q9-600 / Halden H6": False,
         "Other Z1": None,
@@ -225,7 +237,9 @@ def test_parts_are_found_where_labels_are_translated_or_missing(spark):
         [(appid, (page, None)) for appid, page in enumerate(pages)],
         "appid long, pc_requirements struct<minimum: string, recommended: string>",
     )
-    judged = hardware.fit_by_hardware(documents, "Quorix Q7-500", "Lumora LX 750, 8 GB").where("tier = 'minimum'")
+    no_tests = spark.createDataFrame([], HARDWARE_SCORES)
+    judged = hardware.fit_by_hardware(documents, no_tests, "Quorix Q7-500", "Lumora LX 750, 8 GB")
+    judged = judged.where("tier = 'minimum'")
     assert rows(judged.select("appid", "processor", "graphics", "fit")) == [
         (0, "Other Z1", "Lumora LX 700, 4 GB", "unknown"),
         (1, "Quorix® Q9-700", "Lumora LX 450, 4 GB", "too_heavy"),
@@ -233,3 +247,22 @@ def test_parts_are_found_where_labels_are_translated_or_missing(spark):
         (3, "Quorix® Q6-100", "Lumora LX 680", "fits"),
         (4, None, None, "unknown"),
     ]
+
+
+def test_scores_decide_across_makers_and_overrule_model_numbers(spark):
+    tests = [(1, "cpu", " QUORIX  q7 500", 50), (2, "cpu", "Quorix™ Q6-100", 60), (3, "cpu", "Other Z1", 10)]
+    tests += [(4, "gpu", "Other Z2", 10), (5, "cpu", "Quorix Q8", 1), (6, "cpu", "Quorix Q8-100", 0)]
+    parts = ["Quorix® Q6-100", "Quorix Q6-100 or Other Z1", "Quorix Q8-100", "Quorix Q8-900", "Other Z2", ""]
+    documents = spark.createDataFrame(
+        [(appid, (f"Processor: {part}", None)) for appid, part in enumerate(parts)],
+        "appid long, pc_requirements struct<minimum: string, recommended: string>",
+    )
+    judged = hardware.fit_by_hardware(documents, spark.createDataFrame(tests, HARDWARE_SCORES), "Quorix Q7-500", "")
+    assert rows(judged.where("tier = 'minimum'").select("appid", "processor_fit", "processor_reason")) == [
+        (0, "too_heavy", "scores"),
+        (1, "fits", "scores"),
+        (2, "unknown", "not_comparable"),
+        (3, "too_heavy", "model_numbers"),
+        (4, "unknown", "not_comparable"),
+        (5, "unknown", "not_stated"),
+    ]
