@@ -7,9 +7,21 @@ import typing
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playshelf.defaults import AS_OF
+from playshelf.functions.times import today
 from playshelf.jobs import Job, all_jobs
 from playshelf.session import build_session
 
+# Stored tables have no order, so the marts get theirs when they are read: the most played first.
+USUAL_ORDERS = {
+    "gold_playtime": ["playtime_forever:desc", "account_id", "appid"],
+    "gold_genres": ["playtime_total:desc", "account_id", "genres"],
+    "gold_categories": ["playtime_total:desc", "account_id", "categories"],
+}
+
 
 def _reading_of(annotation: type) -> dict[str, object]:
     """How argparse is to read an option. ``date | None`` is read as a date, and a ``bool`` is a switch."""
@@ -24,10 +36,14 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("data_dir", help="the folder with the input tables")
     command.add_argument("--result", help="write the result to this new Parquet folder, instead of showing its top")
+    command.add_argument("--rows", type=int, default=20, help="how many rows to show; default: %(default)s")
+    command.add_argument(
+        "--order-by", nargs="+", metavar="COLUMN[:desc]", default=USUAL_ORDERS.get(name), help="default: %(default)s"
+    )
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            default=parameter.default,
+            default=today() if parameter.default == AS_OF else parameter.default,
             help="default: %(default)s",
             **_reading_of(parameter.annotation),
         )
@@ -43,14 +59,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _sort_key(text: str) -> Column:
+    return F.desc_nulls_last(text.removesuffix(":desc")) if text.endswith(":desc") else F.asc_nulls_last(text)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(arguments))
-    job, result_path = options.pop("job"), options.pop("result")
+    job, result_path, rows, order = (options.pop(name) for name in ("job", "result", "rows", "order_by"))
     logging.basicConfig()
     logging.getLogger("playshelf").setLevel(logging.INFO)
     result = job(build_session(), **options)
+    if order:
+        result = result.orderBy(*map(_sort_key, order))
     if result_path:
         result.write.parquet(result_path)
     else:
-        result.show(truncate=40)
+        result.show(rows, truncate=40)

@@ -1,4 +1,7 @@
-"""Default dates of the reporting period. Every job that uses one also takes it as a parameter."""
+"""Default dates of the reporting period. Every job that uses one also takes it as a parameter.
+
+On the command line, today takes the place of ``AS_OF``.
+"""
 
 from datetime import date
 

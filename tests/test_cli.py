@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from playshelf import cli
+from playshelf.functions.times import today
 from playshelf.jobs import all_jobs
 from tests.support import reading, rows, seconds, write_tables
 
@@ -27,3 +28,17 @@ def test_every_job_is_a_command_with_typed_options():
     assert parser.parse_args(["gold_genres", "data", "--no-list-games"]).list_games is False
     with pytest.raises(SystemExit):
         parser.parse_args(["games_fit_pc", "data", "--memory-mb", "plenty"])
+
+
+def test_a_scheduled_job_takes_today_and_every_document_loader_the_id_field():
+    parser = cli.build_parser()
+    assert parser.parse_args(["refresh_marts", "data"]).as_of == today()
+    for name in ("land_detail_documents", "ingest_details", "triggered_details_load", "replies_to_marts"):
+        assert parser.parse_args([name, "data", "--id-field", "game"]).id_field == "game"
+
+
+@pytest.mark.parametrize(("order", "first"), [([], "20"), (["--order-by", "appid:desc"], "30")])
+def test_a_mart_is_shown_in_order(spark, tmp_path, capsys, order, first):
+    playtime = [reading(1, appid, minutes, 5) for appid, minutes in ((10, 60), (20, 600), (30, 6))]
+    cli.main(["gold_playtime", write_tables(tmp_path, bronze_playtime=playtime), "--rows", "1", *order])
+    assert capsys.readouterr().out.splitlines()[3].split("|")[2].strip() == first
