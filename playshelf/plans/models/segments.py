@@ -56,7 +56,13 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     def fit(seed: int):
         return KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
 
-    best = min(side_by_side(profiles.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    # Each fit would otherwise read the points and keep a copy of its own.
+    points.persist()
+    try:
+        fits = side_by_side(profiles.sparkSession, fit, range(STARTS))
+    finally:
+        points.unpersist()
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
