@@ -1,6 +1,6 @@
 """Prices over all versions of the store documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.functions import money
@@ -25,7 +25,7 @@ def displayed_prices(details: DataFrame) -> DataFrame:
     return amounts.distinct().withColumn("agrees", F.col("shown_price") == F.col("stored_price"))
 
 
-def price_observations(details: DataFrame) -> DataFrame:
+def price_observations(details: DataFrame, *more: Column) -> DataFrame:
     """The versions that give their game a currency and a price."""
     prices = versions(details).select(
         "version_id",
@@ -33,16 +33,22 @@ def price_observations(details: DataFrame) -> DataFrame:
         "ingested_at",
         "price_overview.currency",
         money.stored_amount("price_overview.final").alias("price"),
+        *more,
     )
     return prices.dropna(subset=["currency", "price"])
 
 
+def at_rate_of_the_time(prices: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add to observed prices the last ``rate`` that was quoted before each, and the decimal ``price_brl``."""
+    rates = newest_per_key(usable_quotes(quotes), ["currency", "quoted_at"], ["quote_id"]).drop("quote_id")
+    quoted = join_as_of(prices, rates, "currency", "ingested_at", "quoted_at")
+    return quoted.withColumn("rate", money.rate_or_par("rate")).withColumn("price_brl", money.convert("price", "rate"))
+
+
 def converted_history(details: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every observed price in BRL at the rate of its own time, with the game's lowest price up to then."""
-    rates = newest_per_key(usable_quotes(quotes), ["currency", "quoted_at"], ["quote_id"]).drop("quote_id")
-    quoted = join_as_of(price_observations(details).distinct(), rates, "currency", "ingested_at", "quoted_at")
-    rated = quoted.withColumn("rate", money.rate_or_par("rate"))
-    converted = materialize(rated.withColumn("price_brl", money.convert("price", "rate").cast("double")))
+    rated = at_rate_of_the_time(price_observations(details).distinct(), quotes)
+    converted = materialize(rated.withColumn("price_brl", F.col("price_brl").cast("double")))
     # Of versions with the same time the cheapest goes first, so that all of them see it.
     order, segment = ["ingested_at", "price_brl"], running.minute("ingested_at")
     history = running.with_earlier(converted, ["appid"], order, segment, earlier=running.least("price_brl"))

@@ -9,13 +9,16 @@ import pytest
 from playshelf.plans.activity.rankings import top_games_per_account
 from playshelf.plans.loading.loads import daily_playtime_load, triggered_details_load
 from playshelf.plans.marts import gold, silver
-from playshelf.plans.marts.refresh import inbound_to_marts, refresh_marts, replies_to_marts
+from playshelf.plans.marts.daily import inbound_to_marts
+from playshelf.plans.marts.reading import read_marts_in_order
+from playshelf.plans.marts.refresh import refresh_marts, replies_to_marts
 from playshelf.sources.lakehouse import Lakehouse
 from tests.support import (
     assert_matches,
     at,
     crash_on_publish,
     detail_reply,
+    document_file,
     expected,
     labels,
     library_reply,
@@ -25,6 +28,7 @@ from tests.support import (
     record,
     rows,
     seconds,
+    snapshot,
     version,
     write_tables,
 )
@@ -207,7 +211,8 @@ def test_a_folder_of_loose_files_reaches_the_marts_and_is_kept_up_with(spark, fo
     inbound = folder / "inbound"
 
     def run() -> list[tuple]:
-        return rows(inbound_to_marts(spark, inbound.path, (folder / "lake").path, account_id=7, id_field="game"))
+        summaries = inbound_to_marts(spark, inbound.path, (folder / "lake").path, account_id=7, id_field="game")
+        return rows(summaries.drop("idle_days"))
 
     def page(genre: int, cents: int) -> dict:
         price = {"currency": "BRL", "final": cents}
@@ -216,8 +221,38 @@ def test_a_folder_of_loose_files_reaches_the_marts_and_is_kept_up_with(spark, fo
     put(inbound, "playtime/2025-06-01_03-00-00.json", [record(10, 90, MAY), record(20)], "2025-06-01")
     put(inbound, "details/10.json", page(1, 999), "2025-06-01")
     put(inbound, "details/20.json", {"success": False}, "2025-06-01")
-    assert run() == [(7, 2, 1.5, "Label 1", 9.99)]
+    first = (date(2025, 6, 1), 7, 1, 1.5, 9.99)
+    assert run() == [first]
 
     put(inbound, "playtime/2025-06-02_03-00-00.json", [record(10, 120, JUNE), record(20)], "2025-06-02")
     put(inbound, "details/10.json", page(2, 499), "2025-06-02")
-    assert run() == [(7, 2, 2, "Label 2", 4.99)]
+    assert run() == [first, (date(2025, 6, 2), 7, 1, 2, 4.99)]
+
+
+def test_each_daily_run_keeps_its_own_date_rates_and_documents(spark, tmp_path, folder):
+    def page(cents: int) -> dict:
+        return {"success": True, "data": {"store_appid": 10, "price_overview": {"currency": "USD", "final": cents}}}
+
+    def run(run_date: date | None = None) -> list[tuple]:
+        data_dir = write_tables(tmp_path / "data", snapshot_files=files, detail_files=pages * 2, rate_quotes=quotes)
+        return rows(inbound_to_marts(spark, data_dir, folder.path, run_date))
+
+    played = seconds("2025-06-17 23:00")
+    files = [snapshot(1, "a.json", "2025-06-19", [record(10, 90, played), record(20, 30, 5), record(30)])]
+    pages = [document_file(name, "2025-06-19", page(cents)) for name, cents in (("10.json", 900), ("11.json", 100))]
+    pages.append(document_file("10.json.tmp", "2025-06-21", page(700)))
+    quotes = [quote(1, "USD", "2025-06-19 23:59", "5"), quote(2, "USD", "2025-06-20", "6")]
+    first, second = (date(2025, 6, 19), 1, 2, 2, 2, 5), (date(2025, 6, 21), 1, 2, 2, 4, 6)
+    with crash_on_publish(8):
+        run(date(2025, 6, 19))
+    assert run() == [first, second]
+
+    files.append(snapshot(2, "late.json", "2025-06-19", [record(10, 60, played)]))
+    assert run() == run() == [first, second, (date(2025, 6, 21), 2, 1, 1, 4, 6)]
+
+
+def test_one_account_reads_the_stored_marts_in_order(spark, tmp_path, folder):
+    playtime = [reading(1, 10, 60, 5), reading(1, 20, 180, 5), reading(2, 10, 120, 5)]
+    gold.gold_playtime(spark, write_tables(tmp_path / "data", bronze_playtime=playtime), folder.path)
+    shown = read_marts_in_order(spark, write_tables(tmp_path / "empty"), folder.path, account_id=1)
+    assert shown.select("position", "account_position", "appid", "hours").collect() == [(1, 1, 20, 3), (3, 2, 10, 1)]
