@@ -3,18 +3,27 @@
 Each window of an item is a set of word shingles, ordered by how rare they are in the corpus. A passage that must have
 ``t`` of a set's ``n`` members has one of its first ``n - t + 1`` (Chaudhuri et al., "A Primitive Operator for
 Similarity Joins in Data Cleaning"). Containment needs them all, so the prefix is a window's one rarest shingle.
+
+The corpus is read twice, for the rarities and for the join, and no text is ever shuffled.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.llm.documents import IDENTITY, identity, lower_words, packed, unpacked, word_count
-from playshelf.operators.joins import join_counted, join_lookup
+from playshelf.llm.documents import IDENTITY, doc_id_of_identity, identity, lower_words, packed
+from playshelf.operators.joins import MAX_BROADCAST_ROWS, join_counted, join_lookup
 from playshelf.operators.ranking import first_per_key
 from playshelf.sources.scratch import materialize, materialize_and_measure
 
-# ASCII letters and digits, and all that is not ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are made of ASCII letters and digits, and of all that is not ASCII.
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+
+
+def _words() -> Column:
+    return lower_words("text", SEPARATORS).alias("words")
 
 
 def _shingle_at(position: Column, width: Column) -> Column:
@@ -23,7 +32,7 @@ def _shingle_at(position: Column, width: Column) -> Column:
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct windows of each ``item``, as a ``passage`` of ``length`` words."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), lower_words("text", WORD).alias("words"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), _words())
     items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words))).where("length > 0")
     starts = items.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)))
     passage = F.array_join(F.slice("words", "start", "length"), " ")
@@ -38,77 +47,91 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return offsets.select("passage", "length", "offset", _shingle_at(F.col("offset"), width).alias("shingle"))
 
 
-def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """The ``shingle`` of each width at every ``position`` of every document of ``n_words``."""
-    split = texts.select(*IDENTITY, lower_words("text", WORD).alias("words")).withColumn("n_words", F.size("words"))
+def _document_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``shingle`` of each width at every ``position`` of every document's ``words``, and one that ``is_end``."""
+    split = documents.select(*identity(), _words()).withColumn("n_words", F.size("words"))
     positions = split.withColumn("position", F.explode_outer(F.sequence(F.lit(0), "n_words")))
     position, room = F.col("position"), F.col("n_words") - F.col("position")
     shingles = F.array(*[F.when(room >= width, _shingle_at(position, F.lit(width))) for width in widths])
-    return positions.select(*IDENTITY, "n_words", "position", F.explode(shingles).alias("shingle"))
+    each = positions.select("*", F.posexplode(shingles).alias("turn", "shingle"))
+    return each.withColumn("is_end", (room == 0) & (F.col("turn") == 0))
 
 
-def _occurrences(documents: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """A row for each ``item`` and each passage of a document, by ``start`` and ``length``, that is a window of it."""
-    windows, found = materialize_and_measure(
-        _item_windows(benchmark, window_words),
-        count=F.count("*"),
-        widths=F.collect_set(F.least("length", F.lit(shingle_words))),
-    )
-    texts, members = documents.select(*identity(), "text"), _window_shingles(windows, shingle_words)
-    shingles = _document_shingles(texts, found["widths"] or [shingle_words])
-    wanted = members.select("shingle").distinct()
-    postings = materialize(join_counted(shingles, wanted, "shingle", found["count"] * window_words, "left_semi"))
-
-    # A shingle that the corpus lacks is the rarest, and leaves its window without candidates.
-    ranked = join_lookup(members, postings.groupBy("shingle").count(), "shingle")
-    prefixes = first_per_key(ranked, ["passage"], [F.asc_nulls_first("count"), "shingle", "offset"])
-    probes = prefixes.where(F.col("count").isNotNull()).select("shingle", "offset", "length").distinct()
-    met = join_counted(postings, probes, "shingle", found["count"], "inner")
+def _broadcast_blocks(table: DataFrame) -> list[DataFrame]:
+    """A table of shingles in blocks of a size that can be broadcast. The corpus passes by each block in turn."""
+    rows, found = materialize_and_measure(table, count=F.count("*"))
+    blocks = math.ceil(max(found["count"], 1) / MAX_BROADCAST_ROWS)
+    return [F.broadcast(rows.where(F.pmod("shingle", F.lit(blocks)) == block)) for block in range(blocks)]
+
+
+def _prefixes(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The rarest ``shingle`` of each window, with its ``offset`` and the window's ``length``."""
+    blocks = _broadcast_blocks(members.select("shingle").distinct())
+    met = reduce(DataFrame.union, [shingles.select("shingle").join(block, "shingle", "left_semi") for block in blocks])
+    ranked = join_lookup(members, met.groupBy("shingle").count(), "shingle")
+    rarest = first_per_key(ranked, ["passage"], [F.asc_nulls_first("count"), "shingle", "offset"])
+    # A shingle that the corpus lacks is the rarest of all, and leaves its window without candidates.
+    return rarest.dropna(subset="count").select("shingle", "offset", "length").distinct()
+
+
+def _candidates(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each ``passage`` that has a window's prefix in the right place, and a row without a passage for each document."""
     # Where the shingle lies in both tells where the window must start, and the document needs room for all of it.
-    placed = met.withColumn("start", F.col("position") - F.col("offset"))
-    fitting = placed.where("start >= 0 and start + length <= n_words")
-    candidates = materialize(fitting.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "length")).alias("spans")))
-
-    suspects = texts.join(candidates, IDENTITY).select(*IDENTITY, "spans", lower_words("text", WORD).alias("words"))
-    passage = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ").alias("passage")
-    passages = suspects.select(*IDENTITY, "words", F.inline("spans")).select(*IDENTITY, "start", passage)
-    return passages.join(windows, "passage").drop("passage")
-
-
-def mark_contamination(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = 13,
-    percent: float = 5,
-    shingle_words: int = 5,
+    start = F.col("position") - F.col("offset")
+    fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    passage = F.when(fits, F.array_join(F.slice("words", start + 1, "length"), " "))
+    parts = [
+        shingles.join(block, "shingle", "left")
+        .where(fits | (F.col("is_end") & F.lit(number == 0)))
+        .select(*IDENTITY, "n_words", start.alias("start"), passage.alias("passage"))
+        for number, block in enumerate(_broadcast_blocks(prefixes))
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def _overlaps(
+    documents: DataFrame, benchmark: DataFrame, window_words: int, percent: float, shingle_words: int
 ) -> DataFrame:
-    """Add what each whole ``text`` shares with the ``benchmark``, a table of ``item_id`` and ``text``.
-
-    A window is ``window_words`` consecutive words of an item, or all of a shorter item, with A to Z in lower case and
-    without ASCII punctuation. Added are ``n_words``; ``n_hit``, the words within any occurrence of a window;
-    ``items``, the ids of those windows' items as sorted strings; and ``contaminated``, if words are hit and they make
-    at least ``percent`` of all. ``shingle_words`` bears on the cost only.
+    widths = F.collect_set(F.least("length", F.lit(shingle_words)))
+    windows, found = materialize_and_measure(_item_windows(benchmark, window_words), widths=widths)
+    shingles = _document_shingles(documents, found["widths"] or [shingle_words])
+    candidates = materialize(_candidates(shingles, _prefixes(_window_shingles(windows, shingle_words), shingles)))
 
-    A null or wordless text has no words, and as an item no windows. An item with a null id hits words, and is not
-    listed. Repeated items count once; repeated documents and those with a null id each get their row. Input columns
-    with the added names are replaced. No documents give no rows, and an empty benchmark hits nothing.
-    """
-    occurrences = _occurrences(documents, benchmark, window_words, shingle_words)
     positions = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
-    hits = occurrences.groupBy(*IDENTITY).agg(
+    hits = candidates.join(windows, "passage").groupBy(*IDENTITY).agg(
         F.size(F.array_distinct(positions)).cast("bigint").alias("n_hit"),
         F.sort_array(F.collect_set("item")).alias("items"),
     )
-    rows = packed(documents, *identity(), word_count("text", WORD).alias("n_words"))
-    marked = rows.join(materialize(hits), IDENTITY, "left").fillna({"n_hit": 0})
+    rows = candidates.where(F.col("passage").isNull()).select(*IDENTITY, F.col("n_words").cast("bigint"))
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
-    marked = marked.withColumns({"items": F.coalesce("items", F.array()), "contaminated": contaminated})
-    return unpacked(marked, "n_words", "n_hit", "items", "contaminated")
+    marked = join_lookup(rows, hits, IDENTITY).fillna({"n_hit": 0})
+    return marked.withColumns({"items": F.coalesce("items", F.array()), "contaminated": contaminated})
+
+
+def find_contamination(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: float = 5, shingle_words: int = 5
+) -> DataFrame:
+    """What each whole ``text`` shares with the ``benchmark``, a table of ``item_id`` and ``text``.
+
+    A window is ``window_words`` consecutive words of an item, or all of a shorter item, with A to Z in lower case and
+    without ASCII punctuation. The result has each row's ``doc_id`` and ``n_words``; ``n_hit``, the words within any
+    occurrence of a window; ``items``, the ids of those windows' items as sorted strings; and ``contaminated``, if words
+    are hit and they make at least ``percent`` of all. ``shingle_words`` bears on the cost only.
+
+    A null or wordless text has no words, and as an item no windows. An item with a null id hits words, and is not
+    listed. Repeated items count once; repeated documents and those with a null id each get their row. No documents
+    give no rows, and an empty benchmark hits nothing. Other columns are ignored.
+    """
+    overlaps = _overlaps(documents, benchmark, window_words, percent, shingle_words)
+    return overlaps.select(doc_id_of_identity(), "n_words", "n_hit", "items", "contaminated")
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: float = 5
+    documents: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: float = 5, shingle_words: int = 5
 ) -> DataFrame:
-    """The rows, unchanged, that :func:`mark_contamination` does not find contaminated."""
-    marked = mark_contamination(packed(documents, "doc_id", "text"), benchmark, window_words, percent)
-    return marked.where("not contaminated").select("row.*")
+    """The rows, unchanged, that :func:`find_contamination` does not find contaminated."""
+    overlaps = _overlaps(documents, benchmark, window_words, percent, shingle_words)
+    keys = overlaps.where("contaminated").select(F.struct(*IDENTITY).alias("key")).distinct()
+    leaks, found = materialize_and_measure(keys, count=F.count("*"))
+    rows = packed(documents, F.struct(*identity()).alias("key"))
+    return join_counted(rows, leaks, "key", found["count"], "left_anti").select("row.*")

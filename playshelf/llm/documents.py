@@ -1,26 +1,27 @@
 """What the operators share about documents: their words, and how a row is found again after a shuffle."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.scalars import ColumnOrName
 
-WORD = r"[^\x20\x09-\x0D]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+WHITE_SPACE = " \t\n\v\f\r"
 
 IDENTITY = ["doc", "variant"]
 LAST_ID = 2**63 - 1
 
 
-def lower_words(text: ColumnOrName, word: str = WORD) -> Column:
-    """The matches of ``word`` once A to Z are in lower case. A null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), CAPITALS, CAPITALS.lower())
-    return F.regexp_extract_all(lowered, F.lit(word), 0)
+def lower_words(text: ColumnOrName, separators: str = WHITE_SPACE) -> Column:
+    """The words between any of some characters, with A to Z in lower case. A null has none."""
+    plain = F.translate(text, ascii_uppercase + separators, ascii_lowercase + " " * len(separators))
+    return F.array_remove(F.split(F.coalesce(plain, F.lit("")), " "), "")
 
 
-def word_count(text: ColumnOrName, word: str = WORD) -> Column:
-    """The number of matches of ``word``. A null has none."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(word)).cast("bigint")
+def word_count(text: ColumnOrName) -> Column:
+    """The number of words between ASCII white space. A null has none."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("bigint")
 
 
 def identity() -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.llm.corpus import CURRICULUM, held_out, table, written_token_ids
 from playshelf.llm.curriculum import plan_mix, schedules_in_turn, training_order
-from playshelf.llm.decontamination import mark_contamination
+from playshelf.llm.decontamination import find_contamination
 from playshelf.llm.documents import word_count
 from playshelf.llm.inner_products import top_inner_products
 from playshelf.llm.language import identify_languages, train_language_model
@@ -44,7 +44,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str, window: int = 200) -> Dat
 
 def source_mix(spark: SparkSession, data_dir: str, budget: float = 1.0, max_epochs: int = 3) -> DataFrame:
     """How many words the curriculum takes of each document, and at which positions of training."""
-    sizes = materialize(table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
+    documents = table(spark, data_dir, "documents")
+    sizes = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
     schedules = schedules_in_turn(sizes, CURRICULUM)
     plan = materialize(plan_mix(sizes, schedules, "size", budget=budget, max_epochs=max_epochs))
     copies = materialize(training_order(plan)).groupBy("doc_id")
@@ -111,8 +112,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, window_words: int = 13, percent: float = 5) -> DataFrame:
     """How many of each document's words come from benchmark items, from which items, and whether that is too many."""
-    documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    return mark_contamination(documents, table(spark, data_dir, "benchmark"), window_words, percent).select(
+    documents, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return find_contamination(documents, benchmark, window_words, percent).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -1,22 +1,24 @@
 import pytest
 
-from playshelf.llm import reports
-from playshelf.llm.decontamination import drop_contaminated, mark_contamination
+from playshelf.llm import decontamination, reports
+from playshelf.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import CLASHING, overlaps, patchwork, sha256, stored, table, with_clashing_columns
 from tests.support import rows
 
 ITEMS = "item_id bigint, text string"
-MARKS = ["doc_id", "n_words", "n_hit", "items", "contaminated"]
 
 
-@pytest.mark.parametrize(("window", "shingle"), [(13, 5), (4, 2)])
-def test_overlaps_equal_brute_force(spark, window, shingle):
+@pytest.mark.parametrize(("window", "shingle", "block_rows"), [(13, 5, 10**6), (4, 2, 40)])
+def test_overlaps_equal_brute_force(spark, monkeypatch, window, shingle, block_rows):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", block_rows)
     texts = patchwork(window)
     items = [(number, text.upper()[10:300]) for number, (_, text) in enumerate(texts[:12])]
-    items += [(20, "X"), (20, "X"), (21, None), (22, "?!"), (None, "by Nobody, in"), (100, texts[7][1]), (9, "ha " * 20)]
+    items += [(20, "X"), (20, "X"), (21, None), (22, "?!"), (None, "by Nobody, in")]
+    items += [(100, texts[7][1]), (9, "ha " * 20)]
     texts += [(None, "x"), texts[7], (2000, "filler " * 50_000 + "x")]
-    marked = mark_contamination(with_clashing_columns(table(spark, texts)), table(spark, items, ITEMS), window, 5, shingle)
-    assert rows(marked.select(*MARKS)) == overlaps(texts, items, window)
+    documents = with_clashing_columns(table(spark, texts))
+    found = find_contamination(documents, table(spark, items, ITEMS), window, 5, shingle)
+    assert rows(found) == overlaps(texts, items, window)
 
 
 def test_a_twentieth_of_the_words_is_too_much(spark):
@@ -26,14 +28,15 @@ def test_a_twentieth_of_the_words_is_too_much(spark):
 
 
 def test_empty_tables(spark):
-    unhit = mark_contamination(table(spark, [(1, "a b")]), table(spark, [], ITEMS))
-    assert rows(unhit.select(*MARKS)) == [(1, 2, 0, [], False)]
-    assert rows(mark_contamination(table(spark, []), table(spark, [(1, "a")], ITEMS))) == []
+    unhit = find_contamination(table(spark, [(1, "a b")]), table(spark, [], ITEMS))
+    assert rows(unhit) == [(1, 2, 0, [], False)]
+    assert rows(find_contamination(table(spark, []), table(spark, [(1, "a")], ITEMS))) == []
 
 
 def test_the_report_on_a_corpus(spark, corpus):
     wanted = overlaps(stored(corpus, "documents", "doc_id", "text"), stored(corpus, "benchmark", "item_id", "text"))
     assert any(verdict for *_, verdict in wanted)
     assert rows(reports.benchmark_overlap(spark, corpus)) == [
-        (doc_id, size, hit, len(items), sha256(",".join(items)), verdict) for doc_id, size, hit, items, verdict in wanted
+        (doc_id, size, hit, len(items), sha256(",".join(items)), verdict)
+        for doc_id, size, hit, items, verdict in wanted
     ]
