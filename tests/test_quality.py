@@ -3,14 +3,16 @@
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from playshelf.plans.loading.evolution import evolve_bronze_schema
 from playshelf.plans.quality import drift, validation
 from playshelf.plans.store.texts import flat_documents, flatten_details
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.lakehouse import Lakehouse
-from playshelf.sources.schemas import STORE_PAGE, TEXT
-from tests.support import reading, record, rows, snapshot, write_tables
+from playshelf.sources.schemas import BRONZE_DETAILS, BRONZE_PLAYTIME, STORE_PAGE, TEXT
+from tests.support import expected, reading, record, rows, snapshot, write_tables
 
 
 def test_flattened_documents_parse_back_to_the_originals(spark, awkward_data):
@@ -55,6 +57,41 @@ def test_the_drift_report_counts_every_path_of_every_document(spark, awkward_dat
     assert not any(in_bronze[path] for path in ("data.mac_requirements.minimum", "data.unheard_of[][].deep"))
 
 
+def undeclared_leaves(value, declared, path=""):
+    """What a plain walk of a JSON value finds outside a schema."""
+    if declared == TEXT or value is None:
+        return
+    if isinstance(value, dict):
+        known = {field.name: field.dataType for field in getattr(declared, "fields", [])}
+        for name, member in value.items():
+            yield from undeclared_leaves(member, known.get(name), f"{path}.{name}" if path else name)
+    elif isinstance(value, list):
+        for element in value:
+            yield from undeclared_leaves(element, getattr(declared, "elementType", None), f"{path}[]")
+    elif declared is None:
+        yield path, value if isinstance(value, str) else json.dumps(value)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
+def test_bronze_gives_back_every_undeclared_value(spark, request, data):
+    data_dir, wanted = request.getfixturevalue(data), Counter()
+    given = Dataset(spark, data_dir)
+    seen = set(rows(given.playtime.select("account_id", "appid", "rtime_last_played")))
+    in_order = [(name, "ascending") for name in ("modified_at", "file_name", "place")]
+    for row in expected("snapshot_records", data_dir).sort_by(in_order).to_pylist():
+        key = row["account_id"], row["appid"], row["rtime_last_played"]
+        if None in key or key not in seen:
+            seen.add(key)
+            source = "playtime", row["account_id"], row["file_name"], row["modified_at"], row["appid"]
+            wanted.update((*source, *leaf) for leaf in undeclared_leaves(json.loads(row["record"]), BRONZE_PLAYTIME))
+    contents = {(name, moment): content for name, moment, content in rows(given.detail_files)}
+    for row in expected("ingest_details", data_dir).to_pylist():
+        write = row["file_name"], row["modified_at"]
+        leaves = undeclared_leaves(json.loads(contents[write]), BRONZE_DETAILS)
+        wanted.update(("details", None, *write, row["store_appid"], *leaf) for leaf in leaves)
+    assert wanted and Counter(rows(evolve_bronze_schema(spark, data_dir))) == wanted
+
+
 def test_drifted_fields_are_read_by_name_from_the_combined_table(spark, tmp_path, folder):
     records = [record(2, cloud=5), record(3, cloud="unknown", borrowed=True)]
     data_dir = write_tables(
