@@ -18,6 +18,7 @@ from playshelf.llm.documents import IDENTITY
 from playshelf.operators.joins import join_lookup
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_WINDOWS = 1 << 15
 POSITION_BITS = 32
 POSITION_MASK = (1 << POSITION_BITS) - 1
 SPAN_ROWS = "doc bigint, variant int, start bigint, end bigint"
@@ -39,24 +40,32 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ values >> np.uint64(29)) * GOLDEN_RATIO
 
 
+def _anchor_changes(hashes: np.ndarray, start: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """In a block of windows, those with another anchor than the one before, and their anchors."""
+    block = hashes[start : start + BLOCK_WINDOWS + choices - 1]
+    least, reach = block & ~np.uint64(POSITION_MASK) | np.arange(len(block), dtype=np.uint64), 1
+    while reach < choices:
+        step = min(reach, choices - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    changes = group_offsets(least)[:-1]
+    return start + changes, start + (least[changes].view(np.int64) & POSITION_MASK)
+
+
 def anchored_runs(hashes: np.ndarray, offsets: np.ndarray, window: int, lead: int) -> Runs:
     """Put every window of every text in a run. An anchor has at least ``lead`` tokens of its windows from it on.
 
     The texts lie end to end at ``offsets``, and each of ``hashes`` depends on at most ``lead`` tokens from its own on.
     """
-    least = hashes & ~np.uint64(POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64)
-    choices, reach = window - lead + 1, 1
-    while reach < choices:
-        step = min(reach, choices - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    blocks = [_anchor_changes(hashes, start, window - lead + 1) for start in range(0, len(hashes) + 1, BLOCK_WINDOWS)]
+    changes, anchors = map(np.concatenate, zip(*blocks))
     # A run also ends where its text has no room for another window.
     limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    cuts = np.sort(np.concatenate([group_offsets(least), offsets, limits]))
+    cuts = np.sort(np.concatenate([changes, offsets, limits]))
     cuts = cuts[group_offsets(cuts)[:-1]]
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
     inside = cuts[:-1] < limits[rows]
     starts, ends = cuts[:-1][inside], cuts[1:][inside] + window - 1
-    return Runs(rows[inside], starts, least[starts].view(np.int64) & POSITION_MASK, ends)
+    return Runs(rows[inside], starts, anchors[np.searchsorted(changes, starts, "right") - 1], ends)
 
 
 def shared_anchors(anchors: DataFrame) -> DataFrame:
