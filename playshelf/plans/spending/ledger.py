@@ -1,14 +1,18 @@
 """What each account has bought since it was first seen, at the prices of the time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.defaults import AS_OF
 from playshelf.functions.scalars import integer
-from playshelf.functions.times import utc_date
+from playshelf.functions.times import days_since, utc_date
 from playshelf.operators import running
 from playshelf.operators.joins import join_as_of, join_lookup
 from playshelf.operators.ranking import newest_per_key
-from playshelf.plans.entities import HOLDING_KEY
+from playshelf.plans.entities import HOLDING_KEY, readings
+from playshelf.plans.periods import rows_until
 from playshelf.plans.store.prices import at_rate_of_the_time, price_observations
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.scratch import materialize
@@ -24,14 +28,17 @@ def acquisitions(playtime: DataFrame) -> DataFrame:
 
 
 def priced_purchases(acquired: DataFrame, details: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add the last price in BRL that each game showed before it was acquired, and the account's spending up to then."""
+    """Add the last price in BRL that each game showed before it was acquired, with its time and discount."""
     discount = integer("price_overview.discount_percent").alias("discount_percent")
     observed = newest_per_key(price_observations(details, discount), ["appid", "ingested_at"], ["version_id"])
     prices = at_rate_of_the_time(materialize(observed), quotes).select(
         "appid", F.col("ingested_at").alias("priced_at"), "price_brl", "discount_percent"
     )
-    purchases = materialize(join_as_of(materialize(acquired), materialize(prices), "appid", "acquired_at", "priced_at"))
+    return join_as_of(materialize(acquired), materialize(prices), "appid", "acquired_at", "priced_at")
+
 
+def with_spending(purchases: DataFrame) -> DataFrame:
+    """Priced purchases with what their account has spent up to each. Games acquired together show the same sum."""
     baskets = purchases.groupBy("account_id", "acquired_at").agg(F.zeroifnull(F.sum("price_brl")).alias("basket"))
     spending = running.with_earlier(
         baskets, ["account_id"], ["acquired_at"], utc_date("acquired_at"), earlier=running.total("basket")
@@ -46,6 +53,21 @@ def priced_purchases(acquired: DataFrame, details: DataFrame, quotes: DataFrame)
     )
 
 
+def with_early_minutes(purchases: DataFrame, playtime: DataFrame, days: int) -> DataFrame:
+    """Add the most ``minutes`` that each purchase's counter showed by the end of the ``days``-th day after it."""
+    counters = join_lookup(readings(playtime), purchases.select(*HOLDING_KEY, "acquired_at"), HOLDING_KEY, "inner")
+    early = counters.where(days_since("acquired_at", utc_date("ingested_at")) <= days).groupBy(*HOLDING_KEY)
+    return purchases.join(early.agg(F.greatest(F.max("minutes"), F.lit(0)).alias("minutes")), HOLDING_KEY)
+
+
+def _paid_purchases(data: Dataset, as_of: date, days: int, still_young: bool) -> DataFrame:
+    """The purchases with a known price that are or are not within their first ``days``, and their play in those."""
+    playtime = rows_until(data.playtime, "ingested_at", as_of)
+    acquired = acquisitions(playtime).where((days_since("acquired_at", F.lit(as_of)) <= days) == still_young)
+    paid = priced_purchases(acquired, data.details, data.rate_quotes).where("price_brl > 0")
+    return with_early_minutes(materialize(paid), playtime, days)
+
+
 def purchase_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct when each account acquired its games, and what they cost then in BRL.
 
@@ -54,4 +76,42 @@ def purchase_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spent_brl`` so far.
     """
     data = Dataset(spark, data_dir)
-    return priced_purchases(acquisitions(data.playtime), data.details, data.rate_quotes)
+    return with_spending(materialize(priced_purchases(acquisitions(data.playtime), data.details, data.rate_quotes)))
+
+
+def refund_candidates(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, refund_days: int = 14, refund_minutes: int = 120
+) -> DataFrame:
+    """List the recent purchases that have hardly been played, while their money can still be had back.
+
+    A store refunds a game within ``refund_days`` if it has run for less than ``refund_minutes``. Returns a row per such
+    purchase with a known price: what it cost, its minutes so far, and the ``days_left`` after ``as_of``.
+    """
+    recent = _paid_purchases(Dataset(spark, data_dir), as_of, refund_days, still_young=True)
+    return recent.where(F.col("minutes") < refund_minutes).select(
+        *HOLDING_KEY,
+        "acquired_at",
+        F.col("price_brl").cast("double").alias("paid_brl"),
+        "minutes",
+        (refund_days - days_since("acquired_at", F.lit(as_of))).alias("days_left"),
+    )
+
+
+def discount_purchase_outcomes(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, trial_days: int = 28, band_percent: int = 25
+) -> DataFrame:
+    """Show whether games that are bought on sale get played, or only add to the backlog.
+
+    Every purchase with a known price is judged by its first ``trial_days``, and younger ones are left out, so that old
+    purchases have no head start. Returns a row per band of discounts, named by its ``up_to_percent`` and 0 for full
+    price: the purchases, the share that stayed unplayed, the money spent, and the cost of an hour.
+    """
+    tried = _paid_purchases(Dataset(spark, data_dir), as_of, trial_days, still_young=False)
+    band = F.ceil(F.greatest("discount_percent", F.lit(0)) / band_percent) * band_percent
+    spent = F.sum("price_brl").cast("double")
+    return tried.groupBy(band.alias("up_to_percent")).agg(
+        F.count("*").alias("purchases"),
+        (F.count_if(F.col("minutes") == 0) / F.count("*")).alias("unplayed_share"),
+        spent.alias("spent_brl"),
+        F.try_divide(spent, F.sum("minutes") / 60).alias("brl_per_hour"),
+    )

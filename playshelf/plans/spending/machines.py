@@ -1,5 +1,7 @@
 """What another machine would mean for the games that an account already owns."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from playshelf.functions.scalars import boolean
 from playshelf.operators.joins import join_lookup
 from playshelf.plans.entities import current_documents, holdings, ownership
 from playshelf.plans.spending.value import game_prices
+from playshelf.plans.store import hardware
 from playshelf.plans.store.requirements import documents_to_parse, with_pc_sizes
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SYSTEMS = ["windows", "mac", "linux"]
 
 
@@ -52,6 +57,21 @@ def unlocked_by_memory(playtime: DataFrame, documents: DataFrame, prices: DataFr
     )
 
 
+def held_back_by_parts(
+    playtime: DataFrame, needs: DataFrame, prices: DataFrame, cpu: float | None, gpu: float | None
+) -> DataFrame:
+    """For each account and ``upgrade``: the owned games that need just that, and the scores that would run them all."""
+    slow_cpu, slow_gpu = F.col("cpu_needed") > cpu, F.col("gpu_needed") > gpu
+    upgrade = F.when(slow_cpu & slow_gpu, "both").when(slow_cpu, "processor").when(slow_gpu, "graphics")
+    too_heavy = needs.withColumn("upgrade", upgrade).dropna(subset="upgrade").join(prices, "appid")
+    return join_lookup(ownership(playtime), too_heavy, "appid", "inner").groupBy("account_id", "upgrade").agg(
+        F.count("*").alias("unlocked_games"),
+        F.sum("price_brl").cast("double").alias("unlocked_brl"),
+        F.max(F.when(slow_cpu, F.col("cpu_needed"))).alias("processor_score"),
+        F.max(F.when(slow_gpu, F.col("gpu_needed"))).alias("graphics_score"),
+    )
+
+
 def library_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of its library an account would keep on each operating system.
 
@@ -71,3 +91,26 @@ def memory_upgrade_gains(spark: SparkSession, data_dir: str, memory_mb: float =
     data = Dataset(spark, data_dir)
     prices = game_prices(data.details, data.rate_quotes)
     return unlocked_by_memory(data.playtime, documents_to_parse(data), prices, memory_mb)
+
+
+def part_upgrade_gains(
+    spark: SparkSession,
+    data_dir: str,
+    processor: str = hardware.USUAL_PROCESSOR,
+    graphics: str = hardware.USUAL_GRAPHICS,
+    tier: str = "minimum",
+) -> DataFrame:
+    """Show whether a faster processor or a faster graphics card would do more for an account's library.
+
+    Returns a row per account and ``upgrade``, which is ``processor``, ``graphics`` or ``both``: the number and price of
+    the owned games that are too heavy for just those parts, and the speed scores to shop for. A part without a
+    score, whether a game's or the PC's own, holds no game back.
+    """
+    data = Dataset(spark, data_dir)
+    scores = materialize(hardware.part_scores(data.hardware_scores))
+    own = [hardware.own_score(scores, kind, part) for kind, part in zip(hardware.KINDS, (processor, graphics))]
+    if None in own:
+        log.warning("%s has no usable speed score, and holds no game back", (processor, graphics)[own.index(None)])
+    tiers = hardware.requirement_lines(documents_to_parse(data)).where(F.col("tier") == tier)
+    prices = game_prices(data.details, data.rate_quotes)
+    return held_back_by_parts(data.playtime, hardware.needed_scores(tiers, scores), prices, *own)

@@ -18,6 +18,9 @@ from playshelf.plans.store.requirements import TIERS, documents_to_parse, verdic
 from playshelf.sources.dataset import Dataset
 from playshelf.sources.scratch import materialize
 
+USUAL_PROCESSOR = "Quorix Q7-500"
+USUAL_GRAPHICS = "Lumora LX 750, 8 GB"
+
 KINDS = ["cpu", "gpu"]
 PROCESSOR_LABELS = "Processor|CPU"
 GRAPHICS_LABELS = "Graphics|Video Card|Display|GPU"
@@ -109,12 +112,29 @@ def _reason(required: str, by_score: Column, is_enough: Column) -> Column:
     )
 
 
-def fit_by_hardware(documents: DataFrame, tests: DataFrame, processor: str, graphics: str) -> DataFrame:
-    """For each game and tier: what it asks for, whether the processor, the card and both suffice, and why."""
+def requirement_lines(documents: DataFrame) -> DataFrame:
+    """The visible ``lines`` of what each game and ``tier`` asks of a PC."""
     stated = [
         F.struct(F.lit(tier).alias("tier"), visible_lines(f"pc_requirements.{tier}").alias("lines")) for tier in TIERS
     ]
-    tiers = documents.select("appid", F.inline(F.array(*stated))).withColumns(
+    return documents.select("appid", F.inline(F.array(*stated)))
+
+
+def needed_scores(tiers: DataFrame, scores: DataFrame) -> DataFrame:
+    """``cpu_needed`` and ``gpu_needed`` for each game and tier. Any part named will do, so the slowest counts."""
+    statements = tiers.select("appid", "tier", F.explode(part_names("lines")).alias("name"))
+    named = join_lookup(statements, scores, "name", "inner")
+    return named.groupBy("appid", "tier").agg(*[F.min(kind).alias(f"{kind}_needed") for kind in KINDS])
+
+
+def own_score(scores: DataFrame, kind: str, owned: str) -> float | None:
+    """The score of an owned part, or of the fastest equivalent named with it; none if it has not been tested."""
+    return scores.where(F.array_contains(part_names(F.lit(owned)), F.col("name"))).agg(F.max(kind)).first()[0]
+
+
+def fit_by_hardware(documents: DataFrame, tests: DataFrame, processor: str, graphics: str) -> DataFrame:
+    """For each game and tier: what it asks for, whether the processor, the card and both suffice, and why."""
+    tiers = requirement_lines(documents).withColumns(
         {
             "processor": required_part("lines", PROCESSOR_LABELS, processor),
             "graphics": required_part("lines", GRAPHICS_LABELS, graphics),
@@ -123,19 +143,11 @@ def fit_by_hardware(documents: DataFrame, tests: DataFrame, processor: str, grap
     by_name = {"cpu_by_name": meets(processor, "processor"), "gpu_by_name": card_meets(graphics, "graphics")}
     tiers, scores = materialize(tiers.withColumns(by_name)), materialize(part_scores(tests))
 
-    # Any one of the parts that a text names will do, so the slowest of each kind is what it needs.
-    statements = tiers.select("appid", "tier", F.explode(part_names("lines")).alias("name"))
-    named = join_lookup(statements, scores, "name", "inner")
-    needs = named.groupBy("appid", "tier").agg(*[F.min(kind).alias(f"{kind}_needed") for kind in KINDS])
-
-    def by_score(kind: str, owned: str) -> Column:
-        mine = scores.where(F.array_contains(part_names(F.lit(owned)), F.col("name"))).agg(F.max(kind)).first()[0]
-        return F.lit(mine) >= F.col(f"{kind}_needed")
-
-    cpu_by_score, gpu_by_score = by_score("cpu", processor), by_score("gpu", graphics)
+    cpu_by_score = F.col("cpu_needed") <= F.lit(own_score(scores, "cpu", processor))
+    gpu_by_score = F.col("gpu_needed") <= F.lit(own_score(scores, "gpu", graphics))
     has_memory = _has_video_memory(graphics, "graphics")
     cpu, gpu = F.coalesce(cpu_by_score, "cpu_by_name"), F.coalesce(gpu_by_score & has_memory, "gpu_by_name")
-    return tiers.join(needs, ["appid", "tier"], "left").select(
+    return tiers.join(needed_scores(tiers, scores), ["appid", "tier"], "left").select(
         "appid",
         "tier",
         "processor",
@@ -149,7 +161,7 @@ def fit_by_hardware(documents: DataFrame, tests: DataFrame, processor: str, grap
 
 
 def games_fit_cpu_gpu(
-    spark: SparkSession, data_dir: str, processor: str = "Quorix Q7-500", graphics: str = "Lumora LX 750, 8 GB"
+    spark: SparkSession, data_dir: str, processor: str = USUAL_PROCESSOR, graphics: str = USUAL_GRAPHICS
 ) -> DataFrame:
     """Check each game's processor and graphics needs against a PC.
 

@@ -10,6 +10,7 @@ from playshelf.jobs import all_jobs
 from playshelf.plans.loading import evolution
 from playshelf.plans.monitoring.services import failure_bursts
 from playshelf.sources.lakehouse import Lakehouse
+from playshelf.sources.schemas import HARDWARE_SCORES
 from tests.support import (
     at,
     crash_on_publish,
@@ -230,3 +231,40 @@ def test_what_another_system_or_more_memory_would_mean(run):
         (1, "linux", 0, 0, 3, 0), (1, "mac", 1, 1, 1, 0.25), (1, "windows", 2, 0, 1, 1)
     ]
     assert run("memory_upgrade_gains", **tables) == [(1, 12288, 1, 2), (1, 16384, 2, 3)]
+
+
+def test_each_upgrade_is_credited_with_the_games_that_need_just_it(spark, run, tmp_path):
+    def game(appid: int, processor: str, graphics: str) -> dict:
+        needs = {"minimum": f"Processor: {processor}<br>Graphics: {graphics}"}
+        return version(appid, appid, pc_requirements=needs, **priced(appid * 10))
+
+    tests = [(n, kind, f"{kind} {n}", n * 100) for n in (1, 2, 3) for kind in ("cpu", "gpu")]
+    spark.createDataFrame(tests, HARDWARE_SCORES).write.parquet(str(tmp_path / "data" / "hardware_scores.parquet"))
+    details = [game(10, "CPU 1", "GPU 1"), game(20, "CPU 2", "GPU 1")]
+    details += [game(30, "CPU 3", "any"), game(40, "CPU 2", "GPU 3")]
+    tables = {"bronze_details": details, "bronze_playtime": [reading(1, appid) for appid in (10, 20, 20, 30, 40)]}
+    assert run("part_upgrade_gains", {"processor": "CPU 1", "graphics": "GPU 2"}, **tables) == [
+        (1, "both", 1, 4, 200, 300), (1, "processor", 2, 5, 300, None)
+    ]
+    untested = run("part_upgrade_gains", {"processor": "CPU 1", "graphics": "GPU 9"}, **tables)
+    assert untested == [(1, "processor", 3, 9, 300, None)]
+
+
+def test_a_refund_is_open_for_two_weeks_and_two_hours(run):
+    bought = {10: ("06-17", 119), 20: ("06-16", 0), 30: ("06-30", 120), 40: ("06-30", None), 50: ("07-02", 0)}
+    playtime = [reading(1, 1)] + [reading(1, n, minutes, 0, f"2025-{day}") for n, (day, minutes) in bought.items()]
+    details = [version(appid, appid, **priced(appid * 100)) for appid in bought]
+    assert run("refund_candidates", bronze_playtime=playtime, bronze_details=details) == [
+        (1, 10, at("2025-06-17"), 10, 119, 0), (1, 40, at("2025-06-30"), 40, 0, 13)
+    ]
+
+
+def test_purchases_are_judged_by_their_first_weeks_only(run):
+    details = [version(1, 10, **priced(6000)), version(2, 20, **priced(1000, discount=50))]
+    details += [version(3, 30, **priced(2000, discount=30)), version(4, 40, **priced(100, discount=90))]
+    playtime = [reading(1, 1), reading(1, 10, 0, 0, "2025-04-01"), reading(1, 10, 600, 5, "2025-04-29")]
+    playtime += [reading(1, 20, 0, 0, "2025-04-01"), reading(1, 20, 999, 5, "2025-04-30")]
+    playtime += [reading(1, 30, 60, 5, "2025-04-01"), reading(1, 40, 0, 0, "2025-06-20")]
+    assert run("discount_purchase_outcomes", bronze_playtime=playtime, bronze_details=details) == [
+        (0, 1, 0, 60, 6), (50, 2, 0.5, 30, 30)
+    ]
