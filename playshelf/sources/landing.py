@@ -76,7 +76,8 @@ class LandingFolder:
         """
 
         def write(unseen: DataFrame, target: Folder) -> None:
-            self._write_lines(self._newer(newest_per_key(to_files(unseen), self.keys, WRITE_ORDER)), target)
+            files = newest_per_key(to_files(unseen), self.keys, WRITE_ORDER)
+            self._write_lines(self._newer(files, unseen.agg(F.min("fetched_at")).scalar()), target)
             written, manifests = target.names(), target / PROGRESS / "manifests"
             entries = describe(self._lines([target])).select(*self.manifest_schema.names)
             entries.withColumn(BATCH, self._run("modified_at")).write.partitionBy(BATCH).parquet(manifests.path)
@@ -85,10 +86,12 @@ class LandingFolder:
 
         self.replies.take(replies, replies.select("reply_id", "fetched_at"), self._run("fetched_at"), write)
 
-    def _newer(self, files: DataFrame) -> DataFrame:
-        landed = self.manifest().select(*self.keys, F.struct(*WRITE_ORDER).alias("landed"))
-        is_newer = F.col("landed").isNull() | (F.struct(*WRITE_ORDER) > F.col("landed"))
-        return files.join(landed, self.keys, "left").where(is_newer)
+    def _newer(self, files: DataFrame, oldest: Column) -> DataFrame:
+        """The files that no landed write is later than. Only writes from the ``oldest`` of their times on can be."""
+        landed = self._writes().where(F.col("modified_at") >= oldest)
+        landed = landed.select(F.struct(*self.keys).alias("landed_name"), F.struct(*WRITE_ORDER).alias("landed_at"))
+        is_outdated = (F.struct(*self.keys) == F.col("landed_name")) & (F.struct(*WRITE_ORDER) <= F.col("landed_at"))
+        return files.join(landed, is_outdated, "left_anti")
 
     def _write_lines(self, files: DataFrame, target: Folder) -> None:
         header = F.to_json(F.struct(*self.keys, *WRITE_ORDER), JSON_OPTIONS)
@@ -102,11 +105,13 @@ class LandingFolder:
         done = target.batches()
         return [run for run in self.runs.batches() if run not in done]
 
+    def _writes(self) -> DataFrame:
+        filled = [run for run, folder in self.runs.batches().items() if folder.names()]
+        return self.runs.read_attached("manifest", self.manifest_schema, filled)
+
     def manifest(self) -> DataFrame:
         """What is noted about every file as last written, and its run in the column ``BATCH``."""
-        filled = [run for run, folder in self.runs.batches().items() if folder.names()]
-        entries = self.runs.read_attached("manifest", self.manifest_schema, filled)
-        return newest_per_key(entries, self.keys, WRITE_ORDER) if len(filled) > 1 else entries
+        return newest_per_key(self._writes(), self.keys, WRITE_ORDER)
 
     def _lines(self, folders: list[Folder]) -> DataFrame:
         if not folders:
