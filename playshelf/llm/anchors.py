@@ -58,9 +58,9 @@ def anchored_runs(hashes: np.ndarray, offsets: np.ndarray, window: int, lead: in
     """
     blocks = [_anchor_changes(hashes, start, window - lead + 1) for start in range(0, len(hashes) + 1, BLOCK_WINDOWS)]
     changes, anchors = map(np.concatenate, zip(*blocks))
-    # A run also ends where its text has no room for another window.
+    # A run goes on across blocks, and ends with its anchor or where its text has no room for another window.
     limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    cuts = np.sort(np.concatenate([changes, offsets, limits]))
+    cuts = np.sort(np.concatenate([changes[group_offsets(anchors)[:-1]], offsets, limits]))
     cuts = cuts[group_offsets(cuts)[:-1]]
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
     inside = cuts[:-1] < limits[rows]

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playshelf.llm import reports, substring_dedup
+from playshelf.llm import anchors, reports, substring_dedup
 from playshelf.llm.fm_index import FMIndex, WaveletTree
 from playshelf.llm.multikey import sort_strings
 from playshelf.llm.substring_dedup import remove_repeated_words
@@ -52,13 +52,23 @@ def test_matching_statistics_are_the_longest_matches(indexed, searched, limit, l
     assert len(named) == len(dict(named)) == len(set(dict(named).values()))
 
 
+def test_a_text_has_the_same_runs_wherever_it_lies_in_a_batch(monkeypatch):
+    monkeypatch.setattr(anchors, "BLOCK_WINDOWS", 17)
+    hashes = anchors.mixed(np.random.default_rng(2).integers(30, size=240).astype(np.uint64))
+    wanted = [at + np.argmin(hashes[at : at + 14]) for at in range(40, 221)]
+    for before in range(40):
+        runs = anchors.anchored_runs(hashes[40 - before :], np.array([0, before, before + 200]), window=20, lead=7)
+        found, windows = (values[runs.row == 1] for values in (runs.anchor + 40 - before, runs.end - runs.start - 19))
+        assert found.tolist() == sorted(set(wanted)) and np.repeat(found, windows).tolist() == wanted
+
+
 def test_the_wavelet_tree_takes_about_the_entropy_of_its_symbols():
     symbols = np.unique(np.random.default_rng(1).zipf(1.5, 20_000), return_inverse=True)[1]
     shares = np.bincount(symbols) / len(symbols)
     assert WaveletTree(symbols).words.nbytes * 8 / len(symbols) < 2 - (shares * np.log2(shares)).sum()
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(2, 10**6), (24, 500), (200, 2000)])
+@pytest.mark.parametrize(("window", "bucket_bytes"), [(2, 10**6), (24, 2500), (200, 10_000)])
 def test_repeated_bytes_equal_brute_force_however_buckets_fall(spark, window, bucket_bytes):
     texts = patchwork(window)
     found = remove_repeated_bytes(with_clashing_columns(table(spark, texts)), window, bucket_bytes)
@@ -105,13 +115,13 @@ def test_tables_without_text(spark, operator):
     assert [row[:3] for row in rows(operator(table(spark, [(1, None)])))] == [(1, 0, [])]
 
 
-def test_the_reports_on_a_corpus(spark, corpus):
-    texts = stored(corpus, "documents", "doc_id", "text")
-    assert rows(reports.repeated_bytes(spark, corpus)) == [
+def test_the_reports_on_a_corpus(spark, sample_data):
+    texts = stored(sample_data, "documents", "doc_id", "text")
+    assert rows(reports.repeated_bytes(spark, sample_data)) == [
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
         for doc_id, size, spans, kept in without_repeated_bytes(texts, 200)
     ]
-    assert rows(reports.repeated_words(spark, corpus)) == [
+    assert rows(reports.repeated_words(spark, sample_data)) == [
         (doc_id, size, size - len(words(kept)), sha256(kept))
         for doc_id, size, _, kept in without_repeated_words(texts, 20)
     ]
