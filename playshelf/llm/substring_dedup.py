@@ -15,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.llm.anchors import GOLDEN_RATIO, SPANS, SPAN_ROWS, anchored_runs, apply_spans, mixed, shared_anchors, span_rows, with_spans
+from playshelf.llm.anchors import (
+    GOLDEN_RATIO,
+    SPAN_ROWS,
+    SPANS,
+    anchored_runs,
+    apply_spans,
+    mixed,
+    shared_anchors,
+    span_rows,
+    with_spans,
+)
 from playshelf.llm.arrays import (
     Batches,
     first_bytes,
@@ -31,8 +41,8 @@ from playshelf.llm.arrays import (
 )
 from playshelf.llm.documents import IDENTITY, doc_id_of_identity, identity
 from playshelf.llm.fm_index import END, FMIndex
-from playshelf.operators.joins import join_lookup
 from playshelf.session import task_count
+from playshelf.sources.scratch import materialize_and_release
 
 PASSAGES = f"{SPAN_ROWS}, key bigint, passage string"
 # The windows of an anchor that occurs more often than this go to shards one by one.
@@ -180,7 +190,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 20, hot_copies: in
         F.collect_set(F.when(~is_hot, F.col("run"))).alias("shared"),
         F.collect_set(F.when(is_hot, F.col("run"))).alias("hot"),
     )
-    passages = join_lookup(texts, marks, IDENTITY, "inner").mapInArrow(cut_passages, PASSAGES)
+    passages = texts.join(materialize_and_release(marks), IDENTITY).mapInArrow(cut_passages, PASSAGES)
     sharded = passages.repartition(task_count(documents.sparkSession), "key").sortWithinPartitions("key")
     spans = sharded.mapInArrow(lambda batches: _search_shards(batches, window), SPAN_ROWS)
     marked = with_spans(texts, spans).select(doc_id_of_identity(), "text", "spans")
