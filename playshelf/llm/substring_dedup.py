@@ -2,8 +2,8 @@
 
 Shards go by content, so that no document has to meet every shard. Documents are cut into overlapping passages at
 their shared anchors (see :mod:`playshelf.llm.anchors`), and a passage goes to the shard of its anchor, where all its
-possible repeats are too. Each shard indexes its passages, streams them through the index for their matching
-statistics, and reports the intervals that reach the length of a window.
+possible repeats are too. Verbatim copies of a passage are combined on the way. Each shard indexes its passages, streams
+them through the index for their matching statistics, and reports the intervals that reach the length of a window.
 """
 
 import math
@@ -47,7 +47,7 @@ from playshelf.sources.scratch import materialize_and_release
 PASSAGES = f"{SPAN_ROWS}, key bigint, passage string"
 # The windows of an anchor that occurs more often than this go to shards one by one.
 HOT_COPIES = 8192
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 21
 STEP_BYTES = 1 << 21
 
 
@@ -106,22 +106,22 @@ class _Texts:
             yield from self._passages(runs.row[hot][owners_of(windows)], starts, starts + self.window, keys)
 
 
-def _combined(passages: pa.RecordBatch) -> pa.RecordBatch:
-    """Let the first two of equal passages stand for all. The others repeat them, and go on as bare spans."""
+def _combined(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The first of each set of equal passages, which stands for them all, and the spans of the later ones."""
     codes = passages["passage"].dictionary_encode().indices.to_numpy()
     places = [passages[name].to_numpy() for name in ("start", "variant", "doc")]
     order = np.lexsort([*places, codes])
     # A repeated row is no later than its twin, and shares its result.
     order = order[group_offsets(codes[order], *[column[order] for column in places])[:-1]]
-    stands = np.arange(len(order)) - np.searchsorted(codes[order], codes[order]) < 2
-    rows = passages.take(order)
-    return rows.drop_columns("passage").append_column("passage", pc.if_else(stands, rows["passage"], None))
+    firsts = group_offsets(codes[order])[:-1]
+    later = np.delete(order, firsts)
+    starts, ends = (passages[name].to_numpy()[later] for name in ("start", "end"))
+    return passages.take(order[firsts]), span_rows(passages, later, starts, ends)
 
 
 def _repeated_intervals(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The spans of the windows that the shard has at an earlier place."""
     shard = shard.sort_by([(name, "ascending") for name in (*IDENTITY, "start")])
-    shard = shard.take(group_offsets(*[shard[name].to_numpy() for name in (*IDENTITY, "start")])[:-1])
     words, offsets = split_words(shard["passage"])
     text = np.insert(words.dictionary_encode().indices.to_numpy() + 1, offsets[1:], END)
     # The passages are in the index themselves, so a match has to occur twice.
@@ -137,21 +137,15 @@ def _search_shards(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     """Cut passages that come sorted by key into shards of whole keys, and search each."""
     waiting = []
     for batch in sliced(batches, "passage", SHARD_BYTES):
-        rows = pa.concat_batches([*waiting, batch])
-        bare = rows["passage"].is_null()
-        yield rows.filter(bare).drop_columns(["key", "passage"])
-        rows = rows.filter(pc.invert(bare))
-        waiting = [rows]
-        if rows["passage"].nbytes >= SHARD_BYTES:
-            # The last key may go on in the next batch, and must not pile up if it is one very frequent passage.
-            last_key = group_offsets(rows["key"].to_numpy())[-2]
-            waiting = [_combined(rows[last_key:])]
-            if last_key:
-                yield _repeated_intervals(rows[:last_key], window)
-    for rows in waiting:
-        yield rows.filter(rows["passage"].is_null()).drop_columns(["key", "passage"])
-        if len(shard := rows.drop_null()):
-            yield _repeated_intervals(shard, window)
+        yield batch.filter(batch["passage"].is_null()).drop_columns(["key", "passage"])
+        rows, copies = _combined(pa.concat_batches([*waiting, batch.drop_null()]))
+        yield copies
+        # The last key may go on in the next batch.
+        whole = group_offsets(rows["key"].to_numpy())[-2] if rows["passage"].nbytes >= SHARD_BYTES else 0
+        if whole:
+            yield _repeated_intervals(rows[:whole], window)
+        waiting = [rows[whole:]]
+    yield from (_repeated_intervals(rows, window) for rows in waiting if len(rows))
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -180,7 +174,11 @@ def remove_repeated_words(documents: DataFrame, window: int = 20, hot_copies: in
 
     def cut_passages(batches: Batches) -> Batches:
         for batch in sliced(batches, "text", STEP_BYTES):
-            yield from map(_combined, _Texts(batch, window).passages())
+            for firsts, copies in map(_combined, _Texts(batch, window).passages()):
+                yield firsts
+                # Settled spans only pass through a shard, and their document tells through which.
+                keyed = copies.append_column("key", copies["doc"])
+                yield keyed.append_column("passage", pa.nulls(len(copies), pa.string()))
 
     # Both joins below read exactly these columns, which lets them share one shuffle of the texts.
     texts = documents.select(*identity(), "text")
