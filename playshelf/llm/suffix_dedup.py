@@ -16,14 +16,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.llm.anchors import GOLDEN_RATIO, SPANS, SPAN_ROWS, anchored_runs, apply_spans, mixed, shared_anchors, span_rows, with_spans
+from playshelf.llm.anchors import (
+    GOLDEN_RATIO,
+    SPAN_ROWS,
+    SPANS,
+    anchored_runs,
+    apply_spans,
+    mixed,
+    shared_anchors,
+    span_rows,
+    with_spans,
+)
 from playshelf.llm.arrays import Batches, first_bytes, flat_bytes, group_offsets, octets_at, sliced
 from playshelf.llm.documents import IDENTITY, doc_id_of_identity, identity
 from playshelf.llm.multikey import sort_strings
 from playshelf.session import task_count
+from playshelf.sources.scratch import materialize_and_release
 
-# A bucket gets the suffixes of at most this much text, which are four times as large if all of it repeats.
-BUCKET_BYTES = 1 << 24
+# There are enough buckets for none to get more than about this many bytes of suffixes.
+BUCKET_BYTES = 1 << 25
 
 
 def _anchor_rows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -58,7 +69,7 @@ class _Bucket:
         self.place_before = np.argsort(backwards)
 
     def _classes(self, back: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows with a window from ``back``, equal windows together; their offsets; and which classes are at an end."""
+        """The rows with a window from ``back``, in classes of equal ones; their offsets; which are at an end."""
         rows = np.flatnonzero((self.least_back <= back) & (back <= self.most_back))
         ahead = np.cumsum(self.common < self.window - back)
         behind = np.cumsum(self.common_before < back)[self.place_before[rows]]
@@ -136,13 +147,14 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200, bucket_bytes:
     # Both joins below read exactly these columns, which lets them share one shuffle of the texts.
     texts = documents.select(*identity(), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
     runs = texts.mapInArrow(find_anchors, "key bigint, doc bigint, variant int, at int, back int, ahead int")
-    suffixes = texts.join(shared_anchors(runs), IDENTITY).select(
+    shared = materialize_and_release(shared_anchors(runs).drop("key", "copies"))
+    suffixes = texts.join(shared, IDENTITY).select(
         F.substring("bytes", F.col("at") + 1, F.col("ahead")).alias("suffix"),
         F.substring("bytes", F.col("at") - F.col("back") + 1, F.col("back")).alias("before"),
         *IDENTITY,
         "at",
     )
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = shared.agg(F.sum(F.col("back") + F.col("ahead"))).first()[0] or 0
     buckets = max(task_count(documents.sparkSession), math.ceil(size / bucket_bytes))
     ranged = suffixes.repartitionByRange(buckets, "suffix", *IDENTITY, "at")
     findings = ranged.mapInArrow(sort_bucket, f"{SPAN_ROWS}, high bigint, low bigint")
