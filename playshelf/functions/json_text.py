@@ -12,7 +12,7 @@ END_MARK = "end_of_enclosed_text"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark's parsers keep a number's value and not its text: 1.50, 1e3 and -0 come back as other digits.
-MAY_BE_REWRITTEN = r"[0-9](?:[.eE]|[0-9]{18})|-0"
+MAY_BE_REWRITTEN = r"\d(?:[.eE]|\d{18}|(?<=-0))"
 _KEPT = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE]))*+'
 NEXT_REWRITTEN = rf"\G({_KEPT})(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,\]}}])"
 NUMBER_MARK = "number_as_written:"
@@ -33,10 +33,14 @@ def quote_numbers(text: ColumnOrName, mark: str = "") -> Column:
     return F.when(text.rlike(MAY_BE_REWRITTEN), F.regexp_replace(text, NEXT_REWRITTEN, f'$1"{mark}$2"')).otherwise(text)
 
 
+def _unquote_marked(text: Column) -> Column:
+    return F.when(text.contains(NUMBER_MARK), F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1")).otherwise(text)
+
+
 def excerpt(text: ColumnOrName, choose: Callable[[Column], Column]) -> Column:
     """The JSON of the part that ``choose`` takes from the parsed text, with its numbers as they were written."""
     part = F.to_json(choose(parse(quote_numbers(text, NUMBER_MARK))))
-    return F.regexp_replace(part, f'"{NUMBER_MARK}([^"]*)"', "$1")
+    return bind(part, _unquote_marked)
 
 
 def parse(text: ColumnOrName) -> Column:

@@ -71,7 +71,7 @@ def new_playtime_rows(files: DataFrame, bronze: BatchFolder, *carried: str) -> D
 def start_from_history(bronze: BatchFolder, data: Dataset, table: str) -> None:
     """Make the data folder's own bronze ``table``, if it has one, the first batch of ``bronze``. It is copied once."""
     if data.has(table) and data.location(table).uri != bronze.folder.uri:
-        bronze.append(HISTORY_BATCH, data.location(table).read(bronze.schema))
+        bronze.append(HISTORY_BATCH, spread(data.location(table).read(bronze.schema)))
 
 
 def file_ledger(bronze: BatchFolder) -> Ledger:

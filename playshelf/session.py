@@ -1,7 +1,9 @@
 """Spark sessions and the settings that the jobs rely on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,10 +28,18 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every column costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan anew after each of its stages, whether or not anyone reads that.
+    "spark.sql.ui.explainMode": "simple",
+    # Incremental jobs run the same plans for every batch, more of them than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A finished folder is known by its rename, and needs no marker file.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
 
+_switches: dict[str, RLock] = {}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of a session runs on this machine."""
@@ -43,6 +53,18 @@ def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Turn a setting on for the length of a block. Threads that want the same setting take turns."""
+    with _switches.setdefault(name, RLock()):
+        before = spark.conf.get(name)
+        spark.conf.set(name, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the job settings to a session that someone else may have built. Its own choices stand."""
     set_defaults(spark, JOB_SETTINGS)

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playshelf.functions.scalars import quoted, text_literal
-from playshelf.session import task_count
+from playshelf.session import switched_on, task_count
 from playshelf.sources.folders import Folder
 
+# Spark would look for a stream's log under a location that names several folders, and log that as an exception.
+IGNORE_STREAM_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+
 
 class Buckets:
     """The layout that all subfolders of a table share. Spark takes it from a catalog entry, made for the moment."""
@@ -53,7 +56,7 @@ class Buckets:
     def read(self, parts: Sequence[Folder], touching: DataFrame | None = None) -> DataFrame:
         """Some subfolders in one scan; with ``touching``, only the buckets in which those keys can be."""
         location = f"{self.folder.uri}/{{{','.join(part.name for part in parts)}}}"
-        with self._table_name() as name:
+        with switched_on(self.spark, IGNORE_STREAM_LOG), self._table_name() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet LOCATION {text_literal(location)} "
                 f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self.count} BUCKETS"

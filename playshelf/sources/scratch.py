@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from playshelf.session import is_local
+from playshelf.session import is_local, switched_on
 from playshelf.sources.folders import Folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -43,13 +43,8 @@ def materialize_and_release(frame: DataFrame) -> DataFrame:
 
     This is for a small result of large shuffles, whose room the next step needs.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with switched_on(frame.sparkSession, SHUFFLE_CLEANUP):
         return materialize(frame)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
