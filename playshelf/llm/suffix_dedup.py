@@ -147,16 +147,19 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200, bucket_bytes:
     # Both joins below read exactly these columns, which lets them share one shuffle of the texts.
     texts = documents.select(*identity(), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
     runs = texts.mapInArrow(find_anchors, "key bigint, doc bigint, variant int, at int, back int, ahead int")
-    shared = materialize_and_release(shared_anchors(runs).drop("key", "copies"))
+    # Repeated rows share their runs. Listed once for each of them, every row would meet the runs of all the others.
+    shared = materialize_and_release(shared_anchors(runs).groupBy(*IDENTITY, "at", "back", "ahead").count())
     suffixes = texts.join(shared, IDENTITY).select(
         F.substring("bytes", F.col("at") + 1, F.col("ahead")).alias("suffix"),
         F.substring("bytes", F.col("at") - F.col("back") + 1, F.col("back")).alias("before"),
         *IDENTITY,
         "at",
+        # The suffixes of repeated rows differ in nothing else, so the task that cut them parts a flood of them.
+        F.spark_partition_id().alias("task"),
     )
-    size = shared.agg(F.sum(F.col("back") + F.col("ahead"))).first()[0] or 0
+    size = shared.agg(F.sum((F.col("back") + F.col("ahead")) * F.col("count"))).first()[0] or 0
     buckets = max(task_count(documents.sparkSession), math.ceil(size / bucket_bytes))
-    ranged = suffixes.repartitionByRange(buckets, "suffix", *IDENTITY, "at")
+    ranged = suffixes.repartitionByRange(buckets, "suffix", *IDENTITY, "at", "task")
     findings = ranged.mapInArrow(sort_bucket, f"{SPAN_ROWS}, high bigint, low bigint")
     marked = with_spans(texts, _across_boundaries(findings)).select(doc_id_of_identity(), "bytes", "spans")
     result = f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary"

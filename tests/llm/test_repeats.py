@@ -101,6 +101,11 @@ def test_null_and_shared_ids(spark):
     assert kept == [(7, b"x "), (8, b""), (8, b""), (8, b"other words"), (None, b" d")]
 
 
+def test_thousands_of_repeats_of_a_row_are_not_paired_with_each_other(spark):
+    texts = [(1, random.Random(0).randbytes(150).hex())] * 5000 + [(2, "other words " * 10)]
+    assert rows(remove_repeated_bytes(table(spark, texts))) == without_repeated_bytes(texts, 200)
+
+
 def test_very_long_texts_are_searched_to_their_end(spark):
     chance = random.Random(1)
     long = " ".join(f"w{chance.randrange(10**6)}" for _ in range(50_000))
