@@ -43,14 +43,17 @@ def repeated_bytes(spark: SparkSession, data_dir: str, window: int = 200) -> Dat
 
 
 def source_mix(spark: SparkSession, data_dir: str, budget: float = 1.0, max_epochs: int = 3) -> DataFrame:
-    """How many words the curriculum takes of each document, and at which positions of training."""
+    """How many words the curriculum takes of each document, and at which positions of training.
+
+    Rows that share a ``doc_id``, or have none, each report the words that are taken of them alone.
+    """
     documents = table(spark, data_dir, "documents")
     sizes = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
-    schedules = schedules_in_turn(sizes, CURRICULUM)
-    plan = materialize(plan_mix(sizes, schedules, "size", budget=budget, max_epochs=max_epochs))
-    copies = materialize(training_order(plan)).groupBy("doc_id")
+    plan = plan_mix(sizes, schedules_in_turn(sizes, CURRICULUM), "size", budget=budget, max_epochs=max_epochs)
+    plan = materialize(plan.withColumn("entry", F.monotonically_increasing_id()))
+    copies = materialize(training_order(plan)).groupBy("entry")
     taken = copies.agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
-    mixed = plan.join(taken, "doc_id", "left").fillna({"taken": 0})
+    mixed = plan.join(taken, "entry", "left").fillna({"taken": 0})
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
 

@@ -52,6 +52,13 @@ def test_no_documents_give_no_plan(spark):
     assert rows(plan_mix(table(spark, [], SIZES), table(spark, [], SCHEDULES), "words")) == []
 
 
+def test_the_report_counts_repeated_rows_and_null_ids_by_themselves(spark, tmp_path):
+    texts = [(1, "a", "x y")] * 4 + [(None, "a", "z"), (2, "a", None)]
+    table(spark, texts, "doc_id bigint, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    report = reports.source_mix(spark, str(tmp_path)).select("doc_id", "size", "taken")
+    assert rows(report) == [(1, 2, 2)] * 4 + [(2, 0, 0), (None, 1, 1)]
+
+
 def test_the_report_on_a_corpus_meets_the_targets_under_any_partitioning(spark, corpus):
     documents = stored(corpus, "documents", "doc_id", "source", "text")
     sizes = {doc_id: len(words(text)) for doc_id, _, text in documents}
