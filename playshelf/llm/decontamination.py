@@ -4,12 +4,10 @@ Each window of an item is a set of word shingles, ordered by how rare they are i
 ``t`` of a set's ``n`` members has one of its first ``n - t + 1`` (Chaudhuri et al., "A Primitive Operator for
 Similarity Joins in Data Cleaning"). Containment needs them all, so the prefix is a window's one rarest shingle.
 
-The corpus is read twice, for the rarities and for the join, and no text is ever shuffled.
+The corpus is read twice, for the rarities and for the join. The benchmark's shingles are counted first: if they are few
+enough to broadcast, no text is ever shuffled, and otherwise the corpus's shingles meet them in a shuffle.
 """
 
-import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +45,8 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return offsets.select("passage", "length", "offset", _shingle_at(F.col("offset"), width).alias("shingle"))
 
 
-def _document_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
+def _document_shingles(split: DataFrame, widths: list[int]) -> DataFrame:
     """The ``shingle`` of each width at every ``position`` of every document's ``words``, and one that ``is_end``."""
-    split = documents.select(*identity(), _words()).withColumn("n_words", F.size("words"))
     positions = split.withColumn("position", F.explode_outer(F.sequence(F.lit(0), "n_words")))
     position, room = F.col("position"), F.col("n_words") - F.col("position")
     shingles = F.array(*[F.when(room >= width, _shingle_at(position, F.lit(width))) for width in widths])
@@ -57,36 +54,44 @@ def _document_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
     return each.withColumn("is_end", (room == 0) & (F.col("turn") == 0))
 
 
-def _broadcast_blocks(table: DataFrame) -> list[DataFrame]:
-    """A table of shingles in blocks of a size that can be broadcast. The corpus passes by each block in turn."""
-    rows, found = materialize_and_measure(table, count=F.count("*"))
-    blocks = math.ceil(max(found["count"], 1) / MAX_BROADCAST_ROWS)
-    return [F.broadcast(rows.where(F.pmod("shingle", F.lit(blocks)) == block)) for block in range(blocks)]
-
-
 def _prefixes(members: DataFrame, shingles: DataFrame) -> DataFrame:
     """The rarest ``shingle`` of each window, with its ``offset`` and the window's ``length``."""
-    blocks = _broadcast_blocks(members.select("shingle").distinct())
-    met = reduce(DataFrame.union, [shingles.select("shingle").join(block, "shingle", "left_semi") for block in blocks])
-    ranked = join_lookup(members, met.groupBy("shingle").count(), "shingle")
+    wanted, found = materialize_and_measure(members.select("shingle").distinct(), count=F.count("*"))
+    if found["count"] <= MAX_BROADCAST_ROWS:
+        shingles = shingles.join(F.broadcast(wanted), "shingle", "left_semi")
+    ranked = join_lookup(members, shingles.groupBy("shingle").count(), "shingle")
     rarest = first_per_key(ranked, ["passage"], [F.asc_nulls_first("count"), "shingle", "offset"])
     # A shingle that the corpus lacks is the rarest of all, and leaves its window without candidates.
     return rarest.dropna(subset="count").select("shingle", "offset", "length").distinct()
 
 
-def _candidates(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _candidates(split: DataFrame, shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Each ``passage`` that has a window's prefix in the right place, and a row without a passage for each document."""
+    prefixes, found = materialize_and_measure(prefixes, count=F.count("*"))
     # Where the shingle lies in both tells where the window must start, and the document needs room for all of it.
     start = F.col("position") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    passage = F.when(fits, F.array_join(F.slice("words", start + 1, "length"), " "))
-    parts = [
-        shingles.join(block, "shingle", "left")
-        .where(fits | (F.col("is_end") & F.lit(number == 0)))
-        .select(*IDENTITY, "n_words", start.alias("start"), passage.alias("passage"))
-        for number, block in enumerate(_broadcast_blocks(prefixes))
-    ]
-    return reduce(DataFrame.union, parts)
+    place = F.when(fits, F.struct(start.alias("start"), "length"))
+    if found["count"] <= MAX_BROADCAST_ROWS:
+        met = shingles.join(F.broadcast(prefixes), "shingle", "left")
+        placed = met.where(fits | F.col("is_end")).withColumn("place", place)
+    else:
+        # The shingles travel without their words, and bring back the places at which to look.
+        met = join_lookup(shingles.drop("words"), prefixes, "shingle", "inner")
+        marked = join_lookup(split, met.groupBy(*IDENTITY).agg(F.collect_set(place).alias("places")), IDENTITY)
+        placed = marked.withColumn("place", F.explode(F.array_append(F.coalesce("places", F.array()), None)))
+    passage = F.array_join(F.slice("words", F.col("place.start") + 1, "place.length"), " ")
+    return placed.select(*IDENTITY, "n_words", "place.*", passage.alias("passage"))
+
+
+def _hits(candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each document with a candidate that is a window, word for word: its ``n_hit`` and its ``items``."""
+    # Places and items are gathered apart, or each occurrence of a window would be paired with each item that has it.
+    positions = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
+    verified = join_lookup(candidates, windows.select("passage").distinct(), "passage", "left_semi")
+    counts = verified.groupBy(*IDENTITY).agg(F.size(F.array_distinct(positions)).cast("bigint").alias("n_hit"))
+    named = candidates.select(*IDENTITY, "passage").distinct().join(windows, "passage")
+    return counts.join(named.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("item")).alias("items")), IDENTITY)
 
 
 def _overlaps(
@@ -94,17 +99,14 @@ def _overlaps(
 ) -> DataFrame:
     widths = F.collect_set(F.least("length", F.lit(shingle_words)))
     windows, found = materialize_and_measure(_item_windows(benchmark, window_words), widths=widths)
-    shingles = _document_shingles(documents, found["widths"] or [shingle_words])
-    candidates = materialize(_candidates(shingles, _prefixes(_window_shingles(windows, shingle_words), shingles)))
+    split = documents.select(*identity(), _words()).withColumn("n_words", F.size("words"))
+    shingles = _document_shingles(split, found["widths"] or [shingle_words])
+    prefixes = _prefixes(_window_shingles(windows, shingle_words), shingles)
+    candidates = materialize(_candidates(split, shingles, prefixes))
 
-    positions = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
-    hits = candidates.join(windows, "passage").groupBy(*IDENTITY).agg(
-        F.size(F.array_distinct(positions)).cast("bigint").alias("n_hit"),
-        F.sort_array(F.collect_set("item")).alias("items"),
-    )
     rows = candidates.where(F.col("passage").isNull()).select(*IDENTITY, F.col("n_words").cast("bigint"))
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
-    marked = join_lookup(rows, hits, IDENTITY).fillna({"n_hit": 0})
+    marked = join_lookup(rows, _hits(candidates, windows), IDENTITY).fillna({"n_hit": 0})
     return marked.withColumns({"items": F.coalesce("items", F.array()), "contaminated": contaminated})
 
 

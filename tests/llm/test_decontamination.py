@@ -8,9 +8,9 @@ from tests.support import rows
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize(("window", "shingle", "block_rows"), [(13, 5, 10**6), (4, 2, 40)])
-def test_overlaps_equal_brute_force(spark, monkeypatch, window, shingle, block_rows):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", block_rows)
+@pytest.mark.parametrize(("window", "shingle", "broadcast_rows"), [(13, 5, 10**6), (4, 2, 40), (13, 5, 0)])
+def test_overlaps_equal_brute_force(spark, monkeypatch, window, shingle, broadcast_rows):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_rows)
     texts = patchwork(window)
     items = [(number, text.upper()[10:300]) for number, (_, text) in enumerate(texts[:12])]
     items += [(20, "X"), (20, "X"), (21, None), (22, "?!"), (None, "by Nobody, in")]
@@ -27,6 +27,14 @@ def test_a_twentieth_of_the_words_is_too_much(spark):
     assert rows(kept) == [(*row, *["mine"] * len(CLASHING)) for row in texts[1:]]
 
 
+def test_a_window_that_many_items_have_may_fill_a_text(spark):
+    texts, items = [(1, "ha " * 20_000), (2, "ha ha")], [(number, "ha " * 13) for number in range(5000)]
+    assert rows(find_contamination(table(spark, texts), table(spark, items, ITEMS))) == [
+        (1, 20_000, 20_000, sorted(map(str, range(5000))), True),
+        (2, 2, 0, [], False),
+    ]
+
+
 def test_empty_tables(spark):
     unhit = find_contamination(table(spark, [(1, "a b")]), table(spark, [], ITEMS))
     assert rows(unhit) == [(1, 2, 0, [], False)]
