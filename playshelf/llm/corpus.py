@@ -30,7 +30,10 @@ def held_out() -> Column:
 
 
 def written_token_ids(
-    documents: DataFrame, order: Sequence[ColumnOrName], out_dir: str | None = None, tokenizer_dir: str | None = None
+    documents: DataFrame,
+    order: Sequence[ColumnOrName] | None,
+    out_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write token shards, and give each document's ``start``, ``n_tokens`` and ``ids_crc32`` as the files have them.
 

@@ -34,7 +34,7 @@ from playshelf.sources.scratch import materialize
 MAGIC = b"PFORIDS1"
 FOOTER = "<qq8s"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("anonymous", "?"), ("n_tokens", "<i8")])
-SHARDS = "task int, part int, file string, n_documents bigint, n_tokens bigint"
+SHARDS = "split string, task int, part int, file string, n_documents bigint, n_tokens bigint"
 
 SHARD_TOKENS = 1 << 28
 # A task holds the ids of this many tokens, and the words of this much text, at a time.
@@ -138,19 +138,46 @@ class Shard:
         return token_blocks.unpack(data, offsets - offsets[0])[start % BLOCK :][: end - start]
 
 
+def _ranged(documents: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows in ``order`` from task to task, all of one ``split``."""
+    rows = documents.select(F.struct(*order, F.xxhash64("text")).alias("place"), "doc_id", "text")
+    # Rows of one place are interchangeable, so the task that read them may part a flood of them among several ranges.
+    rows = rows.withColumn("reader", F.spark_partition_id())
+    ranged = rows.repartitionByRange(task_count(documents.sparkSession), "place", "reader")
+    return ranged.sortWithinPartitions("place").select(F.lit("").alias("split"), "doc_id", "text")
+
+
+def _as_stored(documents: DataFrame) -> DataFrame:
+    """The rows as they are read, each with a name for its ``split`` of a file that sorts as the splits are stored."""
+    # Spark numbers its files, and a longer number is a greater one.
+    file = F.input_file_name()
+    length, start = (F.lpad(number.cast("string"), 19, "0") for number in (F.length(file), F.input_file_block_start()))
+    return documents.select(F.concat(length, file, start).alias("split"), "doc_id", "text")
+
+
+def _steps(batches: Batches) -> Batches:
+    """Slices of about ``STEP_BYTES`` of text, each within one split."""
+    for batch in sliced(batches, "text", STEP_BYTES):
+        for start, end in itertools.pairwise(group_offsets(batch["split"].dictionary_encode().indices.to_numpy())):
+            yield batch[start:end]
+
+
 def write_token_shards(
     documents: DataFrame,
     folder: Folder,
     tokenizer_file: str,
     end_id: int,
     *,
-    order: Sequence[ColumnOrName] = ("doc_id",),
+    order: Sequence[ColumnOrName] | None = ("doc_id",),
     by_word: bool = False,
     percentile: float = 98,
     shard_tokens: int = SHARD_TOKENS,
 ) -> None:
     """Write the ids of each whole ``text``, followed by ``end_id``, to a new folder in ascending ``order``.
 
+    Without an ``order``, rows that come straight from files stay in the order in which they are stored, and no text is
+    shuffled. Other rows then go by their partition.
+
     ``by_word`` is for tokenizers that drop white space and never look across it. It gives them the same ids several
     times faster, as each distinct word is tokenized once.
 
@@ -169,21 +196,21 @@ def write_token_shards(
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         task, encoder = TaskContext.get().partitionId(), shared.value["encoder"]
-        steps = sliced(batches, "text", STEP_BYTES)
-        encoded = itertools.chain.from_iterable(_encode(step, encoder, end_id, by_word) for step in steps)
-        for part, first in enumerate(encoded):
-            name = files.new_name(task, ".ids")
-            with files.create(shards_uri, name) as out:
-                listed = _write_shard(out, itertools.chain([first], encoded), shard_tokens, percentile)
-            counts = {"n_documents": [len(listed)], "n_tokens": [listed["n_tokens"].sum()]}
-            yield pa.record_batch({"task": np.int32([task]), "part": np.int32([part]), "file": [name], **counts})
-
-    place = F.struct(*order, F.xxhash64("text")).alias("place")
-    rows = documents.select(place, F.col("doc_id").cast("bigint"), "text")
-    # Rows of one place are interchangeable, so the task that read them may part a flood of them among several ranges.
-    ranged = rows.withColumn("reader", F.spark_partition_id()).repartitionByRange(task_count(spark), "place", "reader")
-    shards = materialize(ranged.sortWithinPartitions("place").select("doc_id", "text").mapInArrow(write, SHARDS))
-    placed = running.with_earlier(shards, [], ["task", "part"], F.col("task"), start=running.total("n_tokens"))
+        for split, steps in itertools.groupby(_steps(batches), lambda step: step["split"][0].as_py()):
+            encoded = itertools.chain.from_iterable(_encode(step, encoder, end_id, by_word) for step in steps)
+            for part, first in enumerate(encoded):
+                name = files.new_name(task, ".ids")
+                with files.create(shards_uri, name) as out:
+                    listed = _write_shard(out, itertools.chain([first], encoded), shard_tokens, percentile)
+                place = {"split": [split], "task": np.int32([task]), "part": np.int32([part])}
+                counts = {"n_documents": [len(listed)], "n_tokens": [listed["n_tokens"].sum()]}
+                yield pa.record_batch({**place, "file": [name], **counts})
+
+    rows = _as_stored(documents) if order is None else _ranged(documents, order)
+    shards = materialize(rows.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(write, SHARDS))
+    placed = running.with_earlier(
+        shards, [], ["split", "task", "part"], F.struct("split", "task"), start=running.total("n_tokens")
+    )
     placed.fillna({"start": 0}).hint("rebalance").write.parquet((folder / "manifest").path)
 
 

@@ -3,13 +3,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from playshelf.llm import reports, token_blocks, token_shards
 from playshelf.llm.token_shards import Shard, read_token_shards, write_token_shards
 from tests.llm.support import patchwork, stored, table, with_clashing_columns
-from tests.support import rows
+from tests.support import rows, settings
 
 TRICKY = "It's ΟΔΟΣ  é ́x y z\x1cq\x85 <|endoftext|>a İ 12.5 😀"
 
@@ -50,6 +51,27 @@ def test_shards_hold_the_ids_of_whole_texts_in_order(spark, folder, tokenizers,
     assert sorted(rows(read_token_shards(folder)), key=lambda row: row[1]) == encoded(texts, tokenizers / name, 7)
 
 
+@pytest.mark.parametrize("task_bytes", ["3000", "1g"])
+def test_the_stored_order_is_kept_however_files_are_split(spark, folder, tokenizers, tmp_path, task_bytes):
+    texts, source = [*patchwork(2), (None, "no id")], tmp_path / "sorted"
+    source.mkdir()
+    whole = pa.table(list(map(list, zip(*texts))), ["doc_id", "text"])
+    for number, part in enumerate([whole[:2], whole[2:40], whole[:0], whole[40:43], whole[43:]], 99_998):
+        pq.write_table(part, source / f"part-{number}.parquet", row_group_size=4)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        documents = with_clashing_columns(spark.read.parquet(str(source))).coalesce(2)
+        write_token_shards(documents, folder, tokenizers / "word_bpe_49k.json", 1, order=None, shard_tokens=2000)
+    found = sorted(rows(read_token_shards(folder)), key=lambda row: row[1])
+    assert found == encoded(texts, tokenizers / "word_bpe_49k.json")
+
+
+def test_rows_that_are_not_stored_go_by_their_partition(spark, folder, tokenizers):
+    texts = patchwork(3)
+    write_token_shards(table(spark, texts), folder, tokenizers / "word_bpe_49k.json", 1, order=None)
+    found = sorted(rows(read_token_shards(folder)), key=lambda row: row[1])
+    assert found == encoded(texts, tokenizers / "word_bpe_49k.json")
+
+
 def test_any_range_is_read_by_the_block_index_and_strays_are_ignored(spark, folder, tokenizers):
     texts = [(1, " ".join(map(str, range(400))))]
     write_token_shards(table(spark, texts), folder, tokenizers / "word_bpe_49k.json", 1)
