@@ -4,7 +4,6 @@ Each stage is written to the shared folder as Parquet and read again, so a lost
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playshelf.llm.corpus import CURRICULUM, held_out, table, written_token_ids
 from playshelf.llm.curriculum import mix_sources, schedules_in_turn
@@ -45,9 +44,7 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to token shards in the order in which it is stored, and report each as the shards have it."""
     configure(spark)
-    # Spark numbers its files, and a longer number is a greater one.
-    file = F.input_file_name()
-    return written_token_ids(docs, [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()])
+    return written_token_ids(docs, order=None)
 
 
 STAGES = [
