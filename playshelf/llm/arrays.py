@@ -21,6 +21,13 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch[start:end]
 
 
+def releasing(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Pass batches on, and return Arrow's freed memory after each. A worker outlives its task, and would keep it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from playshelf.functions.scalars import ColumnOrName
 from playshelf.llm import files, token_blocks
-from playshelf.llm.arrays import Batches, group_offsets, offsets_of, ranges, sliced, split_words
+from playshelf.llm.arrays import Batches, group_offsets, offsets_of, ranges, releasing, sliced, split_words
 from playshelf.llm.token_blocks import BLOCK
 from playshelf.operators import running
 from playshelf.session import task_count
@@ -39,9 +39,11 @@ SHARDS = "split string, task int, part int, file string, n_documents bigint, n_t
 SHARD_TOKENS = 1 << 28
 # A task holds the ids of this many tokens, and the words of this much text, at a time.
 STEP_TOKENS = 1 << 18
-STEP_BYTES = 1 << 23
+STEP_BYTES = 1 << 22
 WORDS_PER_CALL = 4096
 REMEMBERED_BYTES = 1 << 26
+REMEMBERED_CHUNKS = 128
+UNITS = pa.schema({"unit": pa.string(), "ids": pa.list_(pa.uint32())})
 
 # Some documents' entries for a shard's list of documents, and their ids end to end.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -56,25 +58,29 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = self._tokenize(pa.array([], pa.string()))
+        self.known = UNITS.empty_table()
 
-    def _tokenize(self, units: pa.Array) -> pa.RecordBatch:
-        encodings = self.tokenizer.encode_batch_fast(units.to_pylist(), add_special_tokens=False)
-        return pa.record_batch({"unit": units, "ids": pa.array([one.ids for one in encodings], pa.list_(pa.uint32()))})
+    def _tokenize(self, units: pa.RecordBatch) -> pa.RecordBatch:
+        encodings = self.tokenizer.encode_batch_fast(units["unit"].to_pylist(), add_special_tokens=False)
+        return pa.record_batch({"unit": units["unit"], "ids": [one.ids for one in encodings]}, UNITS)
+
+    def _remember(self, learned: pa.Table) -> None:
+        # Frequent words turn up early, so little is lost by learning nothing more once the memory is full.
+        if len(learned) and self.known.nbytes + learned.nbytes <= REMEMBERED_BYTES:
+            known = pa.concat_tables([self.known, learned])
+            self.known = known.combine_chunks() if known["unit"].num_chunks > REMEMBERED_CHUNKS else known
 
     def ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct units."""
-        places = pc.index_in(self.known["unit"], distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(distinct), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        places = pc.index_in(self.known["unit"], distinct)
+        rows, met = np.full(len(distinct), -1), self.known.filter(places.is_valid())
+        rows[places.drop_null().to_numpy()] = np.arange(len(met))
         new = pa.table({"unit": distinct.filter(rows < 0)})
-        rows[rows < 0] = len(self.known) + np.arange(len(new))
-        learned = [self._tokenize(part["unit"]) for part in sliced(new.to_batches(WORDS_PER_CALL), "unit")]
-        known = pa.concat_batches([self.known, *learned])
-        # Frequent words turn up early, so little is lost by learning nothing more once the memory is full.
-        if known.nbytes <= REMEMBERED_BYTES:
-            self.known = known
-        return known["ids"].take(rows)
+        rows[rows < 0] = len(met) + np.arange(len(new))
+        parts = map(self._tokenize, sliced(new.to_batches(WORDS_PER_CALL), "unit"))
+        learned = pa.Table.from_batches(parts, UNITS).combine_chunks()
+        self._remember(learned)
+        return pa.concat_tables([met, learned])["ids"].combine_chunks().take(rows)
 
 
 def _encode(batch: pa.RecordBatch, encoder: _Encoder, end_id: int, by_word: bool) -> Iterator[Encoded]:
@@ -157,7 +163,7 @@ def _as_stored(documents: DataFrame) -> DataFrame:
 
 def _steps(batches: Batches) -> Batches:
     """Slices of about ``STEP_BYTES`` of text, each within one split."""
-    for batch in sliced(batches, "text", STEP_BYTES):
+    for batch in releasing(sliced(batches, "text", STEP_BYTES)):
         for start, end in itertools.pairwise(group_offsets(batch["split"].dictionary_encode().indices.to_numpy())):
             yield batch[start:end]
 
@@ -222,7 +228,7 @@ def read_token_shards(folder: Folder) -> DataFrame:
     shards_uri = (folder / "shards").uri
 
     def read(batches: Batches) -> Batches:
-        for entry in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        for entry in itertools.chain.from_iterable(batch.to_pylist() for batch in releasing(batches)):
             with files.open_seekable(shards_uri, entry["file"]) as source:
                 shard = Shard(source)
                 offsets = offsets_of(shard.documents["n_tokens"])

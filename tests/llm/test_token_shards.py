@@ -45,6 +45,7 @@ def test_shards_hold_the_ids_of_whole_texts_in_order(spark, folder, tokenizers,
     monkeypatch.setattr(token_shards, "STEP_TOKENS", 300)
     monkeypatch.setattr(token_shards, "STEP_BYTES", 1000)
     monkeypatch.setattr(token_shards, "REMEMBERED_BYTES", 400)
+    monkeypatch.setattr(token_shards, "REMEMBERED_CHUNKS", 1)
     texts = [(None, "no id"), *sorted(patchwork(1)), (2000, TRICKY), (2000, TRICKY), (2001, "very long " * 40_000)]
     documents = with_clashing_columns(table(spark, texts[::-1]))
     write_token_shards(documents, folder, tokenizers / name, 7, by_word=by_word, shard_tokens=500)
