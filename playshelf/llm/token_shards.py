@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from playshelf.functions.scalars import ColumnOrName
 from playshelf.llm import files, token_blocks
-from playshelf.llm.arrays import Batches, group_offsets, offsets_of, ranges, releasing, sliced, split_words
+from playshelf.llm.arrays import Batches, group_offsets, lists, offsets_of, ranges, releasing, sliced, split_words
 from playshelf.llm.token_blocks import BLOCK
 from playshelf.operators import running
 from playshelf.session import task_count
@@ -39,8 +39,11 @@ SHARDS = "split string, task int, part int, file string, n_documents bigint, n_t
 SHARD_TOKENS = 1 << 28
 # A task holds the ids of this many tokens, and the words of this much text, at a time.
 STEP_TOKENS = 1 << 18
-STEP_BYTES = 1 << 22
+STEP_BYTES = 1 << 23
 WORDS_PER_CALL = 4096
+WORDS_PER_TEXT = 64
+# White space, which no word can hold.
+WORD_END = "\n"
 REMEMBERED_BYTES = 1 << 26
 REMEMBERED_CHUNKS = 128
 UNITS = pa.schema({"unit": pa.string(), "ids": pa.list_(pa.uint32())})
@@ -52,17 +55,33 @@ Encoded = tuple[np.ndarray, np.ndarray]
 class _Encoder:
     """A tokenizer that meets each distinct unit of text once, as long as it has room to remember its ids."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, by_word: bool):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = UNITS.empty_table()
+        self.by_word, self.known = by_word, UNITS.empty_table()
+        if by_word:
+            self.tokenizer.add_special_tokens([WORD_END])
+
+    def _text_ids(self, texts: list[str]) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([one.ids for one in encodings], UNITS.field("ids").type)
+
+    def _word_ids(self, words: list[str]) -> pa.ListArray:
+        """Each text has a fixed cost in the tokenizer, so words go in many to a text and are parted by ``WORD_END``."""
+        starts = range(0, len(words), WORDS_PER_TEXT)
+        texts = [WORD_END.join(words[start : start + WORDS_PER_TEXT]) + WORD_END for start in starts]
+        ids = self._text_ids(texts).flatten().to_numpy()
+        ends = np.flatnonzero(ids == self.tokenizer.token_to_id(WORD_END))
+        if len(ends) != len(words):
+            raise ValueError("this tokenizer cannot be used word by word")
+        return lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
     def _tokenize(self, units: pa.RecordBatch) -> pa.RecordBatch:
-        encodings = self.tokenizer.encode_batch_fast(units["unit"].to_pylist(), add_special_tokens=False)
-        return pa.record_batch({"unit": units["unit"], "ids": [one.ids for one in encodings]}, UNITS)
+        ids_of = self._word_ids if self.by_word else self._text_ids
+        return pa.record_batch({"unit": units["unit"], "ids": ids_of(units["unit"].to_pylist())}, UNITS)
 
     def _remember(self, learned: pa.Table) -> None:
         # Frequent words turn up early, so little is lost by learning nothing more once the memory is full.
@@ -83,9 +102,9 @@ class _Encoder:
         return pa.concat_tables([met, learned])["ids"].combine_chunks().take(rows)
 
 
-def _encode(batch: pa.RecordBatch, encoder: _Encoder, end_id: int, by_word: bool) -> Iterator[Encoded]:
+def _encode(batch: pa.RecordBatch, encoder: _Encoder, end_id: int) -> Iterator[Encoded]:
     texts = batch["text"].fill_null("")
-    units, unit_offsets = split_words(texts) if by_word else (texts, np.arange(len(texts) + 1))
+    units, unit_offsets = split_words(texts) if encoder.by_word else (texts, np.arange(len(texts) + 1))
     coded = units.dictionary_encode()
     ids, codes = encoder.ids_of(coded.dictionary), coded.indices.to_numpy()
     id_offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy()
@@ -200,10 +219,10 @@ def write_token_shards(
     def write(batches: Batches) -> Batches:
         # A worker keeps its copy of a broadcast from task to task, and with it the words that the encoder has met.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
+            shared.value["encoder"] = _Encoder(shared.value["definition"], by_word)
         task, encoder = TaskContext.get().partitionId(), shared.value["encoder"]
         for split, steps in itertools.groupby(_steps(batches), lambda step: step["split"][0].as_py()):
-            encoded = itertools.chain.from_iterable(_encode(step, encoder, end_id, by_word) for step in steps)
+            encoded = itertools.chain.from_iterable(_encode(step, encoder, end_id) for step in steps)
             for part, first in enumerate(encoded):
                 name = files.new_name(task, ".ids")
                 with files.create(shards_uri, name) as out:
