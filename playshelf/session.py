@@ -19,6 +19,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a member is still valid, and must not cost us the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch for Python is held several times over, all of it outside the heap, where an executor has little room.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 SESSION_SETTINGS = {
