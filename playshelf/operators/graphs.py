@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.operators.joins import join_counted, join_lookup
-from playshelf.session import task_count
+from playshelf.operators.joins import join_lookup
 from playshelf.sources.scratch import materialize, materialize_and_measure
 
 STEPS_PER_PASS = 5
@@ -44,23 +43,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
+def _join_by_shuffle(rows: DataFrame, per_node: DataFrame, on: str) -> DataFrame:
+    """Join values per node without a broadcast, which would take them all through the driver at every step."""
+    return join_lookup(rows, per_node.hint("shuffle_hash"), on)
+
+
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its score that each ``source`` passes to a ``node``. An empty loop keeps every node in."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
-    along_edges = join_lookup(edges, outgoing, "source").select("source", "target", share)
-    moves = along_edges.union(nodes.select("node", "node", F.lit(0.0))).toDF("source", "node", "share")
-    # With a node's incoming edges stored together, a step adds most of them up before its shuffle.
-    return moves.repartitionByRange(task_count(nodes.sparkSession), "node", "source")
+    along_edges = _join_by_shuffle(edges, outgoing, "source").select("source", "target", share)
+    return along_edges.union(nodes.select("node", "node", F.lit(0.0))).toDF("source", "node", "share")
 
 
-def _walk(scores: DataFrame, moves: DataFrame, even_share: float, size: int) -> DataFrame:
-    """Take several steps over ``size`` nodes in one job, which shuffles the edges once at most."""
+def _walk(scores: DataFrame, moves: DataFrame, even_share: float) -> DataFrame:
+    """Take several steps in one job, which shuffles the edges once."""
     current = scores.select("node", "score")
     for _ in range(STEPS_PER_PASS):
-        leaving = join_counted(moves, current.toDF("source", "score"), "source", size)
+        leaving = _join_by_shuffle(moves, current.toDF("source", "score"), "source")
         current = leaving.groupBy("node").agg((F.sum(F.col("share") * F.col("score")) + even_share).alias("score"))
-    return scores.withColumn("before", F.col("score")).drop("score").join(current, "node")
+    return scores.withColumn("before", F.col("score")).drop("score").join(current.hint("shuffle_hash"), "node")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -78,10 +80,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         "with_exit": F.sum(F.when(F.col("has_exit"), F.col("score")).otherwise(0)),
         "moved": F.sum(F.abs(F.col("score") - F.col("before"))),
     }
-    start = nodes.join(exits, "node", "left").withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
+    start = _join_by_shuffle(nodes, exits, "node").withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
     scores, found = materialize_and_measure(start, **measures)
     while found["size"] and found["moved"] > tolerance * found["total"]:
         # All that does not flow along edges, the jumps and the dead ends, is shared out evenly.
         even_share = (found["total"] - damping * found["with_exit"]) / found["size"]
-        scores, found = materialize_and_measure(_walk(scores, moves, even_share, found["size"]), **measures)
+        scores, found = materialize_and_measure(_walk(scores, moves, even_share), **measures)
     return scores.select(*nodes.columns, (F.col("score") / (found["total"] or 1)).alias("score"))
