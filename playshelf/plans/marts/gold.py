@@ -23,6 +23,7 @@ from playshelf.plans.marts.rates import with_price_brl
 from playshelf.plans.marts.silver import clean_details, type_playtime
 from playshelf.plans.store.requirements import REQUIREMENT_LABELS
 from playshelf.sources.dataset import Dataset
+from playshelf.sources.fanout import FannedOut
 from playshelf.sources.lakehouse import Lakehouse, Table
 
 BIGTABLE = Table("gold", "bigtable", "Every playtime row with its game's details, once per genre and category")
@@ -33,6 +34,7 @@ CATEGORIES = Table("gold", "categories", "Games owned and hours played per accou
 PRICES = Table("gold", "prices", "Each owned game's price, converted to BRL")
 
 STORE_FRONT = ["publishers", "required_age", "website", "short_description"]
+LABELS = ["id_genres", "description_genres", "id_categories", "description_categories"]
 
 
 def _by_game(details: DataFrame, *columns: str) -> DataFrame:
@@ -43,9 +45,13 @@ def _for_owned_games(playtime: DataFrame, games: DataFrame) -> DataFrame:
     return playtime.select("appid").distinct().join(games, "appid", "left")
 
 
-def wide_table(playtime: DataFrame, details: DataFrame) -> DataFrame:
-    """Every playtime row with every detail row of its game, or with nulls if the game has no document."""
-    return join_salted(playtime, details.withColumnRenamed("store_appid", "appid"), "appid").select(
+def wide_table(playtime: DataFrame, details: DataFrame) -> FannedOut:
+    """Every playtime row with every detail row of its game, or with nulls if the game has no document.
+
+    A game's labels are joined as one list, and fan the rows out only as they are written, or read by ``rows()``.
+    """
+    games = details.groupBy(*details.drop(*LABELS).columns).agg(F.collect_list(F.struct(*LABELS)).alias("labels"))
+    columns = [
         *HOLDING_KEY,
         "name",
         "type",
@@ -54,15 +60,13 @@ def wide_table(playtime: DataFrame, details: DataFrame) -> DataFrame:
         "header_image",
         "is_free",
         *STORE_FRONT,
-        "id_genres",
-        "description_genres",
-        "id_categories",
-        "description_categories",
+        *LABELS,
         "languages",
         *REQUIREMENT_LABELS,
         "currency",
         "price",
-    )
+    ]
+    return FannedOut(join_salted(playtime, games.withColumnRenamed("store_appid", "appid"), "appid"), "labels", columns)
 
 
 def game_dimension(playtime: DataFrame, details: DataFrame) -> DataFrame:

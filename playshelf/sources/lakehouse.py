@@ -16,6 +16,7 @@ from playshelf.session import configure, side_by_side
 from playshelf.sources import schemas
 from playshelf.sources.batches import BatchFolder
 from playshelf.sources.dataset import SUBFOLDERS
+from playshelf.sources.fanout import FannedOut
 from playshelf.sources.folders import Folder
 from playshelf.sources.landing import document_landing, snapshot_landing
 from playshelf.sources.scratch import output_folder
@@ -117,13 +118,17 @@ class Lakehouse:
     def _generations(self, table: Table, schema: StructType) -> BatchFolder:
         return BatchFolder(self.root / table.layer / table.name, schema)
 
-    def write(self, contents: dict[Table, DataFrame]) -> list[Generation]:
+    def write(self, contents: dict[Table, DataFrame | FannedOut]) -> list[Generation]:
         """Write the next contents of some tables side by side, without showing them yet."""
 
         def write_one(table: Table) -> Generation:
             rows, name = contents[table], uuid.uuid4().hex
             generations = self._generations(table, rows.schema)
-            generations.append(name, rows)
+            if isinstance(rows, FannedOut):
+                with generations.writing(name) as target:
+                    rows.write(target)
+            else:
+                generations.append(name, rows)
             return Generation(table, generations.batches()[name], rows.schema)
 
         return side_by_side(self.spark, write_one, contents)
@@ -147,7 +152,7 @@ class Lakehouse:
             self.spark.sql(f"DROP TABLE {name}")
         self._create(table, generation.schema, generation.folder)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame | FannedOut) -> DataFrame:
         """Replace a table in full, and read it back."""
         self.publish(self.write({table: rows}))
         return self.read(table)
