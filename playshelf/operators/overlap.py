@@ -4,23 +4,28 @@ Sets meet through the elements they share. Both searches keep the commonest elem
 pair every set with every other, from bringing sets together, and neither misses a result by it.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.operators import running
 from playshelf.operators.joins import join_lookup
 from playshelf.operators.ranking import top_per_key
-from playshelf.sources.dataset import spread
+from playshelf.session import task_count
 from playshelf.sources.scratch import materialize
 
 # The sets that have one element are cut into slices of about this many, so that tasks share a common element.
 SLICE_SETS = 256
-# The first pass of the search for nearest sets lets the sets of an element meet in groups of about this many.
-SEED_GROUP = 16
-# A pair that must share some number of elements skips this part of that number, the commonest of each set.
-SKIPPED = Fraction(1, 3)
+# The search for nearest sets deals them into at least this many blocks, or more to keep each to this many entries.
+MIN_BLOCKS = 64
+BLOCK_ENTRIES = 2_000_000
+# A task counts about this many meetings of two sets at a time.
+MEETINGS_PER_STEP = 500_000
 # A set with more elements than this is numbered in segments instead of in one task.
 LARGE_SET = 4096
 # How many prefix elements a pair must share. Asking for two lengthens the prefixes by one and drops most false pairs.
@@ -53,90 +58,87 @@ def _by_rarity(members: DataFrame) -> DataFrame:
     return ordered.select("set_id", "size", "element", "reach", (F.col("size") - F.zeroifnull("rarer")).alias("left"))
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    names = {"set_id": "other_id", "size": "other_size", "left": "other_left", "floor": "other_floor"}
-    return rows.withColumnsRenamed(names)
+def _sets_by_element(members: DataFrame, min_size: int) -> DataFrame:
+    """For each element that large enough sets share, a list of their ``ids`` and one of ``sizes``, smallest first."""
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sized = join_lookup(members.dropna(subset="element"), sizes, "set_id", "inner")
+    lists = sized.groupBy("element").agg(F.sort_array(F.collect_list(F.struct("size", "set_id"))).alias("sets"))
+    return lists.where(F.size("sets") > 1).select(F.col("sets.set_id").alias("ids"), F.col("sets.size").alias("sizes"))
 
 
-def _floors(rows: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """For each set, a similarity that its ``count`` nearest others are sure to reach.
+def _block_count(lists: DataFrame) -> int:
+    """Enough blocks for each to receive about ``BLOCK_ENTRIES`` entries of the lists, or fewer."""
+    choices = [max(MIN_BLOCKS, task_count(lists.sparkSession)) << doublings for doublings in range(10)]
+    length = F.size("ids")
+    loads = lists.agg(*[F.sum(length * F.least(length / (2 * blocks), F.lit(1))) for blocks in choices]).first()
+    return next((blocks for blocks, load in zip(choices, loads) if (load or 0) <= BLOCK_ENTRIES), choices[-1])
 
-    Sets meet in small random groups only, which keeps the cost in proportion to ``rows``. Those that meet most often
-    are then compared in full.
-    """
-    groups = F.ceil(F.col("reach") / SEED_GROUP)
-    grouped = rows.select("element", F.pmod(F.hash("set_id", "element"), groups).alias("group"), "set_id", "size")
-    met = grouped.join(_as_other(grouped), ["element", "group"]).where("set_id != other_id")
-    pair = ["set_id", "other_id", "size", "other_size"]
-    sampled = met.groupBy(*pair).agg(F.count("*").alias("shared"))
-    likely = top_per_key(sampled, ["set_id"], [F.desc("shared"), "other_size", "other_id"], 2 * count).select(*pair)
-    elements = join_lookup(rows.select("set_id", "element"), likely, "set_id", "inner")
-    common = elements.join(_as_other(rows), ["other_id", "element"], "left_semi")
-    scored = common.groupBy(*pair).agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared)
-    best = top_per_key(scored.withColumn("floor", _jaccard()), ["set_id"], [F.desc("floor")], count)
-    return best.where(F.col("place") == count).select("set_id", "floor")
-
-
-def _needed(other_size: str, min_shared: int) -> Column:
-    """How many elements a pair must share to reach the ``floor``. Doubt about rounding lowers the number."""
-    exact = F.col("floor") / (1 + F.col("floor")) * (F.col("size") + F.col(other_size))
-    return F.greatest(F.ceil(exact * (1 - 1e-12)), F.lit(min_shared))
 
+def _in_blocks(lists: DataFrame) -> DataFrame:
+    """Send each list once to every ``block`` that has a set in it, from that set on, and mark which are its own.
 
-def _skipped(needed: Column) -> Column:
-    return F.call_function("div", needed * SKIPPED.numerator, F.lit(SKIPPED.denominator))
+    A pair is counted in the block of its smaller set, so the largest sets draw hardly any lists to theirs.
+    """
+    blocks = _block_count(lists)
+    homes = F.transform("ids", lambda set_id: F.pmod(F.xxhash64(set_id), F.lit(blocks)))
+    sent = lists.withColumn("homes", homes).withColumn("block", F.explode(F.array_distinct("homes")))
+    sent = sent.withColumn("first", F.array_position("homes", F.col("block"))).where(F.col("first") < F.size("ids"))
+    ids, sizes, homes = (F.slice(name, "first", F.size(name)).alias(name) for name in ("ids", "sizes", "homes"))
+    is_own = F.transform(homes, lambda home: home == F.col("block")).alias("is_own")
+    return sent.select("block", ids, sizes, is_own).repartition(blocks, "block")
 
 
-def _meetings(rows: DataFrame, min_shared: int) -> DataFrame:
-    """A row for each two sets whose sizes allow the lower of their floors, and each element that neither skips.
+def _overlapping_pairs(lists: DataFrame, min_shared: int) -> DataFrame:
+    """Each two sets that share ``min_shared`` elements, once, with their sizes and the number ``shared``.
 
-    The set with the lower floor does the asking, and only of the bands of sizes that it can use.
+    All meetings of a pair take place in one task, and are counted there without being stored or shuffled. A pair
+    still meets if its smaller set skips its ``min_shared - 1`` longest lists, so those are only looked up.
     """
-    rows = rows.where((F.col("reach") > 1) & (F.col("left") > _skipped(F.lit(min_shared))))
-    banded = rows.drop("reach").withColumn("band", F.floor(F.log2("size")))
-    bands = banded.groupBy("element", "band").agg(
-        _slices(F.count("*")).alias("slices"), F.min("size").alias("least"), F.max("size").alias("most")
-    )
-    others = _as_other(join_lookup(banded, bands.drop("least", "most"), ["element", "band"]))
-
-    def is_possible(needed: Column, other_size: str) -> Column:
-        return (F.least("size", other_size) >= needed) & (F.col("left") > _skipped(needed))
-
-    asking = join_lookup(spread(banded, "set_id").drop("band"), bands, "element", "inner")
-    asking = asking.where(is_possible(_needed("least", min_shared), "most")).select("*", _in_every_slice())
-    met = asking.join(others.select("*", _in_one_slice("other_id")).drop("slices"), ["element", "band", "slice"])
-    met = met.where("floor < other_floor OR (floor = other_floor AND set_id < other_id)")
-    met = met.withColumn("needed", _needed("other_size", min_shared))
-    return met.where(is_possible(F.col("needed"), "other_size") & (F.col("other_left") > _skipped(F.col("needed"))))
+    per_step, id_type = MEETINGS_PER_STEP, lists.schema["ids"].dataType.elementType.simpleString()
+    columns = {"set_id": id_type, "other_id": id_type, "size": "bigint", "other_size": "bigint", "shared": "bigint"}
+
+    def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches)
+        ids, sizes, is_own = (pc.list_flatten(block[name]).to_numpy() for name in ("ids", "sizes", "is_own"))
+        lengths = pc.list_value_length(block["ids"]).to_numpy()
+        ids, first, set_at = np.unique(ids, return_index=True, return_inverse=True)
+        sizes, list_at = sizes[first], np.repeat(np.arange(len(lengths)), lengths)
+        listed = np.sort(list_at * len(ids) + set_at)
+
+        # The places of the block's own sets, set by set, those with the most ``later`` sets in their list first.
+        own = np.flatnonzero(is_own)
+        later = np.cumsum(lengths)[list_at[own]] - own - 1
+        order = np.lexsort((-later, set_at[own]))
+        own, later, turns = own[order], later[order], np.arange(len(own))
+        first_turn = np.searchsorted(set_at[own], set_at[own])
+        later[turns - first_turn < min_shared - 1] = 0
+        before = np.cumsum(later) - later
+
+        for step in np.split(turns, np.flatnonzero(np.diff(before[first_turn] // per_step)) + 1):
+            turn = np.repeat(step, later[step])
+            met = set_at[own[turn] + 1 + np.arange(len(turn)) + before[step[0]] - before[turn]]
+            pairs, shared = np.unique(first_turn[turn] * len(ids) + met, return_counts=True)
+            turn, other = np.divmod(pairs, len(ids))
+            for skipped in range(min_shared - 1):
+                wanted = list_at[own[turn + skipped]] * len(ids) + other
+                shared += listed.take(np.searchsorted(listed, wanted), mode="clip") == wanted
+            one, other, shared = (values[shared >= min_shared] for values in (set_at[own[turn]], other, shared))
+            yield pa.record_batch([ids[one], ids[other], sizes[one], sizes[other], shared], names=list(columns))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return _in_blocks(lists).groupBy("block").applyInArrow(count_block, schema)
 
 
 def nearest_sets(members: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Each set's ``count`` most similar others among those that share ``min_shared`` elements with it.
 
-    Returns ``set_id, place, other_id, shared, similarity``; ties go to the least ``other_id``. A cheap first pass
-    tells how many elements a pair must share to matter. Pairs are then counted without their commonest elements, which
-    would cause the most meetings, and those are looked up only for the pairs that can still reach their number.
+    Returns ``set_id, place, other_id, shared, similarity``; ties go to the least ``other_id``. What is shuffled is
+    each element's list of sets, at most once per block of sets, and then each task's best ``count`` pairs per set.
     """
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    rows = materialize(_by_rarity(join_lookup(members, sizes, "set_id", "inner")))
-    rows = materialize(join_lookup(rows, _floors(rows, count, min_shared), "set_id").fillna(0, "floor"))
-
-    pair = ["set_id", "other_id"]
-    counted = _meetings(rows, min_shared).groupBy(*pair, "size", "other_size", "needed").agg(F.count("*").alias("met"))
-    skipped = _skipped(F.col("needed"))
-    candidates = materialize(counted.where(F.col("met") + skipped >= F.col("needed")))
-    tails = candidates.where(skipped > 0).select(
-        *pair,
-        F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias("owner", "partner"),
-        F.explode(F.sequence(F.lit(1), skipped)).alias("left"),
-    )
-    elements = tails.join(rows.select(F.col("set_id").alias("owner"), "left", "element"), ["owner", "left"], "left")
-    common = elements.join(rows.withColumnRenamed("set_id", "partner"), ["partner", "element"], "left_semi")
-    late = common.groupBy(*pair).agg(F.count_distinct("element").alias("late"))
-
-    totals = candidates.join(late, pair, "left").withColumn("shared", F.col("met") + F.zeroifnull("late"))
-    both_ways = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias(*pair)
-    scored = totals.where("shared >= needed").select(both_ways, "shared", _jaccard().alias("similarity"))
+    # A list is copied many times over, so its small size says little about the tasks that it needs.
+    lists = materialize(_sets_by_element(members, min_shared).repartition(task_count(members.sparkSession)))
+    both_ways = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias("set_id", "other_id")
+    scored = _overlapping_pairs(lists, min_shared).select(both_ways, "shared", _jaccard().alias("similarity"))
     nearest = top_per_key(scored, ["set_id"], [F.desc("similarity"), "other_id"], count)
     return nearest.select("set_id", "place", "other_id", "shared", "similarity")
 
