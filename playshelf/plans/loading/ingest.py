@@ -12,6 +12,7 @@ from playshelf.operators.ranking import first_per_key
 from playshelf.plans.loading.documents import bronze_documents
 from playshelf.plans.loading.snapshots import snapshot_records
 from playshelf.plans.periods import rows_of_day
+from playshelf.session import task_count
 from playshelf.sources import schemas
 from playshelf.sources.batches import BATCH, PROGRESS, BatchFolder, KeyedTable
 from playshelf.sources.dataset import Dataset, spread
@@ -96,7 +97,12 @@ def _names(listing: DataFrame) -> DataFrame:
 
 def ingest_snapshot_files(listing: DataFrame, bronze: BatchFolder, run: str = "all") -> DataFrame:
     """One run over a snapshot folder: append the unseen records of its new files, and return them."""
-    return _ingest(listing, _names(listing), bronze, F.lit(run), lambda files: new_playtime_rows(files, bronze))
+
+    def records(files: DataFrame) -> DataFrame:
+        # New files lie together in a listing, so the few tasks that scan them would do all of the parsing.
+        return new_playtime_rows(files.repartition(task_count(files.sparkSession)), bronze)
+
+    return _ingest(listing, _names(listing), bronze, F.lit(run), records)
 
 
 def _ingest_documents(
