@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.operators import running
@@ -35,11 +35,12 @@ def join_counted(facts: DataFrame, lookup: DataFrame, on: str, most_rows: int, h
     return join_lookup(facts, lookup, on, how)
 
 
-def join_salted(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def join_salted(facts: DataFrame, lookup: DataFrame, key: str, first: str | None = None) -> DataFrame:
     """A left join whose output is far larger than its input, shared evenly among tasks and clustered by key.
 
     Adaptive execution judges skew by the input, and so splits such a join too late. Here each key is cut
-    into slices by its share of the facts, and its lookup rows are copied to every slice.
+    into slices by its share of the facts, and its lookup rows are copied to every slice. The rows of a slice
+    follow each other in their task; ``first`` names a column to add, which is true for the fact that opens it.
     """
     tasks = task_count(facts.sparkSession)
     counts = materialize(facts.groupBy(F.col(key).alias("_key")).count())
@@ -56,6 +57,9 @@ def join_salted(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     # Dealing rows out in turn parts even the copies of one row. The sort makes a retried task deal the same way.
     dealt = facts.sortWithinPartitions(F.xxhash64(*facts.columns, *map(F.isnull, facts.columns)))
     in_one_slice = salted(dealt, F.monotonically_increasing_id() % slices)
+    if first:
+        position = F.row_number().over(Window.partitionBy(key, "_salt").orderBy(key))
+        in_one_slice = in_one_slice.withColumn(first, position == 1)
     in_every_slice = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return in_one_slice.join(in_every_slice.hint("merge"), [key, "_salt"], "left").drop("_salt")
 

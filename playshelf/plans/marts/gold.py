@@ -66,7 +66,8 @@ def wide_table(playtime: DataFrame, details: DataFrame) -> FannedOut:
         "currency",
         "price",
     ]
-    return FannedOut(join_salted(playtime, games.withColumnRenamed("store_appid", "appid"), "appid"), "labels", columns)
+    joined = join_salted(playtime, games.withColumnRenamed("store_appid", "appid"), "appid", "_first")
+    return FannedOut(joined, "labels", columns, first="_first", shared=games.drop("store_appid", "labels").columns)
 
 
 def game_dimension(playtime: DataFrame, details: DataFrame) -> DataFrame:

@@ -4,30 +4,37 @@ Spark's Parquet writer copies, hashes and compares every text of every row. Arro
 numbered, so here each task numbers them before it repeats its rows. The files are ordinary Parquet.
 """
 
+import math
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from playshelf.sources.folders import Folder
 
 # Task code travels with its task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task gathers about this many bytes of rows, before they are repeated, for each row group.
+# A row group holds at most about this many bytes before its rows are repeated, and this many rows afterwards.
 ROW_GROUP_BYTES = 16 * 1024**2
+ROW_GROUP_ROWS = 250_000
+# The rows that a reading task should get, and a bound on the scans that this may add to a plan.
+ROWS_PER_TASK = 1_000_000
+MAX_SCANS = 32
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -61,12 +68,37 @@ def _numbered(values: pa.Array) -> pa.Array:
     return values.dictionary_encode() if values.type in (pa.string(), pa.large_string()) else values
 
 
-def _repeated(packed: pa.Table, by: str) -> pa.Table:
-    arrays = {name: packed[name].combine_chunks() for name in packed.column_names}
-    labels = arrays.pop(by)
-    origins, structs = labels.value_parent_indices(), labels.flatten()
-    fields = {field.name: _numbered(values) for field, values in zip(structs.type, structs.flatten())}
-    return pa.table({name: _numbered(values).take(origins) for name, values in arrays.items()} | fields)
+def _taken(table: pa.Table, positions: pa.Array) -> dict[str, pa.Array]:
+    return {name: _numbered(table[name].combine_chunks()).take(positions) for name in table.column_names}
+
+
+def _repeated(own: pa.Table, shared: pa.Table, runs: pa.Array, by: str) -> pa.Table:
+    """Each ``own`` row beside the ``shared`` row that ``runs`` gives for it, once per label of that."""
+    lists = [name for name in shared.column_names if name.startswith(f"{by}:")]
+    labels = pa.table({name.removeprefix(f"{by}:"): pc.list_flatten(shared[name]) for name in lists})
+    offsets = np.append(0, np.cumsum(shared[by].to_numpy()))
+    places = pa.ListArray.from_arrays(offsets, np.arange(len(labels))).take(runs)
+    origins = places.value_parent_indices()
+    return pa.table(
+        _taken(own, origins)
+        | _taken(shared.drop_columns([by, *lists]), runs.take(origins))
+        | _taken(labels, places.flatten())
+    )
+
+
+def _row_groups(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.Table]:
+    """Repeat a task's rows, which come as :meth:`FannedOut._in_runs` lays them out. A run may span batches."""
+    open_run = []
+    for packed in _gathered(batches):
+        own = packed.select(range(packed.column_names.index(by))).combine_chunks()
+        opens = packed[by].is_valid().to_numpy()
+        shared = pa.concat_tables([*open_run, packed.drop_columns(own.column_names).filter(opens)]).combine_chunks()
+        runs = np.cumsum(opens) + len(open_run) - 1
+        open_run = [shared[-1:]]
+        groups = (np.cumsum(shared[by].take(runs).to_numpy()) - 1) // ROW_GROUP_ROWS
+        for group in np.split(np.arange(len(packed)), np.flatnonzero(np.diff(groups)) + 1):
+            used, among_used = np.unique(runs[group], return_inverse=True)
+            yield _repeated(own.take(group), shared.take(used), pa.array(among_used), by)
 
 
 def _write_file(uri: str, by: str, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +106,8 @@ def _write_file(uri: str, by: str, columns: list[str], batches: Iterator[pa.Reco
     name, writer = f"part-{uuid.uuid4().hex}.parquet", None
     system, path = _resolve(f"{uri}/{name}")
     with ExitStack() as opened:
-        for packed in _gathered(batches):
-            rows = _repeated(packed, by).select(columns)
+        for group in _row_groups(batches, by):
+            rows = group.select(columns)
             if writer is None:
                 options = {"filesystem": system, "store_schema": False, "write_batch_size": 16_384}
                 writer = opened.enter_context(pq.ParquetWriter(path, rows.schema, **options))
@@ -87,11 +119,17 @@ def _write_file(uri: str, by: str, columns: list[str], batches: Iterator[pa.Reco
 
 @dataclass(frozen=True)
 class FannedOut:
-    """The ``columns`` of ``packed`` rows, once per struct in their list ``by``, or once with nulls if it has none."""
+    """The ``columns`` of ``packed`` rows, once per struct in their list ``by``, or once with nulls if it has none.
+
+    A task's rows may come in runs that agree in that list and in the ``shared`` columns. If the column ``first`` is
+    true where a run opens, those values go to the writer once per run instead of once per row.
+    """
 
     packed: DataFrame
     by: str
     columns: list[str]
+    first: str | None = None
+    shared: Sequence[str] = ()
 
     def rows(self) -> DataFrame:
         """The repeated rows."""
@@ -102,16 +140,48 @@ class FannedOut:
         """The schema of the repeated rows."""
         return self.rows().schema
 
+    def _in_runs(self) -> DataFrame:
+        """Each row's own columns, then its number of labels in ``by``, a list per label field and the shared columns.
+
+        From ``by`` on, they are blank unless the row opens a run. Spark measures a batch anew after each row, which is
+        slow for structs and for null lists, so neither is sent in those rows.
+        """
+        opens = F.col(self.first) if self.first else F.lit(True)
+        types = {field.name: field.dataType for field in self.packed.schema}
+        blanks = {name: F.array() if isinstance(types[name], ArrayType) else None for name in self.shared}
+        labels = F.when(F.size(self.by) > 0, F.col(self.by)).otherwise(F.array(F.lit(None)))
+        lists = {f"{self.by}:{name}": labels[name] for name in types[self.by].elementType.names}
+        return self.packed.select(
+            *[name for name in types if name in self.columns and name not in self.shared],
+            F.when(opens, F.size(labels)).alias(self.by),
+            *[F.when(opens, values).otherwise(F.array()).alias(name) for name, values in lists.items()],
+            *[F.when(opens, F.col(name)).otherwise(blank).alias(name) for name, blank in blanks.items()],
+        )
+
     def write(self, target: Folder) -> None:
         """Write the repeated rows into a new folder. Where Arrow cannot reach that, Spark's own writer does."""
         if not _arrow_reaches(target.create()):
             self.rows().write.parquet(target.path, mode="append", compression="snappy")
             return
-        labels = F.when(F.size(self.by) > 0, F.col(self.by)).otherwise(F.array(F.lit(None)))
         with target.staging() as attempts:
             write_file = partial(_write_file, attempts.uri, self.by, self.columns)
             # Spark returns one attempt's name per task, so what a lost or repeated attempt wrote is left behind.
-            for file in self.packed.withColumn(self.by, labels).mapInArrow(write_file, "name string").collect():
+            for file in self._in_runs().mapInArrow(write_file, "name string").collect():
                 (attempts / file.name).move_to(target / file.name)
         if not target.names():
             self.rows().limit(0).write.parquet(target.path, mode="append")
+
+
+def in_short_tasks(table: DataFrame, folder: Folder) -> DataFrame:
+    """All rows of a table whose files lie in ``folder``, read in tasks that are sized by rows instead of bytes.
+
+    A repeated row takes a few bytes on disk, so Spark would give each task tens of millions, and most cores would
+    wait for the last one. It cuts every scan into about a task per core, so the files are dealt to several scans.
+    """
+    paths = [(folder / name).path for name in folder.names()]
+    rows_per_scan = ROWS_PER_TASK * folder.spark.sparkContext.defaultParallelism
+    scans = min(math.ceil(table.count() / rows_per_scan), len(paths), MAX_SCANS)
+    if scans <= 1:
+        return table
+    parts = [folder.spark.read.schema(table.schema).parquet(*paths[scan::scans]) for scan in range(scans)]
+    return reduce(DataFrame.union, parts)

@@ -16,7 +16,7 @@ from playshelf.session import configure, side_by_side
 from playshelf.sources import schemas
 from playshelf.sources.batches import BatchFolder
 from playshelf.sources.dataset import SUBFOLDERS
-from playshelf.sources.fanout import FannedOut
+from playshelf.sources.fanout import FannedOut, in_short_tasks
 from playshelf.sources.folders import Folder
 from playshelf.sources.landing import document_landing, snapshot_landing
 from playshelf.sources.scratch import output_folder
@@ -154,8 +154,9 @@ class Lakehouse:
 
     def replace(self, table: Table, rows: DataFrame | FannedOut) -> DataFrame:
         """Replace a table in full, and read it back."""
-        self.publish(self.write({table: rows}))
-        return self.read(table)
+        (written,) = self.write({table: rows})
+        self.publish([written])
+        return in_short_tasks(self.read(table), written.folder) if isinstance(rows, FannedOut) else self.read(table)
 
     def replace_days(self, table: Table, rows: DataFrame, column: str, days: Iterable[date]) -> DataFrame:
         """Replace the given days of a table that is partitioned by a date ``column``, and read it back."""

@@ -1,7 +1,13 @@
 """How the wide table is written."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from playshelf.plans.marts import gold
-from tests.support import labels, reading, rows, version, write_tables
+from playshelf.sources import fanout
+from playshelf.sources.dataset import Dataset
+from playshelf.sources.lakehouse import Lakehouse
+from tests.support import labels, reading, rows, settings, version, write_tables
 
 
 def test_the_wide_table_fans_out_after_its_join_and_keeps_every_row(spark, tmp_path, monkeypatch):
@@ -15,3 +21,53 @@ def test_the_wide_table_fans_out_after_its_join_and_keeps_every_row(spark, tmp_p
     bare = [(2, 20, "B", None, None), (3, 30, None, None, None), (4, None, None, None, None)]
     assert rows(wide) == labelled + bare
     assert [frame.count() for frame in joined] == [5]
+
+
+def test_the_texts_of_a_game_do_not_go_to_the_writer_with_every_row(spark, tmp_path, monkeypatch):
+    sent, write_file = spark.sparkContext.accumulator(0), fanout._write_file
+
+    def weighed(uri, by, columns, batches):
+        batches = list(batches)
+        sent.add(sum(batch.nbytes for batch in batches))
+        yield from write_file(uri, by, columns, iter(batches))
+
+    monkeypatch.setattr(fanout, "_write_file", weighed)
+    accounts, text = 10_000, "x" * 2_000
+    data = write_tables(
+        tmp_path,
+        bronze_playtime=[reading(account, 10) for account in range(accounts)],
+        bronze_details=[version(1, 10, short_description=text, genres=labels(1, 2))],
+    )
+    counts = gold.gold_bigtable(spark, data).groupBy("id_genres", "short_description").count()
+    assert rows(counts) == [(1, text, accounts), (2, text, accounts)]
+    assert 0 < sent.value < accounts * len(text) / 4
+
+
+@pytest.mark.parametrize(("group_bytes", "group_rows"), [(1, 10**6), (10**6, 5), (500, 20)])
+def test_rows_keep_their_game_across_batches_and_row_groups(spark, tmp_path, monkeypatch, group_bytes, group_rows):
+    monkeypatch.setattr(fanout, "ROW_GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(fanout, "ROW_GROUP_ROWS", group_rows)
+    games = [None, *range(1, 40), *[7] * 20]
+    data = write_tables(
+        tmp_path,
+        bronze_playtime=[reading(account, game) for account in range(20) for game in games],
+        bronze_details=[
+            version(game, game, name=f"Game {game}", genres=labels(*range(game % 4)), supported_languages=f"A, {game}")
+            for game in range(1, 30)
+        ],
+    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        written = gold.gold_bigtable(spark, data)
+    assert rows(written) == rows(gold.wide_table(*gold._silver(Dataset(spark, data))).rows())
+
+
+def test_many_rows_in_few_bytes_are_read_back_in_short_tasks(spark, folder):
+    cores = spark.sparkContext.defaultParallelism
+    hundred = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda number: F.struct(number.alias("label")))
+    packed = spark.range(cores * 40_000, numPartitions=cores * 4).withColumn("labels", hundred)
+    table = fanout.FannedOut(packed, "labels", ["id", "label"])
+    written = Lakehouse.at(spark, (folder / "100% odd name").path).replace(gold.BIGTABLE, table)
+    assert written.columns == table.columns
+    copies = written.groupBy("id").agg(F.count("*").alias("copies"))
+    assert rows(copies.groupBy("copies").count()) == [(100, cores * 40_000)]
+    assert max(size for _, size in rows(written.groupBy(F.spark_partition_id()).count())) <= 2_000_000
